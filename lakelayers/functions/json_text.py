@@ -5,12 +5,15 @@ quotes and turn any value into text. Loading and auditing need to know whether a
 one object and whether a value really has its declared type, so they read through these instead.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.functions.text import text_value
 
+_SEAL = "_seal"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark writes times to JSON and CSV in milliseconds unless it is given these formats.
@@ -21,20 +24,36 @@ MICROSECOND_TIMES = {
 
 
 def json_fields(text: Column) -> Column:
-    """The top-level fields as ``map<string,variant>``; null unless the text is one whole object.
+    """The top-level fields as ``map<string,variant>``; null unless the text is one whole object."""
+    items = F.from_json(_sealed(text), "array<map<string,variant>>", _STANDARD_JSON)
+    return _let(items, lambda parsed: _unsealed(parsed, text))
+
 
-    The text is parsed as the first item of an array whose second item holds the text's hash.
-    That item is found in second place only if nothing was missing or left over before it.
+def json_field(text: Column, name: str, data_type: str) -> Column:
+    """A struct whose ``value`` is one top-level field; null unless the text is one whole object.
+
+    Whatever does not fit ``data_type`` is null, at any depth, and strings take any value as text.
+    Spark's typed parser is much faster than ``json_fields`` but gives up on the neighbours of a
+    misfit, so it is tried first and only the texts that it objects to are parsed again.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, "array<map<string,variant>>", _STANDARD_JSON)
+    wanted = T.DataType.fromDDL(data_type)
+    item = T.StructType().add(name, wanted).add(_SEAL, T.LongType())
+    outcome = T.StructType().add("items", T.ArrayType(item)).add("objection", T.StringType())
+    typed = F.from_json(
+        F.concat(F.lit('{"items":'), _sealed(text), F.lit("}")),
+        outcome,
+        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "objection"},
+    )
+
+    def found(whole: Column, value: Column) -> Column:
+        return F.when(whole.isNotNull(), F.struct(value.alias("value")))
 
-    def unsealed(items: Column) -> Column:
-        return F.when(F.get(items, 1)["seal"].try_cast("bigint") == seal, F.get(items, 0))
+    def choose(parsed: Column) -> Column:
+        quick = _let(_unsealed(parsed["items"], text), lambda whole: found(whole, whole[name]))
+        careful = _let(json_fields(text), lambda whole: found(whole, json_value(whole[name], wanted, any_as_text=True)))
+        return F.when(parsed["objection"].isNull(), quick).otherwise(careful)
 
-    # Passing the items through a lambda parses the text once, though they are used twice.
-    return F.transform(F.array(parsed), unsealed)[0]
+    return _let(typed, choose)
 
 
 def json_value(value: Column, data_type: T.DataType, *, any_as_text: bool = False) -> Column:
@@ -47,12 +66,14 @@ def json_value(value: Column, data_type: T.DataType, *, any_as_text: bool = Fals
     def nested(item: Column, item_type: T.DataType) -> Column:
         return json_value(item, item_type, any_as_text=any_as_text)
 
+    def as_struct(fields: Column) -> Column:
+        typed = (nested(fields[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(fields.isNotNull(), F.struct(*typed))
+
     kind = F.schema_of_variant(value)
     match data_type:
         case T.StructType():
-            fields = value.try_cast("map<string,variant>")
-            typed = (nested(fields[field.name], field.dataType).alias(field.name) for field in data_type)
-            return F.when(fields.isNotNull(), F.struct(*typed))
+            return _let(value.try_cast("map<string,variant>"), as_struct)
         case T.ArrayType():
             items = value.try_cast("array<variant>")
             return F.transform(items, lambda item: nested(item, data_type.elementType))
@@ -76,3 +97,20 @@ def json_value(value: Column, data_type: T.DataType, *, any_as_text: bool = Fals
 def exact_json(value: Column) -> Column:
     """A struct, array or map as JSON text that keeps microseconds and ignores the session zone."""
     return F.to_json(value, {**MICROSECOND_TIMES, "timeZone": "UTC", "ignoreNullFields": "true"})
+
+
+def _sealed(text: Column) -> Column:
+    """The text as the first item of a JSON array whose second item holds the text's hash.
+
+    A parser finds that item in second place only if nothing was missing or left over before it.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+
+
+def _unsealed(items: Column, text: Column) -> Column:
+    return F.when(F.get(items, 1)[_SEAL].try_cast("bigint") == F.xxhash64(text), F.get(items, 0))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark would compute it in every branch that names it."""
+    return F.transform(F.array(value), use)[0]

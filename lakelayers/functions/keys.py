@@ -42,8 +42,11 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def content_digest(names: Sequence[str]) -> Column:
-    """SHA-256 of the named values. Column order and added null columns do not change it."""
-    return F.unhex(F.sha2(exact_json(F.struct(*columns(sorted(names)))), 256))
+    """128 bits of the SHA-256 of the named values. Column order and added null columns do not change it.
+
+    Among a trillion different rows, the chance that any two share a digest is about 1 in 10**15.
+    """
+    return F.unhex(F.substring(F.sha2(exact_json(F.struct(*columns(sorted(names)))), 256), 1, 32))
 
 
 def normalized_code(code: Column) -> Column:

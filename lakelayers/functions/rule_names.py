@@ -4,9 +4,13 @@ A layer of table ``orders`` is the dataset ``bronze_orders``, and a rule on it i
 ``bronze bronze_orders - unique id``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The datasets of a table, each built from the one before. The last two have their keys checked.
+LAYERS = ("raw", "scd1", "bronze", "silver")
 CHECKED_LAYERS = ("bronze", "silver")
 
 # Formats of the logged names. They suit both Python's % and Spark's format_string.
@@ -26,6 +30,12 @@ def rule_name(layer: str, table: str, rule: str) -> str:
     return RULE_NAME % (layer, dataset_name(layer, table), rule)
 
 
+def key_rule_names(keys: Sequence[str]) -> tuple[str, str]:
+    """The names of the not-null rule and the unique rule on a key."""
+    listed = ",".join(keys)
+    return NOT_NULL_RULE % listed, UNIQUE_RULE % listed
+
+
 def rule_layer(name: Column) -> Column:
     """``bronze`` if a rule's name holds that word in any case, else ``silver``, else ``n/a``."""
     mentions = (F.when(name.rlike(f"(?i){layer}"), layer) for layer in CHECKED_LAYERS)

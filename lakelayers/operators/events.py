@@ -4,15 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lakelayers.functions.json_text import json_fields, json_value
+from lakelayers.functions.json_text import json_field
 
 # The event types that carry a refresh's progress and a dataset's inputs.
 FLOW_PROGRESS = "flow_progress"
 FLOW_DEFINITION = "flow_definition"
 
-_RESULTS = "array<struct<dataset:string,name:string,passed_records:variant,failed_records:variant>>"
+# The parts of ``details`` that are read, each under the name of its event type.
+_RESULT = "struct<dataset:string,name:string,passed_records:bigint,failed_records:bigint>"
+_QUALITY = f"struct<data_quality:struct<expectations:array<{_RESULT}>>>"
+_STATUS = "struct<status:string>"
+_DEFINITION = "struct<output_dataset:string,input_datasets:array<string>>"
 
 
 def of_type(events: DataFrame, event_type: str = FLOW_PROGRESS) -> DataFrame:
@@ -27,13 +30,13 @@ def rule_results(events: DataFrame, event_type: str = FLOW_PROGRESS) -> DataFram
     A missing field or a counter that is no integer is null. Events without results give no row.
     """
     results = of_type(events, event_type).where(_may_mention("expectations"))
-    return results.select("*", F.explode(_results(_details())).alias("_result")).select(
+    return results.select("*", F.explode(_results(_quality())).alias("_result")).select(
         *events.columns,
         F.to_date("timestamp").alias("execution_date"),
         "_result.dataset",
         F.col("_result.name").alias("expectation"),
-        _counter(F.col("_result.passed_records")).alias("passed_records"),
-        _counter(F.col("_result.failed_records")).alias("failed_records"),
+        "_result.passed_records",
+        "_result.failed_records",
     )
 
 
@@ -50,7 +53,7 @@ def completions(events: DataFrame) -> DataFrame:
 
 def dataset_links(events: DataFrame) -> DataFrame:
     """``upstream`` and ``downstream`` for each input of each logged definition, repeats included."""
-    definition = _details()[FLOW_DEFINITION].try_cast("struct<output_dataset:string,input_datasets:array<string>>")
+    definition = json_field(F.col("details"), FLOW_DEFINITION, _DEFINITION)["value"]
     return (
         of_type(events, FLOW_DEFINITION)
         .select(F.inline(F.array(definition)))
@@ -62,12 +65,12 @@ def dataset_links(events: DataFrame) -> DataFrame:
 def audit_events(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count events per day by ``outcome``: ``complete``, or why the daily report misses something."""
     progress = F.col("event_type") == FLOW_PROGRESS
-    parsed = events.withColumn("_details", F.when(progress, _details()))
+    parsed = events.withColumn("_details", F.when(progress, _quality()))
     parsed = parsed.withColumn("_results", _results(F.col("_details")))
 
     def incomplete(result: Column) -> Column:
         unnamed = result["dataset"].isNull() | result["name"].isNull()
-        return unnamed | _counter(result["passed_records"]).isNull() | _counter(result["failed_records"]).isNull()
+        return unnamed | result["passed_records"].isNull() | result["failed_records"].isNull()
 
     outcome = (
         F.when(~progress, "other_type")
@@ -103,22 +106,18 @@ def run_summary(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _details() -> Column:
-    return json_fields(F.col("details"))
-
-
 def _may_mention(word: str) -> Column:
     """A cheap test that spares most events the JSON parser. Escapes could spell the word too."""
     return F.col("details").contains(word) | F.col("details").contains("\\u")
 
 
-def _results(details: Column) -> Column:
-    return F.try_variant_get(details[FLOW_PROGRESS], "$.data_quality.expectations", _RESULTS)
+def _quality() -> Column:
+    return json_field(F.col("details"), FLOW_PROGRESS, _QUALITY)
 
 
-def _status() -> Column:
-    return F.try_variant_get(_details()[FLOW_PROGRESS], "$.status", "string")
+def _results(quality: Column) -> Column:
+    return quality["value"]["data_quality"]["expectations"]
 
 
-def _counter(value: Column) -> Column:
-    return json_value(value, T.LongType())
+def _status() -> Column:
+    return json_field(F.col("details"), FLOW_PROGRESS, _STATUS)["value"]["status"]

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lakelayers.functions.json_text import exact_json
 from lakelayers.functions.keys import as_key
-from lakelayers.functions.names import column, columns
+from lakelayers.functions.names import column, columns, quoted
 from lakelayers.functions.paths import FILE_NAME
 from lakelayers.operators.skew import top_per_group
 
@@ -50,16 +50,16 @@ def latest_per_key(changes: DataFrame, versioning: Versioning, *, settle_ties: b
     With ``settle_ties``, rows that the versioning cannot tell apart are ranked by their remaining
     values, so that the winner never depends on row order or batch boundaries.
     """
-    order = columns(versioning.order) + (_content_order(changes, versioning) if settle_ties else [])
-    newest_first = [value.desc_nulls_last() for value in order]
+    order = [*map(quoted, versioning.order), *(_content_order(changes, versioning) if settle_ties else [])]
+    newest_first = [F.desc_nulls_last(value) for value in order]
     return top_per_group(changes, versioning.keys, newest_first, 1, "_version").drop("_version")
 
 
-def _content_order(changes: DataFrame, versioning: Versioning) -> list[Column]:
+def _content_order(changes: DataFrame, versioning: Versioning) -> list[str | Column]:
     """The other columns by name, and last the file, which says nothing about the record."""
     ranked = {*versioning.keys, *versioning.order}
     others = sorted((f for f in changes.schema if f.name not in ranked), key=lambda f: (f.name == FILE_NAME, f.name))
-    return [column(f.name) if _sortable(f.dataType) else exact_json(column(f.name)) for f in others]
+    return [quoted(f.name) if _sortable(f.dataType) else exact_json(column(f.name)) for f in others]
 
 
 def _sortable(data_type: T.DataType) -> bool:

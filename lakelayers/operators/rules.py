@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakelayers.functions.keys import as_key, key_not_null
+from lakelayers.functions.keys import key_not_null
 from lakelayers.functions.names import columns
-from lakelayers.functions.rule_names import NOT_NULL_RULE, UNIQUE_RULE
+from lakelayers.functions.rule_names import key_rule_names
 from lakelayers.operators.duplicates import ROW_COUNT, rows_per_key
 from lakelayers.operators.skew import top_per_group
 
@@ -33,8 +33,8 @@ def passes(condition: str | Column) -> Column:
 
 def key_rules(keys: Sequence[str]) -> dict[str, Column]:
     """The two standard rules on a key, for rows that carry their ``row_count``."""
-    listed = ",".join(as_key(keys))
-    return {NOT_NULL_RULE % listed: key_not_null(keys), UNIQUE_RULE % listed: F.col(ROW_COUNT) == 1}
+    not_null, unique = key_rule_names(keys)
+    return {not_null: key_not_null(keys), unique: F.col(ROW_COUNT) == 1}
 
 
 def failed_rules(rules: Rules) -> Column:

@@ -67,7 +67,9 @@ class Lake:
         return self.spark.catalog.tableExists(self.catalog_name(dataset))
 
     def quality(self, dataset: str) -> str | None:
-        """The quality tag of a published dataset."""
+        """The quality tag of a dataset, if it is published."""
+        if not self.is_published(dataset):
+            return None
         return catalog.table_tag(self.spark, self.catalog_name(dataset), QUALITY_TAG)
 
     def table(self, dataset: str) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from lakelayers.functions.paths import FILE_NAME
 from lakelayers.functions.rule_names import dataset_name, rule_name
 from lakelayers.operators.duplicates import ROW_COUNT, with_row_count
-from lakelayers.operators.rules import RuleCount, Rules, key_rules, split_by_rules, write_checked
+from lakelayers.operators.rules import RuleCount, Rules, count_rules, split_by_rules, write_checked
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.spec import TableSpec
 
 
 @dataclass(frozen=True)
-class WrittenLayer:
-    """The size of a layer as written, and its rule counts under the names they are logged by."""
+class CheckedLayer:
+    """The size of a stored layer, and its rule counts under the names they are logged by."""
 
     rows: int
     counts: list[RuleCount]
@@ -25,18 +25,13 @@ def quarantine_name(layer: str, table: str) -> str:
     return f"quarantine_{dataset_name(layer, table)}"
 
 
-def write_layer(lake: Lake, spec: TableSpec, layer: str, below: DataFrame) -> WrittenLayer:
+def write_layer(lake: Lake, spec: TableSpec, layer: str, below: DataFrame) -> CheckedLayer:
     """Replace a layer with the stored rows ``below`` it, transformed and with their ``row_count``.
 
     Rows that fail a key check stay. Silver loses the ``file_name`` and counts its duplicates anew.
     The layer's own rules are counted over all rows, including those that go to the quarantine.
     """
-    settings = spec.layer(layer)
-    keys = settings.keys or spec.keys
-    standard = key_rules(keys)
-    if taken := standard.keys() & settings.rules.keys():
-        raise ValueError(f"{sorted(taken)} are the names of standard rules")
-
+    settings, keys = spec.layer(layer), spec.checked_keys(layer)
     rows = below.drop(ROW_COUNT, FILE_NAME) if layer == "silver" else below
     if settings.transform:
         rows = settings.transform(rows, *map(lake.table, settings.inputs))
@@ -50,12 +45,22 @@ def write_layer(lake: Lake, spec: TableSpec, layer: str, below: DataFrame) -> Wr
     set_aside = []
     if settings.quarantine:
         rows, failing = split_by_rules(rows, settings.rules)
-        set_aside = store(quarantine_name(layer, spec.name), f"{layer}_quarantine", "quarantine", failing, settings.rules)
-    flagged = with_row_count(rows, keys, expect_unique=tuple(keys) == spec.keys)
-    kept = store(dataset_name(layer, spec.name), layer, layer, flagged, {**standard, **settings.rules})
+        quarantine = quarantine_name(layer, spec.name)
+        set_aside = store(quarantine, f"{layer}_quarantine", "quarantine", failing, settings.rules)
+    flagged = with_row_count(rows, keys, expect_unique=keys == spec.keys)
+    kept = store(dataset_name(layer, spec.name), layer, layer, flagged, spec.rules(layer))
+    return _checked(spec, layer, kept, set_aside)
+
+
+def recheck_layer(lake: Lake, spec: TableSpec, layer: str) -> CheckedLayer:
+    """Count the rules over a stored layer that is up to date, reading only the columns they use."""
+    counts = count_rules(lake.table(dataset_name(layer, spec.name)), spec.rules(layer))
+    return _checked(spec, layer, [RuleCount(*count) for count in counts.collect()], [])
+
 
+def _checked(spec: TableSpec, layer: str, kept: list[RuleCount], set_aside: list[RuleCount]) -> CheckedLayer:
     def total(name: str) -> RuleCount:
         parts = [count for count in kept + set_aside if count.name == name]
         return RuleCount(rule_name(layer, spec.name, name), sum(p.passed for p in parts), sum(p.failed for p in parts))
 
-    return WrittenLayer(kept[0].passed + kept[0].failed, [total(count.name) for count in kept])
+    return CheckedLayer(kept[0].passed + kept[0].failed, [total(count.name) for count in kept])

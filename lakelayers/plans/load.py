@@ -12,25 +12,22 @@ from pyspark.sql import types as T
 
 from lakelayers.functions.keys import key_not_null
 from lakelayers.functions.paths import FILE_NAME
-from lakelayers.functions.rule_names import CHECKED_LAYERS, dataset_name
+from lakelayers.functions.rule_names import CHECKED_LAYERS, LAYERS, dataset_name
 from lakelayers.operators.duplicates import ROW_COUNT
-from lakelayers.operators.events import FLOW_DEFINITION
 from lakelayers.plans.lake import QUALITY_TAG, Lake
-from lakelayers.plans.layers import WrittenLayer, write_layer
+from lakelayers.plans.layers import CheckedLayer, recheck_layer, write_layer
+from lakelayers.plans.run_log import RunLog
 from lakelayers.plans.spec import TableSpec
-from lakelayers.sources.event_log import Event, quality_content, stable_id, utc_now
 from lakelayers.sources.landing import Source, open_landing
+from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.ingest import CHANGE_DIGEST, CHANGE_PERIOD, ingest
 from lakelayers.streaming.upsert import upsert
 from lakelayers.tables.append import AppendTable
-from lakelayers.tables.files import SavedState
+from lakelayers.tables.files import Location, SavedState
 from lakelayers.tables.keyed import KeyedTable
 
 logger = logging.getLogger(__name__)
 
-# The dataset that each step of a load reads.
-_READS = {"scd1": "raw", "bronze": "scd1", "silver": "bronze"}
-
 
 class TableLoad:
     """The load of one table in one lake.
@@ -50,7 +47,7 @@ class TableLoad:
 
     def refresh(
         self, layers: Sequence[str] = CHECKED_LAYERS, *, full: bool = False, run_time: dt.datetime | None = None
-    ) -> dict[str, WrittenLayer]:
+    ) -> dict[str, CheckedLayer]:
         """Bring the layers up to date with what has landed, log their checks and stop.
 
         Args:
@@ -60,7 +57,7 @@ class TableLoad:
             run_time: The time to log, if not the clock's.
 
         Returns:
-            What was written per layer; nothing while the table has never had a file.
+            The size and rule counts of each layer; nothing while the table has never had a file.
         """
         if not layers or not set(layers) <= set(CHECKED_LAYERS):
             raise ValueError(f"layers must be among {CHECKED_LAYERS}, not {layers!r}")
@@ -71,25 +68,25 @@ class TableLoad:
         # The count advances only at the end, so a restart continues the run that it interrupts.
         progress = self._progress.load()
         finished, attempt = progress.get("refreshes", 0), progress.get("failures", 0) + 1
-        run = _Run(self.lake, self.spec, stable_id(self.spec.name, finished), attempt, run_time)
+        run = RunLog(self.lake, self.spec, finished + 1, attempt, run_time)
         builders = {"bronze": self._build_bronze, "silver": self._build_silver}
-        written = {}
+        checked = {}
         try:
             for layer in (layer for layer in CHECKED_LAYERS if layer in layers):
                 if (result := run.logged(layer, builders[layer])) is None:
                     logger.info("%s: nothing has landed yet", self.spec.name)
-                    return written
-                written[layer] = result
+                    return checked
+                checked[layer] = result
         except Exception:
             self._progress.save(failures=attempt)
             raise
         self._progress.save(refreshes=finished + 1, failures=0)
-        return written
+        return checked
 
     def ingest(self) -> None:
         """Append the rows of new landing files to the raw table."""
         landing_folder = self.lake.landing_folder(self.spec.name)
-        schema_path = self._state_path(self._generation, "schema")
+        schema_path = self._state_path("schema")
         source = self._source or open_landing(self.lake.spark, landing_folder, self.spec.landing, schema_path)
         ingest(source, self.raw, self._raw_rows)
 
@@ -97,7 +94,8 @@ class TableLoad:
         """Merge all raw batches that the current state has not seen, in one pass over it."""
         merged, newest = self.current.last_batch(), self.raw.last_batch()
         if newest > merged:
-            self._merge(self.raw.read(after=merged).drop(CHANGE_DIGEST, CHANGE_PERIOD), newest)
+            changes = self.raw.read(after=merged).drop(CHANGE_DIGEST, CHANGE_PERIOD)
+            self._merge(changes, batch_id=newest, changed_bytes=self.raw.size(after=merged))
 
     def backfill(self, history: DataFrame) -> None:
         """Merge changes that did not come as landing files. A full refresh forgets them."""
@@ -112,10 +110,10 @@ class TableLoad:
     def describe(self) -> DataFrame:
         """One row per stored dataset: its tag, whether it is published, and what it holds."""
         summaries = []
-        for layer in ("raw", *_READS):
+        for layer in LAYERS:
             dataset, rows = dataset_name(layer, self.spec.name), self.table(layer)
             published = self.lake.is_published(dataset)
-            quality = self.raw.tags()[QUALITY_TAG] if layer == "raw" else self.lake.quality(dataset) if published else None
+            quality = self.raw.tags()[QUALITY_TAG] if layer == "raw" else self.lake.quality(dataset)
             summaries.append(
                 rows.select(
                     F.lit(dataset).alias("table_name"),
@@ -133,16 +131,16 @@ class TableLoad:
         spark, spec = self.lake.spark, self.spec
         self._generation = generation
         periods = [CHANGE_PERIOD] if spec.raw.redeliveries else []
-        self.raw = AppendTable(spark, self._state_path(generation, "raw"), partition_by=periods, tags={QUALITY_TAG: "raw"})
-        self.current = KeyedTable(spark, self._state_path(generation, "scd1"), spec.keys, buckets=spec.buckets)
+        self.raw = AppendTable(spark, self._state_path("raw"), partition_by=periods, tags={QUALITY_TAG: "raw"})
+        self.current = KeyedTable(spark, self._state_path("scd1"), spec.keys, buckets=spec.buckets)
 
-    def _state_path(self, generation: int, name: str) -> str:
-        return self.lake.folder(self.spec.name, f"state/generation-{generation}/{name}")
+    def _state_path(self, name: str) -> str:
+        return self.lake.folder(self.spec.name, f"state/generation-{self._generation}/{name}")
 
     def _start_over(self) -> None:
         """Switch to an empty generation: one save resets progress, schema, raw and current state."""
-        columns = self.current.columns().jsonValue() if self.current.exists() else self._progress.load().get("former_columns")
-        self._progress.save(generation=self._generation + 1, former_columns=columns)
+        former = {"former_columns": self.current.columns().jsonValue()} if self.current.exists() else {}
+        self._progress.save(generation=self._generation + 1, **former)
         self._open(self._generation + 1)
 
     def _raw_rows(self, decoded: DataFrame) -> DataFrame:
@@ -154,63 +152,47 @@ class TableLoad:
             rows = settings.redeliveries.unseen(rows, self.raw, self.spec.sequence)
         return rows
 
-    def _merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+    def _merge(self, changes: DataFrame, **merge_options) -> None:
         # A hinted column that no file has had yet is null everywhere, and so breaks no tie.
         awaited = self.spec.landing.hinted_types().keys() - set(changes.columns)
         tie_break = tuple(name for name in self.spec.tie_break if name not in awaited)
-        upsert(self.current, changes, replace(self.spec.versioning, tie_break=tie_break), batch_id)
+        upsert(self.current, changes, replace(self.spec.versioning, tie_break=tie_break), **merge_options)
 
-    def _build_bronze(self) -> WrittenLayer | None:
+    def _build_bronze(self) -> CheckedLayer | None:
         self.ingest()
         self.upsert()
-        if self.current.exists():
-            rows, path = self.current.read(), self.current.snapshot_path()
-        elif columns := self._progress.load().get("former_columns"):
-            # A full refresh found no files left, so the layers must become empty and not stay stale.
-            rows = self.lake.spark.createDataFrame([], T.StructType.fromJson(columns))
-            path = self._state_path(self._generation, "empty")
-            rows.write.parquet(path, mode="overwrite")
-        else:
+        current = self.current if self.current.exists() else self._emptied()
+        if current is None:
             return None
-        self.lake.publish(dataset_name("scd1", self.spec.name), path, rows.schema, "bronze")
-        return write_layer(self.lake, self.spec, "bronze", rows)
-
-    def _build_silver(self) -> WrittenLayer:
-        return write_layer(self.lake, self.spec, "silver", self.table("bronze"))
+        rows = current.read()
+        self.lake.publish(dataset_name("scd1", self.spec.name), current.snapshot_path(), rows.schema, "bronze")
+        return self._build("bronze", rows, [current.path, current.version()])
 
+    def _build_silver(self) -> CheckedLayer:
+        return self._build("silver", self.table("bronze"), self._progress.load().get("bronze_origin"))
 
-class _Run:
-    """One attempt at a refresh, as its layers' event logs record it."""
+    def _build(self, layer: str, below: DataFrame, origin_below: list | None) -> CheckedLayer:
+        """Write a layer, or only check it again if it was built in the same way from the same rows.
 
-    def __init__(self, lake: Lake, spec: TableSpec, run_id: int, attempt: int, run_time: dt.datetime | None):
-        self._lake = lake
-        self._spec = spec
-        self._run_id = run_id
-        self._attempt = attempt
-        self._now = (lambda: run_time) if run_time else utc_now
-
-    def logged(self, layer: str, build: Callable[[], WrittenLayer | None]) -> WrittenLayer | None:
-        """Build a layer, then log its inputs, start, rule counts and end in a single write."""
-        dataset, log = dataset_name(layer, self._spec.name), self._lake.log(layer)
-        started = Event(self._now(), "Flow is starting.", {"status": "STARTING"})
-        try:
-            written = build()
-        except Exception as error:
-            failed = Event(self._now(), f"{type(error).__name__}: {error}", {"status": "FAILED", "attempt": self._attempt})
-            log.append(dataset, self._run_id, [started, failed])
-            raise
-        if written:
-            progress = {"status": "RUNNING", "metrics": {"num_output_rows": written.rows}}
-            checked = Event(self._now(), "Flow has written rows.", progress | quality_content(dataset, written.counts))
-            completed = Event(self._now(), "Flow has completed.", {"status": "COMPLETED"})
-            log.append(dataset, self._run_id, [*self._definitions(layer, started.timestamp), started, checked, completed])
-            logger.info("%s: wrote %d rows", dataset, written.rows)
-        return written
-
-    def _definitions(self, layer: str, moment: dt.datetime) -> list[Event]:
-        events = []
-        for step in ("scd1", "bronze") if layer == "bronze" else (layer,):
-            inputs = [dataset_name(_READS[step], self._spec.name), *(self._spec.layer(layer).inputs if step == layer else ())]
-            content = {"output_dataset": dataset_name(step, self._spec.name), "input_datasets": inputs}
-            events.append(Event(moment, "Flow is defined.", content, FLOW_DEFINITION))
-        return events
+        A transform may depend on anything, so a layer with one has no origin and is always written.
+        """
+        settings, entry = self.spec.layer(layer), f"{layer}_origin"
+        repeatable = origin_below and not (settings.transform or settings.quarantine)
+        origin = [origin_below, list(self.spec.checked_keys(layer))] if repeatable else None
+        stored = Location(self.lake.spark, self.lake.folder(self.spec.name, layer))
+        if origin and origin == self._progress.load().get(entry) and stored.exists():
+            return recheck_layer(self.lake, self.spec, layer)
+        self._progress.save(**{entry: None})
+        checked = write_layer(self.lake, self.spec, layer, below)
+        self._progress.save(**{entry: origin})
+        return checked
+
+    def _emptied(self) -> KeyedTable | None:
+        """After a full refresh that found no files, an empty state, so that the layers do not stay stale."""
+        columns = self._progress.load().get("former_columns")
+        if not columns:
+            return None
+        spark = self.lake.spark
+        empty = KeyedTable(spark, self._state_path("empty"), self.spec.keys, buckets=1)
+        empty.merge(no_rows(spark, T.StructType.fromJson(columns)), lambda rows: rows)
+        return empty

@@ -6,8 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from lakelayers.functions.keys import as_key
+from lakelayers.functions.rule_names import CHECKED_LAYERS, key_rule_names
 from lakelayers.operators.latest import DEFAULT_SEQUENCE, Versioning
-from lakelayers.operators.rules import Rules
+from lakelayers.operators.rules import Rules, key_rules
 from lakelayers.sources.landing import Landing
 from lakelayers.streaming.ingest import Redeliveries
 from lakelayers.tables.catalog import check_name
@@ -82,6 +83,9 @@ class TableSpec:
         check_name(self.name, "table")
         object.__setattr__(self, "keys", self.versioning.keys)
         object.__setattr__(self, "tie_break", self.versioning.tie_break)
+        for layer in CHECKED_LAYERS:
+            if taken := self.layer(layer).rules.keys() & key_rule_names(self.checked_keys(layer)):
+                raise ValueError(f"{sorted(taken)} are the names of standard rules")
 
     @property
     def versioning(self) -> Versioning:
@@ -89,3 +93,10 @@ class TableSpec:
 
     def layer(self, name: str) -> Layer:
         return {"bronze": self.bronze, "silver": self.silver}[name]
+
+    def checked_keys(self, layer: str) -> tuple[str, ...]:
+        return tuple(self.layer(layer).keys or self.keys)
+
+    def rules(self, layer: str) -> Rules:
+        """The standard key rules of a layer, followed by its own."""
+        return {**key_rules(self.checked_keys(layer)), **self.layer(layer).rules}

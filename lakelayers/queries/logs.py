@@ -6,7 +6,13 @@ from lakelayers.functions.rule_names import CHECKED_LAYERS
 from lakelayers.operators import events, lineage
 from lakelayers.operators.reports import failing_datasets
 from lakelayers.plans.monitor import work_table
-from lakelayers.queries.inputs import LOGGED_EVENTS_SQL, LOGGED_RESULTS_SQL, RULE_RESULTS_SQL, logged_events
+from lakelayers.queries.inputs import (
+    LOGGED_EVENTS_SQL,
+    LOGGED_RESULTS_SQL,
+    RULE_RESULTS_SQL,
+    json_integer_sql,
+    logged_events,
+)
 from lakelayers.sources.stored import table_path
 
 
@@ -42,8 +48,8 @@ SELECT log_name, timestamp::DATE AS event_date,
             WHEN len(results) = len([
                 result FOR result IN results
                 IF (result ->> 'dataset') IS NOT NULL AND (result ->> 'name') IS NOT NULL
-                   AND json_type(result, '$.passed_records') LIKE '%BIGINT'
-                   AND json_type(result, '$.failed_records') LIKE '%BIGINT'
+                   AND {json_integer_sql("result", "passed_records")} IS NOT NULL
+                   AND {json_integer_sql("result", "failed_records")} IS NOT NULL
             ]) THEN 'complete'
             ELSE 'incomplete_results' END AS outcome,
        count(*) AS row_total, count(DISTINCT event_id) AS distinct_events

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.functions.paths import file_name
-from lakelayers.operators import profiling, ranges
+from lakelayers.operators import profiling, ranges, suggestions
 from lakelayers.operators.landing_audit import labelled_union
 from lakelayers.operators.rules import count_rules, newest_failures, write_checked
-from lakelayers.plans.ledger import ENTRIES, ENTRY_RULES
+from lakelayers.plans.ledger import ENTRIES, ENTRY_RULES, TABLES
 from lakelayers.queries.inputs import (
     CURRENT_ENTRIES_SQL,
     ENTRY_COLUMNS,
@@ -18,6 +18,7 @@ from lakelayers.queries.inputs import (
     current_rows,
     feed,
 )
+from lakelayers.sources.landing import DELIVERY_COLUMNS
 from lakelayers.sources.literals import literal_rows
 from lakelayers.tables.scratch import scratch_folder
 
@@ -150,3 +151,12 @@ SELECT arrival, status, lower_bound, upper_bound,
        count(*) - passed_records AS failed_records
 FROM later GROUP BY arrival, status, lower_bound, upper_bound
 """
+
+
+def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A key, a tie-break and rules proposed for each feed from its data alone, with their present counts."""
+    proposals = {}
+    for spec in TABLES:
+        records = feed(spark, data_dir, spec).drop(*DELIVERY_COLUMNS, "source_uri", "arrival")
+        proposals[spec.name] = suggestions.with_evidence(records, suggestions.suggest(records))
+    return labelled_union(proposals, "table_name")

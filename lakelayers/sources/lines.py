@@ -47,7 +47,8 @@ def decode_json(lines: DataFrame, wanted: Sequence[LineColumn], *, rescue: bool
     fields = F.col("_fields")
     typed = (
         lines.where(F.col(LINE).rlike(r"(?U)\S"))
-        .select(json_fields(F.col(LINE)).alias("_fields"), FILE_URI)
+        # A generator keeps Spark from copying the parser into every later filter.
+        .select(F.explode(F.array(json_fields(F.col(LINE)))).alias("_fields"), FILE_URI)
         .select(
             *(json_value(fields[c.field], c.data_type, any_as_text=c.inferred).alias(c.name) for c in wanted),
             fields.isNull().alias(MALFORMED),

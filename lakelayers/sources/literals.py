@@ -14,3 +14,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
     parsed = F.from_json(F.lit(text), T.ArrayType(row_type), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table with those columns."""
+    return spark.range(0, numPartitions=1).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakelayers.functions.keys import content_digest
 from lakelayers.functions.names import column, columns
@@ -33,33 +34,37 @@ def ingest(source: Source, raw: AppendTable, prepare: Callable[[DataFrame], Data
 class Redeliveries:
     """How to recognise a change that the source has sent before, with no time limit.
 
-    Each stored change carries the SHA-256 of its values, and the table is partitioned by the
+    Each stored change carries a digest of its values, and the table is partitioned by the
     period of the sequence column. A copy falls in the same period as its original, so a batch is
     compared only with the digests of the periods that it touches.
 
     Attributes:
         ignoring: Columns that describe the delivery and may differ between copies.
-        period: ``year``, ``month``, ``week`` or ``day``. Shorter periods mean fewer digests to
-            read and more files.
+        period_days: The length of a period. Shorter ones mean fewer digests to read and more
+            files. Changing it needs a full refresh.
     """
 
     ignoring: Sequence[str] = ()
-    period: str = "month"
-
-    def __post_init__(self):
-        if self.period not in ("year", "month", "week", "day"):
-            raise ValueError(f"unknown period {self.period!r}")
+    period_days: int = 91
 
     def unseen(self, rows: DataFrame, raw: AppendTable, sequence: str) -> DataFrame:
         """One copy of each change in ``rows`` that ``raw`` does not hold yet."""
         change = rows.drop(FILE_NAME, *self.ignoring).columns
-        period = F.date_trunc(self.period, column(sequence).cast("string").try_cast("date")).cast("date")
-        marked = rows.withColumns(
-            {CHANGE_DIGEST: content_digest(change), CHANGE_PERIOD: F.coalesce(period.cast("string"), F.lit("none"))}
-        )
+        marked = rows.withColumns({CHANGE_DIGEST: content_digest(change), CHANGE_PERIOD: self._period(rows, sequence)})
         first_copies = top_per_group(marked, [CHANGE_DIGEST], [F.col(FILE_NAME)], 1, "_copy").drop("_copy")
         if not raw.exists():
             return first_copies
         periods = marked.select(F.collect_set(CHANGE_PERIOD)).first()[0]
         seen = raw.read().where(F.col(CHANGE_PERIOD).isin(periods)).select(CHANGE_DIGEST)
         return first_copies.join(seen, CHANGE_DIGEST, "left_anti").select(*columns(marked.columns))
+
+    def _period(self, rows: DataFrame, sequence: str) -> Column:
+        """The period's number, whatever the session's time zone. Rows without a time share period 0."""
+        match rows.select(column(sequence)).schema[0].dataType:
+            case T.TimestampType():
+                day = F.unix_seconds(column(sequence)) / (24 * 60 * 60)
+            case T.TimestampNTZType() | T.DateType():
+                day = F.unix_date(column(sequence).cast("date"))
+            case _:
+                day = F.lit(0)
+        return F.zeroifnull(F.floor(day / self.period_days))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakelayers.functions.rule_names import rule_status
 from lakelayers.operators.events import complete_results, completions, rule_results
 from lakelayers.operators.reports import RULE, daily_report, daily_totals
+from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.trigger import process_available
 from lakelayers.tables.append import AppendTable
 from lakelayers.tables.daily import DailyTable
@@ -17,7 +18,7 @@ from lakelayers.tables.keyed import KeyedTable
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def update_by_day(stream: DataFrame, path: str, day: str, summarize: Transform, finish: Transform) -> DailyTable:
+def update_by_day(stream: DataFrame, path: str, day: str, summarize: Transform, finish: Transform) -> DataFrame:
     """Keep ``finish`` of all batches' summaries in a table, recomputing only the days that changed.
 
     Each batch's summary is stored once under the batch's number. Days are rebuilt from those
@@ -29,17 +30,19 @@ def update_by_day(stream: DataFrame, path: str, day: str, summarize: Transform,
     result = DailyTable(spark, f"{path}/result", day)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        summaries.append(summarize(batch), batch_id)
+        summaries.append(summarize(batch).hint("rebalance", day), batch_id)
         days = summaries.read(after=batch_id - 1).select(F.collect_set(day)).first()[0]
         result.replace_days(finish(summaries.read().where(F.col(day).isin(days))), days)
 
     process_available(stream, summaries.checkpoint, update)
-    return result
+    if not summaries.exists():
+        result.replace_days(finish(summarize(_no_rows(stream))), [])
+    return result.read()
 
 
 def update_daily_report(events: DataFrame, path: str) -> DataFrame:
     """Merge new events into the daily quality report stored at ``path``, and return it."""
-    return update_by_day(events, path, "execution_date", lambda batch: daily_totals(rule_results(batch)), daily_report).read()
+    return update_by_day(events, path, "execution_date", lambda batch: daily_totals(rule_results(batch)), daily_report)
 
 
 def update_failure_alerts(
@@ -70,7 +73,7 @@ def update_failure_alerts(
     def finish(summaries: DataFrame) -> DataFrame:
         return totals(summaries).where(F.col("failing_records").cast("decimal(20,0)") * one_in > F.col("checked_records"))
 
-    return update_by_day(events, path, "day", summarize, finish).read().drop("day")
+    return update_by_day(events, path, "day", summarize, finish).drop("day")
 
 
 def update_status_board(events: DataFrame, path: str) -> DataFrame:
@@ -100,6 +103,8 @@ def update_status_board(events: DataFrame, path: str) -> DataFrame:
         board.merge(statuses, newest)
 
     process_available(events, board.checkpoint, update)
+    if not board.exists():
+        update(_no_rows(events), 0)
     return board.read()
 
 
@@ -135,4 +140,9 @@ def update_layer_handoffs(
         return matched.withColumn("overdue", F.col("silver_at").isNull())
 
     both = bronze_events.withColumn("layer", F.lit("bronze")).unionByName(silver_events.withColumn("layer", F.lit("silver")))
-    return update_by_day(both, path, "day", summarize, finish).read().drop("day")
+    return update_by_day(both, path, "day", summarize, finish).drop("day")
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch, which gives a table its columns before the first event."""
+    return no_rows(stream.sparkSession, stream.schema)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakelayers.tables.files import SavedState
+from lakelayers.tables.files import Location, SavedState
 from lakelayers.tables.schemas import conform, merged_schema
 
 
@@ -36,7 +36,10 @@ class AppendTable:
     @property
     def checkpoint(self) -> str:
         """Where the feeding stream keeps its progress, so that both are moved or reset together."""
-        return f"{self.path}/_checkpoint"
+        path = f"{self.path}/_checkpoint"
+        if self.exists() and not Location(self.spark, path).exists():
+            raise ValueError(f"{self.path} has rows but has lost its checkpoint; it must be rebuilt")
+        return path
 
     def last_batch(self) -> int:
         """The number of the newest complete batch; -1 before the first."""
@@ -56,17 +59,11 @@ class AppendTable:
         if batch_id == last_batch:
             return
         if batch_id < last_batch:
-            raise ValueError(
-                f"{self.path} holds batch {last_batch} but was offered batch {batch_id}: "
-                "its stream has lost its checkpoint, and the table must be rebuilt"
-            )
+            raise ValueError(f"{self.path} holds batch {last_batch} and cannot take the earlier batch {batch_id}")
         spans = state.get("spans", [])
         known = _schema(spans[-1]) if spans else T.StructType()
         schema = merged_schema(known, rows.schema)
-        rows = conform(rows, schema)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.parquet(self._folder(batch_id), mode="overwrite", partitionBy=self._partition_by)
+        conform(rows, schema).write.parquet(self._folder(batch_id), mode="overwrite", partitionBy=self._partition_by)
 
         # A span is a series of consecutive batches that share a schema.
         if spans and schema == known and batch_id == last_batch + 1:
@@ -83,11 +80,19 @@ class AppendTable:
         schema = _schema(spans[-1])
         parts = []
         for span in spans:
-            if batches := range(max(span["first"], after + 1), span["last"] + 1):
+            if folders := self._folders(span, after):
                 reader = self.spark.read.schema(_schema(span)).option("basePath", self.path)
-                parts.append(conform(reader.parquet(*map(self._folder, batches)), schema))
+                parts.append(conform(reader.parquet(*folders), schema))
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
 
+    def size(self, after: int = -1) -> int:
+        """The stored bytes of the batches that ``read`` would return."""
+        spans = self._state.load().get("spans", [])
+        return sum(Location(self.spark, folder).size() for span in spans for folder in self._folders(span, after))
+
+    def _folders(self, span: dict, after: int) -> list[str]:
+        return [self._folder(batch_id) for batch_id in range(max(span["first"], after + 1), span["last"] + 1)]
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/_batch={batch_id}"
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakelayers.functions.names import quoted
+from lakelayers.functions.names import quoted, sql_text
 
 
 def check_name(name: str, kind: str) -> None:
@@ -22,7 +22,7 @@ def check_name(name: str, kind: str) -> None:
 
 def create_schema(spark: SparkSession, name: str, path: str) -> None:
     """Create the schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {_literal(path)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {sql_text(path)}")
 
 
 def publish(spark: SparkSession, name: str, path: str, schema: T.StructType, tags: Mapping[str, str]) -> None:
@@ -31,11 +31,11 @@ def publish(spark: SparkSession, name: str, path: str, schema: T.StructType, tag
     if known and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table; it will not be replaced")
     if known and spark.table(name).schema.simpleString() == schema.simpleString():
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet LOCATION {_literal(path)}")
-    properties = ", ".join(f"{_literal(tag)} = {_literal(value)}" for tag, value in tags.items())
+        spark.sql(f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet LOCATION {sql_text(path)}")
+    properties = ", ".join(f"{sql_text(tag)} = {sql_text(value)}" for tag, value in tags.items())
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
 
 
@@ -59,7 +59,7 @@ def read_bucketed(
         spark.sql(
             f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet "
             f"CLUSTERED BY ({', '.join(map(quoted, keys))}) INTO {buckets} BUCKETS "
-            f"LOCATION {_literal(path)}"
+            f"LOCATION {sql_text(path)}"
         )
         return spark.table(name)
 
@@ -76,7 +76,3 @@ def _passing_entry(spark: SparkSession) -> Iterator[str]:
 
 def _column_list(schema: T.StructType) -> str:
     return schema.toNullable().toDDL()
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

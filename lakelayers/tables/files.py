@@ -66,9 +66,9 @@ class SavedState:
     def save(self, **changes: Any) -> None:
         """Set the given entries and keep the others."""
         newest = self._newest()
-        number = newest["number"] + 1
-        document = {"number": number, "state": newest["state"] | changes}
-        self._files[number % 2].write_text(json.dumps(document))
+        number, state = newest["number"] + 1, newest["state"] | changes
+        if state != newest["state"]:
+            self._files[number % 2].write_text(json.dumps({"number": number, "state": state}))
 
     def _newest(self) -> dict[str, Any]:
         documents = [{"number": -1, "state": {}}]

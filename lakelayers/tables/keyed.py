@@ -12,6 +12,8 @@ from lakelayers.tables.catalog import read_bucketed, write_bucketed
 from lakelayers.tables.files import Location, SavedState
 from lakelayers.tables.schemas import conform, merged_schema
 
+Reducer = Callable[[DataFrame], DataFrame]
+
 BUCKET_BYTES = 256 * 1024**2
 MAX_BUCKETS = 2**16
 
@@ -71,14 +73,15 @@ class KeyedTable:
         return read_bucketed(self.spark, self._folder(state["version"]), schema, self.keys, state["buckets"])
 
     def merge(
-        self, changes: DataFrame, one_per_key: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self, changes: DataFrame, one_per_key: Reducer, *, batch_id: int | None = None, changed_bytes: int = 0
     ) -> None:
         """Replace the table with ``one_per_key`` of its rows and the changes together.
 
         ``one_per_key`` keeps the columns it is given. It is applied to the changes alone first,
         so its result must not depend on how rows are grouped into calls or how often they repeat.
+        ``changed_bytes``, if known, lets a large first load start with enough buckets.
         """
-        buckets = self._next_buckets()
+        buckets = self._next_buckets(changed_bytes)
         merged = self.merged(changes, one_per_key, buckets)
         version = self.version() + 1
         write_bucketed(merged, self._folder(version), self.keys, buckets)
@@ -90,7 +93,7 @@ class KeyedTable:
             last_batch=self.last_batch() if batch_id is None else batch_id,
         )
 
-    def merged(self, changes: DataFrame, one_per_key: Callable[[DataFrame], DataFrame], buckets: int) -> DataFrame:
+    def merged(self, changes: DataFrame, one_per_key: Reducer, buckets: int) -> DataFrame:
         """What ``merge`` would store, in one partition per bucket. Nothing is written."""
         keys = columns(self.keys)
         if not self.exists():
@@ -103,10 +106,10 @@ class KeyedTable:
             kept = kept.repartition(buckets, *keys)
         return one_per_key(kept.union(one_per_key(conform(changes, schema)).repartition(buckets, *keys)))
 
-    def _next_buckets(self) -> int:
+    def _next_buckets(self, changed_bytes: int) -> int:
         if self._fixed_buckets:
             return self._fixed_buckets
-        needed = self.spark.sparkContext.defaultParallelism
+        needed = max(self.spark.sparkContext.defaultParallelism, changed_bytes / BUCKET_BYTES)
         if state := self._state.load():
             size = Location(self.spark, self._folder(state["version"])).size()
             needed = max(needed, state["buckets"], size / BUCKET_BYTES)

@@ -51,6 +51,8 @@ def wider_type(known: T.DataType, arriving: T.DataType) -> T.DataType:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows under a schema at least as wide as theirs; columns they lack are null."""
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     return rows.select(*_conformed_fields(column, rows.schema, schema))
 
 
