@@ -56,14 +56,17 @@ def largest_task_share(rows: DataFrame) -> float:
 
 @contextmanager
 def settings(spark, changes: dict):
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class Stop(RuntimeError):
