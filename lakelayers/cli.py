@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import lakelayers.queries
 from lakelayers.functions.rule_names import CHECKED_LAYERS
 from lakelayers.plans.lake import Lake
+from lakelayers.plans.load import REFRESHABLE_LAYERS
 from lakelayers.plans.monitor import MonitorSpec
 from lakelayers.plans.run import run
 from lakelayers.plans.spec import TableSpec
@@ -46,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("default", parents=[lake], help="refresh the registered tables")
     refresh.add_argument("--tables", default="lakelayers.plans.ledger:TABLES", help="MODULE:NAME of the definitions")
     refresh.add_argument("--only", nargs="+", metavar="TABLE", help="refresh just these tables")
-    refresh.add_argument("--layers", nargs="+", choices=CHECKED_LAYERS, default=CHECKED_LAYERS)
+    refresh.add_argument("--layers", nargs="+", choices=REFRESHABLE_LAYERS, default=CHECKED_LAYERS)
     refresh.add_argument("--full", action="store_true", help="reload from the landing files that are there now")
     refresh.add_argument("--concurrency", type=int, default=8, help="tables to refresh at a time")
     refresh.set_defaults(command=_refresh)

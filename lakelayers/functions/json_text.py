@@ -5,7 +5,7 @@ quotes and turn any value into text. Loading and auditing need to know whether a
 one object and whether a value really has its declared type, so they read through these instead.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Container, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,35 +25,52 @@ MICROSECOND_TIMES = {
 
 def json_fields(text: Column) -> Column:
     """The top-level fields as ``map<string,variant>``; null unless the text is one whole object."""
-    items = F.from_json(_sealed(text), "array<map<string,variant>>", _STANDARD_JSON)
+    items = F.from_json(_sealed(text, _SEAL), "array<map<string,variant>>", _STANDARD_JSON)
     return _let(items, lambda parsed: _unsealed(parsed, text))
 
 
-def json_field(text: Column, name: str, data_type: str) -> Column:
-    """A struct whose ``value`` is one top-level field; null unless the text is one whole object.
+def json_object(text: Column, schema: T.StructType, *, any_as_text: Container[str] = ()) -> Column:
+    """The schema's top-level fields as a struct; null unless the text is one whole object.
+
+    Names match exactly, so the struct's own fields are numbered: ``_0``, ``_1`` and so on. Values
+    are converted as by ``json_value``, with ``any_as_text`` for the fields that it names.
 
-    Whatever does not fit ``data_type`` is null, at any depth, and strings take any value as text.
     Spark's typed parser is much faster than ``json_fields`` but gives up on the neighbours of a
     misfit, so it is tried first and only the texts that it objects to are parsed again.
     """
-    wanted = T.DataType.fromDDL(data_type)
-    item = T.StructType().add(name, wanted).add(_SEAL, T.LongType())
-    outcome = T.StructType().add("items", T.ArrayType(item)).add("objection", T.StringType())
-    typed = F.from_json(
-        F.concat(F.lit('{"items":'), _sealed(text), F.lit("}")),
-        outcome,
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "objection"},
-    )
+    parser_types = [_parser_type(field.dataType, field.name in any_as_text) for field in schema]
+
+    def converted(value: Column, field: T.StructField) -> Column:
+        return json_value(value, field.dataType, any_as_text=field.name in any_as_text)
+
+    def numbered(whole: Column, values: Iterable[Column]) -> Column:
+        return F.when(whole.isNotNull(), F.struct(*(value.alias(f"_{n}") for n, value in enumerate(values))))
 
-    def found(whole: Column, value: Column) -> Column:
-        return F.when(whole.isNotNull(), F.struct(value.alias("value")))
+    def from_typed(whole: Column) -> Column:
+        values = (
+            whole[f"_{n}"] if parser_types[n] == field.dataType else converted(whole[f"_{n}"], field)
+            for n, field in enumerate(schema)
+        )
+        return numbered(whole, values)
+
+    def from_fields(whole: Column) -> Column:
+        return numbered(whole, (converted(whole[field.name], field) for field in schema))
 
     def choose(parsed: Column) -> Column:
-        quick = _let(_unsealed(parsed["items"], text), lambda whole: found(whole, whole[name]))
-        careful = _let(json_fields(text), lambda whole: found(whole, json_value(whole[name], wanted, any_as_text=True)))
+        quick, careful = _let(_unsealed(parsed["items"], text), from_typed), _let(json_fields(text), from_fields)
         return F.when(parsed["objection"].isNull(), quick).otherwise(careful)
 
-    return _let(typed, choose)
+    return _let(_parse_typed(text, schema.names, parser_types), choose)
+
+
+def json_field(text: Column, name: str, data_type: str) -> Column:
+    """A struct whose ``value`` is one top-level field; null unless the text is one whole object.
+
+    Whatever does not fit ``data_type`` is null, at any depth, and strings take any value as text.
+    """
+    wanted = T.DataType.fromDDL(data_type)
+    parsed = json_object(text, T.StructType().add(name, wanted), any_as_text=[name])
+    return parsed.cast(T.StructType().add("value", wanted))
 
 
 def json_value(value: Column, data_type: T.DataType, *, any_as_text: bool = False) -> Column:
@@ -99,12 +116,41 @@ def exact_json(value: Column) -> Column:
     return F.to_json(value, {**MICROSECOND_TIMES, "timeZone": "UTC", "ignoreNullFields": "true"})
 
 
-def _sealed(text: Column) -> Column:
+def _parser_type(data_type: T.DataType, any_as_text: bool) -> T.DataType:
+    """The type itself if Spark's typed parser takes only values of that type, else ``variant``."""
+    match data_type:
+        case T.StructType():
+            strict = all(_parser_type(field.dataType, any_as_text) == field.dataType for field in data_type)
+        case T.ArrayType():
+            strict = _parser_type(data_type.elementType, any_as_text) == data_type.elementType
+        case T.StringType():
+            strict = any_as_text
+        case _:
+            strict = isinstance(data_type, T.BooleanType | T.IntegerType | T.LongType | T.DoubleType)
+    return data_type if strict else T.VariantType()
+
+
+def _parse_typed(text: Column, names: Sequence[str], types: Sequence[T.DataType]) -> Column:
+    """The sealed text's ``items``, with numbered fields, and the parser's ``objection`` if it has one."""
+
+    def outcome(*item_names: str) -> T.StructType:
+        item = T.StructType(list(map(T.StructField, item_names, (*types, T.LongType()))))
+        return T.StructType().add("items", T.ArrayType(item)).add("objection", T.StringType())
+
+    seal = _SEAL
+    while seal in names:
+        seal += "_"
+    wrapped = F.concat(F.lit('{"items":'), _sealed(text, seal), F.lit("}"))
+    parsed = F.from_json(wrapped, outcome(*names, seal), {**_STANDARD_JSON, "columnNameOfCorruptRecord": "objection"})
+    return parsed.cast(outcome(*(f"_{n}" for n in range(len(names))), _SEAL))
+
+
+def _sealed(text: Column, seal: str) -> Column:
     """The text as the first item of a JSON array whose second item holds the text's hash.
 
     A parser finds that item in second place only if nothing was missing or left over before it.
     """
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{seal}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
 def _unsealed(items: Column, text: Column) -> Column:

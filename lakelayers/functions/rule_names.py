@@ -25,6 +25,16 @@ def dataset_name(layer: str, table: str) -> str:
     return DATASET_NAME % (layer, table)
 
 
+def quarantine_name(layer: str, table: str) -> str:
+    """The dataset that holds the rows set aside from one layer."""
+    return dataset_name("quarantine", dataset_name(layer, table))
+
+
+def table_of(dataset: str) -> str:
+    """The table that a layer or its quarantine belongs to."""
+    return dataset.removeprefix("quarantine_").partition("_")[2]
+
+
 def rule_name(layer: str, table: str, rule: str) -> str:
     """The name under which a rule on one layer of a table is logged."""
     return RULE_NAME % (layer, dataset_name(layer, table), rule)

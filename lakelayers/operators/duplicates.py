@@ -29,7 +29,8 @@ def with_row_count(rows: DataFrame, keys: Sequence[str], *, expect_unique: bool
     repeated = rows_per_key(rows.where(key_not_null(keys)), keys).where(F.col(ROW_COUNT) > 1)
     if expect_unique and repeated.count() == 0:
         return rows.withColumn(ROW_COUNT, F.lit(1).cast("bigint"))
-    return lookup_join(rows, repeated, keys).withColumn(ROW_COUNT, F.coalesce(ROW_COUNT, F.lit(1)))
+    counted = lookup_join(rows, repeated, keys, frequency=ROW_COUNT)
+    return counted.withColumn(ROW_COUNT, F.coalesce(ROW_COUNT, F.lit(1)))
 
 
 def collapse_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,8 @@ from lakelayers.functions.json_text import json_field
 FLOW_PROGRESS = "flow_progress"
 FLOW_DEFINITION = "flow_definition"
 
+COUNTERS = ("passed_records", "failed_records")
+
 # The parts of ``details`` that are read, each under the name of its event type.
 _RESULT = "struct<dataset:string,name:string,passed_records:bigint,failed_records:bigint>"
 _QUALITY = f"struct<data_quality:struct<expectations:array<{_RESULT}>>>"
@@ -42,7 +44,7 @@ def rule_results(events: DataFrame, event_type: str = FLOW_PROGRESS) -> DataFram
 
 def complete_results(events: DataFrame) -> DataFrame:
     """The rule results that have a dataset, a name and both counters."""
-    return rule_results(events).dropna(subset=["dataset", "expectation", "passed_records", "failed_records"])
+    return rule_results(events).dropna(subset=["dataset", "expectation", *COUNTERS])
 
 
 def completions(events: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def dataset_links(events: DataFrame) -> DataFrame:
 def audit_events(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count events per day by ``outcome``: ``complete``, or why the daily report misses something."""
     progress = F.col("event_type") == FLOW_PROGRESS
-    parsed = events.withColumn("_details", F.when(progress, _quality()))
+    parsed = events.withColumn("_details", F.when(progress & _bare_status().isNull(), _quality()))
     parsed = parsed.withColumn("_results", _results(F.col("_details")))
 
     def incomplete(result: Column) -> Column:
@@ -75,7 +77,7 @@ def audit_events(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     outcome = (
         F.when(~progress, "other_type")
         .when(F.col("details").isNull(), "no_details")
-        .when(F.col("_details").isNull(), "invalid_json")
+        .when(F.col("_details").isNull() & _bare_status().isNull(), "invalid_json")
         .when(F.coalesce(F.array_size("_results"), F.lit(0)) == 0, "no_results")
         .when(F.exists("_results", incomplete), "incomplete_results")
         .otherwise("complete")
@@ -120,4 +122,10 @@ def _results(quality: Column) -> Column:
 
 
 def _status() -> Column:
-    return json_field(F.col("details"), FLOW_PROGRESS, _STATUS)["value"]["status"]
+    return F.coalesce(_bare_status(), json_field(F.col("details"), FLOW_PROGRESS, _STATUS)["value"]["status"])
+
+
+def _bare_status() -> Column:
+    """The status of an event that holds nothing else. Most events are such, and need no parser."""
+    texts = {status: f'{{"{FLOW_PROGRESS}":{{"status":"{status}"}}}}' for status in ("STARTING", "COMPLETED", "FAILED")}
+    return F.coalesce(*(F.when(F.col("details") == text, status) for status, text in texts.items()))

@@ -18,35 +18,50 @@ from lakelayers.tables.scratch import materialize, materialize_measured
 # With this many of the most frequent keys set aside, no other key has a thousandth of the rows.
 HOT_KEYS = 1000
 
+# A hash join spares the large side its sort, but each task must hold its share of the lookup.
+_HASH_JOIN_BYTES_PER_TASK = 32 * 1024**2
 _ROW_OVERHEAD_BYTES = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, stored_bytes: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    stored_bytes: int | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Left join to a table with at most one row per key. Keys with a null part match nothing.
 
-    The lookup is stored and measured first, unless the caller has done so and gives its
-    ``stored_bytes``. Within the session's broadcast threshold it is broadcast. Beyond it, only the
-    entries for the ``HOT_KEYS`` most frequent keys are: their rows, and those with null keys, stay
-    where they are, and only the evenly spread rest is shuffled. ``rows`` is then read more than
-    once, so it should be a stored table.
+    The lookup is stored and measured first. Within the session's broadcast threshold it is
+    broadcast. Beyond it, only the entries for the ``HOT_KEYS`` most frequent keys are: their rows,
+    and those with null keys, stay where they are, and only the evenly spread rest is shuffled.
+    ``rows`` is then read more than once, so it should be a stored table.
+
+    Args:
+        stored_bytes: The lookup's ``estimated_bytes``, if the caller has stored it already.
+        frequency: A lookup column that holds each key's number of rows, to save counting them.
     """
-    keys = list(keys)
+    spark, keys = rows.sparkSession, list(keys)
     if stored_bytes is None:
         lookup, measured = materialize_measured(lookup, size=estimated_bytes(lookup))
         stored_bytes = measured["size"]
     output = columns([*rows.columns, *(name for name in lookup.columns if name not in keys)])
-    if stored_bytes <= _broadcast_threshold(rows.sparkSession):
+    if stored_bytes <= _broadcast_threshold(spark):
         return rows.join(F.broadcast(lookup), keys, "left").select(*output)
 
     matchable = key_not_null(keys)
-    frequency = rows.where(matchable).groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(frequency.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
+    if frequency:
+        counts = lookup.select(*columns(keys), column(frequency).alias("_rows"))
+    else:
+        counts = rows.where(matchable).groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
     marked = rows.join(hot, keys, "left")
     stays = F.col("_rows").isNotNull() | ~matchable
     in_place = marked.where(stays).join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys, "left")
-    shuffled = marked.where(~stays).join(lookup, keys, "left")
+
+    fits_tasks = stored_bytes <= _HASH_JOIN_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = marked.where(~stays).join(lookup.hint("shuffle_hash" if fits_tasks else "merge"), keys, "left")
     return in_place.select(*output).union(shuffled.select(*output))
 
 

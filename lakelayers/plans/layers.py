@@ -1,11 +1,12 @@
 """Writing a bronze or silver layer: transform, flag duplicates, check, store and publish."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from lakelayers.functions.paths import FILE_NAME
-from lakelayers.functions.rule_names import dataset_name, rule_name
+from lakelayers.functions.rule_names import dataset_name, quarantine_name, rule_name
 from lakelayers.operators.duplicates import ROW_COUNT, with_row_count
 from lakelayers.operators.rules import RuleCount, Rules, count_rules, split_by_rules, write_checked
 from lakelayers.plans.lake import Lake
@@ -20,21 +21,16 @@ class CheckedLayer:
     counts: list[RuleCount]
 
 
-def quarantine_name(layer: str, table: str) -> str:
-    """The dataset that holds the rows set aside from one layer."""
-    return f"quarantine_{dataset_name(layer, table)}"
-
-
-def write_layer(lake: Lake, spec: TableSpec, layer: str, below: DataFrame) -> CheckedLayer:
+def write_layer(
+    lake: Lake, spec: TableSpec, layer: str, below: DataFrame, *, counted_by: Sequence[str] = ()
+) -> CheckedLayer:
     """Replace a layer with the stored rows ``below`` it, transformed and with their ``row_count``.
 
-    Rows that fail a key check stay. Silver loses the ``file_name`` and counts its duplicates anew.
+    Rows that fail a key check stay, and silver loses the ``file_name``. Duplicates are counted
+    anew, unless the rows pass through unchanged and were ``counted_by`` this layer's key already.
     The layer's own rules are counted over all rows, including those that go to the quarantine.
     """
     settings, keys = spec.layer(layer), spec.checked_keys(layer)
-    rows = below.drop(ROW_COUNT, FILE_NAME) if layer == "silver" else below
-    if settings.transform:
-        rows = settings.transform(rows, *map(lake.table, settings.inputs))
 
     def store(dataset: str, folder: str, quality: str, content: DataFrame, rules: Rules) -> list[RuleCount]:
         path = lake.folder(spec.name, folder)
@@ -42,13 +38,16 @@ def write_layer(lake: Lake, spec: TableSpec, layer: str, below: DataFrame) -> Ch
         lake.publish(dataset, path, content.schema, quality)
         return counts
 
-    set_aside = []
+    rows, set_aside = below.drop(FILE_NAME) if layer == "silver" else below, []
+    if settings.transform:
+        rows = settings.transform(rows.drop(ROW_COUNT), *map(lake.table, settings.inputs))
     if settings.quarantine:
-        rows, failing = split_by_rules(rows, settings.rules)
+        rows, failing = split_by_rules(rows.drop(ROW_COUNT), settings.rules)
         quarantine = quarantine_name(layer, spec.name)
         set_aside = store(quarantine, f"{layer}_quarantine", "quarantine", failing, settings.rules)
-    flagged = with_row_count(rows, keys, expect_unique=keys == spec.keys)
-    kept = store(dataset_name(layer, spec.name), layer, layer, flagged, spec.rules(layer))
+    if settings.changes_rows or keys != tuple(counted_by):
+        rows = with_row_count(rows, keys, expect_unique=keys == spec.keys)
+    kept = store(dataset_name(layer, spec.name), layer, layer, rows, spec.rules(layer))
     return _checked(spec, layer, kept, set_aside)
 
 

@@ -28,6 +28,9 @@ from lakelayers.tables.keyed import KeyedTable
 
 logger = logging.getLogger(__name__)
 
+# What a refresh can be asked to bring up to date.
+REFRESHABLE_LAYERS = ("raw", *CHECKED_LAYERS)
+
 
 class TableLoad:
     """The load of one table in one lake.
@@ -51,37 +54,21 @@ class TableLoad:
         """Bring the layers up to date with what has landed, log their checks and stop.
 
         Args:
-            layers: ``bronze`` includes reading new files and upserting them. ``silver`` alone
-                rebuilds silver from the stored bronze table.
+            layers: ``raw`` reads the new files. ``bronze`` includes that and the upsert.
+                ``silver`` is built from whatever the stored bronze table holds.
             full: Forget what was loaded and start again from the files that are there now.
             run_time: The time to log, if not the clock's.
 
         Returns:
-            The size and rule counts of each layer; nothing while the table has never had a file.
+            The size and rule counts of each checked layer; nothing until the first file has landed.
         """
-        if not layers or not set(layers) <= set(CHECKED_LAYERS):
-            raise ValueError(f"layers must be among {CHECKED_LAYERS}, not {layers!r}")
-        if full and "bronze" not in layers:
-            raise ValueError("a full refresh must include the bronze layer")
+        check_layers(layers, full=full)
         if full:
             self._start_over()
-        # The count advances only at the end, so a restart continues the run that it interrupts.
-        progress = self._progress.load()
-        finished, attempt = progress.get("refreshes", 0), progress.get("failures", 0) + 1
-        run = RunLog(self.lake, self.spec, finished + 1, attempt, run_time)
-        builders = {"bronze": self._build_bronze, "silver": self._build_silver}
-        checked = {}
-        try:
-            for layer in (layer for layer in CHECKED_LAYERS if layer in layers):
-                if (result := run.logged(layer, builders[layer])) is None:
-                    logger.info("%s: nothing has landed yet", self.spec.name)
-                    return checked
-                checked[layer] = result
-        except Exception:
-            self._progress.save(failures=attempt)
-            raise
-        self._progress.save(refreshes=finished + 1, failures=0)
-        return checked
+        if "raw" in layers and "bronze" not in layers:
+            self.ingest()
+        wanted = [layer for layer in CHECKED_LAYERS if layer in layers]
+        return self._refresh_checked(wanted, run_time) if wanted else {}
 
     def ingest(self) -> None:
         """Append the rows of new landing files to the raw table."""
@@ -94,8 +81,7 @@ class TableLoad:
         """Merge all raw batches that the current state has not seen, in one pass over it."""
         merged, newest = self.current.last_batch(), self.raw.last_batch()
         if newest > merged:
-            changes = self.raw.read(after=merged).drop(CHANGE_DIGEST, CHANGE_PERIOD)
-            self._merge(changes, batch_id=newest, changed_bytes=self.raw.size(after=merged))
+            self._merge(self.raw.read(after=merged).drop(CHANGE_DIGEST, CHANGE_PERIOD), batch_id=newest)
 
     def backfill(self, history: DataFrame) -> None:
         """Merge changes that did not come as landing files. A full refresh forgets them."""
@@ -152,11 +138,30 @@ class TableLoad:
             rows = settings.redeliveries.unseen(rows, self.raw, self.spec.sequence)
         return rows
 
-    def _merge(self, changes: DataFrame, **merge_options) -> None:
+    def _merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         # A hinted column that no file has had yet is null everywhere, and so breaks no tie.
         awaited = self.spec.landing.hinted_types().keys() - set(changes.columns)
         tie_break = tuple(name for name in self.spec.tie_break if name not in awaited)
-        upsert(self.current, changes, replace(self.spec.versioning, tie_break=tie_break), **merge_options)
+        upsert(self.current, changes, replace(self.spec.versioning, tie_break=tie_break), batch_id=batch_id)
+
+    def _refresh_checked(self, layers: Sequence[str], run_time: dt.datetime | None) -> dict[str, CheckedLayer]:
+        # The count advances only at the end, so a restart continues the run that it interrupts.
+        progress = self._progress.load()
+        finished, attempt = progress.get("refreshes", 0), progress.get("failures", 0) + 1
+        run = RunLog(self.lake, self.spec, finished + 1, attempt, run_time)
+        builders = {"bronze": self._build_bronze, "silver": self._build_silver}
+        checked = {}
+        try:
+            for layer in layers:
+                if (result := run.logged(layer, builders[layer])) is None:
+                    logger.info("%s: nothing has landed yet", self.spec.name)
+                    return checked
+                checked[layer] = result
+        except Exception:
+            self._progress.save(failures=attempt)
+            raise
+        self._progress.save(refreshes=finished + 1, failures=0)
+        return checked
 
     def _build_bronze(self) -> CheckedLayer | None:
         self.ingest()
@@ -169,22 +174,26 @@ class TableLoad:
         return self._build("bronze", rows, [current.path, current.version()])
 
     def _build_silver(self) -> CheckedLayer:
-        return self._build("silver", self.table("bronze"), self._progress.load().get("bronze_origin"))
-
-    def _build(self, layer: str, below: DataFrame, origin_below: list | None) -> CheckedLayer:
+        bronze = self._progress.load().get("bronze", {})
+        if bronze.get("writing"):
+            raise RuntimeError(f"bronze of {self.spec.name} was left half written; refresh it before silver")
+        return self._build("silver", self.table("bronze"), bronze.get("origin"), counted_by=bronze.get("keys", ()))
+
+    def _build(
+        self, layer: str, below: DataFrame, origin_below: list | None, counted_by: Sequence[str] = ()
+    ) -> CheckedLayer:
         """Write a layer, or only check it again if it was built in the same way from the same rows.
 
         A transform may depend on anything, so a layer with one has no origin and is always written.
         """
-        settings, entry = self.spec.layer(layer), f"{layer}_origin"
-        repeatable = origin_below and not (settings.transform or settings.quarantine)
-        origin = [origin_below, list(self.spec.checked_keys(layer))] if repeatable else None
-        stored = Location(self.lake.spark, self.lake.folder(self.spec.name, layer))
-        if origin and origin == self._progress.load().get(entry) and stored.exists():
+        keys = list(self.spec.checked_keys(layer))
+        origin = [origin_below, keys] if origin_below and not self.spec.layer(layer).changes_rows else None
+        up_to_date = origin and origin == self._progress.load().get(layer, {}).get("origin")
+        if up_to_date and Location(self.lake.spark, self.lake.folder(self.spec.name, layer)).exists():
             return recheck_layer(self.lake, self.spec, layer)
-        self._progress.save(**{entry: None})
-        checked = write_layer(self.lake, self.spec, layer, below)
-        self._progress.save(**{entry: origin})
+        self._progress.save(**{layer: {"writing": True}})
+        checked = write_layer(self.lake, self.spec, layer, below, counted_by=counted_by)
+        self._progress.save(**{layer: {"origin": origin, "keys": keys}})
         return checked
 
     def _emptied(self) -> KeyedTable | None:
@@ -193,6 +202,14 @@ class TableLoad:
         if not columns:
             return None
         spark = self.lake.spark
-        empty = KeyedTable(spark, self._state_path("empty"), self.spec.keys, buckets=1)
+        empty = KeyedTable(spark, self._state_path("empty"), self.spec.keys)
         empty.merge(no_rows(spark, T.StructType.fromJson(columns)), lambda rows: rows)
         return empty
+
+
+def check_layers(layers: Sequence[str], *, full: bool) -> None:
+    """Refuse a choice of layers that no table could be refreshed with."""
+    if not layers or not set(layers) <= set(REFRESHABLE_LAYERS):
+        raise ValueError(f"layers must be among {REFRESHABLE_LAYERS}, not {layers!r}")
+    if full and "bronze" not in layers:
+        raise ValueError("a full refresh must include the bronze layer")

@@ -4,13 +4,14 @@ import datetime as dt
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 
-from lakelayers.functions.rule_names import CHECKED_LAYERS
+from lakelayers.functions.rule_names import CHECKED_LAYERS, table_of
 from lakelayers.plans.lake import Lake
-from lakelayers.plans.load import TableLoad
+from lakelayers.plans.load import TableLoad, check_layers
 from lakelayers.plans.monitor import MonitorSpec, refresh_report
 from lakelayers.plans.spec import TableSpec
 
@@ -50,32 +51,33 @@ def refresh_tables(
 ) -> None:
     """Refresh the tables, several at a time so that small ones do not leave the cluster idle.
 
-    Tables whose layers read other datasets follow the rest, one by one in the given order. A
-    failure stops only its own table and those that read it, and is raised at the end.
+    A table whose layers read other tables' datasets waits for those tables. A failure stops only
+    its own table and those that read it, and is raised at the end.
     """
+    check_layers(layers, full=full)
     repeated = [name for name, times in Counter(spec.name.lower() for spec in tables).items() if times > 1]
     if repeated:
         raise ValueError(f"tables are registered more than once: {repeated}")
-    errors = {}
+    specs = {spec.name: spec for spec in tables}
+    sources = {spec.name: _tables_read(spec) & specs.keys() for spec in tables}
+    order = list(TopologicalSorter(sources).static_order())
+    refreshes: dict[str, Future] = {}
 
-    def refresh(spec: TableSpec) -> None:
-        try:
-            if stale := sorted(_tables_read(spec) & errors.keys()):
-                raise RuntimeError(f"skipped, because it reads {stale}")
-            TableLoad(lake, spec).refresh(layers, full=full, run_time=run_time)
-        except Exception as error:
-            logger.exception("%s: the refresh failed", spec.name)
-            errors[spec.name] = error
+    def refresh(name: str) -> None:
+        # Sources are submitted first, so waiting for them here cannot block the pool.
+        if failed := sorted(source for source in sources[name] if refreshes[source].exception()):
+            raise RuntimeError(f"skipped, because it reads {failed}")
+        TableLoad(lake, specs[name]).refresh(layers, full=full, run_time=run_time)
 
     with ThreadPoolExecutor(concurrency) as pool:
-        for spec in tables:
-            if not _tables_read(spec):
-                pool.submit(inheritable_thread_target(lake.spark)(refresh), spec)
-    for spec in filter(_tables_read, tables):
-        refresh(spec)
+        for name in order:
+            refreshes[name] = pool.submit(inheritable_thread_target(lake.spark)(refresh), name)
+    errors = {name: error for name, done in refreshes.items() if (error := done.exception())}
+    for name, error in errors.items():
+        logger.error("%s: the refresh failed", name, exc_info=error)
     if errors:
         raise RefreshFailed(errors) from next(iter(errors.values()))
 
 
 def _tables_read(spec: TableSpec) -> set[str]:
-    return {dataset.partition("_")[2] for dataset in (*spec.bronze.inputs, *spec.silver.inputs)}
+    return {table_of(dataset) for dataset in spec.inputs} - {spec.name}

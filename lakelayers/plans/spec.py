@@ -53,6 +53,11 @@ class Layer:
         if self.quarantine and not self.rules:
             raise ValueError("a quarantine needs rules")
 
+    @property
+    def changes_rows(self) -> bool:
+        """Whether the layer may hold other rows than the one below it."""
+        return bool(self.transform or self.quarantine)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -89,12 +94,20 @@ class TableSpec:
 
     @property
     def versioning(self) -> Versioning:
+        """How the upsert tells the table's records and their versions apart."""
         return Versioning(self.keys, self.sequence, self.tie_break)
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The further datasets that its layers read."""
+        return (*self.bronze.inputs, *self.silver.inputs)
+
     def layer(self, name: str) -> Layer:
+        """The settings of ``bronze`` or ``silver``."""
         return {"bronze": self.bronze, "silver": self.silver}[name]
 
     def checked_keys(self, layer: str) -> tuple[str, ...]:
+        """The key that a layer's standard rules check."""
         return tuple(self.layer(layer).keys or self.keys)
 
     def rules(self, layer: str) -> Rules:

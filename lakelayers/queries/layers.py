@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelayers.functions.rule_names import quarantine_name
 from lakelayers.operators.deliveries import merge_outcomes
 from lakelayers.operators.latest import Versioning
 from lakelayers.plans.lake import Lake
-from lakelayers.plans.layers import quarantine_name
 from lakelayers.plans.ledger import ACCOUNTS, ENRICHED_ENTRIES, ENTRIES, QUARANTINED_ENTRIES
 from lakelayers.plans.load import TableLoad
 from lakelayers.plans.spec import Layer, TableSpec

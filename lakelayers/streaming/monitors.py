@@ -1,4 +1,8 @@
-"""Monitoring tables kept up to date from new log events alone."""
+"""Monitoring tables kept up to date from new log events alone.
+
+Events are filtered and parsed on the stream itself, where Spark can push that work into the scan.
+Only the steps that need earlier batches run inside ``foreachBatch``.
+"""
 
 import datetime as dt
 from collections.abc import Callable
@@ -7,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.functions.rule_names import rule_status
-from lakelayers.operators.events import complete_results, completions, rule_results
-from lakelayers.operators.reports import RULE, daily_report, daily_totals
+from lakelayers.operators.events import COUNTERS, complete_results, completions, rule_results
+from lakelayers.operators.reports import CHECK, RULE, daily_report, daily_totals
 from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.trigger import process_available
-from lakelayers.tables.append import AppendTable
 from lakelayers.tables.daily import DailyTable
+from lakelayers.tables.files import checkpoint_of
 from lakelayers.tables.keyed import KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -26,23 +30,22 @@ def update_by_day(stream: DataFrame, path: str, day: str, summarize: Transform,
     its own day however late it comes.
     """
     spark = stream.sparkSession
-    summaries = AppendTable(spark, f"{path}/summaries", partition_by=[day])
-    result = DailyTable(spark, f"{path}/result", day)
+    summaries, result = DailyTable(spark, f"{path}/summaries", day), DailyTable(spark, f"{path}/result", day)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        summaries.append(summarize(batch).hint("rebalance", day), batch_id)
-        days = summaries.read(after=batch_id - 1).select(F.collect_set(day)).first()[0]
-        result.replace_days(finish(summaries.read().where(F.col(day).isin(days))), days)
+        days = summaries.add_batch(summarize(batch), batch_id)
+        result.replace_days(finish(summaries.read(days)), days)
 
-    process_available(stream, summaries.checkpoint, update)
-    if not summaries.exists():
-        result.replace_days(finish(summarize(_no_rows(stream))), [])
+    process_available(stream, checkpoint_of(spark, summaries.path, has_rows=summaries.exists()), update)
+    if not result.exists():
+        result.replace_days(finish(summarize(_empty_batch(stream))), [])
     return result.read()
 
 
 def update_daily_report(events: DataFrame, path: str) -> DataFrame:
     """Merge new events into the daily quality report stored at ``path``, and return it."""
-    return update_by_day(events, path, "execution_date", lambda batch: daily_totals(rule_results(batch)), daily_report)
+    results = rule_results(events).select(*CHECK, *COUNTERS)
+    return update_by_day(results, path, "execution_date", daily_totals, daily_report)
 
 
 def update_failure_alerts(
@@ -52,59 +55,55 @@ def update_failure_alerts(
 
     A late event counts towards its own periods, and so may raise or withdraw an old alert.
     """
-    group = ("window_start", "window_end", *RULE, "day")
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(
-            F.sum("failing_records").alias("failing_records"), F.sum("checked_records").alias("checked_records")
+    failing, checked = F.col("failing_records"), F.col("checked_records")
+    placed = (
+        complete_results(events)
+        .withColumn("period", F.window("timestamp", period, every))
+        .select(
+            F.col("period.start").alias("window_start"),
+            F.col("period.end").alias("window_end"),
+            *RULE,
+            F.to_date("period.start").alias("day"),
+            F.col("failed_records").alias("failing_records"),
+            (F.col("passed_records") + F.col("failed_records")).alias("checked_records"),
         )
+    )
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        placed = complete_results(batch).withColumn("period", F.window("timestamp", period, every))
-        measured = {
-            "window_start": F.col("period.start"),
-            "window_end": F.col("period.end"),
-            "day": F.to_date("period.start"),
-            "failing_records": F.col("failed_records"),
-            "checked_records": F.col("passed_records") + F.col("failed_records"),
-        }
-        return totals(placed.withColumns(measured))
+    def totals(rows: DataFrame) -> DataFrame:
+        periods = rows.groupBy("window_start", "window_end", *RULE, "day")
+        return periods.agg(F.sum(failing).alias("failing_records"), F.sum(checked).alias("checked_records"))
 
-    def finish(summaries: DataFrame) -> DataFrame:
-        return totals(summaries).where(F.col("failing_records").cast("decimal(20,0)") * one_in > F.col("checked_records"))
+    def alerts(summaries: DataFrame) -> DataFrame:
+        return totals(summaries).where(failing.cast("decimal(20,0)") * one_in > checked)
 
-    return update_by_day(events, path, "day", summarize, finish).drop("day")
+    return update_by_day(placed, path, "day", totals, alerts).drop("day")
 
 
 def update_status_board(events: DataFrame, path: str) -> DataFrame:
     """Keep every rule's newest result and the time it last failed. Order and repeats do not matter."""
     board = KeyedTable(events.sparkSession, path, RULE)
     failures = F.col("failed_records")
-
-    def newest(statuses: DataFrame) -> DataFrame:
+    statuses = complete_results(events).select(
+        *RULE,
+        F.col("timestamp").alias("checked_at"),
+        *COUNTERS,
+        rule_status(failures).alias("status"),
+        F.when(failures != 0, F.col("timestamp")).alias("last_failed_at"),
+    )
+
+    def newest(rows: DataFrame) -> DataFrame:
         # Of results at the same moment, the one with more failures counts.
         result = F.max(F.struct("checked_at", failures, "passed_records", "status"))
         return (
-            statuses.groupBy(*RULE)
+            rows.groupBy(*RULE)
             .agg(result.alias("result"), F.max("last_failed_at").alias("last_failed_at"))
             .select(*RULE, "result.*", "last_failed_at")
-            .select(*statuses.columns)
+            .select(*rows.columns)
         )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        statuses = complete_results(batch).select(
-            *RULE,
-            F.col("timestamp").alias("checked_at"),
-            "passed_records",
-            failures,
-            rule_status(failures).alias("status"),
-            F.when(failures != 0, F.col("timestamp")).alias("last_failed_at"),
-        )
-        board.merge(statuses, newest)
-
-    process_available(events, board.checkpoint, update)
+    process_available(statuses, board.checkpoint, lambda batch, _: board.merge(batch, newest))
     if not board.exists():
-        update(_no_rows(events), 0)
+        board.merge(_empty_batch(statuses), newest)
     return board.read()
 
 
@@ -117,21 +116,22 @@ def update_layer_handoffs(
     of the allowed delay, and a silver completion is offered to its own slot and the one before.
     So completions meet in an equi-join on run and slot, and each day can be rebuilt alone.
     """
+    seconds = int(within.total_seconds())
 
-    def slotted(batch: DataFrame, layer: str, slots: int) -> DataFrame:
-        seconds = int(within.total_seconds())
-        slot = F.window("timestamp", f"{slots * seconds} seconds", f"{seconds} seconds")
-        found = completions(batch.where(F.col("layer") == layer)).withColumn("slot", slot)
-        return found.select("layer", "run_id", "flow_name", "event_id", "timestamp", F.col("slot.start").alias("slot"))
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return slotted(batch, "bronze", 1).union(slotted(batch, "silver", 2)).withColumn("day", F.to_date("slot"))
+    def slotted(events: DataFrame, layer: str, slots: int) -> DataFrame:
+        period = F.window("timestamp", f"{slots * seconds} seconds", f"{seconds} seconds")
+        return (
+            completions(events)
+            .withColumn("period", period)
+            .select("run_id", "flow_name", "event_id", "timestamp", F.col("period.start").alias("slot"))
+            .withColumns({"layer": F.lit(layer), "day": F.to_date("slot")})
+        )
 
     def side(stored: DataFrame, layer: str, *carried: str | Column) -> DataFrame:
         event = (F.col("event_id").alias(f"{layer}_event_id"), F.col("timestamp").alias(f"{layer}_at"))
         return stored.where(F.col("layer") == layer).select(*carried, *event).distinct()
 
-    def finish(stored: DataFrame) -> DataFrame:
+    def matches(stored: DataFrame) -> DataFrame:
         bronze = side(stored, "bronze", "day", "slot", "run_id", "flow_name")
         silver = side(stored, "silver", F.col("slot").alias("silver_slot"), F.col("run_id").alias("silver_run"))
         same_slot = (F.col("run_id") == F.col("silver_run")) & (F.col("slot") == F.col("silver_slot"))
@@ -139,10 +139,10 @@ def update_layer_handoffs(
         matched = bronze.join(silver, same_slot & in_time, "left").drop("slot", "silver_slot", "silver_run")
         return matched.withColumn("overdue", F.col("silver_at").isNull())
 
-    both = bronze_events.withColumn("layer", F.lit("bronze")).unionByName(silver_events.withColumn("layer", F.lit("silver")))
-    return update_by_day(both, path, "day", summarize, finish).drop("day")
+    both = slotted(bronze_events, "bronze", 1).union(slotted(silver_events, "silver", 2))
+    return update_by_day(both, path, "day", lambda batch: batch, matches).drop("day")
 
 
-def _no_rows(stream: DataFrame) -> DataFrame:
-    """An empty batch, which gives a table its columns before the first event."""
+def _empty_batch(stream: DataFrame) -> DataFrame:
+    """A batch without rows, which gives a table its columns before the first event."""
     return no_rows(stream.sparkSession, stream.schema)

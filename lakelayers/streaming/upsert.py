@@ -9,13 +9,13 @@ from lakelayers.streaming.trigger import process_available
 from lakelayers.tables.keyed import KeyedTable
 
 
-def upsert(table: KeyedTable, changes: DataFrame, versioning: Versioning, **merge_options) -> None:
+def upsert(table: KeyedTable, changes: DataFrame, versioning: Versioning, *, batch_id: int | None = None) -> None:
     """Insert new keys, replace rows by newer versions, and add any new columns.
 
     The stored row competes with the changes on equal terms, so a late, older change loses and
     applying the same changes again alters nothing.
     """
-    table.merge(changes, partial(latest_per_key, versioning=versioning, settle_ties=True), **merge_options)
+    table.merge(changes, partial(latest_per_key, versioning=versioning, settle_ties=True), batch_id=batch_id)
 
 
 def upsert_stream(table: KeyedTable, changes: DataFrame, versioning: Versioning) -> None:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakelayers.tables.files import Location, SavedState
+from lakelayers.tables.files import SavedState, checkpoint_of
 from lakelayers.tables.schemas import conform, merged_schema
 
 
@@ -36,16 +36,14 @@ class AppendTable:
     @property
     def checkpoint(self) -> str:
         """Where the feeding stream keeps its progress, so that both are moved or reset together."""
-        path = f"{self.path}/_checkpoint"
-        if self.exists() and not Location(self.spark, path).exists():
-            raise ValueError(f"{self.path} has rows but has lost its checkpoint; it must be rebuilt")
-        return path
+        return checkpoint_of(self.spark, self.path, has_rows=self.exists())
 
     def last_batch(self) -> int:
         """The number of the newest complete batch; -1 before the first."""
         return self._state.load().get("last_batch", -1)
 
     def exists(self) -> bool:
+        """Whether a batch has ever completed."""
         return self.last_batch() >= 0
 
     def tags(self) -> dict[str, str]:
@@ -85,11 +83,6 @@ class AppendTable:
                 parts.append(conform(reader.parquet(*folders), schema))
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
 
-    def size(self, after: int = -1) -> int:
-        """The stored bytes of the batches that ``read`` would return."""
-        spans = self._state.load().get("spans", [])
-        return sum(Location(self.spark, folder).size() for span in spans for folder in self._folders(span, after))
-
     def _folders(self, span: dict, after: int) -> list[str]:
         return [self._folder(batch_id) for batch_id in range(max(span["first"], after + 1), span["last"] + 1)]
 

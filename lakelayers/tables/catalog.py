@@ -22,21 +22,25 @@ def check_name(name: str, kind: str) -> None:
 
 def create_schema(spark: SparkSession, name: str, path: str) -> None:
     """Create the schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {sql_text(path)}")
+    if not spark.catalog.databaseExists(quoted(name)):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {sql_text(path)}")
 
 
 def publish(spark: SparkSession, name: str, path: str, schema: T.StructType, tags: Mapping[str, str]) -> None:
     """Make the folder readable as table ``name``. An entry is replaced only if its columns changed."""
-    known = spark.catalog.tableExists(name)
-    if known and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table; it will not be replaced")
-    if known and spark.table(name).schema.simpleString() == schema.simpleString():
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet LOCATION {sql_text(path)}")
     properties = ", ".join(f"{sql_text(tag)} = {sql_text(value)}" for tag, value in tags.items())
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; it will not be replaced")
+        if spark.table(name).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet "
+        f"LOCATION {sql_text(path)} TBLPROPERTIES ({properties})"
+    )
 
 
 def table_tag(spark: SparkSession, name: str, tag: str) -> str | None:

@@ -1,4 +1,4 @@
-"""A table partitioned by day, in which chosen days are replaced and the others left alone."""
+"""A table partitioned by day, in which chosen days are written and the others left alone."""
 
 import datetime as dt
 from collections.abc import Collection
@@ -10,9 +10,15 @@ from pyspark.sql import types as T
 from lakelayers.functions.names import column, columns
 from lakelayers.tables.files import Location, SavedState
 
+_BATCH = "_batch"
+
 
 class DailyTable:
-    """One Parquet folder per value of the date column ``day``."""
+    """One Parquet folder per value of the date column ``day``.
+
+    A table is fed either through ``replace_days`` or through ``add_batch``. Both overwrite only
+    the partitions that they write, so both are safe to repeat.
+    """
 
     def __init__(self, spark: SparkSession, path: str, day: str):
         self.spark = spark
@@ -20,22 +26,40 @@ class DailyTable:
         self.day = day
         self._state = SavedState(spark, f"{path}/_table")
 
+    def exists(self) -> bool:
+        """Whether a write has ever completed."""
+        return bool(self._state.load())
+
     def replace_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows is emptied."""
-        written = Observation()
-        observed = rows.hint("rebalance", self.day).observe(written, F.collect_set(column(self.day)).alias("days"))
-        writer = observed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.day)
-        for day in set(days).difference(written.get["days"]):
-            folder = f"{self.path}/{self.day}={day.isoformat()}"
-            if Location(self.spark, folder).exists():
-                rows.drop(self.day).limit(0).write.parquet(folder, mode="overwrite")
+        for day in set(days).difference(self._overwrite(rows)):
+            if Location(self.spark, self._folder(day)).exists():
+                rows.drop(self.day).limit(0).write.parquet(self._folder(day), mode="overwrite")
         self._state.save(schema=rows.schema.jsonValue())
 
-    def read(self) -> DataFrame:
-        """All days. A filter on the day column reads only the matching folders."""
+    def add_batch(self, rows: DataFrame, batch_id: int) -> list[dt.date]:
+        """Add the rows to their days as that batch, in place of an earlier try, and return those days."""
+        days = self._overwrite(rows.withColumn(_BATCH, F.lit(batch_id)), _BATCH)
+        self._state.save(schema=rows.schema.jsonValue())
+        return days
+
+    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        """All days, or the given written ones without listing the folders of any others."""
         state = self._state.load()
         if not state:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = T.StructType.fromJson(state["schema"])
-        return self.spark.read.schema(schema).parquet(self.path).select(*columns(schema.names))
+        folders = [self.path] if days is None else map(self._folder, days)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*columns(schema.names))
+
+    def _overwrite(self, rows: DataFrame, *within_day: str) -> list[dt.date]:
+        """Rebalancing gives a small day one file, and splits a large one over many tasks."""
+        written = Observation()
+        observed = rows.hint("rebalance", self.day).observe(written, F.collect_set(column(self.day)).alias("days"))
+        writer = observed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=[self.day, *within_day])
+        return written.get["days"]
+
+    def _folder(self, day: dt.date) -> str:
+        return f"{self.path}/{self.day}={day.isoformat()}"

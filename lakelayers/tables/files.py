@@ -18,9 +18,11 @@ class Location:
         return self._system.makeQualified(self._path).toString().rstrip("/")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file here, and not a folder."""
         return self._system.isFile(self._path)
 
     def size(self) -> int:
@@ -28,6 +30,7 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
+        """The whole content of a small UTF-8 file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -35,6 +38,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small UTF-8 file."""
         stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
@@ -78,3 +82,14 @@ class SavedState:
             except json.JSONDecodeError:
                 continue
         return max(documents, key=lambda document: document["number"])
+
+
+def checkpoint_of(spark: SparkSession, table_path: str, *, has_rows: bool) -> str:
+    """The checkpoint folder of a table that a stream adds to.
+
+    A stream that has lost its checkpoint starts over and would add every row again, so that is refused.
+    """
+    path = f"{table_path}/_checkpoint"
+    if has_rows and not Location(spark, path).exists():
+        raise ValueError(f"{table_path} has rows but has lost its checkpoint; it must be rebuilt")
+    return path

@@ -1,7 +1,8 @@
-"""A table with one row per key, merged into without shuffling what it already holds."""
+"""A table with one row per key, merged into without shuffling the bulk of what it already holds."""
 
 import math
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,20 +15,26 @@ from lakelayers.tables.schemas import conform, merged_schema
 
 Reducer = Callable[[DataFrame], DataFrame]
 
+# The stored size from which a table is bucketed, and the sizes between which its buckets are kept.
+BUCKETED_FROM_BYTES = 64 * 1024**2
+MIN_BUCKET_BYTES = 8 * 1024**2
 BUCKET_BYTES = 256 * 1024**2
+
+# The greatest power of two below Spark's default limit on the number of buckets.
 MAX_BUCKETS = 2**16
 
 
 class KeyedTable:
-    """A Parquet snapshot, bucketed by key, that each merge replaces with the next one.
+    """A Parquet snapshot that each merge replaces with the next one.
 
     Parquet has no ``MERGE``, and Spark cannot overwrite a folder while reading it. So snapshots
     alternate between two folders, and the new one counts only once it is complete; a failed merge
-    leaves the table as it was. The changes are shuffled into the snapshot's buckets, and each
-    task then merges one bucket with its changes.
+    leaves the table as it was.
 
-    Unless ``buckets`` fixes their number, there are enough for every core and for
-    ``BUCKET_BYTES`` each. The number doubles as the table grows, at the cost of one shuffle.
+    While the table is small, or smaller than its changes, both go through one shuffle together.
+    Beyond that it is bucketed by key: only the changes are shuffled, and each task merges one
+    bucket with its share of them. The number of buckets doubles as the table grows, at the cost
+    of one full shuffle. Giving ``buckets`` fixes their number from the first merge on.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], *, buckets: int | None = None):
@@ -43,6 +50,7 @@ class KeyedTable:
         return f"{self.path}/_checkpoint"
 
     def exists(self) -> bool:
+        """Whether a merge has ever completed."""
         return bool(self._state.load())
 
     def version(self) -> int:
@@ -54,6 +62,7 @@ class KeyedTable:
         return self._state.load().get("last_batch", -1)
 
     def columns(self) -> T.StructType:
+        """The schema of the present rows."""
         return T.StructType.fromJson(self._state.load()["schema"])
 
     def snapshot_path(self) -> str:
@@ -65,55 +74,69 @@ class KeyedTable:
         state = self._state.load()
         if not state:
             raise FileNotFoundError(f"nothing has been merged into {self.path}")
-        if tuple(state["keys"]) != self.keys:
-            raise ValueError(
-                f"{self.path} is keyed by {state['keys']}; it must be rebuilt to be keyed by {list(self.keys)}"
-            )
-        schema = T.StructType.fromJson(state["schema"])
-        return read_bucketed(self.spark, self._folder(state["version"]), schema, self.keys, state["buckets"])
+        return self._rows(state)
 
-    def merge(
-        self, changes: DataFrame, one_per_key: Reducer, *, batch_id: int | None = None, changed_bytes: int = 0
-    ) -> None:
+    def merge(self, changes: DataFrame, one_per_key: Reducer, *, batch_id: int | None = None) -> None:
         """Replace the table with ``one_per_key`` of its rows and the changes together.
 
-        ``one_per_key`` keeps the columns it is given. It is applied to the changes alone first,
+        ``one_per_key`` keeps the columns it is given. It may be applied to the changes alone first,
         so its result must not depend on how rows are grouped into calls or how often they repeat.
-        ``changed_bytes``, if known, lets a large first load start with enough buckets.
         """
-        buckets = self._next_buckets(changed_bytes)
+        state = self._state.load()
+        version = state.get("version", 0) + 1
+        buckets = self._fixed_buckets or self._next_buckets(state, changes)
         merged = self.merged(changes, one_per_key, buckets)
-        version = self.version() + 1
-        write_bucketed(merged, self._folder(version), self.keys, buckets)
+        if buckets:
+            write_bucketed(merged, self._folder(version), self.keys, buckets)
+        else:
+            merged.write.parquet(self._folder(version), mode="overwrite")
         self._state.save(
             version=version,
             keys=self.keys,
             buckets=buckets,
             schema=merged.schema.jsonValue(),
-            last_batch=self.last_batch() if batch_id is None else batch_id,
+            last_batch=state.get("last_batch", -1) if batch_id is None else batch_id,
         )
 
-    def merged(self, changes: DataFrame, one_per_key: Reducer, buckets: int) -> DataFrame:
-        """What ``merge`` would store, in one partition per bucket. Nothing is written."""
-        keys = columns(self.keys)
-        if not self.exists():
-            return one_per_key(changes).repartition(buckets, *keys)
-        stored = self.read()
+    def merged(self, changes: DataFrame, one_per_key: Reducer, buckets: int | None = None) -> DataFrame:
+        """What ``merge`` would store, in one partition per bucket if there are any. Nothing is written."""
+        keys, state = columns(self.keys), self._state.load()
+        if not state:
+            return one_per_key(changes).repartition(buckets, *keys) if buckets else one_per_key(changes)
+        stored = self._rows(state)
         schema = merged_schema(stored.schema, changes.schema)
-        kept = conform(stored, schema)
+        kept, changes = conform(stored, schema), conform(changes, schema)
+        if not buckets:
+            return one_per_key(kept.union(changes))
+        # A widened key type hashes differently, so its rows no longer lie in the right buckets.
         rehashed = kept.select(*keys).dtypes != stored.select(*keys).dtypes
-        if rehashed or buckets != self._state.load()["buckets"]:
+        if rehashed or buckets != state["buckets"]:
             kept = kept.repartition(buckets, *keys)
-        return one_per_key(kept.union(one_per_key(conform(changes, schema)).repartition(buckets, *keys)))
-
-    def _next_buckets(self, changed_bytes: int) -> int:
-        if self._fixed_buckets:
-            return self._fixed_buckets
-        needed = max(self.spark.sparkContext.defaultParallelism, changed_bytes / BUCKET_BYTES)
-        if state := self._state.load():
-            size = Location(self.spark, self._folder(state["version"])).size()
-            needed = max(needed, state["buckets"], size / BUCKET_BYTES)
+        return one_per_key(kept.union(one_per_key(changes).repartition(buckets, *keys)))
+
+    def _rows(self, state: dict[str, Any]) -> DataFrame:
+        if tuple(state["keys"]) != self.keys:
+            raise ValueError(
+                f"{self.path} is keyed by {state['keys']}; it must be rebuilt to be keyed by {list(self.keys)}"
+            )
+        folder, schema = self._folder(state["version"]), T.StructType.fromJson(state["schema"])
+        if state["buckets"]:
+            return read_bucketed(self.spark, folder, schema, self.keys, state["buckets"])
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def _next_buckets(self, state: dict[str, Any], changes: DataFrame) -> int | None:
+        """One bucket per core, as far as the bounds on their size allow, and never fewer than before."""
+        size = Location(self.spark, self._folder(state["version"])).size() if state else 0
+        if size <= BUCKETED_FROM_BYTES or size < _planned_bytes(changes):
+            return None
+        cores = self.spark.sparkContext.defaultParallelism
+        needed = max(min(cores, size / MIN_BUCKET_BYTES), size / BUCKET_BYTES, state["buckets"] or 1)
         return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/snapshot-{version % 2}"
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows: that of the files read, or a huge one if it is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

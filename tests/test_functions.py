@@ -14,7 +14,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelayers.functions.json_text import json_field, json_fields, json_value
+from lakelayers.functions.json_text import json_field, json_fields, json_object, json_value
 from lakelayers.functions.keys import as_key, content_digest, key_hash, normalized_code
 from lakelayers.functions.paths import file_folder, file_name, folder_value
 from lakelayers.functions.rule_names import rule_layer, text_after
@@ -112,6 +112,8 @@ def test_json_validity_agrees_with_python_for_every_small_corruption(spark):
     typed = "struct<items:array<struct<n:bigint,s:string>>>"
     assert evaluate(spark, lambda text: json_fields(text).isNotNull(), texts) == expected
     assert evaluate(spark, lambda text: json_field(text, "a", typed).isNotNull(), texts) == expected
+    strict = T.StructType.fromDDL(f"a {typed}, b bigint")
+    assert evaluate(spark, lambda text: json_object(text, strict).isNotNull(), texts) == expected
 
 
 def test_a_misfit_does_not_cost_its_neighbours(spark):
@@ -138,6 +140,14 @@ def test_json_values_must_be_of_their_type(spark, data_type, cases):
     wanted = T.DataType.fromDDL(data_type)
     texts = [f'{{"v":{text}}}' for text in cases]
     assert evaluate(spark, lambda text: json_value(json_fields(text)["v"], wanted), texts) == list(cases.values())
+    schema = T.StructType().add("v", wanted)
+    assert evaluate(spark, lambda text: json_object(text, schema)["_0"], texts) == list(cases.values())
+
+
+def test_json_fields_are_told_apart_by_case_and_from_the_parsers_own(spark):
+    schema = T.StructType().add("id", "long").add("ID", "long").add("_seal", "long").add("_1", "string")
+    texts = ['{"ID":2,"id":1,"_seal":3,"_1":"a"}', '{"ID":2,"id":"misfit","_seal":3,"_1":4}']
+    assert evaluate(spark, lambda text: json_object(text, schema), texts) == [(1, 2, 3, "a"), (None, 2, 3, None)]
 
 
 def test_csv_fields(spark):

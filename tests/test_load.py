@@ -112,6 +112,38 @@ def test_a_restart_gives_the_result_of_an_undisturbed_load(lake, monkeypatch, st
     assert reported(lake) == key_counts((2, 1), (3, 0))
 
 
+def test_silver_is_not_built_from_a_bronze_table_that_was_left_half_written(lake):
+    land_rows(lake, "orders", CHANGES, (1, 1, "a"))
+    refresh(lake)
+    failing = Layer(lambda rows: rows.withColumn("v", F.raise_error("v").cast("string")))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        refresh(lake, replace(ORDERS, bronze=failing))
+    with pytest.raises(RuntimeError, match="half written"):
+        refresh(lake, ORDERS, ["silver"])
+    assert silver(lake) == bag([(1, "a")])
+    assert refresh(lake)["bronze"].rows == 1
+
+
+def test_silver_takes_over_the_duplicate_counts_only_of_its_own_key(lake):
+    land_rows(lake, "orders", CHANGES, (1, 1, "a"), (2, 1, "a"))
+    by_value = Layer(keys=["v"])
+    refresh(lake, replace(ORDERS, bronze=by_value, silver=by_value))
+    assert bag(lake.table("silver_orders"), "row_count") == {(2,): 2}
+    refresh(lake, ORDERS, ["silver"])
+    assert bag(lake.table("silver_orders"), "row_count") == {(1,): 2}
+
+
+def test_the_raw_layer_can_run_ahead_of_the_others(lake):
+    for modifiedon in (1, 2):
+        land_rows(lake, "orders", CHANGES, (1, modifiedon, str(modifiedon)))
+        run(lake, "default", [ORDERS], layers=["raw"])
+    assert TableLoad(lake, ORDERS).table("raw").count() == 2
+    assert not lake.is_published("bronze_orders")
+    refresh(lake)
+    assert silver(lake) == bag([(1, "2")])
+    assert TableLoad(lake, ORDERS).current.version() == 1
+
+
 def test_failed_attempts_show_in_the_run_summary(lake, monkeypatch):
     land_rows(lake, "orders", CHANGES, (1, 1, "a"))
     for _ in range(2):
@@ -178,6 +210,19 @@ def test_a_table_that_reads_another_follows_it_and_logs_the_link(lake):
     assert bag(links, "upstream") == bag([("bronze_orders",), ("bronze_shops",)])
 
 
+@pytest.mark.parametrize("concurrency", [1, 8])
+def test_tables_wait_for_the_tables_they_read_at_any_depth(lake, concurrency):
+    def copying(name, source):
+        return TableSpec(name, ["id"], silver=Layer(lambda _, other: other, inputs=[f"silver_{source}"]))
+
+    for name in ("orders", "middle", "shops"):
+        land_rows(lake, name, CHANGES, (1, 1, name))
+    run(lake, "default", [copying("orders", "middle"), copying("middle", "shops"), SHOPS], concurrency=concurrency)
+    assert silver(lake) == bag([(1, "shops")])
+    with pytest.raises(ValueError, match="cycle"):
+        run(lake, "default", [copying("orders", "middle"), copying("middle", "orders")])
+
+
 def test_a_broken_table_stops_only_itself_and_its_readers(lake):
     reader = TableSpec("reader", ["id"], silver=Layer(lambda rows, _: rows, inputs=["bronze_shops"]))
     land_rows(lake, "orders", CHANGES, (1, 1, "a"))

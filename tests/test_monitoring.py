@@ -11,7 +11,6 @@ from lakelayers.operators.reports import daily_report
 from lakelayers.sources.event_log import EVENT_COLUMNS, EventLog
 from lakelayers.streaming import monitors
 from lakelayers.streaming.checks import check_stream
-from lakelayers.tables.append import AppendTable
 from lakelayers.tables.daily import DailyTable
 from tests.helpers import bag, land_rows, land_text, stopping, table
 
@@ -95,7 +94,7 @@ def test_a_retried_batch_logs_no_second_event(lake, monkeypatch):
     assert bag(log.read(), "run_id", "details") == bag([(1, details), (3, details)])
 
 
-@pytest.mark.parametrize("stop", [(AppendTable, "append"), (DailyTable, "replace_days")])
+@pytest.mark.parametrize("stop", [(DailyTable, "add_batch"), (DailyTable, "replace_days")])
 def test_a_late_event_corrects_only_its_own_day_and_counts_once(lake, monkeypatch, stop):
     path = lake.report_folder("live")
     before = monitors.update_daily_report(delivered(lake, result(1, 5, 0), result(25, 6, 0)), path).inputFiles()
@@ -142,3 +141,11 @@ def test_monitors_are_empty_before_the_first_event(lake):
     stream = lake.spark.readStream.schema(EVENT_COLUMNS).parquet(lake.landing_folder("log"))
     assert monitors.update_daily_report(stream, lake.report_folder("r")).isEmpty()
     assert monitors.update_status_board(stream, lake.report_folder("b")).isEmpty()
+
+
+def test_a_batch_without_results_leaves_the_report_as_it_is(lake):
+    path = lake.report_folder("live")
+    assert monitors.update_daily_report(delivered(lake, event(1, "{}")), path).isEmpty()
+    report = bag(monitors.update_daily_report(delivered(lake, result(1, 5, 0)), path))
+    assert len(report) == 1
+    assert bag(monitors.update_daily_report(delivered(lake, completed(2, 1, run_id=1)), path)) == report

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.operators.latest import Versioning, latest_per_key
-from lakelayers.streaming.upsert import upsert
+from lakelayers.streaming.upsert import upsert, upsert_stream
 from lakelayers.tables import keyed
 from lakelayers.tables.append import AppendTable
 from lakelayers.tables.daily import DailyTable
@@ -20,7 +20,7 @@ from lakelayers.tables.files import Location, SavedState
 from lakelayers.tables.keyed import KeyedTable
 from lakelayers.tables.schemas import SchemaConflict, conform, merged_schema, wider_type
 from lakelayers.tables.scratch import scratch_folder
-from tests.helpers import bag, plan, stopping, table
+from tests.helpers import bag, plan, shuffles, stopping, table
 
 BY_ID = Versioning(["id"], tie_break=["rev"])
 CHANGES = "id bigint, modifiedon int, rev int, v string"
@@ -104,21 +104,24 @@ def test_old_batches_are_read_under_the_grown_schema(spark, path):
     assert bag(raw.read()) == bag([(1, "10", None), (2, None, "x"), (3, "n/a", None)])
 
 
-@pytest.mark.parametrize("order", permutations(range(3)))
-def test_deliveries_in_any_order_and_repeated_give_the_same_state(spark, path, order):
-    current = KeyedTable(spark, path, ["id"])
+@pytest.mark.parametrize("buckets", [None, 4])
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_deliveries_in_any_order_and_repeated_give_the_same_state(spark, path, order, buckets):
+    current = KeyedTable(spark, path, ["id"], buckets=buckets)
     for number in (*order, order[0]):
         upsert(current, table(spark, CHANGES, *DELIVERIES[number]), BY_ID)
     assert bag(current.read()) == bag(CURRENT)
 
 
 _small = st.none() | st.integers(0, 2)
+_change = st.tuples(_small, _small, _small, st.none() | st.sampled_from("ab"))
 
 
+@pytest.mark.parametrize("buckets", [None, 4])
 @hypothesis_settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.tuples(_small, _small, _small, st.none() | st.sampled_from("ab")), max_size=25), min_size=2, max_size=3))
-def test_any_batches_end_in_each_keys_greatest_row(spark, batches):
-    current = KeyedTable(spark, scratch_folder(spark), ["id"])
+@given(st.lists(st.lists(_change, max_size=25), min_size=2, max_size=3))
+def test_any_batches_end_in_each_keys_greatest_row(spark, buckets, batches):
+    current = KeyedTable(spark, scratch_folder(spark), ["id"], buckets=buckets)
     for batch in batches:
         upsert(current, table(spark, CHANGES, *batch), BY_ID)
     ascending = sorted(sum(batches, []), key=lambda row: [(value is not None, value) for value in row])
@@ -148,12 +151,45 @@ def test_a_merge_does_not_shuffle_the_stored_rows(spark, path, buckets):
     assert len(current.read().inputFiles()) == buckets
 
 
+def test_a_first_or_small_merge_takes_one_shuffle(spark, path):
+    current, changes = KeyedTable(spark, path, ["id"]), table(spark, CHANGES, *DELIVERIES[0])
+    for _ in range(2):
+        assert shuffles(current.merged(changes, lambda rows: latest_per_key(rows, BY_ID))) == 1
+        upsert(current, changes, BY_ID)
+    assert len(current.read().inputFiles()) == 1
+
+
+@pytest.fixture
+def every_table_is_large(monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKETED_FROM_BYTES", 0)
+    monkeypatch.setattr(keyed, "MIN_BUCKET_BYTES", 1)
+
+
+@pytest.mark.usefixtures("every_table_is_large")
+def test_a_large_table_is_bucketed_unless_a_streams_batch_outweighs_it(spark, path):
+    current, feed = KeyedTable(spark, path, ["id"]), scratch_folder(spark)
+
+    def bucketed_after(rows, modifiedon):
+        changes = spark.range(rows, numPartitions=1).selectExpr("id", f"{modifiedon} AS modifiedon", "0 AS rev")
+        changes.write.parquet(feed, mode="append")
+        upsert_stream(current, spark.readStream.schema(changes.schema).parquet(feed), BY_ID)
+        return shuffles(current.read().groupBy("id").count()) == 0
+
+    deliveries = [(1000, 1), (10, 2), (20_000, 3), (10, 4)]
+    assert [bucketed_after(*delivery) for delivery in deliveries] == [False, True, False, True]
+    assert bag(current.read(), "modifiedon") == {(3,): 19_990, (4,): 10}
+
+
+@pytest.mark.usefixtures("every_table_is_large")
 def test_keys_still_meet_after_buckets_multiply_and_the_key_type_widens(spark, path, monkeypatch):
     def versions(key_type, modifiedon):
         return spark.range(500).selectExpr(f"CAST(id AS {key_type}) AS id", f"{modifiedon} AS modifiedon", "0 AS rev")
 
     current = KeyedTable(spark, path, ["id"])
+    monkeypatch.setattr(keyed, "_planned_bytes", lambda changes: 0)
+    upsert(current, versions("int", 0), BY_ID)
     upsert(current, versions("int", 1), BY_ID)
+    assert len(current.read().inputFiles()) == 4
     upsert(current, versions("bigint", 2), BY_ID)
     assert bag(current.read(), "modifiedon") == {(2,): 500}
     monkeypatch.setattr(keyed, "BUCKET_BYTES", Location(spark, current.snapshot_path()).size() / 10)
@@ -162,8 +198,9 @@ def test_keys_still_meet_after_buckets_multiply_and_the_key_type_widens(spark, p
     assert len(current.read().inputFiles()) == 16
 
 
-def test_a_failed_merge_leaves_the_table_as_it_was(spark, path):
-    current = KeyedTable(spark, path, ["id"])
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, path, buckets):
+    current = KeyedTable(spark, path, ["id"], buckets=buckets)
     for delivery in DELIVERIES:
         upsert(current, table(spark, CHANGES, *delivery), BY_ID)
     with pytest.raises(Exception, match="made-up failure"):
@@ -182,3 +219,16 @@ def test_only_the_given_days_are_replaced(spark, path):
     assert bag(daily.read()) == bag([(first, 1), (second, 20)])
     daily.replace_days(table(spark, "day date, n int"), [first, second])
     assert daily.read().isEmpty()
+
+
+def test_a_repeated_batch_replaces_itself_and_only_the_days_asked_for_are_listed(spark, path):
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    daily = DailyTable(spark, path, "day")
+    assert sorted(daily.add_batch(table(spark, "day date, n int", (first, 1), (second, 2)), 0)) == [first, second]
+    for _ in range(2):
+        assert daily.add_batch(table(spark, "day date, n int", (second, 20)), 1) == [second]
+    assert daily.add_batch(table(spark, "day date, n int"), 2) == []
+    assert bag(daily.read()) == bag([(first, 1), (second, 2), (second, 20)])
+    assert bag(daily.read([second]), "n") == bag([(2,), (20,)])
+    assert len(daily.read([second]).inputFiles()) == 2
+    assert daily.read([]).isEmpty()
