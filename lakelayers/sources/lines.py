@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelayers.functions.json_text import json_fields, json_object, json_value
+from lakelayers.functions.json_text import json_fields, json_value
 from lakelayers.functions.names import column
 from lakelayers.functions.text import csv_fields, text_value
 from lakelayers.operators.skew import lookup_join
@@ -44,20 +44,17 @@ def decode_json(lines: DataFrame, wanted: Sequence[LineColumn], *, rescue: bool
     With ``rescue``, ``RESCUED_DATA`` holds a JSON object of the top-level values that reached no
     column, because they are undeclared or of the wrong type.
     """
-    line, fields = F.col(LINE), F.col("_fields")
-    if rescue:
-        parsed = json_fields(line)
-        values = [json_value(fields[c.field], c.data_type, any_as_text=c.inferred) for c in wanted]
-    else:
-        schema = T.StructType([T.StructField(c.field, c.data_type) for c in wanted])
-        parsed = json_object(line, schema, any_as_text={c.field for c in wanted if c.inferred})
-        values = [fields[f"_{index}"] for index in range(len(wanted))]
-    named = (value.alias(c.name) for value, c in zip(values, wanted, strict=True))
+    fields = F.col("_fields")
     typed = (
-        lines.where(line.rlike(r"(?U)\S"))
+        lines.where(F.col(LINE).rlike(r"(?U)\S"))
         # A generator keeps Spark from copying the parser into every later filter.
-        .select(F.explode(F.array(parsed)).alias("_fields"), FILE_URI)
-        .select(*named, fields.isNull().alias(MALFORMED), fields, FILE_URI)
+        .select(F.explode(F.array(json_fields(F.col(LINE)))).alias("_fields"), FILE_URI)
+        .select(
+            *(json_value(fields[c.field], c.data_type, any_as_text=c.inferred).alias(c.name) for c in wanted),
+            fields.isNull().alias(MALFORMED),
+            fields,
+            FILE_URI,
+        )
     )
     if rescue:
         typed = typed.withColumn(RESCUED_DATA, _unused_values(fields, wanted))
