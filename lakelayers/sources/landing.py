@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +70,7 @@ class Landing:
             skip them.
         rescue: Keep JSON values that fit no declared column in ``_rescued_data``.
         folder_columns: Columns, as DDL, to fill from ``name=value`` folders on each file's path.
+            Where Spark's own reader infers the schema, other such folders become text columns.
         dropped_columns: Columns to leave out of the raw table, where present.
         path_anchor: The folder at which the stored ``file_name`` starts.
         files_per_batch: The most files in one batch. A refresh runs as many batches as it needs.
@@ -179,21 +181,43 @@ class _InferredFiles(_Folder):
 
     def stream(self) -> DataFrame | None:
         filters = {name: value for name, value in self.landing.options.items() if name.lower() == "pathglobfilter"}
-        return self._watch("binaryFile", _FILE_LISTING, filters, "path")
+        return self._watch("binaryFile", _FILE_LISTING, filters, "modificationTime", "path")
 
     def decode(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in batch.select("path").collect()]
+        paths = [file.path for file in sorted(batch.select("modificationTime", "path").collect())]
         if not paths:
             return None
-        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        rows = reader.load(paths, self.landing.file_format, **self.landing.options)
+        rows = self._with_folder_values(self._read(paths), paths)
         stored = SavedState(self.spark, self.schema_path)
         known = T.StructType.fromJson({"fields": stored.load().get("columns", [])})
-        schema = merged_schema(known, rows.schema)
+        schema = merged_schema(known, rows.drop(FILE_URI).schema)
         if schema != known:
             stored.save(columns=schema.jsonValue()["fields"])
-        located = rows.withColumn(FILE_URI, rows.metadataColumn("_metadata")["file_path"])
-        return conform(located, merged_schema(schema, located.schema))
+        return conform(rows, merged_schema(schema, rows.schema))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        """Spark merges added columns but not widened types, so files are halved by age until they agree."""
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        try:
+            rows = reader.load(patterns, self.landing.file_format, **self.landing.options)
+        except Py4JJavaError as error:
+            if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        else:
+            return rows.withColumn(FILE_URI, rows.metadataColumn("_metadata")["file_path"])
+        middle = len(paths) // 2
+        older, newer = self._read(paths[:middle]), self._read(paths[middle:])
+        schema = merged_schema(older.schema, newer.schema)
+        return conform(older, schema).union(conform(newer, schema))
+
+    def _with_folder_values(self, rows: DataFrame, paths: list[str]) -> DataFrame:
+        """A text column for each ``name=value`` folder that is neither dropped nor a column of the files."""
+        root = Location(self.spark, self.folder).qualified()
+        names = {name for path in paths for name in re.findall(r"/([^/=]+)=[^/]*(?=/)", path.removeprefix(root))}
+        taken = {name.lower() for name in (*rows.columns, *self.landing.dropped_columns)}
+        added = sorted(name for name in names if name.lower() not in taken)
+        return rows.withColumns({name: folder_value(F.col(FILE_URI), name) for name in added})
 
 
 class _Lines(_Folder):

@@ -59,6 +59,33 @@ def test_new_columns_and_wider_types_need_no_reload(lake):
     assert bag(ingested(lake), "id", "place", "note", "other") == bag(expected)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_one_batch_may_hold_files_from_before_and_after_a_type_widened(lake, file_format):
+    deliveries = [("id int", (1,)), ("id int", (2,)), ("id bigint", (2**40,)), ("n float, id bigint", (0.5, 4))]
+    for schema, row in deliveries:
+        table(lake.spark, schema, row).write.save(lake.landing_folder("t"), file_format, mode="append")
+    assert bag(ingested(lake, Landing(file_format)), "id", "n") == bag([(1, None), (2, None), (2**40, None), (4, 0.5)])
+
+
+def test_a_load_carries_on_once_an_unreadable_file_is_withdrawn(local_lake):
+    lake, folder = local_lake
+    pq.write_table(pa.table({"id": [1]}), folder / "good.parquet")
+    (folder / "bad.parquet").write_text("made up, and not Parquet")
+    with pytest.raises(Exception, match="bad.parquet"):
+        ingested(lake)
+    (folder / "bad.parquet").unlink()
+    assert bag(ingested(lake), "id") == {(1,): 1}
+
+
+def test_folders_below_the_landing_folder_become_columns_unless_the_files_have_them(lake):
+    lake = Lake(lake.spark, f"{lake.root}/env=test", lake.schema)
+    land_rows(lake, "t", "id int", (1,), folder="region=eu/year=2024/id=9")
+    land_rows(lake, "t", "id int", (2,))
+    assert ingested(lake).columns == ["id", "region", "file_name"]
+    land_rows(lake, "t", "id int", (3,))
+    assert bag(ingested(lake), "id", "region") == bag([(1, "eu"), (2, None), (3, None)])
+
+
 def test_a_transform_still_sees_a_column_that_new_files_lack(lake):
     shout = RawLayer(lambda rows: rows.withColumn("note", F.concat("note", F.lit("!"))))
     land_rows(lake, "t", "id int, note string", (1, "a"))
