@@ -3,7 +3,7 @@
 from lakelayers.operators.latest import Versioning
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.load import TableLoad
-from lakelayers.plans.monitor import MonitorSpec, refresh_report
+from lakelayers.plans.monitor import MonitorSpec, follow_logs, refresh_report
 from lakelayers.plans.run import RefreshFailed, refresh_tables, run
 from lakelayers.plans.spec import Layer, RawLayer, TableSpec
 from lakelayers.sources.landing import Landing
@@ -20,6 +20,7 @@ __all__ = [
     "TableLoad",
     "TableSpec",
     "Versioning",
+    "follow_logs",
     "refresh_report",
     "refresh_tables",
     "run",

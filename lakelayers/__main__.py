@@ -1,4 +1,4 @@
-"""Command line: ``python -m lakelayers default|monitoring --root URI --schema NAME``."""
+"""Command line: ``python -m lakelayers default|monitoring|live --root URI --schema NAME``."""
 
 from lakelayers.cli import main
 

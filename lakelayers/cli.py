@@ -31,6 +31,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, or the one that the process was started with."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakelayers").setLevel(logging.INFO)
@@ -57,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--log-path", help="where the logs are, with {job_id} for a job, if not in the lake")
     monitor.set_defaults(command=_monitor)
 
+    live = commands.add_parser("live", parents=[lake], help="update the live monitoring tables from new events")
+    live.set_defaults(command=_follow)
+
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder that holds the tables as NAME.parquet")
@@ -73,13 +77,17 @@ def _refresh(arguments: argparse.Namespace) -> None:
         if unknown := set(arguments.only) - {spec.name for spec in tables}:
             raise SystemExit(f"not registered in {arguments.tables}: {', '.join(sorted(unknown))}")
         tables = [spec for spec in tables if spec.name in arguments.only]
-    lake = Lake(_session(), arguments.root, arguments.schema)
-    run(lake, "default", tables, layers=arguments.layers, full=arguments.full, concurrency=arguments.concurrency)
+    options = {"layers": arguments.layers, "full": arguments.full, "concurrency": arguments.concurrency}
+    run(_lake(arguments), "default", tables, **options)
 
 
 def _monitor(arguments: argparse.Namespace) -> None:
     monitor = MonitorSpec(job_ids=arguments.jobs, log_path=arguments.log_path)
-    run(Lake(_session(), arguments.root, arguments.schema), "monitoring", monitor=monitor)
+    run(_lake(arguments), "monitoring", monitor=monitor)
+
+
+def _follow(arguments: argparse.Namespace) -> None:
+    run(_lake(arguments), "live")
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -95,6 +103,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _lake(arguments: argparse.Namespace) -> Lake:
+    return Lake(_session(), arguments.root, arguments.schema)
+
+
 def _session() -> SparkSession:
     """Master, storage credentials and catalog come from the cluster's own configuration."""
     return SparkSession.builder.appName("lakelayers").getOrCreate()

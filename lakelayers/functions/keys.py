@@ -1,4 +1,4 @@
-"""Expressions over the columns that identify a row."""
+"""Expressions that identify and compare rows."""
 
 import operator
 from collections.abc import Sequence
@@ -49,6 +49,11 @@ def content_digest(names: Sequence[str]) -> Column:
     return F.unhex(F.substring(F.sha2(exact_json(F.struct(*columns(sorted(names)))), 256), 1, 32))
 
 
+def differing_fields(old: Column, new: Column, names: Sequence[str]) -> Column:
+    """The named fields in which two structs differ, joined with commas. Null equals only null."""
+    return F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), F.lit(name)) for name in names))
+
+
 def normalized_code(code: Column) -> Column:
     """The code without surrounding spaces and with ASCII letters, and only those, in upper case."""
     lower = "abcdefghijklmnopqrstuvwxyz"

@@ -4,9 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_seconds(interval: Column) -> Column:
+    """The length of an interval as an exact decimal."""
+    return interval.cast("decimal(18,6)")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end`` as an exact decimal; negative if ``end`` is earlier."""
-    return (end - start).cast("decimal(18,6)")
+    return in_seconds(end - start)
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

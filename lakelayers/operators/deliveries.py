@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakelayers.functions.keys import whole_key
+from lakelayers.functions.keys import differing_fields, whole_key
 from lakelayers.functions.names import column, columns
 from lakelayers.functions.times import whole_seconds_between
 from lakelayers.operators.latest import Versioning, latest_per_key
@@ -50,7 +50,7 @@ def change_feed(
         F.struct(versioning.rank().alias("_rank"), *columns(dict.fromkeys((version, *compared)))).alias("_new"),
     )
     old, new = F.col("_old"), F.col("_new")
-    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), F.lit(name)) for name in compared))
+    differing = differing_fields(old, new, compared)
     return (
         offers.withColumn("_old", F.max_by(new, new["_rank"]).over(_earlier(keys, delivery)))
         .where(old.isNull() | ((new["_rank"] > old["_rank"]) & (differing != "")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.functions.json_text import json_field
@@ -108,6 +108,42 @@ def run_summary(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def failure_causes(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``cause``, the first line of a failure's message: how often and when it stopped a run.
+
+    ``recovered_runs`` counts the ``runs`` that completed after their last such failure, which tells
+    passing trouble from errors that no retry cures. Repeats count once.
+    """
+    status, cause = F.col("status"), F.col("cause")
+    headline = F.coalesce(F.substring_index("message", "\n", 1), F.lit(""))
+    # A run's completions are gathered under a null cause.
+    per_run = (
+        of_type(events)
+        .where(F.col("run_id").isNotNull() & (_may_mention("FAILED") | _may_mention("COMPLETED")))
+        .withColumn("status", _status())
+        .where(status.isin("FAILED", "COMPLETED"))
+        .groupBy(*by, "run_id", F.when(status == "FAILED", headline).alias("cause"))
+        .agg(
+            F.count_distinct("event_id").alias("events"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+    completed_at = F.max(F.when(cause.isNull(), F.col("last_seen"))).over(Window.partitionBy(*by, "run_id"))
+    return (
+        per_run.withColumn("recovered", completed_at >= F.col("last_seen"))
+        .where(cause.isNotNull())
+        .groupBy(*by, cause)
+        .agg(
+            F.sum("events").alias("failures"),
+            F.count("*").alias("runs"),
+            F.count_if("recovered").alias("recovered_runs"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
 def _may_mention(word: str) -> Column:
     """A cheap test that spares most events the JSON parser. Escapes could spell the word too."""
     return F.col("details").contains(word) | F.col("details").contains("\\u")

@@ -1,9 +1,12 @@
-"""Checks of foreign keys, between two tables and within one."""
+"""Checks that tables agree: foreign keys, chains of parents, and two copies of one table."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.functions.names import column
+from lakelayers.functions.keys import differing_fields, whole_key
+from lakelayers.functions.names import column, columns
 from lakelayers.operators.skew import estimated_bytes, lookup_join
 from lakelayers.tables.scratch import materialize_measured
 
@@ -17,6 +20,28 @@ def orphans(children: DataFrame, foreign_key: str, parents: DataFrame, key: str,
     return named.join(parents.select(column(key).alias(foreign_key)).distinct(), foreign_key, "left_anti")
 
 
+def table_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys on which two tables, each with one row per key, disagree in the columns that both have.
+
+    ``difference`` is ``only_old``, ``only_new`` or ``changed``; for the last, ``changed_columns``
+    names the columns. Null is a key value, and equals only null.
+    """
+    shared = [name for name in old.drop(*keys).columns if name in new.columns]
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(whole_key(keys).alias("_key"), F.struct(*columns(shared)).alias(name))
+
+    before, after = F.col("_old"), F.col("_new")
+    difference = F.when(after.isNull(), "only_old").when(before.isNull(), "only_new").otherwise("changed")
+    changed = F.when(difference == "changed", differing_fields(before, after, shared))
+    return (
+        packed(old, "_old")
+        .join(packed(new, "_new"), "_key", "full")
+        .select("_key.*", difference.alias("difference"), changed.alias("changed_columns"))
+        .where(~F.col("changed_columns").eqNullSafe(""))
+    )
+
+
 def parent_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
     """Follow every row's chain of parents to its end. ``key`` must be unique where it is not null.
 

@@ -1,14 +1,17 @@
-"""Audits of what landed: lost fields, unaccounted files and silent sources."""
+"""Audits of what landed: lost fields, unaccounted or repeated files, and silent sources."""
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelayers.functions.json_text import json_fields
-from lakelayers.functions.times import seconds_between, whole_seconds_between
+from lakelayers.functions.json_text import exact_json, json_fields
+from lakelayers.functions.names import columns
+from lakelayers.functions.times import in_seconds, seconds_between, whole_seconds_between
+from lakelayers.operators.skew import lookup_join
+from lakelayers.tables.scratch import materialize
 
 
 def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -59,6 +62,30 @@ def reconcile_files(listing: DataFrame, feeds: Iterable[DataFrame]) -> DataFrame
     )
 
 
+def repeated_files(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The files whose rows, in any order, have the same ``content`` as those of an earlier file.
+
+    Gives each one's ``source_uri``, ``arrival`` and ``row_total``, and the ``original_uri``: the
+    first such file by arrival and then by name. A file is reduced to two sums of 64-bit row
+    hashes before the shuffle, and is compared only with the original, never with other copies.
+    """
+    text = exact_json(F.struct(*columns(content)))
+    sums = (F.sum(F.xxhash64(F.lit(seed), "_text").cast("decimal(28,0)")).alias(f"_sum_{seed}") for seed in (0, 1))
+    files = materialize(
+        rows.select("source_uri", "arrival", text.alias("_text"))
+        .groupBy("source_uri")
+        .agg(F.min("arrival").alias("arrival"), F.count("*").alias("row_total"), *sums)
+    )
+    fingerprint = ("row_total", "_sum_0", "_sum_1")
+    first = F.min_by("source_uri", F.struct("arrival", "source_uri"))
+    originals = files.groupBy(*fingerprint).agg(F.when(F.count("*") > 1, first).alias("original_uri")).dropna()
+    return (
+        lookup_join(files, originals, fingerprint)
+        .where(F.col("source_uri") != F.col("original_uri"))
+        .select("source_uri", "arrival", "row_total", "original_uri")
+    )
+
+
 def landing_gaps(listing: DataFrame, longer_than: dt.timedelta) -> DataFrame:
     """Per ``table_name``, the pauses between consecutive ``landed_at`` times that exceed a length.
 
@@ -67,7 +94,7 @@ def landing_gaps(listing: DataFrame, longer_than: dt.timedelta) -> DataFrame:
     """
     landed_at = F.col("landed_at")
     epoch = F.lit("1970-01-01 00:00:00").cast(listing.schema["landed_at"].dataType)
-    span = F.floor(seconds_between(epoch, landed_at) / F.lit(longer_than).cast("decimal(18,6)"))
+    span = F.floor(seconds_between(epoch, landed_at) / in_seconds(F.lit(longer_than)))
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
         listing.groupBy("table_name", span.alias("_span"))

@@ -1,16 +1,19 @@
-"""The monitoring job: from the jobs' event logs to the daily quality report."""
+"""The monitoring jobs: from the event logs to the daily quality report, alerts and status tables."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.functions.rule_names import CHECKED_LAYERS
 from lakelayers.operators.events import FLOW_PROGRESS, rule_results
-from lakelayers.operators.reports import daily_report
+from lakelayers.operators.reports import RULE, daily_report
 from lakelayers.plans.lake import Lake
 from lakelayers.sources.event_log import read_event_logs
+from lakelayers.streaming import monitors
 from lakelayers.tables.catalog import check_name
+from lakelayers.tables.keyed import KeyedTable
 
 REPORT_TABLE = "data_quality_log"
 
@@ -69,6 +72,31 @@ def refresh_report(lake: Lake, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
     return lake.table(spec.name)
 
 
+def follow_logs(lake: Lake) -> None:
+    """Update and publish the four ``live_`` monitoring tables from the lake's new events alone.
+
+    ``refresh_report`` parses every event ever logged. This parses only those logged since the last
+    call, so it can run every few minutes. It does nothing until both jobs have logged something.
+    """
+    logs = [lake.log(job_id) for job_id in CHECKED_LAYERS]
+    if not all(log.exists() for log in logs):
+        return
+    bronze, silver = (log.stream() for log in logs)
+    events = bronze.union(silver)
+    daily_tables = {
+        "live_quality_log": partial(monitors.update_daily_report, events),
+        "live_failure_alerts": partial(monitors.update_failure_alerts, events),
+        "live_layer_handoffs": partial(monitors.update_layer_handoffs, bronze, silver),
+    }
+    for name, update in daily_tables.items():
+        path = lake.report_folder(name)
+        lake.publish(name, path, update(path).schema, "bronze")
+
+    board = KeyedTable(lake.spark, lake.report_folder("live_rule_status"), RULE)
+    monitors.update_status_board(events, board.path)
+    lake.publish("live_rule_status", board.snapshot_path(), board.columns(), "bronze")
+
+
 def in_report_order(report: DataFrame) -> DataFrame:
     """The report by dataset. Sorting by its whole key lets a dataset with many rules span tasks."""
     return report.orderBy("dataset", "expectation", "execution_date")

@@ -12,13 +12,11 @@ from pyspark import inheritable_thread_target
 from lakelayers.functions.rule_names import CHECKED_LAYERS, table_of
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.load import TableLoad, check_layers
-from lakelayers.plans.monitor import MonitorSpec, refresh_report
+from lakelayers.plans.monitor import MonitorSpec, follow_logs, refresh_report
 from lakelayers.plans.spec import TableSpec
 
 logger = logging.getLogger(__name__)
 
-MODES = ("default", "monitoring")
-
 
 class RefreshFailed(RuntimeError):
     """Some tables could not be refreshed. ``errors`` holds the cause for each; the others are done."""
@@ -31,13 +29,21 @@ class RefreshFailed(RuntimeError):
 def run(
     lake: Lake, mode: str, tables: Sequence[TableSpec] = (), *, monitor: MonitorSpec = MonitorSpec(), **options
 ) -> None:
-    """Run mode ``default``, which is ``refresh_tables`` with the given options, or ``monitoring``."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    if mode == "default":
-        refresh_tables(lake, tables, **options)
-    else:
-        refresh_report(lake, monitor)
+    """Run one of the lake's jobs.
+
+    Args:
+        mode: ``default`` is ``refresh_tables`` with ``tables`` and the further options,
+            ``monitoring`` is ``refresh_report`` with ``monitor``, and ``live`` is ``follow_logs``.
+    """
+    match mode:
+        case "default":
+            refresh_tables(lake, tables, **options)
+        case "monitoring":
+            refresh_report(lake, monitor)
+        case "live":
+            follow_logs(lake)
+        case _:
+            raise ValueError(f"mode must be default, monitoring or live, not {mode!r}")
 
 
 def refresh_tables(

@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.functions.paths import file_name
-from lakelayers.operators import deliveries, history
+from lakelayers.operators import deliveries, history, integrity
 from lakelayers.operators.latest import Versioning
 from lakelayers.plans.ledger import ACCOUNTS, ENTRIES
 from lakelayers.queries.inputs import (
+    ACCOUNT_COLUMNS,
+    CURRENT_ACCOUNTS_SQL,
     CURRENT_ENTRIES_SQL,
     ENTRY_COLUMNS,
     ENTRY_COLUMNS_SQL,
     ENTRY_VALUES,
     FILE_NAME_SQL,
     NEWEST_FIRST_SQL,
+    current_rows,
     feed,
 )
+from lakelayers.sources.stored import read_table
 
 PERIOD_CLOSE = "2024-01-01 00:00:00"
 
@@ -150,3 +154,23 @@ FROM landing_entries
 LEFT JOIN (SELECT source_uri, count(*) AS supplied FROM {CURRENT_ENTRIES_SQL} GROUP BY ALL) USING (source_uri)
 GROUP BY source_uri
 """
+
+
+def rebuilt_table_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers would lose, gain or see changed if the stored accounts were rebuilt from the feed alone."""
+    stored = read_table(spark, data_dir, "stored_accounts")
+    return integrity.table_differences(stored, current_rows(spark, data_dir, ACCOUNTS), ACCOUNTS.keys)
+
+
+_REBUILT_CHANGES_SQL = ", ".join(
+    f"if(stored.{name} IS DISTINCT FROM rebuilt.{name}, '{name}', NULL)" for name in ACCOUNT_COLUMNS if name != "tier"
+)
+
+REBUILT_TABLE_DIFFERENCES_SQL = f"""
+SELECT coalesce(stored.id, rebuilt.id) AS id,
+       CASE WHEN rebuilt.rev IS NULL THEN 'only_old' WHEN stored.rev IS NULL THEN 'only_new'
+            ELSE 'changed' END AS difference,
+       if(difference = 'changed', concat_ws(',', {_REBUILT_CHANGES_SQL}), NULL) AS changed_columns
+FROM stored_accounts stored FULL JOIN {CURRENT_ACCOUNTS_SQL} rebuilt ON stored.id IS NOT DISTINCT FROM rebuilt.id
+WHERE changed_columns IS DISTINCT FROM ''
+"""

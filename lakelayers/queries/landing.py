@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.operators import landing_audit
-from lakelayers.plans.ledger import TABLES
-from lakelayers.queries.inputs import feed
+from lakelayers.plans.ledger import ACCOUNTS, ENTRIES, TABLES
+from lakelayers.queries.inputs import ACCOUNT_COLUMNS, ENTRY_COLUMNS, feed
 from lakelayers.sources.inference import KnownFields, infer_json_fields
 from lakelayers.sources.stored import read_table
 from lakelayers.tables.scratch import scratch_folder
 
 _FEEDS = ("landing_entries", "landing_accounts", "landing_json", "landing_csv")
+_RECORD_COLUMNS = {ENTRIES.name: ENTRY_COLUMNS, ACCOUNTS.name: ACCOUNT_COLUMNS}
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,28 @@ FROM landing_files FULL JOIN (
 """
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files that only repeat an earlier file, which a source should stop sending."""
+    repeats = {
+        spec.name: landing_audit.repeated_files(feed(spark, data_dir, spec), _RECORD_COLUMNS[spec.name])
+        for spec in TABLES
+    }
+    return landing_audit.labelled_union(repeats, "table_name")
+
+
+REDELIVERED_FILES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, source_uri, arrival, len(content) AS row_total,
+           first(source_uri) OVER (PARTITION BY content ORDER BY arrival, source_uri) AS original_uri
+    FROM (
+        SELECT source_uri, min(arrival) AS arrival, list_sort(list(row({", ".join(names)}))) AS content
+        FROM landing_{table} GROUP BY source_uri
+    )
+    QUALIFY source_uri <> original_uri"""
+    for table, names in _RECORD_COLUMNS.items()
+)
+
+
 def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than a day in which a source delivered no file."""
     return landing_audit.landing_gaps(read_table(spark, data_dir, "landing_files"), dt.timedelta(days=1))

@@ -66,7 +66,8 @@ def refresh_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_EVENTS_SQL = f"""(
-    SELECT DISTINCT log_name, run_id, event_id, timestamp, flow_name, parsed ->> '$.flow_progress.status' AS status
+    SELECT DISTINCT log_name, run_id, event_id, timestamp, flow_name, message,
+           parsed ->> '$.flow_progress.status' AS status
     FROM {LOGGED_EVENTS_SQL} WHERE event_type = 'flow_progress' AND run_id IS NOT NULL
 )"""
 
@@ -78,6 +79,24 @@ FROM {RUN_EVENTS_SQL} GROUP BY log_name, run_id
 """
 
 
+def refresh_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors that stop refreshes, how often each strikes, and whether a retry gets past it."""
+    return events.failure_causes(logged_events(spark, data_dir), by=["log_name"])
+
+
+REFRESH_FAILURE_CAUSES_SQL = f"""
+WITH run_events AS {RUN_EVENTS_SQL}
+SELECT log_name, coalesce(split_part(message, chr(10), 1), '') AS cause, count(*) AS failures,
+       count(DISTINCT run_id) AS runs,
+       runs - count(DISTINCT run_id) FILTER (completed_at IS NULL OR completed_at < timestamp) AS recovered_runs,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM run_events LEFT JOIN (
+    SELECT log_name, run_id, max(timestamp) AS completed_at FROM run_events WHERE status = 'COMPLETED' GROUP BY ALL
+) USING (log_name, run_id)
+WHERE status = 'FAILED' GROUP BY 1, 2
+"""
+
+
 def dataset_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each dataset depends on, directly or through others, from the logged definitions."""
     return lineage.shortest_paths(events.dataset_links(logged_events(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.functions.times import seconds_between
+from lakelayers.functions.times import in_seconds
 from lakelayers.operators import estimates
 from lakelayers.operators.landing_audit import labelled_union
 from lakelayers.operators.skew import lookup_join
@@ -22,8 +22,9 @@ def approx_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = {spec.name: feed(spark, data_dir, spec).select("arrival", "source_uri", "modifiedon") for spec in TABLES}
     files = read_table(spark, data_dir, "landing_files").select("source_uri", "landed_at")
     landed = lookup_join(labelled_union(feeds, "table_name"), files, ["source_uri"])
-    lag = seconds_between(F.col("modifiedon"), F.col("landed_at")).cast("double")
-    return estimates.quantiles(landed, lag, ["table_name", "arrival"], {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99})
+    levels = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
+    lags = estimates.quantiles(landed, F.col("landed_at") - F.col("modifiedon"), ["table_name", "arrival"], levels)
+    return lags.withColumns({name: in_seconds(F.col(name)).cast("double") for name in levels})
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

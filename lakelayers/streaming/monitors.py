@@ -30,7 +30,7 @@ def update_by_day(stream: DataFrame, path: str, day: str, summarize: Transform,
     its own day however late it comes.
     """
     spark = stream.sparkSession
-    summaries, result = DailyTable(spark, f"{path}/summaries", day), DailyTable(spark, f"{path}/result", day)
+    summaries, result = DailyTable(spark, f"{path}/_summaries", day), DailyTable(spark, path, day)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         days = summaries.add_batch(summarize(batch), batch_id)

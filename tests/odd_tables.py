@@ -27,6 +27,7 @@ _TICK = dt.timedelta(microseconds=1)
 _TIMES = (None, dt.datetime(1969, 12, 31), _NEW_YEAR - _TICK, _NEW_YEAR, _NEW_YEAR + _TICK, dt.datetime(2030, 1, 1))
 _TEXTS = (None, "", " ", "null", " padded ", 'say "hi", twice', "two\nlines", "back\\slash", "é", "é", "📦", "～")
 _AMOUNTS = (None, *map(Decimal, ("-0.01", "0", "12.50", "100000", "100000.01", "9999999999.99")))
+_MESSAGES = (None, "", "Out of space", "Out of space\n  in step one", "\nno headline")
 _FOLDERS = ("a/Data", "team%20north/Data", "Data/old/Data", "MetaData", "data", "Data/c+d%23e")
 
 
@@ -181,7 +182,7 @@ def _log(pick) -> list[dict]:
             "event_type": event_type,
             "run_id": pick((None, *[0] * 20, *range(30))),
             "flow_name": pick((None, "bronze_t", "📦", "～")),
-            "message": None,
+            "message": _MESSAGES[event_id % len(_MESSAGES)],
             "details": pick((*[text] * 20, escaped, text[:-1], text + "]", f"[{text}]", None, "", "{}", "null")),
             "arrival": pick(ARRIVALS),
         }

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelayers import Lake, Landing, RawLayer, Redeliveries, TableLoad, TableSpec
-from lakelayers.operators.landing_audit import rescued_values
+from lakelayers.operators.landing_audit import repeated_files, rescued_values
 from lakelayers.sources import inference
 from lakelayers.sources.landing import EXACT_READ_OPTIONS, EXACT_WRITE_OPTIONS
 from lakelayers.tables.append import AppendTable
@@ -208,6 +208,19 @@ def test_a_change_is_appended_once_however_late_it_comes_again(lake, monkeypatch
     assert bag(raw, "id", "batch", "note") == bag([(1, 0, None), (None, 0, None), (1, 1, ""), (1, 1, None)])
 
 
+def test_a_file_repeats_another_only_with_the_same_rows_equally_often(spark):
+    files = {
+        ("original", 0): [(1, None), (1, None), (2, 2)],
+        ("another order", 1): [(2, 2), (1, None), (1, None)],
+        ("third copy", 1): [(1, None), (2, 2), (1, None)],
+        ("other repeats", 1): [(1, None), (2, 2), (2, 2)],
+        ("null elsewhere", 1): [(None, 1), (None, 1), (2, 2)],
+    }
+    rows = [(*file, *row) for file, content in files.items() for row in content]
+    found = repeated_files(table(spark, "source_uri string, arrival int, a int, b int", *rows), ["a", "b"])
+    assert bag(found) == bag([("another order", 1, 3, "original"), ("third copy", 1, 3, "original")])
+
+
 @pytest.mark.parametrize(
     "options",
     [

@@ -64,6 +64,20 @@ def test_a_load_publishes_tagged_layers_and_logs_every_refresh(lake):
     assert bag(update_layer_handoffs(*streams, lake.report_folder("handoffs")), "overdue") == {(False,): 2}
 
 
+def test_live_tables_are_published_and_keep_up_with_the_logs(lake):
+    run(lake, "live")
+    assert not lake.is_published("live_quality_log")
+    for day, key in enumerate((1, None)):
+        land_rows(lake, "orders", CHANGES, (key, 1, "a"))
+        run(lake, "default", [ORDERS], run_time=RUN_TIME + dt.timedelta(days=day))
+        cli.main(["live", "--root", lake.root, "--schema", lake.schema])
+        report = refresh_report(lake)
+        assert bag(lake.table("live_quality_log"), *report.columns) == bag(report)
+        assert bag(lake.table("live_layer_handoffs"), "overdue") == {(False,): day + 1}
+        assert lake.table("live_rule_status").where("status = 'failed'").count() == 2 * day
+        assert lake.table("live_failure_alerts").count() == 4 * day
+
+
 def test_an_idle_refresh_checks_again_but_writes_only_what_was_redefined(lake):
     land_rows(lake, "orders", CHANGES, (1, 1, "a"), (2, 1, "a"))
     first = refresh(lake)
