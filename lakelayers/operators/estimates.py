@@ -56,7 +56,8 @@ def quantiles(
     estimated = F.percentile_approx(value, list(levels.values()), int(1 / rank_error))
     groups = rows.where(value.isNotNull()).groupBy(*columns(by))
     summary = groups.agg(F.count("*").alias("row_total"), estimated.alias("_levels"))
-    return summary.select(*columns(by), "row_total", *(F.col("_levels")[i].alias(name) for i, name in enumerate(levels)))
+    named = (F.col("_levels")[index].alias(name) for index, name in enumerate(levels))
+    return summary.select(*columns(by), "row_total", *named)
 
 
 def sample_stored_rows(table: DataFrame, one_in: int, seed: int = 0) -> DataFrame:

@@ -36,6 +36,7 @@ class Versioning:
 
     @property
     def order(self) -> tuple[str, ...]:
+        """The columns that rank versions, most significant first."""
         return (self.sequence, *self.tie_break)
 
     def rank(self) -> Column:

@@ -30,7 +30,8 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     size = F.col("_rows")
     filled = _per_set([value.isNotNull() for value in columns(names)])
     textual = [isinstance(rows.schema[name].dataType, T.StringType) for name in names]
-    length = _per_set([F.length(column(name)) if text else F.lit(None).cast("int") for name, text in zip(names, textual)])
+    no_length = F.lit(None).cast("int")
+    length = _per_set([F.length(value) if text else no_length for value, text in zip(columns(names), textual)])
     return _summarize(
         _value_counts(rows, [[name] for name in names]),
         {"column_name": list(names)},

@@ -50,7 +50,8 @@ def daily_report(results: DataFrame) -> DataFrame:
 def last_run_report(results: DataFrame) -> DataFrame:
     """Each rule's last result of each day, with its ``evaluations`` and whether it ``recovered``."""
     # Of results at the same moment, the one with more failures counts.
-    moments = results.groupBy(*CHECK, "timestamp").agg(F.max(F.struct("failed_records", "passed_records")).alias("worst"))
+    worst = F.max(F.struct("failed_records", "passed_records"))
+    moments = results.groupBy(*CHECK, "timestamp").agg(worst.alias("worst"))
     days = moments.groupBy(*CHECK).agg(
         F.max_by("worst", "timestamp").alias("last"),
         F.count("*").alias("evaluations"),
@@ -84,9 +85,13 @@ def failure_streaks(results: DataFrame) -> DataFrame:
     """Runs of failing days per rule. A day without results does not end a run; a passing day does."""
     failing = F.col("failed_records") > 0
     in_order = Window.partitionBy(*RULE).orderBy("execution_date")
+    neighbours = {
+        "passes_so_far": F.count_if(~failing).over(in_order),
+        "next_date": F.lead("execution_date").over(in_order),
+    }
     return (
         daily_totals(results)
-        .withColumns({"passes_so_far": F.count_if(~failing).over(in_order), "next_date": F.lead("execution_date").over(in_order)})
+        .withColumns(neighbours)
         .where(failing)
         .groupBy(*RULE, "passes_so_far")
         .agg(
@@ -133,10 +138,14 @@ def worst_rules(results: DataFrame, places: int = 10) -> DataFrame:
     shard = Window.partitionBy("execution_date", F.pmod(F.xxhash64(*RULE), F.lit(_RANKING_SHARDS)))
     day = Window.partitionBy("execution_date")
     place = F.col("place")
+    within_shard = {
+        "place": F.row_number().over(shard.orderBy(*order)),
+        "shard_total": F.sum("failed_records").over(shard),
+    }
     leaders = (
         daily_totals(results)
         .where(F.col("failed_records") > 0)
-        .withColumns({"place": F.row_number().over(shard.orderBy(*order)), "shard_total": F.sum("failed_records").over(shard)})
+        .withColumns(within_shard)
         .where(place <= places)
     )
     day_total = F.sum(F.when(place == 1, F.col("shard_total"))).over(day)
@@ -157,7 +166,11 @@ def layer_differences(results: DataFrame) -> DataFrame:
     measures = {"rows": F.col("passed_records") + failed, "failed": failed}
     return (
         results.where(F.col("run_id").isNotNull() & (in_layer["bronze"] | in_layer["silver"]))
-        .groupBy("run_id", text_after(dataset, "_").alias("table_name"), text_after(F.col("expectation"), " - ").alias("rule_text"))
+        .groupBy(
+            "run_id",
+            text_after(dataset, "_").alias("table_name"),
+            text_after(F.col("expectation"), " - ").alias("rule_text"),
+        )
         .agg(
             *(
                 F.max(F.when(in_layer[layer], measure)).alias(f"{layer}_{name}")
@@ -186,7 +199,9 @@ def rule_coverage(expected: DataFrame, results: DataFrame, stale_after_days: int
     reported = materialize(results.groupBy(*RULE).agg(F.max("execution_date").alias("last_reported")))
     last_reported = F.col("last_reported")
     silent_days = F.date_diff(reported.select(F.max(last_reported)).scalar(), last_reported)
-    coverage = F.when(last_reported.isNull(), "never").when(silent_days > stale_after_days, "stale").otherwise("current")
+    coverage = (
+        F.when(last_reported.isNull(), "never").when(silent_days > stale_after_days, "stale").otherwise("current")
+    )
     return expected.join(reported, list(RULE), "left").withColumn("coverage", coverage)
 
 

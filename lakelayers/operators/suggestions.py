@@ -41,6 +41,7 @@ class Suggestion:
 
     @property
     def name(self) -> str:
+        """What to call the rule in a table's definition."""
         return f"{self.kind} {','.join(self.columns)}"
 
 

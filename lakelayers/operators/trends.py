@@ -48,10 +48,12 @@ def failure_rate_anomalies(
         daily_totals(results)
         .where(checked != 0)
         .select(*CHECK, (F.col("failed_records") / checked).alias("failure_rate"))
-        .withColumns({"baseline": F.median(F.when(training, rate)).over(rule), "training_days": F.count_if(training).over(rule)})
+        .withColumn("training_days", F.count_if(training).over(rule))
+        .withColumn("baseline", F.median(F.when(training, rate)).over(rule))
         .withColumn("spread", F.median(F.when(training, F.abs(rate - baseline))).over(rule))
         .where(~training & (F.col("training_days") >= min_days))
-        .select(*CHECK, rate, baseline, "spread", (rate > baseline + spreads * F.col("spread") + margin).alias("is_anomaly"))
+        .select(*CHECK, rate, baseline, "spread")
+        .withColumn("is_anomaly", rate > baseline + spreads * F.col("spread") + margin)
     )
 
 

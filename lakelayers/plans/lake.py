@@ -44,18 +44,23 @@ class Lake:
         return cls(spark, scratch_folder(spark), f"lake_{uuid.uuid4().hex}")
 
     def folder(self, table: str, part: str) -> str:
+        """One of a table's folders, such as ``bronze``."""
         return f"{self.root}/{table}/{part}"
 
     def landing_folder(self, table: str) -> str:
+        """Where the table's source puts its files."""
         return self.folder(table, "raw")
 
     def report_folder(self, name: str) -> str:
+        """Where a monitoring table is stored."""
         return f"{self.root}/_system/reports/{name}"
 
     def log(self, job_id: str) -> EventLog:
+        """The event log of one job, such as ``bronze``."""
         return EventLog(self.spark, f"{self.root}/_system/logs/{job_id}")
 
     def catalog_name(self, dataset: str) -> str:
+        """The dataset's full name, quoted for SQL."""
         return f"{quoted(self.schema)}.{quoted(dataset)}"
 
     def publish(self, dataset: str, path: str, columns: T.StructType, quality: str) -> None:
@@ -64,6 +69,7 @@ class Lake:
         catalog.publish(self.spark, self.catalog_name(dataset), path, columns, {QUALITY_TAG: quality})
 
     def is_published(self, dataset: str) -> bool:
+        """Whether the catalog knows the dataset."""
         return self.spark.catalog.tableExists(self.catalog_name(dataset))
 
     def quality(self, dataset: str) -> str | None:

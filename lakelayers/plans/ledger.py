@@ -76,7 +76,12 @@ def billable_entries(entries: DataFrame) -> DataFrame:
 def with_account_details(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every entry with its account's name, segment, tier and city, and whether one was found."""
     details = accounts.select(
-        F.col("id").alias("account_id"), "account_name", "segment", "tier", "address.city", F.lit(True).alias("account_found")
+        F.col("id").alias("account_id"),
+        "account_name",
+        "segment",
+        "tier",
+        "address.city",
+        F.lit(True).alias("account_found"),
     )
     return lookup_join(entries, details, ["account_id"]).fillna({"account_found": False})
 

@@ -51,9 +51,14 @@ FROM offers GROUP BY arrival
 
 def state_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For downstream readers: the accounts that each refresh inserted or really changed, and where."""
-    return deliveries.change_feed(feed(spark, data_dir, ACCOUNTS), ACCOUNTS.versioning, "arrival", _ACCOUNT_VALUES, "rev")
+    accounts = feed(spark, data_dir, ACCOUNTS)
+    return deliveries.change_feed(accounts, ACCOUNTS.versioning, "arrival", _ACCOUNT_VALUES, "rev")
 
 
+_STEP_CHANGES_SQL = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER previous, '{name}', NULL)" for name in _ACCOUNT_VALUES
+)
+
 STATE_CHANGE_FEED_SQL = f"""
 WITH states AS (
     SELECT refresh, landed.* FROM (SELECT DISTINCT arrival AS refresh FROM landing_accounts)
@@ -61,7 +66,7 @@ WITH states AS (
     QUALIFY row_number() OVER (PARTITION BY refresh, id ORDER BY {NEWEST_FIRST_SQL}) = 1
 ), steps AS (
     SELECT refresh, id, rev, lag(rev) OVER previous AS old_rev,
-           concat_ws(',', {", ".join(f"if({c} IS DISTINCT FROM lag({c}) OVER previous, '{c}', NULL)" for c in _ACCOUNT_VALUES)}) AS changed
+           concat_ws(',', {_STEP_CHANGES_SQL}) AS changed
     FROM states WINDOW previous AS (PARTITION BY id ORDER BY refresh)
 )
 SELECT refresh AS arrival, id, if(old_rev IS NULL, 'insert', 'update') AS change_type, old_rev, rev AS new_rev,
@@ -93,7 +98,8 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VERSION_HISTORY_SQL = f"""
-SELECT id, modifiedon AS valid_from, lead(modifiedon) OVER timeline AS valid_to, row_number() OVER timeline AS version_no,
+SELECT id, modifiedon AS valid_from, lead(modifiedon) OVER timeline AS valid_to,
+       row_number() OVER timeline AS version_no,
        rev, account_name, segment, credit_limit, tier
 FROM (
     SELECT * FROM landing_accounts WHERE id IS NOT NULL AND modifiedon IS NOT NULL

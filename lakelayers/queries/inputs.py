@@ -74,7 +74,8 @@ LOGGED_EVENTS_SQL = """(
 
 def json_integer_sql(document: str, field: str) -> str:
     """SQL for a top-level field of a JSON value if it is an integer within 64 bits, else null."""
-    return f"CASE WHEN json_type({document}, '$.{field}') LIKE '%BIGINT' THEN try_cast({document} ->> '{field}' AS BIGINT) END"
+    is_integer = f"json_type({document}, '$.{field}') LIKE '%BIGINT'"
+    return f"CASE WHEN {is_integer} THEN try_cast({document} ->> '{field}' AS BIGINT) END"
 
 
 RULE_RESULTS_SQL = f"""(

@@ -52,7 +52,8 @@ def scd1_merge_into_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     versioning = Versioning(ACCOUNTS.keys, ACCOUNTS.sequence, ("rev", "adopted", "source_uri"))
     target = KeyedTable(spark, scratch_folder(spark), ACCOUNTS.keys)
     upsert(target, stored.withColumn("adopted", F.lit(True)), Versioning(ACCOUNTS.keys))
-    upsert_stream(target, stream_table(spark, data_dir, "landing_accounts").select(*ACCOUNT_COLUMNS, "source_uri"), versioning)
+    changes = stream_table(spark, data_dir, "landing_accounts").select(*ACCOUNT_COLUMNS, "source_uri")
+    upsert_stream(target, changes, versioning)
     kept = F.col("adopted").isNotNull()
     outcomes = merge_outcomes(target.read(), stored, feed(spark, data_dir, ACCOUNTS), ACCOUNTS.keys, kept)
     return outcomes.select(*ACCOUNT_COLUMNS, "outcome")
@@ -91,7 +92,8 @@ def silver_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SILVER_LAYER_REFRESH_SQL = f"""
-SELECT {FLAT_ACCOUNT_COLUMNS_SQL}, tier, if(account_name IS NULL, 1, count(*) OVER (PARTITION BY account_name)) AS row_count
+SELECT {FLAT_ACCOUNT_COLUMNS_SQL}, tier,
+       if(account_name IS NULL, 1, count(*) OVER (PARTITION BY account_name)) AS row_count
 FROM {CURRENT_ACCOUNTS_SQL}
 """
 
@@ -103,7 +105,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     load.refresh()
     published = load.table("silver").withColumn("destination", F.lit("silver"))
     set_aside = lake.table(quarantine_name("silver", ENTRIES.name)).withColumn("destination", F.lit("quarantine"))
-    return published.unionByName(set_aside, allowMissingColumns=True).select(*ENTRY_COLUMNS, "destination", "failed_rules")
+    both = published.unionByName(set_aside, allowMissingColumns=True)
+    return both.select(*ENTRY_COLUMNS, "destination", "failed_rules")
 
 
 SILVER_QUARANTINE_SQL = f"""

@@ -27,7 +27,7 @@ EVENT_LOG_UNION_SQL = f"SELECT * EXCLUDE (log_name, parsed) FROM {LOGGED_EVENTS_
 def rule_results_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per logged rule result, for drilling down below the daily report."""
     return events.rule_results(logged_events(spark, data_dir)).select(
-        "event_id", "run_id", "timestamp", "execution_date", "dataset", "expectation", "passed_records", "failed_records"
+        "event_id", "run_id", "timestamp", "execution_date", "dataset", "expectation", *events.COUNTERS
     )
 
 
@@ -74,7 +74,8 @@ RUN_EVENTS_SQL = f"""(
 REFRESH_RUN_SUMMARY_SQL = f"""
 SELECT log_name, run_id, min(flow_name) AS flow_name, min(timestamp) AS started_at, max(timestamp) AS ended_at,
        count(*) FILTER (status = 'STARTING') AS attempts, count(*) FILTER (status = 'FAILED') AS failures,
-       coalesce(last(status ORDER BY timestamp, event_id) FILTER (status IN ('COMPLETED', 'FAILED')), 'UNFINISHED') AS outcome
+       coalesce(last(status ORDER BY timestamp, event_id) FILTER (status IN ('COMPLETED', 'FAILED')),
+                'UNFINISHED') AS outcome
 FROM {RUN_EVENTS_SQL} GROUP BY log_name, run_id
 """
 

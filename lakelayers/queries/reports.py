@@ -143,7 +143,9 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RULE_COVERAGE_SQL = f"""
-WITH reported AS (SELECT dataset, expectation, max(execution_date) AS last_reported FROM {LOGGED_RESULTS_SQL} GROUP BY ALL),
+WITH reported AS (
+    SELECT dataset, expectation, max(execution_date) AS last_reported FROM {LOGGED_RESULTS_SQL} GROUP BY ALL
+),
 expected AS (
     SELECT DISTINCT layer || '_' || table_name AS dataset,
            concat(layer, ' ', dataset, ' - ', rule, ' ', list_aggregate(primary_key, 'string_agg', ',')) AS expectation
@@ -155,7 +157,8 @@ expected AS (
 )
 SELECT dataset, expectation, last_reported,
        CASE WHEN last_reported IS NULL THEN 'never'
-            WHEN last_reported + 2 < (SELECT max(last_reported) FROM reported) THEN 'stale' ELSE 'current' END AS coverage
+            WHEN last_reported + 2 < (SELECT max(last_reported) FROM reported) THEN 'stale'
+            ELSE 'current' END AS coverage
 FROM expected LEFT JOIN reported USING (dataset, expectation)
 """
 

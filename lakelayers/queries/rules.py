@@ -109,7 +109,8 @@ def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 VALUE_DRIFT_SQL = " UNION ALL ".join(
     f"""
     SELECT later AS arrival, '{name}' AS column_name, sum(abs(now / now_total - before / before_total)) / 2 AS distance,
-           count(*) FILTER (before = 0) AS new_values, coalesce(sum(now) FILTER (before = 0), 0)::BIGINT AS new_value_rows
+           count(*) FILTER (before = 0) AS new_values,
+           coalesce(sum(now) FILTER (before = 0), 0)::BIGINT AS new_value_rows
     FROM (
         SELECT later, count(*) FILTER (arrival = later) AS now, count(*) FILTER (arrival < later) AS before,
                sum(now) OVER (PARTITION BY later) AS now_total, sum(before) OVER (PARTITION BY later) AS before_total
@@ -136,7 +137,8 @@ WITH training AS (
     WHERE arrival = (SELECT min(arrival) FROM landing_entries) AND amount IS NOT NULL
 ), bounds AS (
     SELECT status, grouping(status) = 1 AS fallback, count(*) AS n,
-           list(amount ORDER BY amount)[(n + 99) // 100] AS low, list(amount ORDER BY amount)[(99 * n + 99) // 100] AS high
+           list(amount ORDER BY amount)[(n + 99) // 100] AS low,
+           list(amount ORDER BY amount)[(99 * n + 99) // 100] AS high
     FROM training GROUP BY ROLLUP (status)
 ), later AS (
     SELECT arrival, landed.status, amount,

@@ -31,6 +31,7 @@ class Event:
     event_type: str = FLOW_PROGRESS
 
     def details(self) -> str:
+        """The content as compact JSON text."""
         return json.dumps({self.event_type: self.content}, separators=(",", ":"), ensure_ascii=False)
 
 
@@ -61,6 +62,7 @@ class EventLog:
     path: str
 
     def exists(self) -> bool:
+        """Whether the job has ever logged anything."""
         return Location(self.spark, self.path).exists()
 
     def append(self, flow_name: str, run_id: int, events: Sequence[Event], entry: object = None) -> None:
@@ -73,10 +75,11 @@ class EventLog:
         folder = f"{self.path}/{flow_name}/{identity:016x}"
         if Location(self.spark, f"{folder}/_SUCCESS").exists():
             return
+        # The last byte of an event's id is its place in the entry.
         first_id = identity >> 8 << 8
         rows = [
-            (first_id + place, _in_utc(event.timestamp), event.event_type, run_id, flow_name, event.message, event.details())
-            for place, event in enumerate(events)
+            (event_id, _in_utc(event.timestamp), event.event_type, run_id, flow_name, event.message, event.details())
+            for event_id, event in enumerate(events, first_id)
         ]
         literal_rows(self.spark, rows, EVENT_COLUMNS).write.parquet(folder, mode="overwrite")
 

@@ -50,10 +50,7 @@ class KnownFields:
 
     def describe(self) -> DataFrame:
         """One row per stored field: ``field_name``, ``data_type`` and ``first_delivery``."""
-        rows = [
-            (field.name, storable_type(field.data_type, nested=False).simpleString().partition("<")[0], field.first_delivery)
-            for field in self.load()
-        ]
+        rows = [(field.name, _outer_type_name(field.data_type), field.first_delivery) for field in self.load()]
         return literal_rows(self.spark, rows, "field_name string, data_type string, first_delivery int")
 
 
@@ -79,14 +76,14 @@ def field_rows(fields: DataFrame) -> list[Row]:
     return rows
 
 
-def storable_type(data_type: T.DataType, nested: bool = True) -> T.DataType:
+def storable_type(data_type: T.DataType) -> T.DataType:
     """The type with text in place of what Parquet cannot hold: only nulls, or objects without fields."""
     match data_type:
         case T.NullType():
             return T.StringType()
-        case T.ArrayType() if nested:
+        case T.ArrayType():
             return T.ArrayType(storable_type(data_type.elementType))
-        case T.StructType() if nested:
+        case T.StructType():
             if not 0 < len({name.lower() for name in data_type.names}) == len(data_type):
                 return T.StringType()
             return T.StructType([T.StructField(field.name, storable_type(field.dataType)) for field in data_type])
@@ -108,6 +105,10 @@ def column_names(fields: Iterable[str], *, preferred: Iterable[str], reserved: I
     return names
 
 
+def _outer_type_name(data_type: T.DataType) -> str:
+    return "string" if data_type == T.NullType() else data_type.simpleString().partition("<")[0]
+
+
 def _parsed_kind(kind: str) -> T.DataType:
     """A type as ``schema_of_variant`` prints it. Field names end in a colon or are quoted."""
     spellings = {"OBJECT": "STRUCT", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}

@@ -97,9 +97,11 @@ class Landing:
 
     @property
     def by_line(self) -> bool:
+        """Whether lines are decoded one by one, and not by Spark's reader of the format."""
         return self.file_format in ("json", "csv") and not self.options
 
     def hinted_types(self) -> dict[str, T.DataType]:
+        """The ``type_hints`` by column name."""
         return {hint.name: hint.dataType for hint in _columns(self.type_hints)}
 
     def raw_rows(self, decoded: DataFrame) -> DataFrame:
@@ -138,9 +140,11 @@ class RowStream:
     uri_column: str
 
     def stream(self) -> DataFrame:
+        """The rows with their ``FILE_URI``."""
         return self.rows.withColumn(FILE_URI, column(self.uri_column))
 
     def decode(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch as it is."""
         return batch
 
 
@@ -232,7 +236,8 @@ class _Lines(_Folder):
         """A field becomes a column once it has a hint or a value, so that nulls do not fix its type."""
         fields = KnownFields(self.spark, self.schema_path).extend(arriving, batch_id)
         hints = self.landing.hinted_types()
-        names = column_names((f.name for f in fields), preferred=hints, reserved=(FILE_NAME, FILE_URI, MALFORMED, "_fields"))
+        reserved = (FILE_NAME, FILE_URI, MALFORMED, "_fields")
+        names = column_names((f.name for f in fields), preferred=hints, reserved=reserved)
         return [
             LineColumn(f.name, names[f.name], hints.get(f.name, storable_type(f.data_type)), f.name not in hints)
             for f in fields

@@ -6,6 +6,7 @@ from lakelayers.tables.files import Location
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table lies."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -35,12 +35,15 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
     pick = random.Random(seed).choice
     entries = _feed(pick, "entries", _entry, 400)
     accounts = _feed(pick, "accounts", _account, 200)
-    stored = {row["id"]: {**_account(pick), **{name: row[name] for name in ("id", "modifiedon", "rev")}} for row in accounts[:40]}
+    identity = ("id", "modifiedon", "rev")
+    stored = {row["id"]: {**_account(pick), **{name: row[name] for name in identity}} for row in accounts[:40]}
     stored[1000] = {**_account(pick), "id": 1000}
     tables = {
         "landing_entries": entries,
         "landing_accounts": accounts,
-        "stored_accounts": [{k: v for k, v in row.items() if k != "tier"} for key, row in stored.items() if key is not None],
+        "stored_accounts": [
+            {name: row[name] for name in row if name != "tier"} for key, row in stored.items() if key is not None
+        ],
         "landing_json": _lines(pick, "contacts", lambda: [_json_line(pick) for _ in range(25)]),
         "landing_csv": _lines(pick, "prices", lambda: _csv_file(pick)),
         "landing_files": _listing(pick, entries + accounts),
@@ -134,7 +137,8 @@ def _json_line(pick) -> str:
     }
     fields = {name: pick(choices) for name, choices in values.items() if pick(range(4))}
     text = json.dumps(fields, ensure_ascii=pick((True, False)))
-    return pick((*[text] * 16, f"  {text} ", text[:-1], text + "}", text + text, f"[{text}]", "", " ", "null", "{'id':1}"))
+    odd = (f"  {text} ", text[:-1], text + "}", text + text, f"[{text}]", "", " ", "null", "{'id':1}")
+    return pick((*[text] * 16, *odd))
 
 
 def _csv_file(pick) -> list[str]:

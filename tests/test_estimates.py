@@ -42,7 +42,8 @@ def test_landing_lags_are_real_lags_near_their_quantiles(spark, data_dir):
     lags = defaultdict(list)
     for name in ("entries", "accounts"):
         joined = f"landing_{name} JOIN landing_files USING (source_uri)"
-        for arrival, lag in exact(data_dir, f"SELECT arrival, epoch_us(landed_at) - epoch_us(modifiedon) FROM {joined}"):
+        sql = f"SELECT arrival, epoch_us(landed_at) - epoch_us(modifiedon) FROM {joined}"
+        for arrival, lag in exact(data_dir, sql):
             if lag is not None:
                 lags[name, arrival].append(lag / 1e6)
     estimated = sizing.approx_landing_lag(spark, data_dir).collect()
@@ -51,7 +52,8 @@ def test_landing_lags_are_real_lags_near_their_quantiles(spark, data_dir):
         values = sorted(lags[row[:2]])
         for level, lag in zip((0.5, 0.9, 0.99), row[3:]):
             assert lag in values
-            assert bisect_left(values, lag) / len(values) - 0.002 <= level <= bisect_right(values, lag) / len(values) + 0.002
+            below, up_to = bisect_left(values, lag) / len(values), bisect_right(values, lag) / len(values)
+            assert below - 0.002 <= level <= up_to + 0.002
 
 
 def test_hot_keys_are_exactly_those_with_one_percent(spark, data_dir):
@@ -62,12 +64,14 @@ def test_hot_keys_are_exactly_those_with_one_percent(spark, data_dir):
 
 
 def test_a_key_just_at_the_threshold_survives_a_flood_of_rare_ones(spark):
-    rows = spark.range(50_000, numPartitions=7).selectExpr("CASE WHEN id < 500 THEN NULL WHEN id < 999 THEN -1 ELSE id END AS key")
+    key = "CASE WHEN id < 500 THEN NULL WHEN id < 999 THEN -1 ELSE id END AS key"
+    rows = spark.range(50_000, numPartitions=7).selectExpr(key)
     assert estimates.hot_keys(rows, ["key"]).collect() == [(None, 500, 50_000)]
 
 
 def test_sampled_rates_are_near_the_true_ones(spark, data_dir):
-    sql = f"SELECT expectation, count(*), avg((NOT passed)::INT) FROM landing_entries, {ENTRY_VERDICTS_SQL} GROUP BY ALL"
+    verdicts = f"landing_entries, {ENTRY_VERDICTS_SQL}"
+    sql = f"SELECT expectation, count(*), avg((NOT passed)::INT) FROM {verdicts} GROUP BY ALL"
     sampled = {row.expectation: row for row in sizing.sampled_rule_rates(spark, data_dir).collect()}
     for name, total, rate in exact(data_dir, sql):
         size = sampled[name].sampled_rows
@@ -117,7 +121,8 @@ def test_the_ledger_keys_are_found_and_every_proposed_rule_mostly_holds(spark, s
 
 
 def test_suggestions_for_odd_tables_account_for_every_row(spark, odd_data):
-    totals = {(row.table_name, row.passed_records + row.failed_records) for row in suggest_quality_rules(spark, odd_data).collect()}
+    proposed = suggest_quality_rules(spark, odd_data).collect()
+    totals = {(row.table_name, row.passed_records + row.failed_records) for row in proposed}
     assert totals == {("entries", 400), ("accounts", 200)}
 
 
@@ -127,12 +132,14 @@ def test_suggestions_load_a_table_and_catch_the_errors_planted_in_it(spark, lake
         "concat('L', id DIV 100 % 5) AS line_no",
         "id AS modifiedon",
         "CASE WHEN id = 901 THEN 'Open ' WHEN id % 2 = 0 THEN 'open' ELSE 'won\\'t fix' END AS `order status`",
-        "CASE id WHEN 902 THEN -5 WHEN 903 THEN 1e9 WHEN 904 THEN NULL WHEN 905 THEN double('nan') ELSE 1 + id % 70 END AS price",
+        """CASE id WHEN 902 THEN -5 WHEN 903 THEN 1e9 WHEN 904 THEN NULL WHEN 905 THEN double('nan')
+                   ELSE 1 + id % 70 END AS price""",
         "if(id = 906, 'n/a', concat('AB-', id)) AS label",
     )
     key, *rules = suggestions.suggest(changes)
     assert key.columns == ("shop_id", "line_no")
-    spec = TableSpec("t", key.columns, silver=Layer(rules={rule.name: rule.condition for rule in rules}, quarantine=True))
+    silver = Layer(rules={rule.name: rule.condition for rule in rules}, quarantine=True)
+    spec = TableSpec("t", key.columns, silver=silver)
     load = TableLoad(lake, spec)
     load.backfill(changes)
     load.refresh()

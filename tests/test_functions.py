@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import json
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -52,9 +53,11 @@ def test_folder_value_takes_the_innermost_folder(spark):
 
 
 def test_rule_names(spark):
-    names = ["bronze bronze_t - unique id", "SILVER silver_a-b - unique id", "silver silver_bronze_medals - x", "plain", None]
+    names = ["bronze bronze_t - unique id", "SILVER silver_a-b - unique id", "silver silver_bronze_medals - x"]
+    names += ["plain", None]
     assert evaluate(spark, rule_layer, names) == ["bronze", "silver", "bronze", "n/a", "n/a"]
-    assert evaluate(spark, lambda name: text_after(name, "-"), names) == [" unique id", "b - unique id", " x", "plain", None]
+    short_names = [" unique id", "b - unique id", " x", "plain", None]
+    assert evaluate(spark, lambda name: text_after(name, "-"), names) == short_names
 
 
 @pytest.mark.parametrize("keys", [[], "id", ["id", "ID"], [""], None])
@@ -74,7 +77,8 @@ def test_key_hash_knows_which_part_is_null(spark):
 
 def test_content_digest_sees_microseconds_but_not_order_zone_or_new_null_columns(spark):
     moment = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
-    rows = table(spark, "at timestamp, text string, extra int", (moment, "", None), (moment, None, None), (moment.replace(microsecond=1), "", None))
+    values = [(moment, "", None), (moment, None, None), (moment.replace(microsecond=1), "", None)]
+    rows = table(spark, "at timestamp, text string, extra int", *values)
     digests = rows.select(F.hex(content_digest(["at", "text"]))).collect()
     assert len(set(digests)) == 3
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
@@ -82,14 +86,16 @@ def test_content_digest_sees_microseconds_but_not_order_zone_or_new_null_columns
 
 
 def test_seconds_between_ignores_clock_changes_in_the_session_zone(spark):
-    rows = table(spark, "a timestamp_ntz, b timestamp_ntz", (dt.datetime(2024, 3, 10, 1), dt.datetime(2024, 3, 10, 4, 0, 0, 1)))
+    around_the_change = (dt.datetime(2024, 3, 10, 1), dt.datetime(2024, 3, 10, 4, 0, 0, 1))
+    rows = table(spark, "a timestamp_ntz, b timestamp_ntz", around_the_change)
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         row = rows.select(seconds_between(rows.a, rows.b), whole_seconds_between(rows.b, rows.a)).first()
     assert row == (Decimal("10800.000001"), -10801)
 
 
 def test_only_one_whole_object_is_json(spark):
-    broken = [None, "", "null", "1", "[{}]", '{"a":1', '{"a":1}}', '{"a":1} x', "{}{}", "{},{}", "{}]", '{},{"_seal":1}]']
+    broken = [None, "", "null", "1", "[{}]", '{"a":1']
+    broken += ['{"a":1}}', '{"a":1} x', "{}{}", "{},{}", "{}]", '{},{"_seal":1}]']
     broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"b":"\\q","a":1}', '{"a":{"n":1 2},"b":1}', "{a:1}"]
     texts = [*broken, "{}", ' {\n"a" : null }\t', '{"a":1,"a":1}']
     expected = [False] * len(broken) + [True] * 3
@@ -100,7 +106,8 @@ def test_only_one_whole_object_is_json(spark):
 def test_json_validity_agrees_with_python_for_every_small_corruption(spark):
     whole = '{"a":{"items":[{"n":1,"s":"x\\"y"},{"n":-2.5e1,"s":null}],"t":true},"b":[]}'
     texts = [whole[:cut] for cut in range(len(whole))]
-    texts += [whole[:at] + extra + whole[at + skip :] for at in range(len(whole)) for extra in ("", *'{}[]",:x') for skip in (0, 1)]
+    edits = product(range(len(whole)), ("", *'{}[]",:x'), (0, 1))
+    texts += [whole[:at] + extra + whole[at + skip :] for at, extra, skip in edits]
 
     def is_object(text):
         try:

@@ -39,7 +39,9 @@ def tangle():
     "parents",
     [
         pytest.param({0: None} | {node: node - 1 for node in range(1, 130)}, id="a long rooted chain"),
-        pytest.param({node: node - 1 for node in range(16)} | {20: 20, 21: 22, 22: 21, 23: 22}, id="orphans and cycles"),
+        pytest.param(
+            {node: node - 1 for node in range(16)} | {20: 20, 21: 22, 22: 21, 23: 22}, id="orphans and cycles"
+        ),
         pytest.param(tangle(), id="a tangle"),
         pytest.param({}, id="nothing"),
     ],

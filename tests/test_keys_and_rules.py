@@ -9,7 +9,15 @@ from lakelayers.operators.rules import count_key_rules, count_rules, key_rules,
 from tests.helpers import bag, plan, settings, shuffles, table
 
 KEYS = ["first_id", "second_id"]
-COUNTED = [(1, "a", 10, 3), (1, "a", 11, 3), (1, "a", 11, 3), (1, "b", 12, 1), (2, "a", None, 1), (None, "a", 13, 1), (None, "a", 14, 1)]
+COUNTED = [
+    (1, "a", 10, 3),
+    (1, "a", 11, 3),
+    (1, "a", 11, 3),
+    (1, "b", 12, 1),
+    (2, "a", None, 1),
+    (None, "a", 13, 1),
+    (None, "a", 14, 1),
+]
 KEY_COUNTS = [("not null first_id,second_id", 5, 2), ("unique first_id,second_id", 4, 3)]
 
 
@@ -81,4 +89,5 @@ def test_a_retried_task_is_counted_once(spark):
 def test_splitting_names_the_failed_rules_in_their_order(rows):
     passing, failing = split_by_rules(rows, {"valued": "v > 10", "first": "first_id = 1"})
     assert bag(passing, "v") == {(11,): 2, (12,): 1}
-    assert bag(failing, "v", "failed_rules") == bag([(10, "valued"), (None, "valued,first"), (13, "first"), (14, "first")])
+    expected = [(10, "valued"), (None, "valued,first"), (13, "first"), (14, "first")]
+    assert bag(failing, "v", "failed_rules") == bag(expected)

@@ -118,7 +118,8 @@ def test_a_raw_table_without_its_checkpoint_is_not_fed(lake):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_every_format_returns_values_unchanged(lake, file_format):
-    texts = [None, "", " ", "null", " a ", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "\t", "#", "\0", "é📦\u2028"]
+    texts = [None, "", " ", "null", " a ", '"', '""', 'a,"b"', "\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "\r", "\n", "\t", "#", "\0", "é📦\u2028"]
     moments = [None, dt.datetime(2024, 3, 10, 2, 30, 0, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 1)]
     amounts = [None, Decimal("-9999999999.99"), Decimal("0.10")]
     schema = "text string, id bigint, moment timestamp_ntz, amount decimal(12,2), last string"
@@ -149,18 +150,28 @@ def test_rescued_values_parse_back_to_what_was_sent(lake):
     raw = ingested(lake, Landing("json", "id bigint, n bigint", rescue=True))
     assert raw.columns == ["id", "n", "_rescued_data", "file_name"]
     assert bag(raw.where("_rescued_data IS NULL"), "id") == {(2,): 1}
-    rescued = {row.field_name: (row.reason, json.loads(row.value_json)) for row in rescued_values(raw, ["id", "n"]).collect()}
+    values = rescued_values(raw, ["id", "n"]).collect()
+    rescued = {row.field_name: (row.reason, json.loads(row.value_json)) for row in values}
     assert rescued == {"n": ("wrong_type", 1.5), "N": ("undeclared", 'a"b'), "deep": ("undeclared", sent["deep"])}
 
 
 def test_an_inferred_json_schema_grows_without_losing_values(lake):
     land_text(lake, "t", "a.json", '{"id":1,"n":1,"v":1,"later":null,"o":{"a":1}}')
     assert ingested(lake, Landing("json")).columns == ["id", "n", "o", "v", "file_name"]
-    land_text(lake, "t", "b.json", '{"id":2,"n":0.5,"v":"x","later":7,"o":{"OBJECT":[true]},"ID":"twin","file_name":"f"}')
+    grown = '{"id":2,"n":0.5,"v":"x","later":7,"o":{"OBJECT":[true]},"ID":"twin","file_name":"f"}'
+    land_text(lake, "t", "b.json", grown)
     raw = ingested(lake, Landing("json")).orderBy("id").drop("file_name")
     assert [row.asDict(True) for row in raw.collect()] == [
         {"id": 1, "n": 1.0, "v": "1", "later": None, "o": {"a": 1, "OBJECT": None}, "ID_2": None, "file_name_2": None},
-        {"id": 2, "n": 0.5, "v": "x", "later": 7, "o": {"a": None, "OBJECT": [True]}, "ID_2": "twin", "file_name_2": "f"},
+        {
+            "id": 2,
+            "n": 0.5,
+            "v": "x",
+            "later": 7,
+            "o": {"a": None, "OBJECT": [True]},
+            "ID_2": "twin",
+            "file_name_2": "f",
+        },
     ]
 
 
@@ -187,7 +198,8 @@ def test_csv_files_are_read_under_their_own_headers(lake):
 
 def test_a_large_csv_file_is_decoded_by_many_tasks(lake):
     land_text(lake, "t", "a.csv", "label,id", *(f"x,{number}" for number in range(1000)))
-    with settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(lake.spark, small_tasks):
         raw = ingested(lake, Landing("csv", type_hints="id int"))
     assert bag(raw, "id", "label") == bag((number, "x") for number in range(1000))
     assert len(raw.inputFiles()) > 4
@@ -200,7 +212,8 @@ def test_a_change_is_appended_once_however_late_it_comes_again(lake, monkeypatch
     old, new = (1, 2) if sequence_type == "bigint" else (dt.datetime(1960, 1, 1), dt.datetime(2024, 1, 1))
     land_rows(lake, "t", schema, (1, old, 0), (1, old, 0), (None, None, 0))
     ingested(lake, raw=once)
-    land_rows(lake, "t", f"{schema}, note string", (1, old, 1, None), (1, old, 1, ""), (1, new, 1, None), (None, None, 1, None))
+    again = [(1, old, 1, None), (1, old, 1, ""), (1, new, 1, None), (None, None, 1, None)]
+    land_rows(lake, "t", f"{schema}, note string", *again)
     with settings(lake.spark, {"spark.sql.session.timeZone": "America/New_York"}):
         with stopping(monkeypatch, AppendTable, "append", after=True):
             ingested(lake, raw=once)

@@ -36,7 +36,8 @@ def reported(lake):
 
 def key_counts(not_null, unique):
     rules = {"not null id": not_null, "unique id": unique}
-    return {f"{layer} {layer}_orders - {rule}": counts for layer in ("bronze", "silver") for rule, counts in rules.items()}
+    layers = ("bronze", "silver")
+    return {f"{layer} {layer}_orders - {rule}": counts for layer in layers for rule, counts in rules.items()}
 
 
 def test_a_load_publishes_tagged_layers_and_logs_every_refresh(lake):
@@ -60,7 +61,8 @@ def test_a_load_publishes_tagged_layers_and_logs_every_refresh(lake):
     assert not lake.is_published("wrk_data_quality_log")
 
     streams = [lake.log(job).stream() for job in ("bronze", "silver")]
-    assert bag(update_daily_report(streams[0].union(streams[1]), lake.report_folder("live"))) == bag(refresh_report(lake))
+    live_report = update_daily_report(streams[0].union(streams[1]), lake.report_folder("live"))
+    assert bag(live_report) == bag(refresh_report(lake))
     assert bag(update_layer_handoffs(*streams, lake.report_folder("handoffs")), "overdue") == {(False,): 2}
 
 
@@ -98,29 +100,34 @@ def test_silver_is_rebuilt_alone_on_another_key_from_a_fresh_catalog(lake):
     land_rows(lake, "orders", CHANGES, (4, 1, "not loaded yet"))
     fresh = Lake(lake.spark, lake.root, f"{lake.schema}_again")
     checked = refresh(fresh, replace(ORDERS, silver=Layer(keys=["v"])), ["silver"])
-    assert checked["silver"].counts == [("silver silver_orders - not null v", 2, 1), ("silver silver_orders - unique v", 1, 2)]
+    assert checked["silver"].counts == [
+        ("silver silver_orders - not null v", 2, 1),
+        ("silver silver_orders - unique v", 1, 2),
+    ]
     assert bag(fresh.table("silver_orders"), "id", "row_count") == bag([(1, 2), (2, 2), (3, 1)])
 
 
 STOPS = {
     "raw files written": dict(owner=SavedState, name="save", after=False, when=lambda _, **saved: "spans" in saved),
     "raw batch saved": dict(owner=AppendTable, name="append", after=True),
-    "snapshot written": dict(owner=keyed, name="write_bucketed", after=True),
-    "bronze written": dict(owner=Lake, name="publish", after=False, when=lambda _, name, *rest: name == "bronze_orders"),
+    "snapshot written": dict(owner=SavedState, name="save", after=False, when=lambda _, **saved: "version" in saved),
+    "buckets written": dict(owner=keyed, name="write_bucketed", after=True),
+    "bronze written": dict(owner=Lake, name="publish", after=False, when=lambda *given: "bronze_orders" in given),
     "bronze logged": dict(owner=EventLog, name="append", after=True),
-    "silver written": dict(owner=Lake, name="publish", after=False, when=lambda _, name, *rest: name == "silver_orders"),
+    "silver written": dict(owner=Lake, name="publish", after=False, when=lambda *given: "silver_orders" in given),
     "all logged": dict(owner=SavedState, name="save", after=False, when=lambda _, **saved: "refreshes" in saved),
 }
 
 
 @pytest.mark.parametrize("stop", STOPS)
 def test_a_restart_gives_the_result_of_an_undisturbed_load(lake, monkeypatch, stop):
+    spec = replace(ORDERS, buckets=4) if stop == "buckets written" else ORDERS
     land_rows(lake, "orders", CHANGES, (1, 1, "a"))
-    refresh(lake)
+    refresh(lake, spec)
     land_rows(lake, "orders", CHANGES, (1, 2, "b"), (None, 1, "n"))
     with stopping(monkeypatch, **STOPS[stop]):
-        refresh(lake)
-    refresh(lake)
+        refresh(lake, spec)
+    refresh(lake, spec)
     assert silver(lake) == bag([(1, "b"), (None, "n")])
     assert TableLoad(lake, ORDERS).table("raw").count() == 3
     assert reported(lake) == key_counts((2, 1), (3, 0))
@@ -204,7 +211,10 @@ def test_custom_layers_keep_the_stock_upsert_and_count_quarantined_rows(lake):
     land_rows(lake, "orders", CHANGES, (1, 1, "a"), (-1, 2, "long"), (2, 1, None))
     checked = refresh(lake, spec)
     assert checked["bronze"].counts[2] == ("bronze bronze_orders - short", 0, 2)
-    assert checked["silver"].counts[1:] == [("silver silver_orders - unique id", 1, 0), ("silver silver_orders - has_value", 1, 1)]
+    assert checked["silver"].counts[1:] == [
+        ("silver silver_orders - unique id", 1, 0),
+        ("silver silver_orders - has_value", 1, 1),
+    ]
     assert silver(lake) == bag([(1, "long")])
     assert bag(lake.table("quarantine_silver_orders"), "id", "failed_rules") == bag([(2, "has_value")])
 
@@ -215,7 +225,8 @@ def test_custom_layers_keep_the_stock_upsert_and_count_quarantined_rows(lake):
 
 
 def test_a_table_that_reads_another_follows_it_and_logs_the_link(lake):
-    reading = replace(ORDERS, silver=Layer(lambda rows, shops: rows.join(shops, "id", "left_semi"), inputs=["bronze_shops"]))
+    in_known_shops = Layer(lambda rows, shops: rows.join(shops, "id", "left_semi"), inputs=["bronze_shops"])
+    reading = replace(ORDERS, silver=in_known_shops)
     land_rows(lake, "orders", CHANGES, (1, 1, "a"), (2, 1, "b"))
     land_rows(lake, "shops", CHANGES, (2, 1, "shop"))
     run(lake, "default", [reading, SHOPS])

@@ -102,13 +102,15 @@ def test_a_late_event_corrects_only_its_own_day_and_counts_once(lake, monkeypatc
     with stopping(monkeypatch, *stop, after=True):
         monitors.update_daily_report(stream, path)
     report = monitors.update_daily_report(stream, path)
-    assert bag(report, "execution_date", "status", "passing_records") == bag([(FIRST, "failed", 7), (SECOND, "passed", 6)])
+    expected = [(FIRST, "failed", 7), (SECOND, "passed", 6)]
+    assert bag(report, "execution_date", "status", "passing_records") == bag(expected)
     assert set(before) & set(report.inputFiles()) == {file for file in before if str(SECOND) in file}
 
 
 def test_a_late_event_withdraws_an_alert(lake):
     def alerts(*events):
-        return bag(monitors.update_failure_alerts(delivered(lake, *events), lake.report_folder("a")), "window_start", "checked_records")
+        stored = monitors.update_failure_alerts(delivered(lake, *events), lake.report_folder("a"))
+        return bag(stored, "window_start", "checked_records")
 
     assert alerts(result(0, 98, 2), result(12, 99, 1)) == bag([(at(-3), 100), (at(0), 100)])
     assert alerts(result(-1, 100, 0)) == bag([(at(0), 100)])
@@ -131,9 +133,10 @@ def test_completions_match_across_refreshes_and_midnight(lake):
         return bag(matches, "bronze_event_id", "silver_event_id", "overdue")
 
     assert handoffs([completed(23.5, 1, run_id=1)], [completed(50, 20, run_id=2)]) == bag([(1, None, True)])
-    too_early, just_in_time, too_late = (completed(hours, n, run_id=1) for n, hours in enumerate((23.4, 24.5, 24.6), 10))
+    too_early, just_in_time, too_late = completed(23.4, 10, 1), completed(24.5, 11, 1), completed(24.6, 12, 1)
     assert handoffs([], [too_early, just_in_time, just_in_time, too_late]) == bag([(1, 11, False)])
-    assert handoffs([completed(50, 2, run_id=2), completed(23.5, 1, run_id=1)], []) == bag([(1, 11, False), (2, 20, False)])
+    late_and_repeated = [completed(50, 2, run_id=2), completed(23.5, 1, run_id=1)]
+    assert handoffs(late_and_repeated, []) == bag([(1, 11, False), (2, 20, False)])
 
 
 def test_monitors_are_empty_before_the_first_event(lake):

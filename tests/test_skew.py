@@ -51,7 +51,10 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast_whole(spark, skewed):
 def test_ordered_scan_equals_a_window(skewed):
     in_order = Window.partitionBy("key").orderBy("id")
     expected = skewed.select(
-        "*", F.sum("weight").over(in_order), F.sum("weight").over(Window.partitionBy("key")), F.lead("id").over(in_order)
+        "*",
+        F.sum("weight").over(in_order),
+        F.sum("weight").over(Window.partitionBy("key")),
+        F.lead("id").over(in_order),
     )
     scanned = skew.ordered_scan(skewed, ["key"], "id", "weight")
     assert bag(scanned) == bag(expected)
@@ -61,7 +64,8 @@ def test_ordered_scan_equals_a_window(skewed):
 def test_old_versions_are_dropped_before_the_only_shuffle(skewed):
     latest = latest_per_key(skewed, Versioning(["key"], "id"))
     assert shuffles(latest) == 1
-    assert "Partial" in next(line for line in plan(latest).split("Exchange")[1].splitlines() if "WindowGroupLimit" in line)
+    before_shuffle = plan(latest).split("Exchange")[1]
+    assert "Partial" in next(line for line in before_shuffle.splitlines() if "WindowGroupLimit" in line)
 
 
 def test_scans_read_only_what_is_needed(spark, sample_data):

@@ -29,7 +29,14 @@ DELIVERIES = (
     [(1, 3, 1, "new"), (3, 2, 1, None), (4, 5, 1, "low"), (None, 2, 1, "n2")],
     [(1, 2, 1, "late"), (2, None, 1, "undated"), (5, -9, 1, "ancient")],
 )
-CURRENT = [(1, 3, 1, "new"), (2, 1, 1, "kept"), (3, 2, 1, None), (4, 5, 2, "high"), (5, -9, 1, "ancient"), (None, 2, 1, "n2")]
+CURRENT = [
+    (1, 3, 1, "new"),
+    (2, 1, 1, "kept"),
+    (3, 2, 1, None),
+    (4, 5, 2, "high"),
+    (5, -9, 1, "ancient"),
+    (None, 2, 1, "n2"),
+]
 
 
 @pytest.fixture
@@ -55,11 +62,12 @@ def test_types_widen(spark, known, arriving, wider):
 @pytest.mark.parametrize("arriving", ["timestamp", "array<int>", "decimal(38,30)"])
 def test_a_conflict_names_its_column(spark, arriving):
     with pytest.raises(SchemaConflict, match="outer: inner: "):
-        merged_schema(T.StructType.fromDDL("outer struct<inner:int>"), T.StructType.fromDDL(f"outer struct<inner:{arriving}>"))
+        merged_schema(*(T.StructType.fromDDL(f"outer struct<inner:{inner}>") for inner in ("int", arriving)))
 
 
 def test_conforming_matches_nested_fields_by_name(spark):
-    rows = table(spark, "s array<struct<b:int,a:int>>, m map<string,int>, t array<int>", ([(1, 2), None], {"k": 1}, [3]))
+    narrow = "s array<struct<b:int,a:int>>, m map<string,int>, t array<int>"
+    rows = table(spark, narrow, ([(1, 2), None], {"k": 1}, [3]))
     wide = T.StructType.fromDDL("t string, new int, m map<string,double>, s array<struct<a:bigint,b:int,c:int>>")
     assert conform(rows, wide).collect() == [("[3]", None, {"k": 1.0}, [(2, 1, None), None])]
 
@@ -143,7 +151,8 @@ def test_a_merge_does_not_shuffle_the_stored_rows(spark, path, buckets):
     current = KeyedTable(spark, path, ["id"], buckets=buckets)
     upsert(current, versions(0, 1), BY_ID)
     changes = versions(500, 2).withColumn("added", F.lit("x"))
-    above_stored_scan = plan(current.merged(changes, lambda rows: latest_per_key(rows, BY_ID), buckets)).split("Bucketed: true")
+    merged = current.merged(changes, lambda rows: latest_per_key(rows, BY_ID), buckets)
+    above_stored_scan = plan(merged).split("Bucketed: true")
     assert len(above_stored_scan) == 2
     assert "Exchange" not in above_stored_scan[0]
     upsert(current, changes, BY_ID)
@@ -204,7 +213,8 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, path, buckets):
     for delivery in DELIVERIES:
         upsert(current, table(spark, CHANGES, *delivery), BY_ID)
     with pytest.raises(Exception, match="made-up failure"):
-        current.merge(current.read(), lambda rows: rows.withColumn("v", F.raise_error("made-up failure").cast("string")))
+        failure = F.raise_error("made-up failure").cast("string")
+        current.merge(current.read(), lambda rows: rows.withColumn("v", failure))
     assert bag(current.read()) == bag(CURRENT)
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
     with pytest.raises(ValueError, match="must be rebuilt"):
