@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from lakelayers.operators.duplicates import ROW_COUNT, with_row_count
 from lakelayers.operators.rules import RuleCount, Rules, count_rules, split_by_rules, write_checked
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.spec import TableSpec
+from lakelayers.tables.partitioned import KEY_PARTITION, in_partitions, partition_last, write_partitions
 
 
 @dataclass(frozen=True)
@@ -22,19 +24,34 @@ class CheckedLayer:
 
 
 def write_layer(
-    lake: Lake, spec: TableSpec, layer: str, below: DataFrame, *, counted_by: Sequence[str] = ()
+    lake: Lake,
+    spec: TableSpec,
+    layer: str,
+    below: DataFrame,
+    *,
+    counted_by: Sequence[str] = (),
+    partitions: Sequence[int] | None = None,
 ) -> CheckedLayer:
     """Replace a layer with the stored rows ``below`` it, transformed and with their ``row_count``.
 
     Rows that fail a key check stay, and silver loses the ``file_name``. Duplicates are counted
     anew, unless the rows pass through unchanged and were ``counted_by`` this layer's key already.
     The layer's own rules are counted over all rows, including those that go to the quarantine.
+
+    If ``partitions`` are given only those are replaced, and the whole layer is then checked.
     """
     settings, keys = spec.layer(layer), spec.checked_keys(layer)
+    in_part = partitions is not None
+    if in_part:
+        below = in_partitions(below, partitions)
 
     def store(dataset: str, folder: str, quality: str, content: DataFrame, rules: Rules) -> list[RuleCount]:
         path = lake.folder(spec.name, folder)
-        counts = write_checked(content, rules, lambda checked: checked.write.parquet(path, mode="overwrite"))
+        if spec.partition_by and KEY_PARTITION in content.columns:
+            content = partition_last(content)
+            counts = write_checked(content, rules, partial(write_partitions, path=path, keep_others=in_part))
+        else:
+            counts = write_checked(content, rules, lambda checked: checked.write.parquet(path, mode="overwrite"))
         lake.publish(dataset, path, content.schema, quality)
         return counts
 
@@ -48,7 +65,7 @@ def write_layer(
     if settings.changes_rows or keys != tuple(counted_by):
         rows = with_row_count(rows, keys, expect_unique=keys == spec.keys)
     kept = store(dataset_name(layer, spec.name), layer, layer, rows, spec.rules(layer))
-    return _checked(spec, layer, kept, set_aside)
+    return recheck_layer(lake, spec, layer) if in_part else _checked(spec, layer, kept, set_aside)
 
 
 def recheck_layer(lake: Lake, spec: TableSpec, layer: str) -> CheckedLayer:

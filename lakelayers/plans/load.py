@@ -25,6 +25,7 @@ from lakelayers.streaming.upsert import upsert
 from lakelayers.tables.append import AppendTable
 from lakelayers.tables.files import Location, SavedState
 from lakelayers.tables.keyed import KeyedTable
+from lakelayers.tables.partitioned import PartitionedKeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -79,6 +80,7 @@ class TableLoad:
 
     def upsert(self) -> None:
         """Merge all raw batches that the current state has not seen, in one pass over it."""
+        self.current.finish_merge()
         merged, newest = self.current.last_batch(), self.raw.last_batch()
         if newest > merged:
             self._merge(self.raw.read(after=merged).drop(CHANGE_DIGEST, CHANGE_PERIOD), batch_id=newest)
@@ -118,7 +120,10 @@ class TableLoad:
         self._generation = generation
         periods = [CHANGE_PERIOD] if spec.raw.redeliveries else []
         self.raw = AppendTable(spark, self._state_path("raw"), partition_by=periods, tags={QUALITY_TAG: "raw"})
-        self.current = KeyedTable(spark, self._state_path("scd1"), spec.keys, buckets=spec.buckets)
+        if spec.partition_by:
+            self.current = PartitionedKeyedTable(spark, self._state_path("scd1"), spec.keys, spec.partition_by)
+        else:
+            self.current = KeyedTable(spark, self._state_path("scd1"), spec.keys, buckets=spec.buckets)
 
     def _state_path(self, name: str) -> str:
         return self.lake.folder(self.spec.name, f"state/generation-{self._generation}/{name}")
@@ -171,7 +176,7 @@ class TableLoad:
             return None
         rows = current.read()
         self.lake.publish(dataset_name("scd1", self.spec.name), current.snapshot_path(), rows.schema, "bronze")
-        return self._build("bronze", rows, [current.path, current.version()])
+        return self._build("bronze", rows, {"state": current.path, "version": current.version()})
 
     def _build_silver(self) -> CheckedLayer:
         bronze = self._progress.load().get("bronze", {})
@@ -179,23 +184,37 @@ class TableLoad:
             raise RuntimeError(f"bronze of {self.spec.name} was left half written; refresh it before silver")
         return self._build("silver", self.table("bronze"), bronze.get("origin"), counted_by=bronze.get("keys", ()))
 
-    def _build(
-        self, layer: str, below: DataFrame, origin_below: list | None, counted_by: Sequence[str] = ()
-    ) -> CheckedLayer:
-        """Write a layer, or only check it again if it was built in the same way from the same rows.
+    def _build(self, layer: str, below: DataFrame, origin: dict | None, counted_by: Sequence[str] = ()) -> CheckedLayer:
+        """Write what is stale in a layer, or only check it again if nothing is.
 
-        A transform may depend on anything, so a layer with one has no origin and is always written.
+        ``origin`` names the version of the current state that the rows ``below`` are a copy of. A
+        transform may depend on anything, so a layer with one has no origin and is always written.
         """
-        keys = list(self.spec.checked_keys(layer))
-        origin = [origin_below, keys] if origin_below and not self.spec.layer(layer).changes_rows else None
-        up_to_date = origin and origin == self._progress.load().get(layer, {}).get("origin")
-        if up_to_date and Location(self.lake.spark, self.lake.folder(self.spec.name, layer)).exists():
+        origin = None if self.spec.layer(layer).changes_rows else origin
+        built = self._progress.load().get(layer, {})
+        stale = self._stale_partitions(layer, built, origin)
+        if stale == []:
             return recheck_layer(self.lake, self.spec, layer)
-        self._progress.save(**{layer: {"writing": True}})
-        checked = write_layer(self.lake, self.spec, layer, below, counted_by=counted_by)
-        self._progress.save(**{layer: {"origin": origin, "keys": keys}})
+        # Replacing some partitions leaves the others valid, so a restart need not redo those.
+        self._progress.save(**{layer: (built if stale else {}) | {"writing": True}})
+        checked = write_layer(self.lake, self.spec, layer, below, counted_by=counted_by, partitions=stale)
+        self._progress.save(**{layer: {"origin": origin, "keys": self.spec.checked_keys(layer)}})
         return checked
 
+    def _stale_partitions(self, layer: str, built: dict, origin: dict | None) -> list[int] | None:
+        """The partitions that changed since the layer was ``built``; ``None`` if all of it must be written."""
+        keys, earlier = self.spec.checked_keys(layer), built.get("origin")
+        stored = Location(self.lake.spark, self.lake.folder(self.spec.name, layer))
+        if not (origin and earlier and tuple(built["keys"]) == keys and stored.exists()):
+            return None
+        if earlier == origin:
+            return []
+        # Duplicates of any other key than the table's own may lie in different partitions.
+        same_state = earlier["state"] == origin["state"] == self.current.path
+        if self.spec.partition_by and same_state and keys == self.spec.keys:
+            return self.current.changed_since(earlier["version"])
+        return None
+
     def _emptied(self) -> KeyedTable | None:
         """After a full refresh that found no files, an empty state, so that the layers do not stay stale."""
         columns = self._progress.load().get("former_columns")

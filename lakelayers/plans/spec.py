@@ -72,6 +72,10 @@ class TableSpec:
         raw: What its raw layer adds to the standard steps; ``bronze`` and ``silver`` likewise.
         buckets: A fixed number of buckets for the current-state table. By default it follows the
             size of the cluster and of the table.
+        partition_by: An integer SQL expression over the key, such as ``id DIV 100000000``. The
+            current state, bronze and silver get it as their column ``key_partition``, and a refresh
+            rewrites only the partitions that have changes. It replaces bucketing, and pays off
+            where changes cluster in a small part of the keys.
     """
 
     name: str
@@ -83,9 +87,12 @@ class TableSpec:
     bronze: Layer = field(default_factory=Layer)
     silver: Layer = field(default_factory=Layer)
     buckets: int | None = None
+    partition_by: str | None = None
 
     def __post_init__(self):
         check_name(self.name, "table")
+        if self.buckets and self.partition_by:
+            raise ValueError("a table has either buckets or partition_by")
         object.__setattr__(self, "keys", self.versioning.keys)
         object.__setattr__(self, "tie_break", self.versioning.tie_break)
         for layer in CHECKED_LAYERS:

@@ -37,6 +37,8 @@ class KeyedTable:
     of one full shuffle. Giving ``buckets`` fixes their number from the first merge on.
     """
 
+    partition_by: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], *, buckets: int | None = None):
         self.spark = spark
         self.path = path
@@ -83,20 +85,17 @@ class KeyedTable:
         so its result must not depend on how rows are grouped into calls or how often they repeat.
         """
         state = self._state.load()
-        version = state.get("version", 0) + 1
+        folder = self._folder(state.get("version", 0) + 1)
         buckets = self._fixed_buckets or self._next_buckets(state, changes)
         merged = self.merged(changes, one_per_key, buckets)
         if buckets:
-            write_bucketed(merged, self._folder(version), self.keys, buckets)
+            write_bucketed(merged, folder, self.keys, buckets)
         else:
-            merged.write.parquet(self._folder(version), mode="overwrite")
-        self._state.save(
-            version=version,
-            keys=self.keys,
-            buckets=buckets,
-            schema=merged.schema.jsonValue(),
-            last_batch=state.get("last_batch", -1) if batch_id is None else batch_id,
-        )
+            merged.write.parquet(folder, mode="overwrite")
+        self._save_merge(state, merged.schema, batch_id, buckets=buckets)
+
+    def finish_merge(self) -> None:
+        """Complete a merge that was cut off. Switching snapshots is a single step, so there is none."""
 
     def merged(self, changes: DataFrame, one_per_key: Reducer, buckets: int | None = None) -> DataFrame:
         """What ``merge`` would store, in one partition per bucket if there are any. Nothing is written."""
@@ -114,13 +113,22 @@ class KeyedTable:
             kept = kept.repartition(buckets, *keys)
         return one_per_key(kept.union(one_per_key(changes).repartition(buckets, *keys)))
 
+    def _save_merge(self, state: dict[str, Any], schema: T.StructType, batch_id: int | None, **layout: Any) -> None:
+        self._state.save(
+            version=state.get("version", 0) + 1,
+            last_batch=state.get("last_batch", -1) if batch_id is None else batch_id,
+            keys=self.keys,
+            partition_by=self.partition_by,
+            schema=schema.jsonValue(),
+            **layout,
+        )
+
     def _rows(self, state: dict[str, Any]) -> DataFrame:
-        if tuple(state["keys"]) != self.keys:
-            raise ValueError(
-                f"{self.path} is keyed by {state['keys']}; it must be rebuilt to be keyed by {list(self.keys)}"
-            )
+        for setting, wanted in (("keys", list(self.keys)), ("partition_by", self.partition_by)):
+            if state[setting] != wanted:
+                raise ValueError(f"{self.path} has {setting}={state[setting]!r}; it must be rebuilt to get {wanted!r}")
         folder, schema = self._folder(state["version"]), T.StructType.fromJson(state["schema"])
-        if state["buckets"]:
+        if state.get("buckets"):
             return read_bucketed(self.spark, folder, schema, self.keys, state["buckets"])
         return self.spark.read.schema(schema).parquet(folder)
 
