@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.functions.keys import key_not_null
+from lakelayers.functions.keys import key_not_null, whole_key
 from lakelayers.functions.names import column, columns
 from lakelayers.operators.latest import Versioning, latest_per_key
-from lakelayers.operators.skew import ordered_scan
+from lakelayers.operators.skew import lookup_join, ordered_scan, top_per_group
 
 
 def state_as_of(changes: DataFrame, versioning: Versioning, cutoff: Column) -> DataFrame:
@@ -47,14 +47,24 @@ def sequence_conflicts(changes: DataFrame, versioning: Versioning, compared: Seq
     """Keys whose newest rows tie on the sequence column but differ in the ``compared`` columns.
 
     Gives the tied value, the ``tied_rows``, the number of ``variants`` among them and their
-    greatest ``version``. Each step is an aggregate, so the tied rows are never gathered.
+    greatest ``version``. Few keys tie, and their two greatest sequence values show which, so only
+    those keys' rows are compared. That is done by aggregates, which never gather a key's rows.
     """
-    moment = columns((*versioning.keys, versioning.sequence))
-    winner = f"winning_{version}"
-    variants = changes.groupBy(*moment, *columns(compared)).agg(
-        F.count("*").alias("tied_rows"), F.max(column(version)).alias(winner)
+    moment = (*versioning.keys, versioning.sequence)
+    newest_first = [column(versioning.sequence).desc_nulls_last()]
+    ties = (
+        top_per_group(changes.select(*columns(moment)), versioning.keys, newest_first, 2)
+        .groupBy(*columns(moment))
+        .agg((F.count("*") > 1).alias("_tied"))
+        .where("_tied")
+        .select(whole_key(moment).alias("_moment"), "_tied")
     )
-    moments = variants.groupBy(*moment).agg(
-        F.sum("tied_rows").alias("tied_rows"), F.count("*").alias("variants"), F.max(column(winner)).alias(winner)
+    tied_rows = lookup_join(changes.withColumn("_moment", whole_key(moment)), ties, ["_moment"]).where("_tied")
+    winner = f"winning_{version}"
+    return (
+        tied_rows.groupBy(*columns((*moment, *compared)))
+        .agg(F.count("*").alias("_rows"), F.max(column(version)).alias(winner))
+        .groupBy(*columns(moment))
+        .agg(F.sum("_rows").alias("tied_rows"), F.count("*").alias("variants"), F.max(column(winner)).alias(winner))
+        .where(F.col("variants") > 1)
     )
-    return latest_per_key(moments, Versioning(versioning.keys, versioning.sequence)).where(F.col("variants") > 1)

@@ -18,6 +18,9 @@ from lakelayers.tables.scratch import materialize, materialize_measured
 # With this many of the most frequent keys set aside, no other key has a thousandth of the rows.
 HOT_KEYS = 1000
 
+# Spark compares its broadcast threshold with compressed files, and lookups are measured unpacked.
+_TYPICAL_COMPRESSION = 6
+
 # A hash join spares the large side its sort, but each task must hold its share of the lookup.
 _HASH_JOIN_BYTES_PER_TASK = 32 * 1024**2
 _ROW_OVERHEAD_BYTES = 16
@@ -33,10 +36,10 @@ def lookup_join(
 ) -> DataFrame:
     """Left join to a table with at most one row per key. Keys with a null part match nothing.
 
-    The lookup is stored and measured first. Within the session's broadcast threshold it is
-    broadcast. Beyond it, only the entries for the ``HOT_KEYS`` most frequent keys are: their rows,
-    and those with null keys, stay where they are, and only the evenly spread rest is shuffled.
-    ``rows`` is then read more than once, so it should be a stored table.
+    The lookup is stored and measured first. Up to 60 MB, or as the session's broadcast threshold
+    says, it is broadcast. Beyond that, only the entries for the ``HOT_KEYS`` most frequent keys
+    are: their rows, and those with null keys, stay where they are, and only the evenly spread rest
+    is shuffled. ``rows`` is then read more than once, so it should be a stored table.
 
     Args:
         stored_bytes: The lookup's ``estimated_bytes``, if the caller has stored it already.
@@ -47,7 +50,7 @@ def lookup_join(
         lookup, measured = materialize_measured(lookup, size=estimated_bytes(lookup))
         stored_bytes = measured["size"]
     output = columns([*rows.columns, *(name for name in lookup.columns if name not in keys)])
-    if stored_bytes <= _broadcast_threshold(spark):
+    if stored_bytes <= _TYPICAL_COMPRESSION * _broadcast_threshold(spark):
         return rows.join(F.broadcast(lookup), keys, "left").select(*output)
 
     matchable = key_not_null(keys)
