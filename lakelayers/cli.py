@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 import lakelayers.queries
 from lakelayers.functions.rule_names import CHECKED_LAYERS
+from lakelayers.operators import suggestions
+from lakelayers.operators.latest import DEFAULT_SEQUENCE
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.load import REFRESHABLE_LAYERS
 from lakelayers.plans.monitor import MonitorSpec
 from lakelayers.plans.run import run
 from lakelayers.plans.spec import TableSpec
+from lakelayers.sources.landing import DELIVERY_COLUMNS
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -67,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     query.set_defaults(command=_query)
 
+    suggest = commands.add_parser("suggest", help="propose a definition for a new table from its Parquet files")
+    suggest.add_argument("table")
+    suggest.add_argument("--files", required=True, help="the table's landing folder")
+    suggest.add_argument("--sequence", default=DEFAULT_SEQUENCE, help="the column that orders a key's versions")
+    suggest.set_defaults(command=_suggest)
+
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
     return parser
 
@@ -98,6 +107,12 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show(truncate=100)
 
 
+def _suggest(arguments: argparse.Namespace) -> None:
+    landed = _session().read.parquet(arguments.files, mergeSchema=True, recursiveFileLookup=True)
+    proposed = suggestions.suggest(landed.drop(*DELIVERY_COLUMNS), arguments.sequence)
+    print(suggestions.as_definition(arguments.table, proposed, arguments.sequence))
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, function in named_queries().items():
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")

@@ -38,7 +38,8 @@ def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
     keys, sequence = versioning.keys, versioning.sequence
     dated = changes.where(key_not_null(keys) & column(sequence).isNotNull())
     versions = latest_per_key(dated, Versioning((*keys, sequence), sequence, versioning.tie_break))
-    return ordered_scan(versions, keys, sequence).withColumnsRenamed(
+    numbered = ordered_scan(versions, keys, sequence).drop("key_total")
+    return numbered.withColumnsRenamed(
         {sequence: "valid_from", "next_value": "valid_to", "running_total": "version_no"}
     )
 

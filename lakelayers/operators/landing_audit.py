@@ -1,8 +1,7 @@
 """Audits of what landed: lost fields, unaccounted or repeated files, and silent sources."""
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +10,10 @@ from lakelayers.functions.json_text import exact_json, json_fields
 from lakelayers.functions.names import columns
 from lakelayers.functions.times import in_seconds, seconds_between, whole_seconds_between
 from lakelayers.operators.skew import lookup_join
+from lakelayers.operators.unions import union_all
 from lakelayers.tables.scratch import materialize
 
 
-def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of several tables with the same columns, and each table's name in ``label``."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
-
-
 def rescued_field_counts(rows: DataFrame) -> DataFrame:
     """Per ``table_name`` and field of ``_rescued_data``: its rows, its files and its first arrival.
 
@@ -50,7 +45,7 @@ def reconcile_files(listing: DataFrame, feeds: Iterable[DataFrame]) -> DataFrame
 
     A file is ``loaded``, has ``no_rows``, or is ``unlisted`` although rows came from it.
     """
-    uris = reduce(DataFrame.union, (feed.select("source_uri") for feed in feeds))
+    uris = union_all(feed.select("source_uri") for feed in feeds)
     loaded = uris.groupBy("source_uri").agg(F.count("*").alias("row_total"))
     state = F.when(F.col("_listed").isNull(), "unlisted").when(F.col("row_total") == 0, "no_rows").otherwise("loaded")
     return (

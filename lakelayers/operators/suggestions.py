@@ -9,7 +9,7 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ USUAL = 0.01
 
 _MAX_CATEGORIES = 20
 _MAX_SHAPES = 3
-_MAX_KEY_CANDIDATES = 8
 _MAX_KEY_PARTS = 3
+_KEYS_PER_SCAN = 200
 _IDENTIFIER = re.compile(r"(?i:(^|_)(id|code|no|number)|key)$|[a-z]I[dD]$")
 
 
@@ -66,7 +66,7 @@ class _Leaf:
 
 def suggest(changes: DataFrame, sequence: str = DEFAULT_SEQUENCE) -> list[Suggestion]:
     """A key, a tie-break if there is a row version, and rules on nulls, values, patterns and ranges."""
-    total, leaves, distinct = _profile(changes)
+    total, leaves, distinct = _profile(changes, _key_candidates(changes.drop(sequence)))
     if not total:
         return []
     suggestions = list(_keys(changes, leaves, distinct, total, sequence))
@@ -104,6 +104,21 @@ def with_evidence(changes: DataFrame, suggestions: Sequence[Suggestion]) -> Data
     )
 
 
+def as_definition(table: str, suggestions: Sequence[Suggestion], sequence: str = DEFAULT_SEQUENCE) -> str:
+    """The suggestions as the source text of a ``TableSpec``, to be reviewed and then registered."""
+    identifying = {"key": [], "tie_break": []}
+    rules = []
+    for suggestion in suggestions:
+        if suggestion.kind in identifying:
+            identifying[suggestion.kind] = list(suggestion.columns)
+        else:
+            rules.append(f"        {suggestion.name!r}: {suggestion.condition!r},\n")
+    return (
+        f"TableSpec(\n    {table!r},\n    keys={identifying['key']!r},\n    sequence={sequence!r},\n"
+        f"    tie_break={identifying['tie_break']!r},\n    silver=Layer(rules={{\n{''.join(rules)}    }}),\n)"
+    )
+
+
 def _leaves(schema: T.StructType, path: tuple[str, ...] = ()) -> Iterator[_Leaf]:
     for field in schema:
         if isinstance(field.dataType, T.StructType):
@@ -112,30 +127,35 @@ def _leaves(schema: T.StructType, path: tuple[str, ...] = ()) -> Iterator[_Leaf]
             yield _Leaf((*path, field.name), field.dataType)
 
 
-def _key_candidates(changes: DataFrame) -> list[str]:
-    """The integer and text columns named like identifiers or, if there are none, all of them."""
+def _key_candidates(changes: DataFrame) -> list[tuple[str, ...]]:
+    """Combinations of the columns named like identifiers or, if there are none, of all integers and texts."""
     eligible = [field.name for field in changes.schema if isinstance(field.dataType, T.IntegralType | T.StringType)]
-    return ([name for name in eligible if _IDENTIFIER.search(name)] or eligible)[:_MAX_KEY_CANDIDATES]
+    parts = [name for name in eligible if _IDENTIFIER.search(name)] or eligible
+    return [key for size in range(1, _MAX_KEY_PARTS + 1) for key in combinations(parts, size)]
 
 
-def _profile(changes: DataFrame) -> tuple[int, list[_Leaf], dict[tuple[str, ...], int]]:
+def _profile(changes: DataFrame, keys: list[tuple[str, ...]]) -> tuple[int, list[_Leaf], dict[tuple[str, ...], int]]:
     """The number of rows, the counted leaves, and the distinct count of every candidate key."""
-    leaves = list(_leaves(changes.schema))
-    candidates = _key_candidates(changes)
-    keys = [key for parts in range(1, _MAX_KEY_PARTS + 1) for key in combinations(candidates, parts)]
 
     def distinct(present: Column, hashed: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(present, hashed), 14))
 
+    def distinct_keys(some: Sequence[tuple[str, ...]]) -> Column:
+        return F.array(*(distinct(key_not_null(key), key_hash(key)) for key in some))
+
+    leaves = list(_leaves(changes.schema))
     values = [F.col(leaf.sql) for leaf in leaves]
-    total, filled, distinct_values, distinct_keys = changes.select(
+    total, filled, distinct_values, key_counts = changes.select(
         F.count("*"),
         F.array(*map(F.count, values)),
         F.array(*(distinct(value.isNotNull(), F.xxhash64(value)) for value in values)),
-        F.array(*(distinct(key_not_null(key), key_hash(key)) for key in keys)),
+        distinct_keys(keys[:_KEYS_PER_SCAN]),
     ).first()
+    # Every task holds a sketch per key, so a table with over ten identifiers takes further scans.
+    for further in batched(keys[_KEYS_PER_SCAN:], _KEYS_PER_SCAN):
+        key_counts += changes.select(distinct_keys(further)).first()[0]
     counted = [_Leaf(leaf.path, leaf.data_type, *counts) for leaf, *counts in zip(leaves, filled, distinct_values)]
-    return total, counted, dict(zip(keys, distinct_keys))
+    return total, counted, dict(zip(keys, key_counts))
 
 
 def _keys(

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lakelayers.functions.names import quoted
 from lakelayers.functions.rule_names import CHECKED_LAYERS
+from lakelayers.operators.unions import labelled_union
 from lakelayers.sources.event_log import EventLog
 from lakelayers.tables import catalog
 from lakelayers.tables.files import Location
@@ -59,6 +60,10 @@ class Lake:
         """The event log of one job, such as ``bronze``."""
         return EventLog(self.spark, f"{self.root}/_system/logs/{job_id}")
 
+    def events(self) -> DataFrame:
+        """Everything that the bronze and the silver job have logged, with the job in ``log_name``."""
+        return labelled_union({job_id: self.log(job_id).read() for job_id in CHECKED_LAYERS}, "log_name")
+
     def catalog_name(self, dataset: str) -> str:
         """The dataset's full name, quoted for SQL."""
         return f"{quoted(self.schema)}.{quoted(dataset)}"

@@ -4,7 +4,6 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from lakelayers.functions.keys import key_not_null
 from lakelayers.functions.paths import FILE_NAME
 from lakelayers.functions.rule_names import CHECKED_LAYERS, LAYERS, dataset_name
 from lakelayers.operators.duplicates import ROW_COUNT
+from lakelayers.operators.unions import union_all
 from lakelayers.plans.lake import QUALITY_TAG, Lake
 from lakelayers.plans.layers import CheckedLayer, recheck_layer, write_layer
 from lakelayers.plans.run_log import RunLog
@@ -113,7 +113,7 @@ class TableLoad:
                     F.lit(ROW_COUNT in rows.columns).alias("has_row_count"),
                 )
             )
-        return reduce(DataFrame.union, summaries)
+        return union_all(summaries)
 
     def _open(self, generation: int) -> None:
         spark, spec = self.lake.spark, self.spec

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.rule_names import CHECKED_LAYERS
 from lakelayers.operators.events import complete_results
-from lakelayers.operators.landing_audit import labelled_union
 from lakelayers.operators.latest import latest_per_key
+from lakelayers.operators.unions import labelled_union
 from lakelayers.plans.ledger import ENTRY_RULES
 from lakelayers.plans.spec import TableSpec
 from lakelayers.sources.lines import FILE_URI

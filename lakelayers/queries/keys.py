@@ -1,7 +1,5 @@
 """Questions about keys: which repeat, which are null, which would do, and where they point."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from lakelayers.functions.keys import key_not_null
 from lakelayers.functions.rule_names import RULE_NAME, dataset_name
 from lakelayers.operators import duplicates, integrity, profiling
 from lakelayers.operators.rules import count_key_rules
+from lakelayers.operators.unions import union_all
 from lakelayers.plans.ledger import ACCOUNTS, ENTRIES
 from lakelayers.queries.inputs import (
     ACCOUNT_COLUMNS,
@@ -102,7 +101,7 @@ def key_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "failed_records",
         )
 
-    return reduce(DataFrame.union, (checked(*table) for table in _CHECKED_TABLES))
+    return union_all(checked(*table) for table in _CHECKED_TABLES)
 
 
 KEY_RULE_COUNTS_SQL = " UNION ALL ".join(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.operators import landing_audit
+from lakelayers.operators.unions import labelled_union
 from lakelayers.plans.ledger import ACCOUNTS, ENTRIES, TABLES
 from lakelayers.queries.inputs import ACCOUNT_COLUMNS, ENTRY_COLUMNS, feed
 from lakelayers.sources.inference import KnownFields, infer_json_fields
@@ -46,7 +47,7 @@ FROM fields
 def rescued_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source fields that are lost when the raw layer drops ``_rescued_data``, and since when."""
     feeds = {spec.name: feed(spark, data_dir, spec).select("_rescued_data", "source_uri", "arrival") for spec in TABLES}
-    return landing_audit.rescued_field_counts(landing_audit.labelled_union(feeds, "table_name"))
+    return landing_audit.rescued_field_counts(labelled_union(feeds, "table_name"))
 
 
 RESCUED_DATA_AUDIT_SQL = """
@@ -88,7 +89,7 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         spec.name: landing_audit.repeated_files(feed(spark, data_dir, spec), _RECORD_COLUMNS[spec.name])
         for spec in TABLES
     }
-    return landing_audit.labelled_union(repeats, "table_name")
+    return labelled_union(repeats, "table_name")
 
 
 REDELIVERED_FILES_SQL = " UNION ALL ".join(

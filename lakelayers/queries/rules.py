@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.paths import file_name
 from lakelayers.operators import profiling, ranges, suggestions
-from lakelayers.operators.landing_audit import labelled_union
 from lakelayers.operators.rules import count_rules, newest_failures, write_checked
+from lakelayers.operators.unions import labelled_union
 from lakelayers.plans.ledger import ENTRIES, ENTRY_RULES, TABLES
 from lakelayers.queries.inputs import (
     CURRENT_ENTRIES_SQL,

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.times import in_seconds
 from lakelayers.operators import estimates
-from lakelayers.operators.landing_audit import labelled_union
 from lakelayers.operators.skew import lookup_join
+from lakelayers.operators.unions import labelled_union
 from lakelayers.plans.ledger import ENTRIES, ENTRY_RULES, TABLES
 from lakelayers.queries.inputs import feed
 from lakelayers.sources.stored import read_table

@@ -5,13 +5,13 @@ import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.operators.events import FLOW_PROGRESS, of_type
 from lakelayers.operators.rules import RuleCount
+from lakelayers.operators.unions import union_all
 from lakelayers.sources.literals import literal_rows
 from lakelayers.tables.files import Location
 
@@ -102,8 +102,7 @@ def read_event_logs(
     Columns match by name, and one that a log lacks is null.
     """
     logs = [spark.read.load(path, file_format, recursiveFileLookup=True) for path in paths]
-    logs = logs or [literal_rows(spark, [], EVENT_COLUMNS)]
-    return of_type(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), logs), event_type)
+    return of_type(union_all(logs or [literal_rows(spark, [], EVENT_COLUMNS)]), event_type)
 
 
 def _in_utc(moment: dt.datetime) -> str:

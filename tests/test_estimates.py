@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from lakelayers import Layer, TableLoad, TableSpec
+from lakelayers import Layer, TableLoad, TableSpec, cli
 from lakelayers.operators import estimates, suggestions
 from lakelayers.operators.trends import failure_chances
 from lakelayers.queries import sizing
@@ -145,3 +145,19 @@ def test_suggestions_load_a_table_and_catch_the_errors_planted_in_it(spark, lake
     load.refresh()
     assert bag(lake.table("quarantine_silver_t"), "modifiedon") == bag(zip(range(901, 907)))
     assert suggestions.with_evidence(changes.limit(0), suggestions.suggest(changes.limit(0))).isEmpty()
+
+
+def test_a_key_is_found_behind_any_number_of_other_identifiers(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "_KEYS_PER_SCAN", 10)
+    others = (f"id % 2 AS other_{number}_id" for number in range(3))
+    changes = spark.range(1000).selectExpr(*others, "id DIV 10 AS order_id", "id % 10 AS line_no")
+    assert suggestions.suggest(changes)[0].columns == ("order_id", "line_no")
+
+
+def test_the_command_line_prints_a_definition_that_loads_the_table(spark, lake, capsys):
+    changes = spark.range(500).selectExpr("id % 100 AS shop_id", "id AS changed", "'won\\'t fix' AS status")
+    changes.write.parquet(lake.landing_folder("shops"))
+    cli.main(["suggest", "shops", "--files", lake.landing_folder("shops"), "--sequence", "changed"])
+    spec = eval(capsys.readouterr().out, {"TableSpec": TableSpec, "Layer": Layer})
+    assert "accepted_values status" in spec.silver.rules
+    assert {count[1:] for count in TableLoad(lake, spec).refresh()["silver"].counts} == {(100, 0)}

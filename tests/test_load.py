@@ -231,7 +231,7 @@ def test_a_table_that_reads_another_follows_it_and_logs_the_link(lake):
     land_rows(lake, "shops", CHANGES, (2, 1, "shop"))
     run(lake, "default", [reading, SHOPS])
     assert silver(lake) == bag([(2, "b")])
-    links = dataset_links(lake.log("silver").read()).where("downstream = 'silver_orders'")
+    links = dataset_links(lake.events().where("log_name = 'silver'")).where("downstream = 'silver_orders'")
     assert bag(links, "upstream") == bag([("bronze_orders",), ("bronze_shops",)])
 
 
