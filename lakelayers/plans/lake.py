@@ -11,7 +11,7 @@ from lakelayers.functions.rule_names import CHECKED_LAYERS
 from lakelayers.operators.unions import labelled_union
 from lakelayers.sources.event_log import EventLog
 from lakelayers.tables import catalog
-from lakelayers.tables.files import Location
+from lakelayers.tables.files import Location, SavedState
 from lakelayers.tables.scratch import scratch_folder
 
 QUALITY_TAG = "quality"
@@ -52,6 +52,10 @@ class Lake:
         """Where the table's source puts its files."""
         return self.folder(table, "raw")
 
+    def progress(self, table: str) -> SavedState:
+        """How far the table's refreshes have come, and what each of its layers was built from."""
+        return SavedState(self.spark, self.folder(table, "state/progress"))
+
     def report_folder(self, name: str) -> str:
         """Where a monitoring table is stored."""
         return f"{self.root}/_system/reports/{name}"
@@ -90,3 +94,10 @@ class Lake:
             path = self.folder(table, layer)
             self.publish(dataset, path, self.spark.read.parquet(path).schema, layer)
         return self.spark.table(self.catalog_name(dataset))
+
+    def finished_table(self, dataset: str) -> DataFrame:
+        """Like ``table``, for building on: a layer whose last write did not finish is refused."""
+        layer, _, table = dataset.partition("_")
+        if layer in CHECKED_LAYERS and self.progress(table).load().get(layer, {}).get("writing"):
+            raise RuntimeError(f"{dataset} is half written; refresh it before whatever is built on it")
+        return self.table(dataset)

@@ -57,7 +57,7 @@ def write_layer(
 
     rows, set_aside = below.drop(FILE_NAME) if layer == "silver" else below, []
     if settings.transform:
-        rows = settings.transform(rows.drop(ROW_COUNT), *map(lake.table, settings.inputs))
+        rows = settings.transform(rows.drop(ROW_COUNT), *map(lake.finished_table, settings.inputs))
     if settings.quarantine:
         rows, failing = split_by_rules(rows.drop(ROW_COUNT), settings.rules)
         quarantine = quarantine_name(layer, spec.name)

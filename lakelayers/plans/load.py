@@ -23,7 +23,7 @@ from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.ingest import CHANGE_DIGEST, CHANGE_PERIOD, ingest
 from lakelayers.streaming.upsert import upsert
 from lakelayers.tables.append import AppendTable
-from lakelayers.tables.files import Location, SavedState
+from lakelayers.tables.files import Location
 from lakelayers.tables.keyed import KeyedTable
 from lakelayers.tables.partitioned import PartitionedKeyedTable
 
@@ -46,7 +46,7 @@ class TableLoad:
         self.lake = lake
         self.spec = spec
         self._source = source
-        self._progress = SavedState(lake.spark, lake.folder(spec.name, "state/progress"))
+        self._progress = lake.progress(spec.name)
         self._open(self._progress.load().get("generation", 0))
 
     def refresh(
@@ -179,10 +179,9 @@ class TableLoad:
         return self._build("bronze", rows, {"state": current.path, "version": current.version()})
 
     def _build_silver(self) -> CheckedLayer:
-        bronze = self._progress.load().get("bronze", {})
-        if bronze.get("writing"):
-            raise RuntimeError(f"bronze of {self.spec.name} was left half written; refresh it before silver")
-        return self._build("silver", self.table("bronze"), bronze.get("origin"), counted_by=bronze.get("keys", ()))
+        bronze = self.lake.finished_table(dataset_name("bronze", self.spec.name))
+        built = self._progress.load().get("bronze", {})
+        return self._build("silver", bronze, built.get("origin"), counted_by=built.get("keys", ()))
 
     def _build(self, layer: str, below: DataFrame, origin: dict | None, counted_by: Sequence[str] = ()) -> CheckedLayer:
         """Write what is stale in a layer, or only check it again if nothing is.

@@ -90,7 +90,8 @@ def follow_logs(lake: Lake) -> None:
     }
     for name, update in daily_tables.items():
         path = lake.report_folder(name)
-        lake.publish(name, path, update(path).schema, "bronze")
+        with_day_last = lake.spark.read.schema(update(path).schema).parquet(path)
+        lake.publish(name, path, with_day_last.schema, "bronze")
 
     board = KeyedTable(lake.spark, lake.report_folder("live_rule_status"), RULE)
     monitors.update_status_board(events, board.path)

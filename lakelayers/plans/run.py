@@ -73,14 +73,16 @@ def refresh_tables(
         # Sources are submitted first, so waiting for them here cannot block the pool.
         if failed := sorted(source for source in sources[name] if refreshes[source].exception()):
             raise RuntimeError(f"skipped, because it reads {failed}")
-        TableLoad(lake, specs[name]).refresh(layers, full=full, run_time=run_time)
+        try:
+            TableLoad(lake, specs[name]).refresh(layers, full=full, run_time=run_time)
+        except Exception:
+            logger.exception("%s: the refresh failed", name)
+            raise
 
     with ThreadPoolExecutor(concurrency) as pool:
         for name in order:
             refreshes[name] = pool.submit(inheritable_thread_target(lake.spark)(refresh), name)
     errors = {name: error for name, done in refreshes.items() if (error := done.exception())}
-    for name, error in errors.items():
-        logger.error("%s: the refresh failed", name, exc_info=error)
     if errors:
         raise RefreshFailed(errors) from next(iter(errors.values()))
 

@@ -50,8 +50,10 @@ _EXACT_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 EXACT_WRITE_OPTIONS = {"json": MICROSECOND_TIMES, "csv": _EXACT_CSV}
-EXACT_READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "enforceSchema": "false", "nullValue": "\uffff\uffff"}}
+EXACT_READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "\uffff\uffff"}}
 
+# Unless told otherwise, Spark's CSV reader ignores a differing header and fills columns by position.
+_READER_DEFAULTS = {"recursiveFileLookup": "true", "enforceSchema": "false"}
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -158,8 +160,9 @@ class _Folder:
     def _watch(self, file_format: str, schema: str, options: Mapping[str, str], *selected) -> DataFrame | None:
         if not Location(self.spark, self.folder).exists():
             return None
+        # By default a file is skipped if it is a week older than the newest one seen.
         reader = self.spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=self.landing.files_per_batch, maxFileAge="36500d"
+            **_READER_DEFAULTS, maxFilesPerTrigger=self.landing.files_per_batch, maxFileAge="36500d"
         )
         files = reader.load(self.folder, file_format, schema, **options)
         return files.select(*selected, files.metadataColumn("_metadata")["file_path"].alias(FILE_URI))
@@ -202,7 +205,7 @@ class _InferredFiles(_Folder):
     def _read(self, paths: list[str]) -> DataFrame:
         """Spark merges added columns but not widened types, so files are halved by age until they agree."""
         patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        reader = self.spark.read.options(**_READER_DEFAULTS, mergeSchema=True)
         try:
             rows = reader.load(patterns, self.landing.file_format, **self.landing.options)
         except Py4JJavaError as error:

@@ -7,6 +7,8 @@ import pytest
 
 from lakelayers.operators.integrity import parent_chains
 from lakelayers.operators.lineage import shortest_paths
+from lakelayers.tables.files import Location
+from lakelayers.tables.scratch import scratch_folder
 from tests.helpers import bag, table
 
 
@@ -59,3 +61,11 @@ def test_shortest_paths(spark, sources):
     starts = None if sources is None else table(spark, "name int", *zip(sources))
     paths = shortest_paths(table(spark, "upstream int, downstream int", *links), starts)
     assert bag(paths) == bag(walked_paths(links, range(140) if sources is None else sources))
+
+
+def test_passes_are_kept_in_the_shared_folder_and_not_on_executors(spark):
+    links = table(spark, "upstream int, downstream int", (1, 2), (2, 3), (3, None))
+    shared = Location(spark, scratch_folder(spark)).qualified().rpartition("/")[0]
+    for result in (shortest_paths(links), parent_chains(links, "upstream", "downstream")):
+        assert {Location(spark, file).qualified().startswith(shared) for file in result.inputFiles()} == {True}
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

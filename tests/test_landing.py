@@ -136,6 +136,14 @@ def test_other_formats_go_through_sparks_own_readers(lake):
     assert bag(ingested(lake, Landing("xml", options={"rowTag": "row"})), "id", "note") == bag([(1, "x")])
 
 
+@pytest.mark.parametrize("schema", [None, "id string, label string"])
+def test_sparks_csv_reader_never_fills_columns_from_the_wrong_fields(lake, schema):
+    land_text(lake, "t", "a.csv", "id;label", "1;a")
+    land_text(lake, "t", "b.csv", "label;id", "b;2")
+    with pytest.raises(Exception, match="header does not conform"):
+        ingested(lake, Landing("csv", schema, options={"sep": ";", "header": "true"}))
+
+
 @pytest.mark.parametrize("flagged", [False, True])
 def test_broken_json_costs_only_its_line_or_value(lake, flagged):
     land_text(lake, "t", "a.json", '{"id":1,"n":"many"}', "", "  ", '{"id":2,"n"', '{"n":5,"ID":3,"x":1}\r', "[]")

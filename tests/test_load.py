@@ -141,6 +141,9 @@ def test_silver_is_not_built_from_a_bronze_table_that_was_left_half_written(lake
         refresh(lake, replace(ORDERS, bronze=failing))
     with pytest.raises(RuntimeError, match="half written"):
         refresh(lake, ORDERS, ["silver"])
+    land_rows(lake, "shops", CHANGES, (1, 1, "shop"))
+    with pytest.raises(RuntimeError, match="half written"):
+        refresh(lake, replace(SHOPS, silver=Layer(lambda _, orders: orders, inputs=["bronze_orders"])))
     assert silver(lake) == bag([(1, "a")])
     assert refresh(lake)["bronze"].rows == 1
 
