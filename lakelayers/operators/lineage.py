@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelayers.operators.skew import hub_join
 from lakelayers.tables.scratch import materialize_measured
 
 
@@ -14,8 +15,7 @@ def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFr
 
     The reach doubles in each pass: a shortest path of up to twice the known length is a known
     path followed by a stride of exactly that length. From other datasets than the sources only
-    the strides are kept. Paths meet in a plain join of two stored tables, which adaptive execution
-    splits where one dataset is a hub.
+    the strides are kept. The paths through a much-used dataset are extended by many tasks.
     """
     paths = links.where(F.col("upstream") != F.col("downstream")).select("upstream", "downstream").distinct()
     if sources is None:
@@ -47,8 +47,7 @@ def failure_impact(links: DataFrame, failing: DataFrame) -> DataFrame:
 def _doubled(paths: DataFrame, reach: int) -> DataFrame:
     strides = paths.where(F.col("hops") == reach).select(F.col("upstream").alias("via"), "downstream")
     longer = (
-        paths.withColumnRenamed("downstream", "via")
-        .join(strides, "via")
+        hub_join(paths.withColumnRenamed("downstream", "via"), strides, "via")
         .where(F.col("upstream") != F.col("downstream"))
         .select("upstream", "downstream", "wanted", (F.col("hops") + reach).alias("hops"))
     )

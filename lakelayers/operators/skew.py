@@ -18,6 +18,9 @@ from lakelayers.tables.scratch import materialize, materialize_measured
 # With this many of the most frequent keys set aside, no other key has a thousandth of the rows.
 HOT_KEYS = 1000
 
+# A key of a many-to-many join is split over several tasks if it gives more rows than this.
+ROWS_PER_SHARD = 50_000
+
 # Spark compares its broadcast threshold with compressed files, and lookups are measured unpacked.
 _TYPICAL_COMPRESSION = 6
 
@@ -63,11 +66,39 @@ def lookup_join(
     stays = F.col("_rows").isNotNull() | ~matchable
     in_place = marked.where(stays).join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys, "left")
 
-    fits_tasks = stored_bytes <= _HASH_JOIN_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fits_tasks = stored_bytes <= _HASH_JOIN_BYTES_PER_TASK * _shuffle_partitions(spark)
     shuffled = marked.where(~stays).join(lookup.hint("shuffle_hash" if fits_tasks else "merge"), keys, "left")
     return in_place.select(*output).union(shuffled.select(*output))
 
 
+def hub_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join of two stored tables of distinct rows, in which a key may be frequent on both sides.
+
+    Adaptive execution splits a key by the bytes it reads, and so misses one whose few rows multiply.
+    Here each key's result is counted first. The larger side of a hub is then hashed into shards,
+    and its smaller side is copied to each of them.
+    """
+    tasks = _shuffle_partitions(left.sparkSession)
+    sides = left.select(column(key), F.lit(True).alias("_left")).union(right.select(column(key), F.lit(False)))
+    on_left, on_right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    needed = F.least(F.ceil(on_left / ROWS_PER_SHARD * on_right), F.lit(4 * tasks))
+    hubs = sides.groupBy(column(key)).agg(needed.alias("_shards"), (on_left > on_right).alias("_split_left"))
+    hubs, measured = materialize_measured(hubs.where(F.col("_shards") > 1), size=estimated_bytes(hubs))
+    if not measured["size"]:
+        return left.join(right, key)
+
+    def sharded(rows: DataFrame, is_split: Column) -> DataFrame:
+        shards = F.coalesce("_shards", F.lit(1))
+        own = F.array(F.pmod(F.xxhash64(*columns(rows.columns)), shards))
+        shard = F.explode(F.when(is_split, own).otherwise(F.sequence(F.lit(0), shards - 1)))
+        marked = lookup_join(rows, hubs, [key], stored_bytes=measured["size"])
+        # A fixed number of partitions keeps Spark from merging shards again because they read so little.
+        return marked.select(*columns(rows.columns), shard.alias("_shard")).repartition(tasks, column(key), "_shard")
+
+    split_left = F.col("_split_left")
+    return sharded(left, split_left).join(sharded(right, ~split_left), [key, "_shard"]).drop("_shard")
+
+
 def estimated_bytes(rows: DataFrame) -> Column:
     """An aggregate of the uncompressed size of the rows, as a broadcast would hold them."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint")
@@ -141,6 +172,10 @@ def ordered_scan(rows: DataFrame, keys: Sequence[str], order: str, weight: str |
     )
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from lakelayers.operators import skew
 from lakelayers.operators.integrity import parent_chains
 from lakelayers.operators.lineage import shortest_paths
 from lakelayers.tables.files import Location
@@ -53,8 +54,10 @@ def test_parent_chains(spark, parents):
     assert bag(parent_chains(rows, "node", "parent")) == bag(walked_chain(parents, node) for node in parents)
 
 
-@pytest.mark.parametrize("sources", [None, [0, 35, 105, 999], []])
-def test_shortest_paths(spark, sources):
+@pytest.mark.parametrize(("sources", "hubs"), [(None, False), (None, True), ([0, 35, 105, 999], False), ([], False)])
+def test_shortest_paths(spark, monkeypatch, sources, hubs):
+    if hubs:
+        monkeypatch.setattr(skew, "ROWS_PER_SHARD", 4)
     pick = random.Random(5).choice
     links = [(node, node + 1) for node in range(70)] + [(3, 9), (3, 9), (40, 30), (7, 7)]
     links += [(pick(range(100, 140)), pick(range(100, 140))) for _ in range(70)]

@@ -48,6 +48,17 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast_whole(spark, skewed):
     assert "Union" in plan(joined(10_000))
 
 
+@pytest.mark.parametrize("swapped", [False, True])
+def test_the_rows_that_a_hub_multiplies_into_are_spread_over_tasks(spark, skewed, monkeypatch, swapped):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 100)
+    other = spark.range(300).select((F.col("id") % 100).alias("key"), F.col("id").alias("other"))
+    left, right = (other, skewed) if swapped else (skewed, other)
+    plain, joined = left.join(right, "key"), skew.hub_join(left, right, "key")
+    assert bag(joined) == bag(plain)
+    assert largest_task_share(plain) > 0.9
+    assert largest_task_share(joined) < 0.15
+
+
 def test_ordered_scan_equals_a_window(skewed):
     in_order = Window.partitionBy("key").orderBy("id")
     expected = skewed.select(
