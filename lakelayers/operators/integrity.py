@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakelayers.functions.keys import differing_fields, whole_key
 from lakelayers.functions.names import column, columns
 from lakelayers.operators.skew import estimated_bytes, lookup_join
+from lakelayers.operators.unions import union_all
 from lakelayers.tables.scratch import materialize_measured
 
 
@@ -51,7 +52,8 @@ def parent_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
 
     In each pass an unfinished row appends the whole stretch that its next ancestor has covered,
     so the passes grow with the logarithm of the depth. A chain that ends always has a row that
-    finishes in the next pass; when a pass finishes none, only cycles are left.
+    finishes in the next pass; when a pass finishes none, only cycles are left. A pass writes
+    only the rows that it extends.
     """
     unfinished = F.col("chain_state").isNull()
     chains = rows.where(column(key).isNotNull()).select(
@@ -61,14 +63,16 @@ def parent_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("depth"),
         column(parent).alias("_next"),
     )
-    previously_open = None
-    while True:
-        chains, seen = materialize_measured(chains, open=F.count_if(unfinished), size=estimated_bytes(chains))
-        if seen["open"] in (0, previously_open):
-            break
-        previously_open = seen["open"]
-        chains = chains.where(~unfinished).union(_extended(chains.where(unfinished), chains, seen["size"]))
-    return chains.select(
+    # Later passes change only the values of these rows, and add a state of at most eight bytes.
+    size = estimated_bytes(chains) + 8 * F.count("*")
+    chains, first = materialize_measured(chains, open=F.count_if(unfinished), size=size)
+    finished, still_open, previously_open = [], first["open"], None
+    while still_open not in (0, previously_open):
+        extended = _extended(chains.where(unfinished), union_all([*finished, chains]), first["size"])
+        finished.append(chains.where(~unfinished))
+        chains, seen = materialize_measured(extended.toDF(*chains.columns), open=F.count_if(unfinished))
+        still_open, previously_open = seen["open"], still_open
+    return union_all([*finished, chains]).select(
         F.col("_id").alias(key),
         F.coalesce("chain_state", F.lit("cyclic")).alias("chain_state"),
         F.when(~unfinished, F.col("top_id")).alias("top_id"),

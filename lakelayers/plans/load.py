@@ -118,8 +118,7 @@ class TableLoad:
     def _open(self, generation: int) -> None:
         spark, spec = self.lake.spark, self.spec
         self._generation = generation
-        periods = [CHANGE_PERIOD] if spec.raw.redeliveries else []
-        self.raw = AppendTable(spark, self._state_path("raw"), partition_by=periods, tags={QUALITY_TAG: "raw"})
+        self.raw = AppendTable(spark, self._state_path("raw"), tags={QUALITY_TAG: "raw"})
         if spec.partition_by:
             self.current = PartitionedKeyedTable(spark, self._state_path("scd1"), spec.keys, spec.partition_by)
         else:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from lakelayers.tables.append import AppendTable
 CHANGE_DIGEST = "_change_digest"
 CHANGE_PERIOD = "_change_period"
 
+# A batch's stragglers are at most this share of it, and this many, so their digests fit a broadcast.
+_STRAGGLER_SHARE = 0.05
+_MAX_STRAGGLERS = 1_000_000
+
 
 def ingest(source: Source, raw: AppendTable, prepare: Callable[[DataFrame], DataFrame]) -> None:
     """Append ``prepare`` of the source's new rows to the raw table."""
@@ -34,29 +39,27 @@ def ingest(source: Source, raw: AppendTable, prepare: Callable[[DataFrame], Data
 class Redeliveries:
     """How to recognise a change that the source has sent before, with no time limit.
 
-    Each stored change carries a digest of its values, and the table is partitioned by the
-    period of the sequence column. A copy falls in the same period as its original, so a batch is
-    compared only with the digests of the periods that it touches.
+    Each stored change carries a digest of its values and the period of its sequence column. A
+    copy falls in the same period as its original, so only the digests of a batch's busy periods
+    are shuffled. Its few stragglers are broadcast and looked for where the older digests lie.
 
     Attributes:
         ignoring: Columns that describe the delivery and may differ between copies.
-        period_days: The length of a period. Shorter ones mean fewer digests to read and more
-            files. Changing it needs a full refresh.
+        period_days: The length of a period. Changing it needs a full refresh.
     """
 
     ignoring: Sequence[str] = ()
-    period_days: int = 91
+    period_days: int = 14
 
     def unseen(self, rows: DataFrame, raw: AppendTable, sequence: str) -> DataFrame:
         """One copy of each change in ``rows`` that ``raw`` does not hold yet."""
         change = rows.drop(FILE_NAME, *self.ignoring).columns
         marked = rows.withColumns({CHANGE_DIGEST: content_digest(change), CHANGE_PERIOD: self._period(rows, sequence)})
-        first_copies = top_per_group(marked, [CHANGE_DIGEST], [F.col(FILE_NAME)], 1, "_copy").drop("_copy")
-        if not raw.exists():
-            return first_copies
-        periods = marked.select(F.collect_set(CHANGE_PERIOD)).first()[0]
-        seen = raw.read().where(F.col(CHANGE_PERIOD).isin(periods)).select(CHANGE_DIGEST)
-        return first_copies.join(seen, CHANGE_DIGEST, "left_anti").select(*columns(marked.columns))
+        new = top_per_group(marked, [CHANGE_DIGEST], [F.col(FILE_NAME)], 1, "_copy")
+        if raw.exists():
+            new = new.join(_possible_originals(marked, raw.read()), CHANGE_DIGEST, "left_anti")
+        # In files sorted by period, Parquet's page statistics let later batches skip the other periods.
+        return new.select(*columns(marked.columns)).sortWithinPartitions(CHANGE_PERIOD)
 
     def _period(self, rows: DataFrame, sequence: str) -> Column:
         """The period's number, whatever the session's time zone. Rows without a time share period 0."""
@@ -68,3 +71,18 @@ class Redeliveries:
             case _:
                 day = F.lit(0)
         return F.zeroifnull(F.floor(day / self.period_days))
+
+
+def _possible_originals(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored digests that include all which the batch repeats."""
+    by_size = sorted(batch.groupBy(CHANGE_PERIOD).count().select("count", CHANGE_PERIOD).collect())
+    sizes, periods = [size for size, _ in by_size], [period for _, period in by_size]
+    allowed = min(_MAX_STRAGGLERS, _STRAGGLER_SHARE * sum(sizes))
+    quiet = sum(so_far <= allowed for so_far in accumulate(sizes))
+
+    def digests(rows: DataFrame, wanted: list[int]) -> DataFrame:
+        return rows.where(F.col(CHANGE_PERIOD).isin(wanted)).select(CHANGE_DIGEST)
+
+    stragglers = F.broadcast(digests(batch, periods[:quiet]))
+    known_stragglers = digests(stored, periods[:quiet]).join(stragglers, CHANGE_DIGEST, "left_semi")
+    return digests(stored, periods[quiet:]).union(known_stragglers)

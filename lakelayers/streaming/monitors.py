@@ -140,7 +140,7 @@ def update_layer_handoffs(
         return matched.withColumn("overdue", F.col("silver_at").isNull())
 
     both = slotted(bronze_events, "bronze", 1).union(slotted(silver_events, "silver", 2))
-    return update_by_day(both, path, "day", lambda batch: batch, matches).drop("day")
+    return update_by_day(both, path, "day", lambda batch: batch.distinct(), matches).drop("day")
 
 
 def _empty_batch(stream: DataFrame) -> DataFrame:

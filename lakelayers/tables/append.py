@@ -1,6 +1,6 @@
 """An append-only table that takes each batch of a stream exactly once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +19,9 @@ class AppendTable:
     widened on the way.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        partition_by: Sequence[str] = (),
-        tags: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, *, tags: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
-        self._partition_by = list(partition_by)
         self._tags = dict(tags or {})
         self._state = SavedState(spark, f"{path}/_table")
 
@@ -61,7 +53,7 @@ class AppendTable:
         spans = state.get("spans", [])
         known = _schema(spans[-1]) if spans else T.StructType()
         schema = merged_schema(known, rows.schema)
-        conform(rows, schema).write.parquet(self._folder(batch_id), mode="overwrite", partitionBy=self._partition_by)
+        conform(rows, schema).write.parquet(self._folder(batch_id), mode="overwrite")
 
         # A span is a series of consecutive batches that share a schema.
         if spans and schema == known and batch_id == last_batch + 1:
@@ -79,15 +71,14 @@ class AppendTable:
         parts = []
         for span in spans:
             if folders := self._folders(span, after):
-                reader = self.spark.read.schema(_schema(span)).option("basePath", self.path)
-                parts.append(conform(reader.parquet(*folders), schema))
+                parts.append(conform(self.spark.read.schema(_schema(span)).parquet(*folders), schema))
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
 
     def _folders(self, span: dict, after: int) -> list[str]:
         return [self._folder(batch_id) for batch_id in range(max(span["first"], after + 1), span["last"] + 1)]
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/_batch={batch_id}"
+        return f"{self.path}/batch-{batch_id}"
 
 
 def _schema(span: dict) -> T.StructType:

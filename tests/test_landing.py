@@ -229,6 +229,16 @@ def test_a_change_is_appended_once_however_late_it_comes_again(lake, monkeypatch
     assert bag(raw, "id", "batch", "note") == bag([(1, 0, None), (None, 0, None), (1, 1, ""), (1, 1, None)])
 
 
+def test_stragglers_from_quiet_periods_are_told_from_their_originals_too(lake):
+    once, schema = RawLayer(redeliveries=Redeliveries()), "id int, modifiedon date"
+    old = [(number, dt.date(2010 + number, 1, 1)) for number in range(3)]
+    recent = [(number, dt.date(2024, 1, 1)) for number in range(100)]
+    land_rows(lake, "t", schema, *old[:2], *recent[:10])
+    ingested(lake, raw=once)
+    land_rows(lake, "t", schema, *old[1:], *recent)
+    assert bag(ingested(lake, raw=once), "id", "modifiedon") == bag(old + recent)
+
+
 def test_a_file_repeats_another_only_with_the_same_rows_equally_often(spark):
     files = {
         ("original", 0): [(1, None), (1, None), (2, 2)],
