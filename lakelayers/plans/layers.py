@@ -55,7 +55,8 @@ def write_layer(
         lake.publish(dataset, path, content.schema, quality)
         return counts
 
-    rows, set_aside = below.drop(FILE_NAME) if layer == "silver" else below, []
+    rows = below.drop(FILE_NAME) if layer == "silver" else below
+    set_aside = []
     if settings.transform:
         rows = settings.transform(rows.drop(ROW_COUNT), *map(lake.finished_table, settings.inputs))
     if settings.quarantine:

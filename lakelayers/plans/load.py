@@ -177,9 +177,11 @@ class TableLoad:
         self.lake.publish(dataset_name("scd1", self.spec.name), current.snapshot_path(), rows.schema, "bronze")
         return self._build("bronze", rows, {"state": current.path, "version": current.version()})
 
-    def _build_silver(self) -> CheckedLayer:
-        bronze = self.lake.finished_table(dataset_name("bronze", self.spec.name))
+    def _build_silver(self) -> CheckedLayer | None:
         built = self._progress.load().get("bronze", {})
+        if not (built or self._is_stored("bronze")):
+            return None
+        bronze = self.lake.finished_table(dataset_name("bronze", self.spec.name))
         return self._build("silver", bronze, built.get("origin"), counted_by=built.get("keys", ()))
 
     def _build(self, layer: str, below: DataFrame, origin: dict | None, counted_by: Sequence[str] = ()) -> CheckedLayer:
@@ -202,8 +204,7 @@ class TableLoad:
     def _stale_partitions(self, layer: str, built: dict, origin: dict | None) -> list[int] | None:
         """The partitions that changed since the layer was ``built``; ``None`` if all of it must be written."""
         keys, earlier = self.spec.checked_keys(layer), built.get("origin")
-        stored = Location(self.lake.spark, self.lake.folder(self.spec.name, layer))
-        if not (origin and earlier and tuple(built["keys"]) == keys and stored.exists()):
+        if not (origin and earlier and tuple(built["keys"]) == keys and self._is_stored(layer)):
             return None
         if earlier == origin:
             return []
@@ -213,6 +214,9 @@ class TableLoad:
             return self.current.changed_since(earlier["version"])
         return None
 
+    def _is_stored(self, layer: str) -> bool:
+        return Location(self.lake.spark, self.lake.folder(self.spec.name, layer)).exists()
+
     def _emptied(self) -> KeyedTable | None:
         """After a full refresh that found no files, an empty state, so that the layers do not stay stale."""
         columns = self._progress.load().get("former_columns")

@@ -41,7 +41,7 @@ def key_counts(not_null, unique):
 
 
 def test_a_load_publishes_tagged_layers_and_logs_every_refresh(lake):
-    assert refresh(lake) == {}
+    assert refresh(lake) == refresh(lake, ORDERS, ["silver"]) == {}
     land_rows(lake, "orders", CHANGES, (1, 1, "a"), (1, 2, "b"), (None, 1, "n"))
     refresh(lake)
     land_rows(lake, "orders", f"{CHANGES}, extra int", (1, 0, "late", 1), (2, 1, "c", 2))
