@@ -59,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser("monitoring", parents=[lake], help="rebuild the daily quality report")
     monitor.add_argument("--jobs", nargs="+", default=CHECKED_LAYERS, help="the jobs whose logs are read")
     monitor.add_argument("--log-path", help="where the logs are, with {job_id} for a job, if not in the lake")
+    monitor.add_argument("--log-format", default=MonitorSpec.log_format, help="the data source that reads them")
+    monitor.add_argument("--event-type", default=MonitorSpec.event_type, help="the events that carry rule results")
     monitor.set_defaults(command=_monitor)
 
     live = commands.add_parser("live", parents=[lake], help="update the live monitoring tables from new events")
@@ -91,7 +93,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 
 def _monitor(arguments: argparse.Namespace) -> None:
-    monitor = MonitorSpec(job_ids=arguments.jobs, log_path=arguments.log_path)
+    monitor = MonitorSpec(
+        job_ids=arguments.jobs,
+        event_type=arguments.event_type,
+        log_path=arguments.log_path,
+        log_format=arguments.log_format,
+    )
     run(_lake(arguments), "monitoring", monitor=monitor)
 
 

@@ -18,7 +18,7 @@ from lakelayers.plans.lake import QUALITY_TAG, Lake
 from lakelayers.plans.layers import CheckedLayer, recheck_layer, write_layer
 from lakelayers.plans.run_log import RunLog
 from lakelayers.plans.spec import TableSpec
-from lakelayers.sources.landing import Source, open_landing
+from lakelayers.sources.landing import open_landing
 from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.ingest import CHANGE_DIGEST, CHANGE_PERIOD, ingest
 from lakelayers.streaming.upsert import upsert
@@ -38,14 +38,11 @@ class TableLoad:
 
     All progress is stored with the table, so any process can carry on from where another stopped,
     and every step is safe to repeat. Only one process may load a given table at a time.
-
-    ``source`` replaces the table's landing folder with another stream of rows.
     """
 
-    def __init__(self, lake: Lake, spec: TableSpec, source: Source | None = None):
+    def __init__(self, lake: Lake, spec: TableSpec):
         self.lake = lake
         self.spec = spec
-        self._source = source
         self._progress = lake.progress(spec.name)
         self._open(self._progress.load().get("generation", 0))
 
@@ -73,9 +70,11 @@ class TableLoad:
 
     def ingest(self) -> None:
         """Append the rows of new landing files to the raw table."""
-        landing_folder = self.lake.landing_folder(self.spec.name)
-        schema_path = self._state_path("schema")
-        source = self._source or open_landing(self.lake.spark, landing_folder, self.spec.landing, schema_path)
+        spark, spec = self.lake.spark, self.spec
+        if spec.raw.source:
+            source = spec.raw.source(spark)
+        else:
+            source = open_landing(spark, self.lake.landing_folder(spec.name), spec.landing, self._state_path("schema"))
         ingest(source, self.raw, self._raw_rows)
 
     def upsert(self) -> None:

@@ -3,28 +3,30 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.functions.keys import as_key
 from lakelayers.functions.rule_names import CHECKED_LAYERS, key_rule_names
 from lakelayers.operators.latest import DEFAULT_SEQUENCE, Versioning
 from lakelayers.operators.rules import Rules, key_rules
-from lakelayers.sources.landing import Landing
+from lakelayers.sources.landing import Landing, Source
 from lakelayers.streaming.ingest import Redeliveries
 from lakelayers.tables.catalog import check_name
 
 
 @dataclass(frozen=True)
 class RawLayer:
-    """What happens to new rows before they are appended to the raw table.
+    """Where new rows come from, and what happens to them before they are appended to the raw table.
 
     Attributes:
         transform: Applied to each batch of new rows, for instance to clean the key.
         redeliveries: If given, each change is appended only the first time it is delivered.
+        source: Opens another stream, such as a ``RowStream``, in place of the landing folder.
     """
 
     transform: Callable[[DataFrame], DataFrame] | None = None
     redeliveries: Redeliveries | None = None
+    source: Callable[[SparkSession], Source] | None = None
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from lakelayers.operators.latest import Versioning
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.ledger import ACCOUNTS, ENRICHED_ENTRIES, ENTRIES, QUARANTINED_ENTRIES
 from lakelayers.plans.load import TableLoad
-from lakelayers.plans.spec import Layer, TableSpec
+from lakelayers.plans.spec import Layer, RawLayer, TableSpec
 from lakelayers.queries.inputs import (
     ACCOUNT_COLUMNS,
     ACCOUNT_COLUMNS_SQL,
@@ -71,8 +71,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY modifiedon DESC NULLS LAST,
 
 def bronze_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the entry changes through the raw and current-state tables into a checked bronze table."""
-    source = RowStream(stream_table(spark, data_dir, "landing_entries"), "source_uri")
-    load = TableLoad(Lake.temporary(spark), ENTRIES, source)
+    raw = RawLayer(source=lambda session: RowStream(stream_table(session, data_dir, "landing_entries"), "source_uri"))
+    load = TableLoad(Lake.temporary(spark), replace(ENTRIES, raw=raw))
     load.refresh(["bronze"])
     return load.table("bronze").select(*ENTRY_COLUMNS, "file_name", "row_count")
 

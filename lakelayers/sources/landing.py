@@ -136,14 +136,15 @@ def open_landing(spark: SparkSession, folder: str, landing: Landing, schema_path
 
 @dataclass(frozen=True)
 class RowStream:
-    """A source for any stream of typed rows that name their own file in ``uri_column``."""
+    """A source for any stream of typed rows. Their ``file_name`` is made from ``uri_column``, or is null."""
 
     rows: DataFrame
-    uri_column: str
+    uri_column: str | None = None
 
     def stream(self) -> DataFrame:
         """The rows with their ``FILE_URI``."""
-        return self.rows.withColumn(FILE_URI, column(self.uri_column))
+        uri = column(self.uri_column) if self.uri_column else F.lit(None)
+        return self.rows.withColumn(FILE_URI, uri.cast("string"))
 
     def decode(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch as it is."""

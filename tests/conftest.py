@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     session = (
         # A task may fail once, so that tests can show that retries change nothing.
         SparkSession.builder.master("local[4,2]")
+        .config("spark.driver.memory", "3g")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

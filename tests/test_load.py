@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakelayers import Lake, Landing, Layer, RawLayer, RefreshFailed, TableLoad, TableSpec, cli, refresh_report, run
 from lakelayers.operators.events import dataset_links, run_summary
 from lakelayers.sources.event_log import EventLog
+from lakelayers.sources.landing import RowStream
 from lakelayers.streaming.monitors import update_daily_report, update_layer_handoffs
 from lakelayers.tables import keyed
 from lakelayers.tables.append import AppendTable
@@ -204,6 +205,17 @@ def test_landing_files_continue_from_a_backfill(lake):
     assert silver(lake) == bag([(1, "history"), (2, "newer")])
 
 
+def test_a_definition_may_name_another_stream_than_its_landing_folder(lake):
+    def inbox(spark):
+        return RowStream(spark.readStream.schema(CHANGES).parquet(lake.landing_folder("inbox")))
+
+    for modifiedon in (2, 1):
+        land_rows(lake, "inbox", CHANGES, (1, modifiedon, str(modifiedon)))
+        run(lake, "default", [replace(ORDERS, raw=RawLayer(source=inbox))])
+    assert TableLoad(lake, ORDERS).table("raw").count() == 2
+    assert bag(lake.table("bronze_orders"), "v", "file_name") == bag([("2", None)])
+
+
 def test_custom_layers_keep_the_stock_upsert_and_count_quarantined_rows(lake):
     spec = replace(
         ORDERS,
