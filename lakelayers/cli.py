@@ -1,4 +1,4 @@
-"""The command line, for a scheduler to call: refresh tables, build the report, or run a named query."""
+"""The command line, for a scheduler or a person: refresh and monitor a lake, or look into its data."""
 
 import argparse
 import importlib

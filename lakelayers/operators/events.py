@@ -150,6 +150,7 @@ def _may_mention(word: str) -> Column:
 
 
 def _quality() -> Column:
+    """The part of ``details`` that holds rule results; null unless ``details`` is one whole JSON object."""
     return json_field(F.col("details"), FLOW_PROGRESS, _QUALITY)
 
 

@@ -81,6 +81,7 @@ def parent_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
 
 
 def _extended(open_chains: DataFrame, chains: DataFrame, stored_bytes: int) -> DataFrame:
+    """Each open chain followed by the stretch that starts at its ``_next`` row."""
     ahead = chains.toDF("_next", "_state", "_top", "_depth", "_beyond")
     missing = F.col("_top").isNull()
     return lookup_join(open_chains, ahead, ["_next"], stored_bytes=stored_bytes).select(

@@ -45,6 +45,7 @@ def failure_impact(links: DataFrame, failing: DataFrame) -> DataFrame:
 
 
 def _doubled(paths: DataFrame, reach: int) -> DataFrame:
+    """From the shortest paths of up to ``reach`` hops, those of up to twice as many."""
     strides = paths.where(F.col("hops") == reach).select(F.col("upstream").alias("via"), "downstream")
     longer = (
         hub_join(paths.withColumnRenamed("downstream", "via"), strides, "via")

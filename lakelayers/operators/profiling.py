@@ -60,7 +60,7 @@ def value_drift(rows: DataFrame, names: Sequence[str], delivery: str) -> DataFra
         .withColumn("_baseline", baseline)
         .withColumn("_before", F.max(F.when(arrival == F.col("_baseline.delivery"), size)).over(same_value))
         .where(arrival > F.col("_baseline.delivery"))
-        # There is one size per delivery.
+        # Two numbers per delivery, whatever the number of rows.
         .join(F.broadcast(sizes), delivery)
     )
     growth = size / F.col("_delivered") - F.zeroifnull("_before") / F.col("_baseline._delivered")
@@ -96,8 +96,10 @@ def _summarize(counts: DataFrame, label: dict[str, list[str]], **measures: Colum
 
 
 def _per_set(values: Sequence[Column]) -> Column:
+    """Of one expression per column set, the one for the row's own ``_set``."""
     return F.coalesce(*(F.when(F.col("_set") == index, value) for index, value in enumerate(values)))
 
 
 def _total(amount: Column, condition: Column) -> Column:
+    """The sum over the rows that meet the condition; 0 if none does."""
     return F.sum(F.when(condition, amount).otherwise(0))

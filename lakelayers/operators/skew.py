@@ -39,10 +39,11 @@ def lookup_join(
 ) -> DataFrame:
     """Left join to a table with at most one row per key. Keys with a null part match nothing.
 
-    The lookup is stored and measured first. Up to 60 MB, or as the session's broadcast threshold
-    says, it is broadcast. Beyond that, only the entries for the ``HOT_KEYS`` most frequent keys
-    are: their rows, and those with null keys, stay where they are, and only the evenly spread rest
-    is shuffled. ``rows`` is then read more than once, so it should be a stored table.
+    The lookup is stored and measured first. It is broadcast up to a limit that follows the
+    session's broadcast threshold and is 60 MB by default. Beyond that, only the entries for the
+    ``HOT_KEYS`` most frequent keys are: their rows, and those with null keys, stay where they are,
+    and the evenly spread rest is joined by a shuffle. ``rows`` is then read more than once, so it
+    should be a stored table.
 
     Args:
         stored_bytes: The lookup's ``estimated_bytes``, if the caller has stored it already.
@@ -177,6 +178,7 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
+    """The session's threshold in bytes; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -24,10 +24,20 @@ from lakelayers.operators.rules import count_rules
 SUPPORT = 0.95
 USUAL = 0.01
 
+# A key tells this share of the best candidate's records apart; a row version is new in this share of rows.
+_KEY_COVERAGE = 0.75
+_VERSION_NOVELTY = 0.6
+
+# Beyond these numbers a list of values, a choice of patterns or a composite key is no useful rule.
 _MAX_CATEGORIES = 20
 _MAX_SHAPES = 3
 _MAX_KEY_PARTS = 3
+
+# Sketches of 2**14 registers count within about 1%, and this many of them take a task under 4 MB.
+_SKETCH_BITS = 14
 _KEYS_PER_SCAN = 200
+
+# Names such as id, order_no, custkey and orderId.
 _IDENTIFIER = re.compile(r"(?i:(^|_)(id|code|no|number)|key)$|[a-z]I[dD]$")
 
 
@@ -138,7 +148,7 @@ def _profile(changes: DataFrame, keys: list[tuple[str, ...]]) -> tuple[int, list
     """The number of rows, the counted leaves, and the distinct count of every candidate key."""
 
     def distinct(present: Column, hashed: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(present, hashed), 14))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(present, hashed), _SKETCH_BITS))
 
     def distinct_keys(some: Sequence[tuple[str, ...]]) -> Column:
         return F.array(*(distinct(key_not_null(key), key_hash(key)) for key in some))
@@ -170,11 +180,11 @@ def _keys(
     versions = [
         name
         for name, leaf in usable.items()
-        if isinstance(leaf.data_type, T.IntegralType) and leaf.distinct >= 0.6 * total
+        if isinstance(leaf.data_type, T.IntegralType) and leaf.distinct >= _VERSION_NOVELTY * total
         if sequence in changes.columns and name != sequence and not _IDENTIFIER.search(name)
     ]
     keys = {key: count for key, count in distinct.items() if set(key) <= usable.keys() - {sequence, *versions}}
-    enough = [key for key, count in keys.items() if count >= 0.75 * max(keys.values())]
+    enough = [key for key, count in keys.items() if count >= _KEY_COVERAGE * max(keys.values())]
     proposed = {"tie_break": tuple(versions[:1])}
     if enough:
         best = min(enough, key=lambda key: (len(key), math.prod(usable[name].distinct for name in key) / keys[key]))
@@ -192,6 +202,7 @@ def _has_traits(leaf: _Leaf, identifying: bool) -> bool:
 
 
 def _is_category(leaf: _Leaf) -> bool:
+    """Few values, each of which occurs often."""
     return leaf.distinct <= min(_MAX_CATEGORIES, leaf.filled / 10)
 
 
@@ -226,6 +237,7 @@ def _usual_traits(changes: DataFrame, leaves: list[_Leaf]) -> dict[_Leaf, dict[s
 
 
 def _trait_rules(leaf: _Leaf, traits: dict[str, int]) -> Iterator[Suggestion]:
+    """The rule, if there is one, that admits just the column's usual traits."""
     if isinstance(leaf.data_type, T.NumericType):
         least, most = min(map(int, traits)), max(map(int, traits))
         # The bounds leave room for one more digit than is usual.

@@ -117,6 +117,7 @@ def _parsed_kind(kind: str) -> T.DataType:
 
 
 def _common_type(known: T.DataType, arriving: T.DataType) -> T.DataType:
+    """A type for the JSON values of both. Unlike stored columns they never conflict, since text holds any."""
     match known, arriving:
         case (T.NullType(), other) | (other, T.NullType()):
             return other

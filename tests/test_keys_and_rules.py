@@ -5,6 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakelayers.operators.duplicates import collapse_by_key, duplicate_keys, with_row_count
+from lakelayers.operators.integrity import table_differences
 from lakelayers.operators.rules import count_key_rules, count_rules, key_rules, split_by_rules, write_checked
 from tests.helpers import bag, plan, settings, shuffles, table
 
@@ -91,3 +92,10 @@ def test_splitting_names_the_failed_rules_in_their_order(rows):
     assert bag(passing, "v") == {(11,): 2, (12,): 1}
     expected = [(10, "valued"), (None, "valued,first"), (13, "first"), (14, "first")]
     assert bag(failing, "v", "failed_rules") == bag(expected)
+
+
+def test_tables_are_compared_in_their_shared_columns_with_null_as_a_value(spark):
+    old = table(spark, "id int, a string, b int", (None, None, 1), (1, None, 1), (2, "x", 2), (3, None, None))
+    new = table(spark, "b int, id int, a string, extra int", (1, None, None, 9), (2, 1, "", 9), (2, 2, "x", 9))
+    assert bag(table_differences(old, new, ["id"])) == bag([(1, "changed", "a,b"), (3, "only_old", None)])
+    assert bag(table_differences(new, old, ["id"])) == bag([(1, "changed", "b,a"), (3, "only_new", None)])

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from lakelayers import MonitorSpec, refresh_report
-from lakelayers.operators.events import rule_results
+from lakelayers.operators.events import failure_causes, rule_results
 from lakelayers.operators.reports import daily_report
 from lakelayers.sources.event_log import EVENT_COLUMNS, EventLog
 from lakelayers.streaming import monitors
@@ -74,6 +74,21 @@ def test_the_report_takes_any_jobs_event_type_and_format_and_replaces_itself(lak
     assert refresh_report(lake, MonitorSpec("preview", job_ids=[])).isEmpty()
 
 
+def test_a_run_has_recovered_only_if_it_completed_after_the_failure(spark):
+    def failed(hours, event_id, run_id, message):
+        return (event_id, at(hours), "flow_progress", run_id, "flow", message, '{"flow_progress":{"status":"FAILED"}}')
+
+    events = [
+        *[failed(1, 1, 1, "Disk full\n  in step one")] * 2,
+        completed(2, 2, run_id=1),
+        completed(3, 3, run_id=2),
+        failed(4, 4, 2, "Disk full\n  in step two"),
+        failed(5, 5, 2, None),
+    ]
+    causes = failure_causes(table(spark, EVENT_COLUMNS, *events))
+    assert bag(causes) == bag([("Disk full", 2, 2, 1, at(1), at(4)), ("", 1, 1, 0, at(5), at(5))])
+
+
 def test_a_retried_batch_logs_no_second_event(lake, monkeypatch):
     log = lake.log("raw")
 

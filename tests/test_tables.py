@@ -189,6 +189,15 @@ def test_a_large_table_is_bucketed_unless_a_streams_batch_outweighs_it(spark, pa
     assert bag(current.read(), "modifiedon") == {(3,): 19_990, (4,): 10}
 
 
+@pytest.mark.usefixtures("every_table_is_large")
+def test_changes_of_unknown_size_are_not_squeezed_into_the_tables_buckets(spark, path):
+    current = KeyedTable(spark, path, ["id"])
+    for delivery in DELIVERIES:
+        upsert(current, spark.createDataFrame(spark.sparkContext.parallelize(delivery, 1), CHANGES), BY_ID)
+    assert shuffles(current.read().groupBy("id").count()) == 1
+    assert bag(current.read()) == bag(CURRENT)
+
+
 @pytest.mark.usefixtures("every_table_is_large")
 def test_keys_still_meet_after_buckets_multiply_and_the_key_type_widens(spark, path, monkeypatch):
     def versions(key_type, modifiedon):
