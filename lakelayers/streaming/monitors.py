@@ -49,34 +49,46 @@ def update_daily_report(events: DataFrame, path: str) -> DataFrame:
 
 
 def update_failure_alerts(
-    events: DataFrame, path: str, *, period: str = "6 hours", every: str = "3 hours", one_in: int = 100
+    events: DataFrame,
+    path: str,
+    *,
+    period: dt.timedelta = dt.timedelta(hours=6),
+    every: dt.timedelta = dt.timedelta(hours=3),
+    one_in: int = 100,
 ) -> DataFrame:
     """Keep the sliding periods in which a rule failed more than one in ``one_in`` records.
 
-    A late event counts towards its own periods, and so may raise or withdraw an old alert.
+    A late event counts towards its own periods, and so may raise or withdraw an old alert. Results
+    are summed and stored per slot of length ``every``, and only then copied into the periods that
+    overlap there, so more overlap costs no larger shuffle.
     """
-    failing, checked = F.col("failing_records"), F.col("checked_records")
-    placed = (
+    if period % every:
+        raise ValueError(f"a period of {period} is no multiple of {every}")
+    slot, start = F.col("slot"), F.col("window_start")
+    earliest_start = slot - F.lit(period - every)
+    slotted = (
         complete_results(events)
-        .withColumn("period", F.window("timestamp", period, every))
-        .select(
-            F.col("period.start").alias("window_start"),
-            F.col("period.end").alias("window_end"),
-            *RULE,
-            F.to_date("period.start").alias("day"),
-            F.col("failed_records").alias("failing_records"),
-            (F.col("passed_records") + F.col("failed_records")).alias("checked_records"),
-        )
+        .withColumn("slot", F.window("timestamp", f"{every.total_seconds()} seconds")["start"])
+        .select(slot, *RULE, *COUNTERS, F.explode(F.sequence(F.to_date(earliest_start), F.to_date(slot))).alias("day"))
     )
 
-    def totals(rows: DataFrame) -> DataFrame:
-        periods = rows.groupBy("window_start", "window_end", *RULE, "day")
-        return periods.agg(F.sum(failing).alias("failing_records"), F.sum(checked).alias("checked_records"))
+    def slot_totals(results: DataFrame) -> DataFrame:
+        return results.groupBy(slot, *RULE, "day").agg(*(F.sum(counter).alias(counter) for counter in COUNTERS))
 
-    def alerts(summaries: DataFrame) -> DataFrame:
-        return totals(summaries).where(failing.cast("decimal(20,0)") * one_in > checked)
+    def alerts(slots: DataFrame) -> DataFrame:
+        return (
+            slots.repartition(*RULE, "day")
+            .withColumn("window_start", F.explode(F.sequence(earliest_start, slot, F.lit(every))))
+            .where(F.to_date(start) == F.col("day"))
+            .groupBy(start, (start + F.lit(period)).alias("window_end"), *RULE, "day")
+            .agg(
+                F.sum("failed_records").alias("failing_records"),
+                F.sum(F.col("passed_records") + F.col("failed_records")).alias("checked_records"),
+            )
+            .where(F.col("failing_records").cast("decimal(20,0)") * one_in > F.col("checked_records"))
+        )
 
-    return update_by_day(placed, path, "day", totals, alerts).drop("day")
+    return update_by_day(slotted, path, "day", slot_totals, alerts).drop("day")
 
 
 def update_status_board(events: DataFrame, path: str) -> DataFrame:

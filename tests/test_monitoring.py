@@ -132,6 +132,16 @@ def test_a_late_event_withdraws_an_alert(lake):
     assert not alerts(result(5.9, 100, 0))
 
 
+def test_a_period_may_span_several_days(lake):
+    stream = delivered(lake, result(1, 0, 1), result(49, 0, 2))
+    lengths = {"period": dt.timedelta(days=3), "every": dt.timedelta(days=1)}
+    stored = monitors.update_failure_alerts(stream, lake.report_folder("a"), **lengths)
+    expected = [(at(-48), 1), (at(-24), 1), (at(0), 3), (at(24), 2), (at(48), 2)]
+    assert bag(stored, "window_start", "failing_records") == bag(expected)
+    with pytest.raises(ValueError, match="no multiple"):
+        monitors.update_failure_alerts(stream, lake.report_folder("b"), every=dt.timedelta(hours=4))
+
+
 def test_an_older_result_never_replaces_a_newer_one(lake):
     def board(*events):
         return monitors.update_status_board(delivered(lake, *events), lake.report_folder("b")).first()[2:]
