@@ -74,7 +74,7 @@ class Redeliveries:
 
 
 def _possible_originals(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored digests that include all which the batch repeats."""
+    """The stored digests that the batch could repeat: all of its busy periods, and its stragglers' own."""
     by_size = sorted(batch.groupBy(CHANGE_PERIOD).count().select("count", CHANGE_PERIOD).collect())
     sizes, periods = [size for size, _ in by_size], [period for _, period in by_size]
     allowed = min(_MAX_STRAGGLERS, _STRAGGLER_SHARE * sum(sizes))

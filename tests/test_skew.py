@@ -9,6 +9,9 @@ from lakelayers.operators.latest import Versioning, latest_per_key
 from lakelayers.queries.changes import upsert_outcomes
 from lakelayers.queries.keys import orphan_references
 from lakelayers.queries.reports import worst_rules_per_day
+from lakelayers.streaming.ingest import Redeliveries
+from lakelayers.tables.append import AppendTable
+from lakelayers.tables.scratch import scratch_folder
 from tests.helpers import bag, largest_task_share, plan, settings, shuffles
 
 
@@ -79,6 +82,16 @@ def test_old_versions_are_dropped_before_the_only_shuffle(skewed):
     assert "Partial" in next(line for line in before_shuffle.splitlines() if "WindowGroupLimit" in line)
 
 
+def test_copies_of_a_change_are_dropped_before_they_are_joined_to_the_stored_ones(spark, skewed):
+    copies = skewed.select("key", F.lit("a file").alias("file_name"))
+    raw = AppendTable(spark, scratch_folder(spark))
+    raw.append(Redeliveries().unseen(copies.where("key > 7"), raw, "key"), 0)
+    unseen = Redeliveries().unseen(copies, raw, "key")
+    steps = plan(unseen)
+    assert steps.index("LeftAnti") < steps.index("Partial")
+    assert bag(unseen, "key") == bag([(None,), (3,), (7,)])
+
+
 def test_scans_read_only_what_is_needed(spark, sample_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         for query in (orphan_references, upsert_outcomes):
