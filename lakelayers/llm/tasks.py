@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -24,6 +25,7 @@ from lakelayers.tables.scratch import scratch_folder
 PIECE_BYTES = 1024**2
 
 _ARCHIVE = "lakelayers.zip"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 type Columns = Mapping[str, Any]
 
@@ -43,6 +45,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each job's shuffle files when it ends, for steps that store their results.
+
+    Otherwise the files of all steps would pile up until the application next collects its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def pieces(batch: pa.RecordBatch, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``piece_bytes`` of text or list items. A longer row is never cut."""
     sizes = np.zeros(len(batch), np.int64)
