@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.llm.bpe_coding import build_lexicon, decode_ids, encode_texts, load_tokenizer, tokenizer_file
+from lakelayers.llm.embedding_dedup import near_vectors
 from lakelayers.llm.html_text import extract_main_text
 from lakelayers.llm.mixing import schedule_sources, tempered_weights
+from lakelayers.llm.near_dedup import Similarity, near_duplicates
 from lakelayers.llm.quality import assess_quality, train_line_model
+from lakelayers.llm.substring_dedup import remove_repeats
 from lakelayers.llm.token_files import read_token_files, write_token_files
 from lakelayers.llm.toxicity import score_toxicity, train_toxicity_model
 from lakelayers.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -27,6 +30,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of four-word shingles are at least 80% alike."""
+    return near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=4, percent=80))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 50 words in a row that an earlier document has, and give a digest of the words that stay."""
+    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return remove_repeats(_texts(spark, data_dir), window=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed_ranges"
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A third of the ids is ``held_out`` from training, to measure accuracy on."""
     docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -58,6 +74,11 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_sources(docs, tempered_weights(docs))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings whose cosine is at least 0.9, and count each one's links."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
