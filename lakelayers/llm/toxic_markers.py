@@ -3,9 +3,10 @@
 import math
 import string
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,12 @@ from lakelayers.llm.segments import Segment, maximal_segments
 from lakelayers.llm.tasks import Columns
 from lakelayers.llm.words import Words
 
-# A token's stems are its first so many characters, with a space as its end. They let rare inflections and
-# compounds of one insult pool their evidence. The last length takes in nearly every token whole.
-STEM_LENGTHS = (4, 5, 6, 7, 8, 40)
+# A token's stems are its beginnings of these lengths that it goes on from, and last its whole form, which ends
+# in a space. They let rare inflections and compounds of one insult pool their evidence.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
+# No token is certain, so that one alone cannot outweigh several others.
+_LEAST_DOUBT = 1e-3
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
 _WIDE_PUNCTUATION = "«»‹›“”„‘’‚¡¿…–—"
 
@@ -34,11 +37,12 @@ class Tokens:
         self.forms = pc.binary_join_element_wise(bare, " ", "")
 
     def stems(self) -> Iterator[tuple[np.ndarray, pa.Array]]:
-        """For each stem length, the forms that are longer than the one before, and their stems."""
-        sizes = pc.utf8_length(self.forms).to_numpy()
-        for shorter, length in zip((0, *STEM_LENGTHS), STEM_LENGTHS):
-            codes = np.flatnonzero(sizes > shorter)
+        """For each kind of stem, the forms that have one, and their stems."""
+        letters = pc.utf8_length(self.forms).to_numpy() - 1
+        for length in STEM_LENGTHS:
+            codes = np.flatnonzero(letters > length)
             yield codes, pc.utf8_slice_codeunits(self.forms.take(codes), 0, length)
+        yield np.arange(len(self.forms)), self.forms
 
     def passage(self, text: int, segment: Segment) -> str:
         """The original characters of a segment of that text's tokens."""
@@ -77,16 +81,28 @@ class DirichletPrior:
         """How much likelier a stem is in toxic text, from counts that are numbers or Spark columns."""
         return (toxic / self.toxic_share + self.strength) / (clean / (1 - self.toxic_share) + self.strength)
 
+    def log_odds(self, stems: Sequence[tuple[int, int]]) -> float:
+        """A token's log-odds from the toxic and clean uses of its stems, the shortest first.
+
+        What each stem's other continuations show becomes the prior of the next longer one. So an unseen
+        token takes after its relatives, and a well attested one is judged by its own uses.
+        """
+        share = self.toxic_share
+        for (toxic, clean), (own_toxic, own_clean) in pairwise([*stems, (0, 0)]):
+            share = (toxic - own_toxic + self.strength * share) / (toxic + clean - own_toxic - own_clean + self.strength)
+        share = min(max(share, _LEAST_DOUBT), 1 - _LEAST_DOUBT)
+        return math.log(share / (1 - share) * (1 - self.toxic_share) / self.toxic_share)
+
 
 @dataclass(frozen=True)
 class Markers:
-    """Scores tokens. A token scores the best log-odds of its stems, if that reaches ``min_log_odds``.
+    """Scores tokens. A marker is a token whose log-odds reach ``min_log_odds``, and it scores those.
 
     Weaker log-odds come from topic, language and chance. All tokens that have only those are one class,
     with the slightly negative log-odds ``background``.
 
     Attributes:
-        counts: The toxic and clean uses of the stems that can reach the threshold.
+        counts: The toxic and clean uses of the stems that can reach the threshold, and of their continuations.
     """
 
     counts: Mapping[str, tuple[int, int]]
@@ -114,15 +130,15 @@ class Markers:
             yield maximal_segments((peak for peak in peaks if peak[1] >= self.min_log_odds), self.background)
 
     def _scores(self, forms: set[str], learned_as: bool | None) -> dict[str, float]:
-        stems = {form: {form[:length] for length in STEM_LENGTHS if form[:length] in self.counts} for form in forms}
+        stems = {form: [*(form[:length] for length in STEM_LENGTHS if length < len(form) - 1), form] for form in forms}
         own = Counter(stem for found in stems.values() for stem in found)
 
-        def log_odds(stem: str) -> float:
+        def uses(stem: str) -> tuple[int, int]:
             toxic, clean = self.counts[stem]
-            others = toxic - own[stem] * (learned_as is True), clean - own[stem] * (learned_as is False)
-            return math.log(self.prior.odds_ratio(*others))
+            return toxic - own[stem] * (learned_as is True), clean - own[stem] * (learned_as is False)
 
-        return {form: max(map(log_odds, found)) for form, found in stems.items()}
+        known = {form: [uses(stem) for stem in found if stem in self.counts] for form, found in stems.items()}
+        return {form: self.prior.log_odds(chain) for form, chain in known.items()}
 
     @cached_property
     def _stems(self) -> pa.Array:

@@ -14,10 +14,10 @@ from lakelayers.llm.examples import known_labels, labelled_sample, sigmoid
 from lakelayers.llm.segments import Gumbel
 from lakelayers.llm.shingles import shingle_sets
 from lakelayers.llm.tasks import Columns, map_pieces, shuffle_partitions, text_of, with_computed
-from lakelayers.llm.toxic_markers import DirichletPrior, Markers, Tokens, count_stems
+from lakelayers.llm.toxic_markers import STEM_LENGTHS, DirichletPrior, Markers, Tokens, count_stems
 from lakelayers.llm.words import Words
 from lakelayers.operators.skew import top_per_group
-from lakelayers.tables.scratch import materialize_measured
+from lakelayers.tables.scratch import materialize, materialize_measured
 
 _SCORES = (
     "score double, predicted int, "
@@ -45,8 +45,8 @@ def train_toxicity_model(
     *,
     max_per_class: int = 20_000,
     max_stems: int = 50_000,
-    prior_strength: float = 2.5,
-    min_log_odds: float = 3.0,
+    prior_strength: float = 3.0,
+    min_log_odds: float = 2.5,
     background: float = -0.05,
     label: str = "toxic",
     doc_id: str = "doc_id",
@@ -69,12 +69,7 @@ def train_toxicity_model(
     known = known_labels(labels, label, doc_id)
     examples, tokens = _distinct_examples(labelled_sample(docs, known, max_per_class, doc_id, text))
     prior = DirichletPrior((tokens["toxic"] + 1) / (tokens["toxic"] + tokens["clean"] + 2), prior_strength)
-
-    uses = map_pieces(examples, count_stems, "stem string, toxic bigint, clean bigint, most_clean bigint")
-    best_case = prior.odds_ratio(F.sum("toxic"), F.sum("clean") - F.max("most_clean"))
-    stems = uses.groupBy("stem").agg(F.sum("toxic"), F.sum("clean"), F.log(best_case).alias("best_case"))
-    strongest = stems.where(F.col("best_case") >= min_log_odds).orderBy(F.desc("best_case"), "stem").limit(max_stems)
-    counts = {stem: (toxic, clean) for stem, toxic, clean, _ in strongest.collect()}
+    counts = _telling_stems(examples, prior, min_log_odds, max_stems)
     class_sizes = dict(known.groupBy("label").count().collect())
     return _calibrated(Markers(counts, prior, min_log_odds, background), examples, class_sizes)
 
@@ -131,6 +126,20 @@ def _distinct_examples(sample: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return materialize_measured(spread, **{name: F.coalesce(total, F.lit(0)) for name, total in words.items()})
 
 
+def _telling_stems(
+    examples: DataFrame, prior: DirichletPrior, min_log_odds: float, max_stems: int
+) -> dict[str, tuple[int, int]]:
+    """The uses of the stems that reach the threshold, at least without one clean text, and of all they begin."""
+    uses = map_pieces(examples, count_stems, "stem string, toxic bigint, clean bigint, most_clean bigint")
+    best_case = F.log(prior.odds_ratio(F.sum("toxic"), F.sum("clean") - F.max("most_clean"))).alias("best_case")
+    stems = materialize(uses.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), best_case))
+    strong = stems.where(F.col("best_case") >= min_log_odds).orderBy(F.desc("best_case"), "stem").limit(max_stems)
+    beginnings = F.explode(F.array("stem", *(F.substring("stem", 1, length) for length in STEM_LENGTHS)))
+    related = stems.withColumn("start", beginnings).join(F.broadcast(strong.select(F.col("stem").alias("start"))), "start")
+    commonest = related.select("stem", "toxic", "clean").distinct().orderBy(-F.expr("toxic + clean"), "stem")
+    return {stem: (toxic, clean) for stem, toxic, clean in commonest.limit(max_stems).collect()}
+
+
 def _calibrated(markers: Markers, examples: DataFrame, class_sizes: dict[bool, int]) -> ToxicityModel:
     shared = examples.sparkSession.sparkContext.broadcast(markers)
 
