@@ -52,7 +52,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 # Text counts in full for the container that holds it, and this much less at each step outwards.
-_DECAY = 0.75
+_DECAY = 0.6
 _SEMANTIC_BONUS = 3.0
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
@@ -87,7 +87,7 @@ class Outline:
         self._elements = list(self._open)
         self._landmarks: set[str] = set()
         parts = _MARKUP.split(html)
-        self._text(parts[0].removeprefix("﻿"))
+        self._text(parts[0].removeprefix("\ufeff"))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag and (tag := tag.lower()) not in ("html", "head", "body"):
                 if closing:
@@ -117,13 +117,18 @@ class Outline:
     def best_path(self) -> int | None:
         """The path that this page alone would choose; None if it has no text outside the furniture.
 
-        That is the best scoring one, or its parent if the page's headline stands there beside it.
+        That is the best scoring one, widened to the article element around it, or else to its parent if
+        the page's headline stands there beside it.
         """
         scores = self.containers()
         best = max(scores, key=scores.get)
         if not scores[best]:
             return None
-        chosen = next(element for element in self._elements if element.path == best)
+        chosen = around = next(element for element in self._elements if element.path == best and not element.furniture)
+        while around and around.tag != "article":
+            around = around.parent
+        if around:
+            return around.path
         headlines = [element for element in self._elements if element.tag == "h1" and not element.furniture]
         for candidate in (chosen, chosen.parent):
             if candidate and candidate.parent and any(candidate.first <= h.first < candidate.end for h in headlines):
