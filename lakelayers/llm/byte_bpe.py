@@ -2,6 +2,7 @@
 
 import heapq
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import Any
@@ -10,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakelayers.llm import arrays
 from lakelayers.llm.words import is_space
@@ -18,8 +19,8 @@ from lakelayers.llm.words import is_space
 # Up to this length words are merged side by side in a matrix. Longer ones take a heap each.
 SHORT_WORD_BYTES = 64
 
-# How byte-level tokenizers split a text into words.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# What counts as a letter changes with each Unicode version, so words are split by the library's own tables.
+_SPLITTER = ByteLevel(add_prefix_space=False)
 # A quick test for the chunks that are a single word of Latin letters.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # The white space characters beyond ASCII.
@@ -73,7 +74,7 @@ class ByteBpe:
         ids = definition["model"]["vocab"]
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
         byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(0x100 + n): byte for n, byte in enumerate(hidden)}
@@ -120,10 +121,10 @@ class ByteBpe:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def _words(self, chunk: str) -> list[str]:
-        if not any(token in chunk for token in self.special_ids):
-            return _WORD.findall(chunk)
-        parts = self._special.split(chunk)
-        return [word for place, part in enumerate(parts) for word in ([part] if place % 2 else _WORD.findall(part))]
+        words = []
+        for place, part in enumerate(self._special.split(chunk)):
+            words += [part] if place % 2 else [part[start:end] for _, (start, end) in _SPLITTER.pre_tokenize_str(part)]
+        return words
 
     @cached_property
     def _pair_index(self) -> pd.Index:
