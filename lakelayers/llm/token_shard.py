@@ -118,4 +118,6 @@ class TokenShard:
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop writes it: unescaped, and with its own name for S3."""
+    if uri.startswith("/"):
+        return fs.LocalFileSystem(), uri
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
