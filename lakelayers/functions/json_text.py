@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 from lakelayers.functions.text import text_value
 
 _SEAL = "_seal"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+# A string literal after its opening quote, and the text up to the quote that opens the next string value.
+_STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BEFORE_STRING = rf'\G(?:[^"]++|"{_STRING_REST}\s*+:)*+"'
 
 # Spark writes times to JSON and CSV in milliseconds unless it is given these formats.
 MICROSECOND_TIMES = {
@@ -23,18 +26,26 @@ MICROSECOND_TIMES = {
 }
 
 
-def json_fields(text: Column) -> Column:
-    """The top-level fields as ``map<string,variant>``; null unless the text is one whole object."""
-    items = F.from_json(_sealed(text), "array<map<string,variant>>", _STANDARD_JSON)
-    return _let(items, lambda parsed: _unsealed(parsed, text))
+def json_fields(text: Column, *, kinds_only: bool = False) -> Column:
+    """The top-level fields as ``map<string,variant>``; null unless the text is one whole object.
+
+    A variant cannot hold an object that repeats a name. Such a value costs its line nothing else: it is
+    given as a string of its JSON text or, with ``kinds_only``, as an empty object or array.
+    """
+
+    def one_value(_: Column, marked: Column) -> Column:
+        empty = F.parse_json(F.when(marked.startswith("["), "[]").otherwise("{}"))
+        return F.coalesce(_as_variant(marked), empty if kinds_only else _unmarked(marked).cast("variant"))
+
+    return F.coalesce(_whole_object(text, "variant"), F.transform_values(_marked_fields(text), one_value))
 
 
 def json_field(text: Column, name: str, data_type: str) -> Column:
     """A struct whose ``value`` is one top-level field; null unless the text is one whole object.
 
     Whatever does not fit ``data_type`` is null, at any depth, and strings take any value as text.
-    Spark's typed parser is much faster than ``json_fields`` but gives up on the neighbours of a
-    misfit, so it is tried first and only the texts that it objects to are parsed again.
+    Spark's typed parser is fast but gives up on the neighbours of a misfit, so it is tried
+    first and only the texts that it objects to are parsed again, level by level.
     """
     wanted = T.DataType.fromDDL(data_type)
     item = T.StructType().add(name, wanted).add(_SEAL, T.LongType())
@@ -50,7 +61,7 @@ def json_field(text: Column, name: str, data_type: str) -> Column:
 
     def choose(parsed: Column) -> Column:
         quick = _let(_unsealed(parsed["items"], text), lambda whole: found(whole, whole[name]))
-        careful = _let(json_fields(text), lambda whole: found(whole, json_value(whole[name], wanted, any_as_text=True)))
+        careful = _let(_marked_fields(text), lambda whole: found(whole, _marked_value(whole[name], wanted)))
         return F.when(parsed["objection"].isNull(), quick).otherwise(careful)
 
     return _let(typed, choose)
@@ -99,6 +110,47 @@ def exact_json(value: Column) -> Column:
     return F.to_json(value, {**MICROSECOND_TIMES, "timeZone": "UTC", "ignoreNullFields": "true"})
 
 
+def _whole_object(text: Column, value_type: str) -> Column:
+    items = F.from_json(_sealed(text), f"array<map<string,{value_type}>>", _STANDARD_JSON)
+    return _let(items, lambda parsed: _unsealed(parsed, text))
+
+
+def _marked_fields(text: Column) -> Column:
+    """The top-level fields with their values as text, which any valid JSON allows.
+
+    Every string value is marked with a leading ``s``, since the string "1" would else look like the number.
+    """
+    marked = F.regexp_replace(text, f"({_BEFORE_STRING})({_STRING_REST})", "$1s$2")
+    return _let(marked, lambda once: _whole_object(once, "string"))
+
+
+def _marked_value(marked: Column, data_type: T.DataType) -> Column:
+    """Like ``json_value`` with ``any_as_text``, but parsing only what the type asks for."""
+
+    def as_struct(fields: Column) -> Column:
+        typed = (_marked_value(fields[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(fields.isNotNull(), F.struct(*typed))
+
+    def parts(opening: str, parts_type: str) -> Column:
+        return F.from_json(F.when(marked.startswith(opening), marked), parts_type, _STANDARD_JSON)
+
+    match data_type:
+        case T.StructType():
+            return _let(parts("{", "map<string,string>"), as_struct)
+        case T.ArrayType():
+            return F.transform(parts("[", "array<string>"), lambda item: _marked_value(item, data_type.elementType))
+    return _let(_as_variant(marked), lambda value: json_value(value, data_type, any_as_text=True))
+
+
+def _as_variant(marked: Column) -> Column:
+    other = F.try_parse_json(F.coalesce(_unmarked(marked), F.lit("null")))
+    return F.when(marked.startswith("s"), F.substr(marked, F.lit(2)).cast("variant")).otherwise(other)
+
+
+def _unmarked(marked: Column) -> Column:
+    return F.regexp_replace(marked, f"({_BEFORE_STRING})s({_STRING_REST})", "$1$2")
+
+
 def _sealed(text: Column) -> Column:
     """The text as the first item of a JSON array whose second item holds the text's hash.
 

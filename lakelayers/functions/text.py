@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_CSV_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
 
 # A cast alone would also take "2024" or "T8" for a time, so the text must have one of these shapes.
 _DATE = r"\A\d{4}-\d\d-\d\d"
@@ -18,9 +19,10 @@ _SHAPES = {
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a comma-separated line; null if a quoted field is not closed at its end.
+    """The fields of a comma-separated line; null if a quote is left open.
 
-    Inner quotes are doubled, a backslash is plain text and nothing is trimmed.
+    Inner quotes are doubled, a backslash is plain text and nothing is trimmed. What follows a
+    closing quote belongs to its field.
     """
     tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
     well_quoted = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
@@ -37,5 +39,5 @@ def text_value(text: Column, data_type: T.DataType) -> Column:
 
 
 def _unquoted(token: Column) -> Column:
-    inner = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.startswith('"'), inner).otherwise(token)
+    inner, rest = (F.regexp_extract(token, rf'(?s)\A"({_QUOTED})"(.*)', group) for group in (1, 2))
+    return F.when(token.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(token)
