@@ -21,6 +21,9 @@ HOT_KEYS = 1000
 # A key of a many-to-many join is split over several tasks if it gives more rows than this.
 ROWS_PER_SHARD = 50_000
 
+SHARD = "_shard"
+_SHARDS_PER_TASK = 4
+
 # Spark compares its broadcast threshold with compressed files, and lookups are measured unpacked.
 _TYPICAL_COMPRESSION = 6
 
@@ -40,10 +43,10 @@ def lookup_join(
     """Left join to a table with at most one row per key. Keys with a null part match nothing.
 
     The lookup is stored and measured first. It is broadcast up to a limit that follows the
-    session's broadcast threshold and is 60 MB by default. Beyond that, only the entries for the
-    ``HOT_KEYS`` most frequent keys are: their rows, and those with null keys, stay where they are,
-    and the evenly spread rest is joined by a shuffle. ``rows`` is then read more than once, so it
-    should be a stored table.
+    session's broadcast threshold and is 60 MB by default. Beyond that, both sides are shuffled
+    once. The rows of the ``HOT_KEYS`` most frequent keys are then spread over shards, each of which gets
+    a copy of the key's entry, and those with null keys over all tasks. Finding the frequent keys reads
+    the key columns of ``rows`` beforehand, so it should be a stored table.
 
     Args:
         stored_bytes: The lookup's ``estimated_bytes``, if the caller has stored it already.
@@ -62,31 +65,44 @@ def lookup_join(
         counts = lookup.select(*columns(keys), column(frequency).alias("_rows"))
     else:
         counts = rows.where(matchable).groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
-    marked = rows.join(hot, keys, "left")
-    stays = F.col("_rows").isNotNull() | ~matchable
-    in_place = marked.where(stays).join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys, "left")
-
-    fits_tasks = stored_bytes <= _HASH_JOIN_BYTES_PER_TASK * _shuffle_partitions(spark)
-    shuffled = marked.where(~stays).join(lookup.hint("shuffle_hash" if fits_tasks else "merge"), keys, "left")
-    return in_place.select(*output).union(shuffled.select(*output))
+    tasks = shuffle_partitions(spark)
+    hottest = counts.orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    shards = F.ceil(F.col("_rows") / F.sum("_rows").over(Window.partitionBy()) * _SHARDS_PER_TASK * tasks)
+    hot = F.broadcast(materialize(hottest.select(*columns(keys), shards.alias("_shards"))))
+
+    # Copies of one row are told apart by the task that reads them, which a retry does not change.
+    hashable = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType | T.StringType)]
+    salt = F.xxhash64(F.spark_partition_id(), *columns(hashable))
+    shard = F.when(~matchable, salt).when(F.col("_shards") > 1, F.pmod(salt, F.col("_shards"))).otherwise(0)
+    spread = rows.join(hot, keys, "left").withColumn(SHARD, shard).drop("_shards")
+    every_shard = F.explode(F.sequence(F.lit(0), F.greatest("_shards", F.lit(1)) - 1))
+    copied = lookup.join(hot, keys, "left").withColumn(SHARD, every_shard).drop("_shards")
+    strategy = "shuffle_hash" if stored_bytes <= _HASH_JOIN_BYTES_PER_TASK * tasks else "merge"
+    return spread.join(copied.hint(strategy), [*keys, SHARD], "left").select(*output)
 
 
 def hub_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join of two stored tables of distinct rows, in which a key may be frequent on both sides.
+    """Inner join of two stored tables of distinct rows, in which a key may be frequent on both sides."""
+    left, right = hub_shards(left, right, key)
+    return left.join(right, [key, SHARD]).drop(SHARD)
+
+
+def hub_shards(left: DataFrame, right: DataFrame, key: str, *, split_left: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``SHARD``, to be joined on along with the key.
 
     Adaptive execution splits a key by the bytes it reads, and so misses one whose few rows multiply.
     Here each key's result is counted first. The larger side of a hub is then hashed into shards,
-    and its smaller side is copied to each of them.
+    and its smaller side is copied to each of them. An outer join needs ``split_left``.
     """
-    tasks = _shuffle_partitions(left.sparkSession)
+    tasks = shuffle_partitions(left.sparkSession)
     sides = left.select(column(key), F.lit(True).alias("_left")).union(right.select(column(key), F.lit(False)))
     on_left, on_right = F.count_if("_left"), F.count_if(~F.col("_left"))
-    needed = F.least(F.ceil(on_left / ROWS_PER_SHARD * on_right), F.lit(4 * tasks))
-    hubs = sides.groupBy(column(key)).agg(needed.alias("_shards"), (on_left > on_right).alias("_split_left"))
+    work = F.greatest(on_left / ROWS_PER_SHARD * on_right, (on_left + on_right) / ROWS_PER_SHARD)
+    needed = F.least(F.ceil(work), F.lit(_SHARDS_PER_TASK * tasks)).alias("_shards")
+    hubs = sides.groupBy(column(key)).agg(needed, ((on_left > on_right) | split_left).alias("_split_left"))
     hubs, measured = materialize_measured(hubs.where(F.col("_shards") > 1), size=estimated_bytes(hubs))
     if not measured["size"]:
-        return left.join(right, key)
+        return left.withColumn(SHARD, F.lit(0)), right.withColumn(SHARD, F.lit(0))
 
     def sharded(rows: DataFrame, is_split: Column) -> DataFrame:
         shards = F.coalesce("_shards", F.lit(1))
@@ -94,10 +110,9 @@ def hub_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         shard = F.explode(F.when(is_split, own).otherwise(F.sequence(F.lit(0), shards - 1)))
         marked = lookup_join(rows, hubs, [key], stored_bytes=measured["size"])
         # A fixed number of partitions keeps Spark from merging shards again because they read so little.
-        return marked.select(*columns(rows.columns), shard.alias("_shard")).repartition(tasks, column(key), "_shard")
+        return marked.select(*columns(rows.columns), shard.alias(SHARD)).repartition(tasks, column(key), SHARD)
 
-    split_left = F.col("_split_left")
-    return sharded(left, split_left).join(sharded(right, ~split_left), [key, "_shard"]).drop("_shard")
+    return sharded(left, F.col("_split_left")), sharded(right, ~F.col("_split_left"))
 
 
 def estimated_bytes(rows: DataFrame) -> Column:
@@ -173,7 +188,8 @@ def ordered_scan(rows: DataFrame, keys: Sequence[str], order: str, weight: str |
     )
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

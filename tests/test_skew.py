@@ -33,6 +33,7 @@ def test_a_lookup_too_large_to_broadcast_leaves_hot_and_null_keys_in_place(spark
     plain, joined = skewed.join(lookup, "key", "left"), skew.lookup_join(skewed, lookup, ["key"])
     assert joined.columns == ["id", "key", "weight", "found"]
     assert bag(joined) == bag(plain, *joined.columns)
+    assert plan(joined).partition("== Initial Plan ==")[0].count("Range (0, 6000") == 1
     assert largest_task_share(plain) > 0.5
     assert largest_task_share(joined) < 0.15
 
@@ -47,8 +48,8 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast_whole(spark, skewed):
         lookup = spark.range(8).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), width)).alias("found"))
         return skew.lookup_join(skewed, lookup, ["key"])
 
-    assert "Union" not in plan(joined(1))
-    assert "Union" in plan(joined(10_000))
+    assert shuffles(joined(1)) == 0
+    assert shuffles(joined(10_000)) == 2
 
 
 @pytest.mark.parametrize("swapped", [False, True])
