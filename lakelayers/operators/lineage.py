@@ -1,10 +1,12 @@
 """Dependencies between datasets, at any distance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakelayers.operators.skew import hub_join
-from lakelayers.tables.scratch import materialize_measured
+from lakelayers.tables.scratch import materialize, scratch_folder
+
+_PAIR = ("upstream", "downstream")
 
 
 def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFrame:
@@ -13,25 +15,27 @@ def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFr
     Cycles are allowed, and no dataset is paired with itself. ``sources``, a table with one column
     of distinct names, limits the result to paths that start there.
 
-    The reach doubles in each pass: a shortest path of up to twice the known length is a known
-    path followed by a stride of exactly that length. From other datasets than the sources only
-    the strides are kept. The paths through a much-used dataset are extended by many tasks.
+    Each pass stores only the pairs that it finds. From sources, a pass takes the last one's pairs one link
+    further, so no pair is ever made that is not part of the answer. Between all datasets the reach doubles
+    instead: a shortest path of up to twice the known length is a known path followed by one of exactly
+    that length. The paths through a much-used dataset are extended by many tasks.
     """
-    paths = links.where(F.col("upstream") != F.col("downstream")).select("upstream", "downstream").distinct()
-    if sources is None:
-        paths = paths.withColumn("wanted", F.lit(True))
-    else:
-        marked = sources.toDF("upstream").withColumn("wanted", F.lit(True))
-        paths = paths.join(marked, "upstream", "left").fillna({"wanted": False})
-    paths = paths.withColumn("hops", F.lit(1))
-
-    reach = 1
+    links = links.where(F.col("upstream") != F.col("downstream")).select(*_PAIR).distinct().withColumn("hops", F.lit(1))
+    if sources is not None:
+        links = materialize(links)
+    new = links if sources is None else links.join(sources.toDF("upstream"), "upstream", "left_semi")
+    reader, folder, reach = links.sparkSession.read.schema(links.schema), scratch_folder(links.sparkSession), 1
     while True:
-        paths, seen = materialize_measured(paths, longest=F.count_if(F.col("wanted") & (F.col("hops") == reach)))
-        if not seen["longest"]:
-            return paths.where("wanted").drop("wanted")
-        paths = _doubled(paths, reach)
-        reach *= 2
+        seen, longest = Observation(), F.col("hops") == reach
+        new.observe(seen, F.count_if(longest).alias("longest")).write.parquet(f"{folder}/{reach}")
+        known = reader.parquet(folder, recursiveFileLookup=True)
+        if not seen.get["longest"]:
+            return known
+        frontier = reader.parquet(f"{folder}/{reach}").where(longest)
+        if sources is None:
+            new, reach = _extended(known, frontier, known, reach), 2 * reach
+        else:
+            new, reach = _extended(frontier, links, known, reach), reach + 1
 
 
 def failure_impact(links: DataFrame, failing: DataFrame) -> DataFrame:
@@ -44,17 +48,12 @@ def failure_impact(links: DataFrame, failing: DataFrame) -> DataFrame:
     )
 
 
-def _doubled(paths: DataFrame, reach: int) -> DataFrame:
-    """From the shortest paths of up to ``reach`` hops, those of up to twice as many."""
-    strides = paths.where(F.col("hops") == reach).select(F.col("upstream").alias("via"), "downstream")
+def _extended(paths: DataFrame, steps: DataFrame, known: DataFrame, reach: int) -> DataFrame:
+    """The pairs that a path and then a step connect, and that no ``known`` path of up to ``reach`` hops does."""
+    onward = steps.select(F.col("upstream").alias("via"), "downstream", F.col("hops").alias("further"))
     longer = (
-        hub_join(paths.withColumnRenamed("downstream", "via"), strides, "via")
+        hub_join(paths.withColumnRenamed("downstream", "via"), onward, "via")
         .where(F.col("upstream") != F.col("downstream"))
-        .select("upstream", "downstream", "wanted", (F.col("hops") + reach).alias("hops"))
-    )
-    return (
-        paths.unionByName(longer)
-        .groupBy("upstream", "downstream", "wanted")
-        .agg(F.min("hops").alias("hops"))
-        .where(F.col("wanted") | (F.col("hops") == 2 * reach))
+        .select(*_PAIR, (F.col("hops") + F.col("further")).alias("hops"))
     )
+    return longer.union(known).groupBy(*_PAIR).agg(F.min("hops").alias("hops")).where(F.col("hops") > reach)

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from lakelayers.operators import skew
+from lakelayers.operators import lineage, skew
 from lakelayers.operators.integrity import parent_chains
 from lakelayers.operators.lineage import shortest_paths
 from lakelayers.tables.files import Location
@@ -66,6 +66,17 @@ def test_shortest_paths(spark, monkeypatch, sources, hubs):
     assert bag(paths) == bag(walked_paths(links, range(140) if sources is None else sources))
 
 
+@pytest.mark.parametrize("reached", [False, True])
+def test_paths_from_sources_make_no_pair_that_is_not_in_the_answer(spark, monkeypatch, reached):
+    links = [(-1, -2), *((node, 0) for node in range(1, 1501)), *((0, node) for node in range(2000, 3500))]
+    links += [(-2, node) for node in range(1, 1501) if reached]
+    joined = []
+    monkeypatch.setattr(lineage, "hub_join", lambda *sides: joined.append(skew.hub_join(*sides)) or joined[-1])
+    paths = shortest_paths(table(spark, "upstream int, downstream int", *links), table(spark, "name int", (-1,)))
+    assert paths.count() == (3002 if reached else 1)
+    assert sum(rows.count() for rows in joined) == (4500 if reached else 0)
+
+
 def test_passes_are_kept_in_the_shared_folder_and_not_on_executors(spark):
     links = table(spark, "upstream int, downstream int", (1, 2), (2, 3), (3, None))
     shared = Location(spark, scratch_folder(spark)).qualified().rpartition("/")[0]
