@@ -1,22 +1,20 @@
 """Proposing a key and quality rules for a change feed from its own data.
 
 The data is taken to be mostly right, so a rule describes what nearly all rows do, and the rare
-exceptions are what it will catch. Two scans find the proposals: one for approximate distinct
+exceptions are what it will catch. Two scans find the rules: one for approximate distinct
 counts, and one for the shares of each column's traits, such as its value, shape or magnitude.
 """
 
-import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelayers.functions.keys import key_hash, key_not_null
 from lakelayers.functions.names import quoted, sql_text
+from lakelayers.operators.key_search import IDENTIFIER, approx_distinct, find_key
 from lakelayers.operators.latest import DEFAULT_SEQUENCE
 from lakelayers.operators.rules import count_rules
 
@@ -24,30 +22,24 @@ from lakelayers.operators.rules import count_rules
 SUPPORT = 0.95
 USUAL = 0.01
 
-# A key tells this share of the best candidate's records apart; a row version is new in this share of rows.
-_KEY_COVERAGE = 0.75
+# A row version is named like one, or is an integer that is new in this share of rows.
+_VERSION = re.compile(r"(?i)(^|_)(rev|revision|version)$")
 _VERSION_NOVELTY = 0.6
 
-# Beyond these numbers a list of values, a choice of patterns or a composite key is no useful rule.
-_MAX_CATEGORIES = 20
-_MAX_SHAPES = 3
-_MAX_KEY_PARTS = 3
-
-# Sketches of 2**14 registers count within about 1%, and this many of them take a task under 4 MB.
-_SKETCH_BITS = 14
-_KEYS_PER_SCAN = 200
-
-# Names such as id, order_no, custkey and orderId.
-_IDENTIFIER = re.compile(r"(?i:(^|_)(id|code|no|number)|key)$|[a-z]I[dD]$")
-
 
 @dataclass(frozen=True)
 class Suggestion:
-    """A proposed ``key``, ``tie_break`` or rule. A rule's ``condition`` is SQL for ``Layer.rules``."""
+    """A proposed ``key``, ``tie_break`` or rule. A rule's ``condition`` is SQL for ``Layer.rules``.
+
+    A key comes with the number of rows that an upsert on it would keep, and the number that differ from
+    another row of the same key and version.
+    """
 
     kind: str
     columns: tuple[str, ...]
     condition: str
+    distinct_keys: int | None = None
+    colliding_rows: int | None = None
 
     @property
     def name(self) -> str:
@@ -63,6 +55,7 @@ class _Leaf:
     data_type: T.DataType
     filled: int = 0
     distinct: int = 0
+    is_category: bool = False
 
     @property
     def sql(self) -> str:
@@ -74,12 +67,19 @@ class _Leaf:
         return Suggestion(kind, (".".join(self.path),), condition)
 
 
-def suggest(changes: DataFrame, sequence: str = DEFAULT_SEQUENCE) -> list[Suggestion]:
-    """A key, a tie-break if there is a row version, and rules on nulls, values, patterns and ranges."""
-    total, leaves, distinct = _profile(changes, _key_candidates(changes.drop(sequence)))
+def suggest(
+    changes: DataFrame, sequence: str = DEFAULT_SEQUENCE, *, max_categories: int = 20, max_shapes: int = 3
+) -> list[Suggestion]:
+    """A key if one fits, a tie-break if there is a row version, and rules on nulls, values, patterns and ranges.
+
+    Args:
+        max_categories: The most values that a rule may list. A text column with more is tried for a pattern.
+        max_shapes: The most alternatives in a pattern. A column that needs more is taken to be free text.
+    """
+    total, leaves = _profile(changes, max_categories)
     if not total:
         return []
-    suggestions = list(_keys(changes, leaves, distinct, total, sequence))
+    suggestions = _keys(changes, leaves, total, sequence)
     identifying = {(name,) for suggestion in suggestions for name in suggestion.columns}
     described = [leaf for leaf in leaves if leaf.filled and _has_traits(leaf, leaf.path in identifying)]
     usual = _usual_traits(changes, described)
@@ -88,7 +88,7 @@ def suggest(changes: DataFrame, sequence: str = DEFAULT_SEQUENCE) -> list[Sugges
             suggestions.append(leaf.rule("not_null", "IS NOT NULL"))
         traits = usual.get(leaf, {})
         if traits and sum(traits.values()) >= SUPPORT * leaf.filled:
-            suggestions.extend(_trait_rules(leaf, traits))
+            suggestions.extend(_trait_rules(leaf, traits, max_shapes))
     return suggestions
 
 
@@ -97,8 +97,8 @@ def with_evidence(changes: DataFrame, suggestions: Sequence[Suggestion]) -> Data
     rules = {str(index): suggestion.condition for index, suggestion in enumerate(suggestions)}
     index = F.col("expectation").cast("int")
 
-    def described(name: str, texts: list[str]) -> Column:
-        return F.get(F.lit(texts).cast("array<string>"), index).alias(name)
+    def described(name: str, values: list, kind: str = "string") -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), index).alias(name)
 
     return (
         count_rules(changes, rules or {"0": "true"})
@@ -110,6 +110,8 @@ def with_evidence(changes: DataFrame, suggestions: Sequence[Suggestion]) -> Data
             described("condition", [suggestion.condition for suggestion in suggestions]),
             "passed_records",
             "failed_records",
+            described("distinct_keys", [suggestion.distinct_keys for suggestion in suggestions], "bigint"),
+            described("colliding_rows", [suggestion.colliding_rows for suggestion in suggestions], "bigint"),
         )
     )
 
@@ -123,7 +125,8 @@ def as_definition(table: str, suggestions: Sequence[Suggestion], sequence: str =
             identifying[suggestion.kind] = list(suggestion.columns)
         else:
             rules.append(f"        {suggestion.name!r}: {suggestion.condition!r},\n")
-    return (
+    warning = "" if identifying["key"] else "# No key fits these rows. Choose one before loading them.\n"
+    return warning + (
         f"TableSpec(\n    {table!r},\n    keys={identifying['key']!r},\n    sequence={sequence!r},\n"
         f"    tie_break={identifying['tie_break']!r},\n    silver=Layer(rules={{\n{''.join(rules)}    }}),\n)"
     )
@@ -137,75 +140,50 @@ def _leaves(schema: T.StructType, path: tuple[str, ...] = ()) -> Iterator[_Leaf]
             yield _Leaf((*path, field.name), field.dataType)
 
 
-def _key_candidates(changes: DataFrame) -> list[tuple[str, ...]]:
-    """Combinations of the columns named like identifiers or, if there are none, of all integers and texts."""
-    eligible = [field.name for field in changes.schema if isinstance(field.dataType, T.IntegralType | T.StringType)]
-    parts = [name for name in eligible if _IDENTIFIER.search(name)] or eligible
-    return [key for size in range(1, _MAX_KEY_PARTS + 1) for key in combinations(parts, size)]
-
-
-def _profile(changes: DataFrame, keys: list[tuple[str, ...]]) -> tuple[int, list[_Leaf], dict[tuple[str, ...], int]]:
-    """The number of rows, the counted leaves, and the distinct count of every candidate key."""
-
-    def distinct(present: Column, hashed: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(present, hashed), _SKETCH_BITS))
-
-    def distinct_keys(some: Sequence[tuple[str, ...]]) -> Column:
-        return F.array(*(distinct(key_not_null(key), key_hash(key)) for key in some))
-
+def _profile(changes: DataFrame, max_categories: int) -> tuple[int, list[_Leaf]]:
+    """The number of rows, and the counted leaves. A category has few values, each of which occurs often."""
     leaves = list(_leaves(changes.schema))
     values = [F.col(leaf.sql) for leaf in leaves]
-    total, filled, distinct_values, key_counts = changes.select(
+    total, *counts = changes.select(
         F.count("*"),
         F.array(*map(F.count, values)),
-        F.array(*(distinct(value.isNotNull(), F.xxhash64(value)) for value in values)),
-        distinct_keys(keys[:_KEYS_PER_SCAN]),
+        F.array(*(approx_distinct(F.when(value.isNotNull(), F.xxhash64(value))) for value in values)),
     ).first()
-    # Every task holds a sketch per key, so a table with over ten identifiers takes further scans.
-    for further in batched(keys[_KEYS_PER_SCAN:], _KEYS_PER_SCAN):
-        key_counts += changes.select(distinct_keys(further)).first()[0]
-    counted = [_Leaf(leaf.path, leaf.data_type, *counts) for leaf, *counts in zip(leaves, filled, distinct_values)]
-    return total, counted, dict(zip(keys, key_counts))
+    return total, [
+        _Leaf(leaf.path, leaf.data_type, filled, distinct, distinct <= min(max_categories, filled / 10))
+        for leaf, filled, distinct in zip(leaves, *counts)
+    ]
 
 
-def _keys(
-    changes: DataFrame, leaves: list[_Leaf], distinct: dict[tuple[str, ...], int], total: int, sequence: str
-) -> Iterator[Suggestion]:
-    """The key is the fewest identifiers that tell nearly as many records apart as any of them do.
+def _keys(changes: DataFrame, leaves: list[_Leaf], total: int, sequence: str) -> list[Suggestion]:
+    """Any well filled integer, text or date may be a part of the key, unless it is new with each version."""
+    usable = {
+        leaf.path[0]: leaf
+        for leaf in leaves
+        if len(leaf.path) == 1 and leaf.path[0] != sequence and leaf.filled >= SUPPORT * total
+        if isinstance(leaf.data_type, T.IntegralType | T.StringType | T.DateType) or IDENTIFIER.search(leaf.path[0])
+    }
+    novel = [name for name, leaf in usable.items() if leaf.distinct >= _VERSION_NOVELTY * total]
+    has_identifier, has_sequence = any(map(IDENTIFIER.search, usable)), sequence in changes.columns
+    novel = [name for name in novel if has_sequence and has_identifier and not IDENTIFIER.search(name)]
+    integers = [name for name, leaf in usable.items() if isinstance(leaf.data_type, T.IntegralType)]
+    versions = [*filter(_VERSION.search, integers), *(name for name in integers if name in novel)]
+    parts = {name: leaf.distinct for name, leaf in usable.items() if name not in (*novel, *versions)}
 
-    Among those it has the fewest possible values, since a composite key is usually an owner and a
-    short counter. A row version is another integer that is new in nearly every row.
-    """
-    usable = {leaf.path[0]: leaf for leaf in leaves if len(leaf.path) == 1 and leaf.filled >= SUPPORT * total}
-    versions = [
-        name
-        for name, leaf in usable.items()
-        if isinstance(leaf.data_type, T.IntegralType) and leaf.distinct >= _VERSION_NOVELTY * total
-        if sequence in changes.columns and name != sequence and not _IDENTIFIER.search(name)
-    ]
-    keys = {key: count for key, count in distinct.items() if set(key) <= usable.keys() - {sequence, *versions}}
-    enough = [key for key, count in keys.items() if count >= _KEY_COVERAGE * max(keys.values())]
-    proposed = {"tie_break": tuple(versions[:1])}
-    if enough:
-        best = min(enough, key=lambda key: (len(key), math.prod(usable[name].distinct for name in key) / keys[key]))
-        proposed = {"key": best, **proposed}
-    for kind, names in proposed.items():
-        if names:
-            yield Suggestion(kind, names, " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+    def proposal(kind: str, names: tuple[str, ...], *counts: int) -> Suggestion:
+        return Suggestion(kind, names, " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names), *counts)
+
+    key = find_key(changes, parts, [sequence] * has_sequence + versions[:1])
+    return ([proposal("key", *key)] if key else []) + [proposal("tie_break", (name,)) for name in versions[:1]]
 
 
 def _has_traits(leaf: _Leaf, identifying: bool) -> bool:
     """Numeric identifiers keep growing, so no range suits them."""
     if isinstance(leaf.data_type, T.NumericType):
-        return not (identifying or _IDENTIFIER.search(leaf.path[-1]))
+        return not (identifying or IDENTIFIER.search(leaf.path[-1]))
     return isinstance(leaf.data_type, T.StringType | T.DateType | T.TimestampType | T.TimestampNTZType)
 
 
-def _is_category(leaf: _Leaf) -> bool:
-    """Few values, each of which occurs often."""
-    return leaf.distinct <= min(_MAX_CATEGORIES, leaf.filled / 10)
-
-
 def _trait(leaf: _Leaf) -> Column:
     """A category's value, a text's shape, a number's signed count of digits, or a time's year."""
     value = F.col(leaf.sql)
@@ -215,12 +193,12 @@ def _trait(leaf: _Leaf) -> Column:
         return (F.signum(number) * digits).try_cast("int")
     if not isinstance(leaf.data_type, T.StringType):
         return F.year(value)
-    if _is_category(leaf):
+    if leaf.is_category:
         return value
     shape = value
     for run, symbol in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "9")):
         shape = F.regexp_replace(shape, run, symbol)
-    return F.when(value.rlike(r"\A[A-Za-z0-9_.@/-]{1,64}\z"), shape)
+    return F.when(value.rlike(r"\A[A-Za-z0-9_.@/-]++\z"), shape)
 
 
 def _usual_traits(changes: DataFrame, leaves: list[_Leaf]) -> dict[_Leaf, dict[str, int]]:
@@ -236,7 +214,7 @@ def _usual_traits(changes: DataFrame, leaves: list[_Leaf]) -> dict[_Leaf, dict[s
     return usual
 
 
-def _trait_rules(leaf: _Leaf, traits: dict[str, int]) -> Iterator[Suggestion]:
+def _trait_rules(leaf: _Leaf, traits: dict[str, int], max_shapes: int) -> Iterator[Suggestion]:
     """The rule, if there is one, that admits just the column's usual traits."""
     if isinstance(leaf.data_type, T.NumericType):
         least, most = min(map(int, traits)), max(map(int, traits))
@@ -247,12 +225,12 @@ def _trait_rules(leaf: _Leaf, traits: dict[str, int]) -> Iterator[Suggestion]:
     elif not isinstance(leaf.data_type, T.StringType):
         since = f"DATE '{min(map(int, traits)):04d}-01-01'"
         yield leaf.rule("plausible_time", f">= {since} AND {leaf.sql} < current_date() + 2")
-    elif _is_category(leaf):
+    elif leaf.is_category:
         # Of values that differ only in case or padding, the most frequent is taken to be right.
         spellings = {value.strip().casefold(): value for value in sorted(traits, key=lambda v: (traits[v], v))}
         if accepted := sorted(value for value in spellings.values() if value.strip()):
             yield leaf.rule("accepted_values", f"IN ({', '.join(map(sql_text, accepted))})")
-    elif len(traits) <= _MAX_SHAPES:
+    elif len(traits) <= max_shapes:
         classes = {"A": "[A-Z]+", "a": "[a-z]+", "9": "[0-9]+", ".": "[.]"}
         patterns = ("".join(classes.get(symbol, symbol) for symbol in shape) for shape in sorted(traits))
         yield leaf.rule("pattern", f"RLIKE '^({'|'.join(patterns)})$'")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelayers import Layer, TableLoad, TableSpec, cli
-from lakelayers.operators import estimates, suggestions
+from lakelayers.operators import estimates, key_search, suggestions
 from lakelayers.operators.trends import failure_chances
 from lakelayers.queries import sizing
 from lakelayers.queries.inputs import DAILY_CHECKS_SQL, ENTRY_VERDICTS_SQL
@@ -148,12 +148,41 @@ def test_suggestions_load_a_table_and_catch_the_errors_planted_in_it(spark, lake
 
 
 def test_a_key_is_found_behind_any_number_of_other_identifiers(spark, monkeypatch):
-    monkeypatch.setattr(suggestions, "_KEYS_PER_SCAN", 10)
+    monkeypatch.setattr(key_search, "_SKETCHES_PER_SCAN", 10)
     others = (f"id % 2 AS other_{number}_id" for number in range(3))
     changes = spark.range(1000).selectExpr(*others, "id DIV 10 AS order_id", "id % 10 AS line_no")
     assert suggestions.suggest(changes)[0].columns == ("order_id", "line_no")
 
 
+@pytest.mark.parametrize(
+    ("parts", "others", "records"),
+    [
+        ([f"id DIV {10**n} % 10 AS part{n}_id" for n in range(4)], ["id AS modifiedon"], 10_000),
+        ([f"chr(65 + id DIV {10**n} % 10) AS part{n}" for n in range(4)], [], 10_000),
+        (["id DIV 5 AS order_id", "id % 5 AS line"], ["id AS modifiedon", "hash(id) % 50 AS size"], 10_000),
+        (["id DIV 10 AS order_id", "1 + id % 5 AS line"], ["id AS modifiedon", "hash(id) % 3 AS state"], 5000),
+        (["id DIV 10 AS order_id", "chr(65 + id % 5) AS size"], ["id DIV 5 AS modifiedon"], 5000),
+    ],
+    ids=["four identifiers", "four plain texts", "a line", "a line with versions", "rows that change together"],
+)
+def test_keys_of_any_length_and_names_are_found_with_their_counts(spark, parts, others, records):
+    changes = spark.range(10_000).selectExpr(*parts, *others)
+    key = suggestions.suggest(changes)[0]
+    assert (key.columns, key.distinct_keys, key.colliding_rows) == (tuple(changes.columns[: len(parts)]), records, 0)
+
+
+def test_no_key_is_proposed_if_every_one_would_lose_records(spark):
+    changes = spark.range(1000).selectExpr("id DIV 5 AS order_id", "id / 7 AS weight", "1 AS modifiedon")
+    proposed = suggestions.suggest(changes)
+    assert "key" not in {suggestion.kind for suggestion in proposed}
+    assert suggestions.as_definition("t", proposed).startswith("# No key fits")
+
+
+def test_long_codes_get_a_pattern(spark):
+    changes = spark.range(500).selectExpr("id", "concat(repeat('AB', 50), '-', id) AS label")
+    assert "pattern label" in {suggestion.name for suggestion in suggestions.suggest(changes)}
+
+
 def test_the_command_line_prints_a_definition_that_loads_the_table(spark, lake, capsys):
     changes = spark.range(500).selectExpr("id % 100 AS shop_id", "id AS changed", "'won\\'t fix' AS status")
     changes.write.parquet(lake.landing_folder("shops"))
