@@ -104,7 +104,9 @@ class ByteBpe:
         special = pc.is_in(words, pa.array(self.special_ids, words.type)).to_numpy(zero_copy_only=False)
         alone = np.flatnonzero(special | (sizes > SHORT_WORD_BYTES) | (sizes == 0))
         merged = [
-            [self.special_ids[words[n].as_py()]] if special[n] else self._merge_long(symbols[offsets[n] : offsets[n + 1]])
+            [self.special_ids[words[n].as_py()]]
+            if special[n]
+            else self._merge_long(symbols[offsets[n] : offsets[n + 1]])
             for n in alone
         ]
         sizes[alone] = 0

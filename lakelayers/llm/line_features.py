@@ -1,5 +1,7 @@
 """What the quality rules measure in a batch of texts: counts per text and features per line."""
 
+import string
+from collections.abc import Iterable
 from functools import cached_property
 
 import numpy as np
@@ -15,17 +17,17 @@ REPEAT_WINDOW = 5
 _CUE_WORDS = "advertisement click contact cookie cookies copyright home login menu newsletter privacy share subscribe"
 
 
-def _byte_class(members: bytes | range) -> np.ndarray:
+def _byte_class(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
 _FIRST_BYTES = ~_byte_class(range(0x80, 0xC0))
 _SYMBOLS = _byte_class(b"#*$%&|<>")
-_CAPITALS = _byte_class(range(ord("A"), ord("Z") + 1))
+_CAPITALS = _byte_class(string.ascii_uppercase.encode())
 _DIGITS = _byte_class(b"0123456789")
 _EXCLAMATIONS = _byte_class(b"!")
 # Characters beyond ASCII count as letters, except in the blocks of signs that start with C2 and E2.
-_LETTERS = _CAPITALS | _byte_class(range(ord("a"), ord("z") + 1)) | (_byte_class(range(0xC3, 0xF0)) ^ _byte_class(b"\xe2"))
+_LETTERS = _byte_class([*string.ascii_letters.encode(), *range(0xC3, 0xE2), *range(0xE3, 0xF0)])
 
 
 class LineFeatures:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayers.functions.names import column
+from lakelayers.operators.skew import shuffle_partitions
 from lakelayers.sources.literals import literal_rows
 
 # The longest frame, which bounds the broadcast tables. Finer weights are rounded to fit it.
@@ -138,7 +139,7 @@ def _frame(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
             return F.when(released, F.struct(deadline.alias("deadline"), stream.alias("stream"), served.alias("turn")))
 
         def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, stream: count + (stream == winner["stream"]).cast("int"))
+            served = F.transform(state["served"], lambda count, own: count + (own == winner["stream"]).cast("int"))
             return F.struct(served.alias("served"), F.concat(state["slots"], F.array(winner)).alias("slots"))
 
         # The array of one element names the winner, which would otherwise be searched for at each use.
@@ -159,7 +160,7 @@ def _ranked(rows: DataFrame, total: int) -> DataFrame:
     Draws are uniform, so equal ranges of them cut a stream into slices of about equal size, and a large
     stream spans many tasks. The broadcast slice offsets grow with the tasks and streams, not the rows.
     """
-    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     own_slices = F.ceil(F.col("size") / max(total, 1) * slices)
     rows = rows.withColumn("slice", F.floor(F.col("draw") / 2.0**63 * own_slices))
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")

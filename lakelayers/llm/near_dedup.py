@@ -110,10 +110,12 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of the distinct sets."""
     members = _bucket_members(sets, similarity)
-    candidates = sets.select("doc_id", "sketch").join(members.select("doc_id").distinct(), "doc_id").join(texts, "doc_id")
+    sketches = sets.select("doc_id", "sketch").join(members.select("doc_id").distinct(), "doc_id")
+    candidates = sketches.join(texts, "doc_id")
     candidates = materialize(candidates.withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "version"]))
     followers = members.where("doc_id != leader")
-    components = connected_components(_confirmed(followers.select("doc_id", "leader").distinct(), candidates, similarity))
+    with_leaders = followers.select("doc_id", "leader").distinct()
+    components = connected_components(_confirmed(with_leaders, candidates, similarity))
 
     unsettled = candidates.join(_unsettled(followers, components), "doc_id")
     pairs = pairs_across_components(materialize(_shingle_rows(unsettled, similarity)), similarity.percent)
@@ -132,7 +134,8 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     width = hyperminhash.band_width(similarity.percent / 100, similarity.miss_rate)
     size, band = width * hyperminhash.REGISTER.itemsize, F.col("band")
     bands = sets.select("doc_id", "sketch", F.explode(F.lit(list(range(hyperminhash.BUCKETS // width)))).alias("band"))
-    entries = bands.select("doc_id", F.xxhash64(band, F.substring("sketch.registers", band * size + 1, size)).alias("bucket"))
+    bucket = F.xxhash64(band, F.substring("sketch.registers", band * size + 1, size))
+    entries = bands.select("doc_id", bucket.alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
     meetings = F.sum("count").over(Window.partitionBy("doc_id")).alias("meetings")
     members = materialize(entries.join(shared, "bucket").select("doc_id", "bucket", meetings))

@@ -62,7 +62,9 @@ def _cut_rows(docs: DataFrame, window: int, doc_id: str, text: str) -> DataFrame
     if window < 1:
         raise ValueError("window must be positive")
     rows = docs.select(
-        F.struct("*").alias("row"), column(doc_id).cast("bigint").alias("doc_id"), F.hash(text_of(text)).alias("version")
+        F.struct("*").alias("row"),
+        column(doc_id).cast("bigint").alias("doc_id"),
+        F.hash(text_of(text)).alias("version"),
     )
     own_text = F.make_valid_utf8(F.col("row")[text].cast("string"))
     texts = rows.select(*_SAME_TEXT, own_text.alias("text")).where("doc_id IS NOT NULL")
@@ -104,7 +106,8 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     contested = variants.groupBy("symbol").agg((F.min("earliest") < F.max("earliest")).alias("open")).where("open")
     unsure = dated.where("doc_id = earliest").join(materialize(contested), "symbol", "left_semi")
 
-    windows = materialize(_single_windows(texts.join(_per_text(unsure, "first", "windows", "symbol"), _SAME_TEXT), window))
+    unsure_texts = texts.join(_per_text(unsure, "first", "windows", "symbol"), _SAME_TEXT)
+    windows = materialize(_single_windows(unsure_texts, window))
     firsts = windows.groupBy(_SAME_WORDS).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     repeated = materialize(firsts.where("earliest < latest").drop("latest"))
     return dated.unionByName(windows.join(repeated, _SAME_WORDS)).where("doc_id > earliest")
@@ -140,7 +143,12 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _span_columns(
-    piece: pa.RecordBatch, words: Words, starts: np.ndarray, bounds: np.ndarray, symbols: np.ndarray, contents: np.ndarray
+    piece: pa.RecordBatch,
+    words: Words,
+    starts: np.ndarray,
+    bounds: np.ndarray,
+    symbols: np.ndarray,
+    contents: np.ndarray,
 ) -> Columns:
     """One row for the window starts between each two bounds."""
     firsts = starts[bounds[:-1]]

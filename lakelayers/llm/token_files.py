@@ -15,8 +15,9 @@ from lakelayers.functions.names import column
 from lakelayers.llm import arrays
 from lakelayers.llm.bpe_coding import ENCODING_PIECE_BYTES
 from lakelayers.llm.library_encoder import LibraryEncoder
-from lakelayers.llm.tasks import arrow_schema, pieces, ship_library, shuffle_partitions, text_of, to_batch
+from lakelayers.llm.tasks import arrow_schema, pieces, ship_library, text_of, to_batch
 from lakelayers.llm.token_shard import ShardWriter, TokenShard
+from lakelayers.operators.skew import shuffle_partitions
 from lakelayers.tables.files import Location
 
 _MANIFEST = "shard int, file string, n_docs bigint, n_tokens bigint, n_sequences bigint"

@@ -89,7 +89,8 @@ class DirichletPrior:
         """
         share = self.toxic_share
         for (toxic, clean), (own_toxic, own_clean) in pairwise([*stems, (0, 0)]):
-            share = (toxic - own_toxic + self.strength * share) / (toxic + clean - own_toxic - own_clean + self.strength)
+            other_toxic, other_clean = toxic - own_toxic, clean - own_clean
+            share = (other_toxic + self.strength * share) / (other_toxic + other_clean + self.strength)
         share = min(max(share, _LEAST_DOUBT), 1 - _LEAST_DOUBT)
         return math.log(share / (1 - share) * (1 - self.toxic_share) / self.toxic_share)
 

@@ -13,10 +13,10 @@ from lakelayers.llm import arrays
 from lakelayers.llm.examples import known_labels, labelled_sample, sigmoid
 from lakelayers.llm.segments import Gumbel
 from lakelayers.llm.shingles import shingle_sets
-from lakelayers.llm.tasks import Columns, map_pieces, shuffle_partitions, text_of, with_computed
+from lakelayers.llm.tasks import Columns, map_pieces, text_of, with_computed
 from lakelayers.llm.toxic_markers import STEM_LENGTHS, DirichletPrior, Markers, Tokens, count_stems
 from lakelayers.llm.words import Words
-from lakelayers.operators.skew import top_per_group
+from lakelayers.operators.skew import shuffle_partitions, top_per_group
 from lakelayers.tables.scratch import materialize, materialize_measured
 
 _SCORES = (
@@ -132,10 +132,11 @@ def _telling_stems(
     """The uses of the stems that reach the threshold, at least without one clean text, and of all they begin."""
     uses = map_pieces(examples, count_stems, "stem string, toxic bigint, clean bigint, most_clean bigint")
     best_case = F.log(prior.odds_ratio(F.sum("toxic"), F.sum("clean") - F.max("most_clean"))).alias("best_case")
-    stems = materialize(uses.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), best_case))
+    totals = (F.sum(name).alias(name) for name in ("toxic", "clean"))
+    stems = materialize(uses.groupBy("stem").agg(*totals, best_case))
     strong = stems.where(F.col("best_case") >= min_log_odds).orderBy(F.desc("best_case"), "stem").limit(max_stems)
     beginnings = F.explode(F.array("stem", *(F.substring("stem", 1, length) for length in STEM_LENGTHS)))
-    related = stems.withColumn("start", beginnings).join(F.broadcast(strong.select(F.col("stem").alias("start"))), "start")
+    related = stems.withColumn("start", beginnings).join(F.broadcast(strong.select("stem").toDF("start")), "start")
     commonest = related.select("stem", "toxic", "clean").distinct().orderBy(-F.expr("toxic + clean"), "stem")
     return {stem: (toxic, clean) for stem, toxic, clean in commonest.limit(max_stems).collect()}
 

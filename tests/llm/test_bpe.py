@@ -8,7 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakelayers.llm.bpe_coding import build_lexicon, count_words, decode_ids, encode_texts, load_tokenizer, tokenizer_file
+from lakelayers.llm.bpe_coding import (
+    build_lexicon,
+    count_words,
+    decode_ids,
+    encode_texts,
+    load_tokenizer,
+    tokenizer_file,
+)
 from lakelayers.llm.byte_bpe import ByteBpe, chunks_of
 from lakelayers.llm.library_encoder import LibraryEncoder
 from lakelayers.llm.queries import bpe_round_trip
@@ -92,7 +99,8 @@ def test_endings_with_equal_outputs_are_stored_once(tmp_path):
 
 @pytest.mark.parametrize("learned_from", [0, 100])
 def test_texts_round_trip_with_any_lexicon(spark, library_tokenizer, learned_from):
-    texts = [*ODD_TEXTS, "It's a <|endoftext|> test,  isn't it?\n", " ".join(prose(1, 300)), "".join(prose(2, 3000))] * 2
+    sentence = "It's a <|endoftext|> test,  isn't it?\n"
+    texts = [*ODD_TEXTS, sentence, " ".join(prose(1, 300)), "".join(prose(2, 3000))] * 2
     docs = table(spark, "text string, ids string, word int", *((text, "old", 7) for text in texts))
     tokenizer = load_tokenizer(spark, tokenizer_file())
     lexicon = build_lexicon(docs.limit(learned_from), tokenizer, max_words=100)

@@ -8,7 +8,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def store(spark, folder, texts: list) -> None:
     sources = ("hot", "hot", "hot", "hot", "cold", None)
-    rows = [(n, text, None, sources[n % 6], None if text is None else len(text), "mine") for n, text in enumerate(texts)]
+    rows = [(n, text, None, sources[n % 6], len(text or ""), "mine") for n, text in enumerate(texts)]
     table(spark, DOCUMENTS, *rows, *rows[:2]).write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
 
@@ -33,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_to
     assert len(kept_words) == 61 and cut.where("n_chars != length(text)").isEmpty()
     assert bag(mixed) < bag(cut) and bag(mixed, "source")["hot",] < bag(cut, "source")["hot",]
     assert bag(mixed, "source")["cold",] == bag(cut, "source")["cold",]
-    wanted = {doc_id: (library_tokenizer.encode(text).ids, True, "mine") for doc_id, text in by_id(mixed, "text").items()}
+    wanted = {n: (library_tokenizer.encode(text).ids, True, "mine") for n, text in by_id(mixed, "text").items()}
     assert by_id(encoded, "ids", "round_trip", "kept") == wanted
 
 

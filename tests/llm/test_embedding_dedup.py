@@ -56,7 +56,7 @@ def test_large_groups_cut_into_blocks_count_each_link_once(spark):
 
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [2.0]), (23, [2.0]), (24, [-1.0])]
+    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), *[(23, [2.0])] * 2, (24, [-1.0])]
     rows = [(*row, "old") for row in (*enumerate(unusable), *usable, (None, [2.0]))]
     vectors = table(spark, "vec_id bigint, embedding array<double>, n_links string", *rows)
     alone = [(node, 0, node, True) for node in (*range(len(unusable)), 22, 24, None)]

@@ -59,12 +59,13 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
 
 def test_a_host_outvotes_a_page_whose_side_box_is_longer_than_its_article(spark):
     def page(number: int, article: str) -> str:
-        return f"<div class='story story-{number}'><p>{article}</p></div><div class='box'><p>Also on this site</p></div>"
+        return f"<div class='story story-{number}'><p>{article}</div><div class='box'><p>Also on this site</div>"
 
     articles = [STORY, STORY, STORY, "Brief.", ""]
     rows = [(number, f"http://News.example.org/{number}", page(number, text)) for number, text in enumerate(articles)]
-    rows += [(5, "http://news.example.org/5", "<section>Other template</section>"), (6, "http://b.org/", page(6, "Brief."))]
-    found = by_id(extract_main_text(table(spark, "page_id bigint, url string, html string", *rows)), "text", "by_consensus")
+    rows += [(5, "http://news.example.org/5", "<section>Other template"), (6, "http://b.org/", page(6, "Brief."))]
+    pages = table(spark, "page_id bigint, url string, html string", *rows)
+    found = by_id(extract_main_text(pages), "text", "by_consensus")
     wanted = {number: (text, True) for number, text in enumerate(articles)}
     assert found == wanted | {5: ("Other template", False), 6: ("Also on this site", False)}
 

@@ -55,7 +55,7 @@ def test_a_large_source_spans_tasks_and_the_order_does_not_depend_on_them(spark)
 
 
 def test_null_unnamed_weightless_and_absent_sources(spark):
-    rows = [(1, "a", None, 1), (1, "a", None, 1), (None, None, "", 2), (2, "other", "x" * 200_000, 3), (3, "off", "", 4)]
+    rows = [*[(1, "a", None, 1)] * 2, (None, None, "", 2), (2, "other", "x" * 200_000, 3), (3, "off", "", 4)]
     docs = table(spark, "doc_id bigint, source string, position string, row int", *rows)
     mixed = mix_sources(docs, {"a": 1, None: 1, "off": 0, "absent": 5}).collect()
     assert bag(mixed) == bag(rows[:4]) and [row.source == "a" for row in mixed] == [True, False, True, False]

@@ -25,7 +25,8 @@ def test_corrected_estimates_are_unbiased(size, common):
 def test_disjoint_sets_collide_as_often_as_expected():
     left, right = sketched_pairs(4000, 1500, 0)
     collisions = ((left == right) & (left < 2**15)).sum(axis=1).mean()
-    assert collisions == pytest.approx(hyperminhash.expected_collisions(np.array([1500]), np.array([1500]))[0], rel=0.25)
+    [expected] = hyperminhash.expected_collisions(np.array([1500]), np.array([1500]))
+    assert collisions == pytest.approx(expected, rel=0.25)
 
 
 @pytest.mark.parametrize("size", [9, 90, 900])

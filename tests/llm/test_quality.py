@@ -51,7 +51,8 @@ def test_forward_backward_gives_the_gradient_of_the_likelihood():
     def likelihood(at: np.ndarray) -> float:
         paths, total = list(product([0, 1], repeat=5)), 0.0
         for gains, truth in zip(lines @ at[:-1], labels):
-            total += path_score(gains, truth, at[-1]) - np.logaddexp.reduce([path_score(gains, p, at[-1]) for p in paths])
+            scores = [path_score(gains, path, at[-1]) for path in paths]
+            total += path_score(gains, truth, at[-1]) - np.logaddexp.reduce(scores)
         return total
 
     slopes = [(likelihood(values + step) - likelihood(values - step)) / 2e-5 for step in 1e-5 * np.eye(3)]
@@ -62,7 +63,8 @@ def test_a_short_line_follows_its_neighbours_and_the_content_share_decides(spark
     def menu(seed: int) -> str:
         return "\n".join(" | ".join(prose((seed, line), 12)) for line in range(2))
 
-    texts = [f"{menu(1)}\nMore\n{menu(2)}\n\n{paragraphs(1, 2)}\nLess\n{paragraphs(2, 2)}", f"{menu(1)}\nFine text it is."]
+    mostly_prose = f"{menu(1)}\nMore\n{menu(2)}\n\n{paragraphs(1, 2)}\nLess\n{paragraphs(2, 2)}"
+    texts = [mostly_prose, f"{menu(1)}\nFine text it is."]
     found = by_id(assess_quality(documents(spark, texts)), "boilerplate_lines", "base_failed", "kept")
     assert found == {0: ([0, 1, 2, 3, 4], False, True), 1: ([0, 1], False, False)}
 

@@ -64,7 +64,7 @@ def test_sample_digests_equal_those_from_all_windows(spark, sample_data):
 
 
 def test_layout_and_other_columns_stay_and_emptied_documents_go(spark):
-    untouched = [(1, "a b c", "x", 1), (1, "a b c", "x", 1), (None, "a b c", None, None), (2, "A b c", "", 2), (5, None, "", 3)]
+    untouched = [*[(1, "a b c", "x", 1)] * 2, (None, "a b c", None, None), (2, "A b c", "", 2), (5, None, "", 3)]
     rows = [*untouched, (2, "é\n\na  b\tc d\ne", "y", 4), (3, " a b c ", "z", 5)]
     docs = table(spark, "doc_id bigint, text string, n_words string, row int", *rows)
     assert bag(drop_repeats(docs, 3)) == bag([*untouched, (2, "é\n\nd\ne", "y", 4)])

@@ -34,7 +34,12 @@ def test_the_longest_rule_decides_and_else_the_vocabulary(spark):
 
 @pytest.mark.parametrize(
     "url, terms",
-    [("essex.org/alphabet/uploads", []), ("sex", ["sex"]), ("bet365_Poker-bets", ["bet", "bets", "poker"]), ("ébet", [])],
+    [
+        ("essex.org/alphabet/uploads", []),
+        ("sex", ["sex"]),
+        ("bet365_Poker-bets", ["bet", "bets", "poker"]),
+        ("ébet", []),
+    ],
 )
 def test_terms_count_only_between_boundaries(url, terms):
     assert SPAM_VOCABULARY.terms_in(url) == terms

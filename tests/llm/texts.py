@@ -15,7 +15,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\x00", "a\xa0b\u2003c \x1f d",
 def prose(seed: object, length: int) -> list[str]:
     """Invented words that two seeds hardly share."""
     draw = random.Random(str(seed))
-    return ["".join(draw.choices("bdfgklmnprst", k=2) + draw.choices("aeiou", k=2) + draw.choices("lnrs")) for _ in range(length)]
+    letters = ("bdfgklmnprst", "bdfgklmnprst", "aeiou", "aeiou", "lnrs")
+    return ["".join(draw.choices(choice)[0] for choice in letters) for _ in range(length)]
 
 
 def paragraphs(seed: object, lines: int = 5) -> str:
@@ -67,7 +68,8 @@ def near_duplicates_by_hand(texts: dict, width: int, percent: int = 80) -> dict:
     sets = {}
     for doc_id, text in texts.items():
         words = [word.encode().lower() for word in words_of(text)]
-        sets[doc_id] = {hash(tuple(words[first : first + width])) for first in range(max(len(words) - width + 1, bool(words)))}
+        firsts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {hash(tuple(words[first : first + width])) for first in firsts}
 
     def linked(left: set, right: set) -> bool:
         small, large = sorted((len(left), len(right)))
