@@ -4,7 +4,7 @@ from lakelayers.operators.latest import Versioning
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.load import TableLoad
 from lakelayers.plans.monitor import MonitorSpec, follow_logs, refresh_report
-from lakelayers.plans.run import RefreshFailed, refresh_tables, run
+from lakelayers.plans.run import RefreshFailed, RefreshSkipped, refresh_tables, run
 from lakelayers.plans.spec import Layer, RawLayer, TableSpec
 from lakelayers.sources.landing import Landing, RowStream
 from lakelayers.streaming.ingest import Redeliveries
@@ -17,6 +17,7 @@ __all__ = [
     "RawLayer",
     "Redeliveries",
     "RefreshFailed",
+    "RefreshSkipped",
     "RowStream",
     "TableLoad",
     "TableSpec",

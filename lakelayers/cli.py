@@ -14,7 +14,7 @@ from lakelayers.functions.rule_names import CHECKED_LAYERS
 from lakelayers.operators import suggestions
 from lakelayers.operators.latest import DEFAULT_SEQUENCE
 from lakelayers.plans.lake import Lake
-from lakelayers.plans.load import REFRESHABLE_LAYERS
+from lakelayers.plans.load import REFRESHABLE_LAYERS, TableLoad
 from lakelayers.plans.monitor import MonitorSpec
 from lakelayers.plans.run import run
 from lakelayers.plans.spec import TableSpec
@@ -48,14 +48,20 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--root", required=True, help="the lake's folder or URI")
     lake.add_argument("--schema", required=True, help="the catalog schema to publish to")
 
-    refresh = commands.add_parser("default", parents=[lake], help="refresh the registered tables")
-    refresh.add_argument("--tables", default="lakelayers.plans.ledger:TABLES", help="MODULE:NAME of the definitions")
-    refresh.add_argument("--only", nargs="+", metavar="TABLE", help="refresh just these tables")
+    tables = argparse.ArgumentParser(add_help=False, parents=[lake])
+    tables.add_argument("--tables", default="lakelayers.plans.ledger:TABLES", help="MODULE:NAME of the definitions")
+    tables.add_argument("--only", nargs="+", metavar="TABLE", help="take just these tables")
+
+    refresh = commands.add_parser("default", parents=[tables], help="refresh the registered tables")
     refresh.add_argument("--layers", nargs="+", choices=REFRESHABLE_LAYERS, default=CHECKED_LAYERS)
     refresh.add_argument("--full", action="store_true", help="reload from the landing files that are there now")
     refresh.add_argument("--concurrency", type=int, default=8, help="tables to refresh at a time")
     refresh.set_defaults(command=_refresh)
 
+    compact = commands.add_parser("compact", parents=[tables], help="free the raw tables of old, overwritten changes")
+    compact.add_argument("--up-to", required=True, help="the sequence value after which all changes stay")
+    compact.set_defaults(command=_compact)
+
     monitor = commands.add_parser("monitoring", parents=[lake], help="rebuild the daily quality report")
     monitor.add_argument("--jobs", nargs="+", default=CHECKED_LAYERS, help="the jobs whose logs are read")
     monitor.add_argument("--log-path", help="where the logs are, with {job_id} for a job, if not in the lake")
@@ -82,14 +88,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _refresh(arguments: argparse.Namespace) -> None:
+def _tables(arguments: argparse.Namespace) -> Sequence[TableSpec]:
     tables: Sequence[TableSpec] = pkgutil.resolve_name(arguments.tables)
     if arguments.only:
         if unknown := set(arguments.only) - {spec.name for spec in tables}:
             raise SystemExit(f"not registered in {arguments.tables}: {', '.join(sorted(unknown))}")
         tables = [spec for spec in tables if spec.name in arguments.only]
+    return tables
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
     options = {"layers": arguments.layers, "full": arguments.full, "concurrency": arguments.concurrency}
-    run(_lake(arguments), "default", tables, **options)
+    run(_lake(arguments), "default", _tables(arguments), **options)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    for spec in _tables(arguments):
+        TableLoad(_lake(arguments), spec).compact(arguments.up_to)
 
 
 def _monitor(arguments: argparse.Namespace) -> None:

@@ -1,11 +1,12 @@
 """Expressions that identify and compare rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakelayers.functions.json_text import exact_json
 from lakelayers.functions.names import column, columns
@@ -41,12 +42,12 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*parts, *(part.isNull() for part in parts))
 
 
-def content_digest(names: Sequence[str]) -> Column:
-    """128 bits of the SHA-256 of the named values. Column order and added null columns do not change it.
+def content_digest(fields: Iterable[T.StructField]) -> Column:
+    """128 bits of the SHA-256 of those columns. Their order, added null columns and wider numbers do not change it.
 
     Among a trillion different rows, the chance that any two share a digest is about 1 in 10**15.
     """
-    return F.unhex(F.substring(F.sha2(exact_json(F.struct(*columns(sorted(names)))), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(exact_json(_plain_struct(column, fields)), 256), 1, 32))
 
 
 def differing_fields(old: Column, new: Column, names: Sequence[str]) -> Column:
@@ -58,3 +59,29 @@ def normalized_code(code: Column) -> Column:
     """The code without surrounding spaces and with ASCII letters, and only those, in upper case."""
     lower = "abcdefghijklmnopqrstuvwxyz"
     return F.translate(F.trim(code), lower, lower.upper())
+
+
+def _plain_struct(get: Callable[[str], Column], fields: Iterable[T.StructField]) -> Column:
+    ordered = sorted(fields, key=lambda field: field.name)
+    return F.struct(*(_plain(get(field.name), field.dataType).alias(field.name) for field in ordered))
+
+
+def _plain(value: Column, data_type: T.DataType) -> Column:
+    """The value with each number in it as a text that does not depend on the number's type."""
+    match data_type:
+        case T.StructType():
+            return F.when(value.isNotNull(), _plain_struct(value.getField, data_type))
+        case T.ArrayType():
+            return F.transform(value, lambda item: _plain(item, data_type.elementType))
+        case T.MapType():
+            return F.transform_values(value, lambda _, item: _plain(item, data_type.valueType))
+        case T.IntegralType():
+            return value.cast("string")
+        case T.DecimalType():
+            without_zeros = F.regexp_replace(value.cast("string"), r"(?:\.0*|(\.\d*[1-9])0*)(?=E|$)", "$1")
+            return F.when(value == 0, "0").otherwise(without_zeros)
+        case T.FractionalType():
+            number, decimal = value.cast("double"), T.DecimalType(38, 18)
+            fits = number.try_cast(decimal).cast("double") == number
+            return F.when(fits, _plain(number.try_cast(decimal), decimal)).otherwise(number.cast("string"))
+    return value

@@ -29,6 +29,13 @@ def state_as_of(changes: DataFrame, versioning: Versioning, cutoff: Column) -> D
     )
 
 
+def compacted(changes: DataFrame, versioning: Versioning, cutoff: object) -> DataFrame:
+    """All changes after the sequence value ``cutoff``, and of each key's other changes only the newest."""
+    sequence = column(versioning.sequence)
+    recent = F.coalesce(sequence > F.lit(str(cutoff)).cast(changes.select(sequence).schema[0].dataType), F.lit(False))
+    return changes.where(recent).union(latest_per_key(changes.where(~recent), versioning, settle_ties=True))
+
+
 def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """One row per key and sequence value, with ``valid_from``, ``valid_to`` and ``version_no``.
 

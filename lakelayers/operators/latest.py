@@ -1,18 +1,23 @@
 """The current state of a change feed: the newest whole row per key (slowly changing dimension type 1)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.functions.json_text import exact_json
-from lakelayers.functions.keys import as_key
+from lakelayers.functions.keys import as_key, whole_key
 from lakelayers.functions.names import column, columns, quoted
 from lakelayers.functions.paths import FILE_NAME
 from lakelayers.operators.skew import top_per_group
 
 DEFAULT_SEQUENCE = "modifiedon"
+REPLACED = "_replaced"
+
+Ties = Literal["win", "lose", "by_content"]
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,11 @@ class Versioning:
         """The columns that rank versions, most significant first."""
         return (self.sequence, *self.tie_break)
 
+    @property
+    def compared(self) -> tuple[str, ...]:
+        """All columns that decide which row is current."""
+        return (*self.keys, *self.order)
+
     def rank(self) -> Column:
         """A struct that compares greater for the newer of two versions."""
         return F.struct(*columns(self.order))
@@ -56,6 +66,24 @@ def latest_per_key(changes: DataFrame, versioning: Versioning, *, settle_ties: b
     return top_per_group(changes, versioning.keys, newest_first, 1, "_version").drop("_version")
 
 
+def winning_changes(
+    stored: DataFrame, changes: DataFrame, versioning: Versioning, ties: Ties, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The changes that are newer than the stored row of their key, or have a new key.
+
+    ``REPLACED`` holds the ``carried`` columns of that stored row, and is null for a new key. Both sides
+    have the same columns. Only the stored rows of changed keys are joined, and unless ties go ``by_content``
+    only their key and ordering columns are read. Another file alone never wins by content.
+    """
+    key = whole_key(versioning.keys).alias("_key")
+    content = _content_order(changes.drop(FILE_NAME), versioning) if ties == "by_content" else []
+    rank = F.struct(*columns(versioning.order), *content)
+    rivals = stored.select(key, rank.alias("_rank"), F.struct(*columns(carried)).alias(REPLACED))
+    met = changes.select("*", key).join(rivals.join(changes.select(key), "_key", "left_semi"), "_key", "left")
+    newer = rank >= F.col("_rank") if ties == "win" else rank > F.col("_rank")
+    return met.where(F.col("_rank").isNull() | newer).drop("_key", "_rank")
+
+
 def _content_order(changes: DataFrame, versioning: Versioning) -> list[str | Column]:
     """The other columns by name, and last the file, which says nothing about the record."""
     ranked = {*versioning.keys, *versioning.order}

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakelayers.functions.names import quoted
-from lakelayers.functions.rule_names import CHECKED_LAYERS
+from lakelayers.functions.rule_names import CHECKED_LAYERS, dataset_name
 from lakelayers.operators.unions import labelled_union
-from lakelayers.sources.event_log import EventLog
+from lakelayers.sources.event_log import EventLog, Outbox
 from lakelayers.tables import catalog
 from lakelayers.tables.files import Location, SavedState
 from lakelayers.tables.scratch import scratch_folder
@@ -64,6 +64,10 @@ class Lake:
         """The event log of one job, such as ``bronze``."""
         return EventLog(self.spark, f"{self.root}/_system/logs/{job_id}")
 
+    def outbox(self, layer: str, table: str) -> Outbox:
+        """Where one layer of a table keeps its events until they are in that layer's log."""
+        return Outbox(self.log(layer), dataset_name(layer, table), self.folder(table, f"state/outbox-{layer}"))
+
     def events(self) -> DataFrame:
         """Everything that the bronze and the silver job have logged, with the job in ``log_name``."""
         return labelled_union({job_id: self.log(job_id).read() for job_id in CHECKED_LAYERS}, "log_name")
@@ -72,15 +76,32 @@ class Lake:
         """The dataset's full name, quoted for SQL."""
         return f"{quoted(self.schema)}.{quoted(dataset)}"
 
+    def create_schema(self) -> None:
+        """Create the catalog schema unless it exists. The lake's jobs touch no other."""
+        catalog.create_schema(self.spark, self.schema, f"{self.root}/_system/schema")
+
+    def replace(self, path: str, rows: DataFrame) -> None:
+        """Replace the rows in one of the lake's folders. If computing them fails, the earlier ones stay."""
+        self.create_schema()
+        catalog.replace_folder(rows, path, self.schema)
+
     def publish(self, dataset: str, path: str, columns: T.StructType, quality: str) -> None:
         """Make a written folder readable by name, tagged with its quality."""
-        catalog.create_schema(self.spark, self.schema, f"{self.root}/_system/schema")
+        self.create_schema()
         catalog.publish(self.spark, self.catalog_name(dataset), path, columns, {QUALITY_TAG: quality})
 
     def is_published(self, dataset: str) -> bool:
         """Whether the catalog knows the dataset."""
         return self.spark.catalog.tableExists(self.catalog_name(dataset))
 
+    def has(self, dataset: str) -> bool:
+        """Whether the dataset is published, or is a layer that has been written to its end at least once."""
+        layer, _, table = dataset.partition("_")
+        if self.is_published(dataset):
+            return True
+        files = Location(self.spark, self.folder(table, layer)).names() if layer in CHECKED_LAYERS else []
+        return any(not name.startswith(("_", ".")) for name in files)
+
     def quality(self, dataset: str) -> str | None:
         """The quality tag of a dataset, if it is published."""
         if not self.is_published(dataset):
@@ -91,13 +112,15 @@ class Lake:
         """A dataset by name. A layer that a catalog without a metastore has forgotten is published again."""
         layer, _, table = dataset.partition("_")
         if layer in CHECKED_LAYERS and not self.is_published(dataset):
-            path = self.folder(table, layer)
-            self.publish(dataset, path, self.spark.read.parquet(path).schema, layer)
+            # The type of a partition column cannot be told from its folders' names.
+            path, saved = self.folder(table, layer), self.progress(table).load().get(f"{layer}_columns")
+            columns = T.StructType.fromJson(saved) if saved else self.spark.read.parquet(path).schema
+            self.publish(dataset, path, columns, layer)
         return self.spark.table(self.catalog_name(dataset))
 
     def finished_table(self, dataset: str) -> DataFrame:
-        """Like ``table``, for building on: a layer whose last write did not finish is refused."""
+        """Like ``table``, for building on: a layer whose last refresh failed is refused."""
         layer, _, table = dataset.partition("_")
         if layer in CHECKED_LAYERS and self.progress(table).load().get(layer, {}).get("writing"):
-            raise RuntimeError(f"{dataset} is half written; refresh it before whatever is built on it")
+            raise RuntimeError(f"{dataset} may be stale or half written; refresh it before whatever is built on it")
         return self.table(dataset)

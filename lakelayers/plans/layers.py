@@ -1,6 +1,7 @@
 """Writing a bronze or silver layer: transform, flag duplicates, check, store and publish."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +13,8 @@ from lakelayers.operators.duplicates import ROW_COUNT, with_row_count
 from lakelayers.operators.rules import RuleCount, Rules, count_rules, split_by_rules, write_checked
 from lakelayers.plans.lake import Lake
 from lakelayers.plans.spec import TableSpec
-from lakelayers.tables.partitioned import KEY_PARTITION, in_partitions, partition_last, write_partitions
+from lakelayers.tables.partitioned import Partitions
+from lakelayers.tables.scratch import staged
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ def write_layer(
     below: DataFrame,
     *,
     counted_by: Sequence[str] = (),
-    partitions: Sequence[int] | None = None,
+    partitions: DataFrame | None = None,
 ) -> CheckedLayer:
     """Replace a layer with the stored rows ``below`` it, transformed and with their ``row_count``.
 
@@ -38,35 +40,39 @@ def write_layer(
     anew, unless the rows pass through unchanged and were ``counted_by`` this layer's key already.
     The layer's own rules are counted over all rows, including those that go to the quarantine.
 
+    A transform is computed once. If it or a rule fails, the layer and its quarantine keep their rows.
     If ``partitions`` are given only those are replaced, and the whole layer is then checked.
     """
     settings, keys = spec.layer(layer), spec.checked_keys(layer)
-    in_part = partitions is not None
-    if in_part:
-        below = in_partitions(below, partitions)
+    layout = Partitions.of(spec.partition_by) if spec.partition_by else None
 
     def store(dataset: str, folder: str, quality: str, content: DataFrame, rules: Rules) -> list[RuleCount]:
         path = lake.folder(spec.name, folder)
-        if spec.partition_by and KEY_PARTITION in content.columns:
-            content = partition_last(content)
-            counts = write_checked(content, rules, partial(write_partitions, path=path, keep_others=in_part))
+        if layout and layout.name in content.columns:
+            content = layout.last(content)
+            counts = write_checked(content, rules, partial(layout.replace, path=path, chosen=partitions))
         else:
-            counts = write_checked(content, rules, lambda checked: checked.write.parquet(path, mode="overwrite"))
+            counts = write_checked(content, rules, partial(lake.replace, path))
         lake.publish(dataset, path, content.schema, quality)
         return counts
 
-    rows = below.drop(FILE_NAME) if layer == "silver" else below
+    rows = below if partitions is None else layout.only(below, partitions)
+    rows = rows.drop(FILE_NAME) if layer == "silver" else rows
     set_aside = []
-    if settings.transform:
-        rows = settings.transform(rows.drop(ROW_COUNT), *map(lake.finished_table, settings.inputs))
-    if settings.quarantine:
-        rows, failing = split_by_rules(rows.drop(ROW_COUNT), settings.rules)
-        quarantine = quarantine_name(layer, spec.name)
-        set_aside = store(quarantine, f"{layer}_quarantine", "quarantine", failing, settings.rules)
-    if settings.changes_rows or keys != tuple(counted_by):
-        rows = with_row_count(rows, keys, expect_unique=keys == spec.keys)
-    kept = store(dataset_name(layer, spec.name), layer, layer, rows, spec.rules(layer))
-    return recheck_layer(lake, spec, layer) if in_part else _checked(spec, layer, kept, set_aside)
+    with ExitStack() as stack:
+        if settings.transform:
+            transformed = settings.transform(rows.drop(ROW_COUNT), *map(lake.finished_table, settings.inputs))
+            rows = stack.enter_context(staged(transformed))
+        if settings.quarantine:
+            # Trying the rules first keeps one that fails from leaving a new quarantine beside an old layer.
+            count_rules(rows, settings.rules).collect()
+            rows, failing = split_by_rules(rows.drop(ROW_COUNT), settings.rules)
+            quarantine = quarantine_name(layer, spec.name)
+            set_aside = store(quarantine, f"{layer}_quarantine", "quarantine", failing, settings.rules)
+        if settings.changes_rows or keys != tuple(counted_by):
+            rows = with_row_count(rows, keys, expect_unique=keys == spec.keys)
+        kept = store(dataset_name(layer, spec.name), layer, layer, rows, spec.rules(layer))
+    return _checked(spec, layer, kept, set_aside) if partitions is None else recheck_layer(lake, spec, layer)
 
 
 def recheck_layer(lake: Lake, spec: TableSpec, layer: str) -> CheckedLayer:

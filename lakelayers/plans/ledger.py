@@ -14,6 +14,8 @@ from lakelayers.streaming.ingest import Redeliveries
 # Changes made at the same moment are ordered by the source's row version, then by their export.
 ENTRIES = TableSpec("entries", keys=["first_id", "second_id"], tie_break=["rev", "source_uri"])
 ACCOUNTS = TableSpec("accounts", keys=["id"], tie_break=["rev", "source_uri"])
+METERS = TableSpec("meters", keys=["id"], tie_break=["rev", "source_uri"])
+METERS_BY_SITE = replace(METERS, landing=Landing(folder_columns="site string"), partition_by="site")
 
 # What the entry point refreshes unless it is given other tables.
 TABLES = (ENTRIES, ACCOUNTS)
@@ -86,7 +88,27 @@ def with_account_details(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(entries, details, ["account_id"]).fillna({"account_found": False})
 
 
+def of_known_accounts(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The entries whose account exists."""
+    known = accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("account_found")).distinct()
+    return lookup_join(entries, known, ["account_id"]).where("account_found").drop("account_found")
+
+
+def with_balances(accounts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every account with the summed ``amount`` of its entries, which is null if it has none."""
+    balances = entries.groupBy(F.col("account_id").alias("id")).agg(F.sum("amount").alias("amount"))
+    return accounts.join(balances, "id", "left")
+
+
 BILLABLE_ENTRIES = replace(ENTRIES, raw=RawLayer(clean_entry_codes), silver=Layer(billable_entries))
 ENRICHED_ENTRIES = replace(ENTRIES, silver=Layer(with_account_details, inputs=["bronze_accounts"]))
 QUARANTINED_ENTRIES = replace(ENTRIES, silver=Layer(rules=ENTRY_RULES, quarantine=True))
 DEDUPLICATED_ENTRIES = replace(ENTRIES, raw=RawLayer(redeliveries=Redeliveries(ignoring=["source_uri", "arrival"])))
+
+# Balances are built on entries, and those on accounts. A refresh finds that order by itself.
+DEPENDENT_TABLES = (
+    replace(ACCOUNTS, name="balances", silver=Layer(with_balances, inputs=["silver_entries"])),
+    ACCOUNTS,
+    replace(ENTRIES, silver=Layer(of_known_accounts, inputs=["silver_accounts"])),
+    METERS,
+)

@@ -2,7 +2,8 @@
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,14 @@ from lakelayers.functions.keys import key_not_null
 from lakelayers.functions.paths import FILE_NAME
 from lakelayers.functions.rule_names import CHECKED_LAYERS, LAYERS, dataset_name
 from lakelayers.operators.duplicates import ROW_COUNT
+from lakelayers.operators.history import compacted
+from lakelayers.operators.latest import Versioning
 from lakelayers.operators.unions import union_all
 from lakelayers.plans.lake import QUALITY_TAG, Lake
 from lakelayers.plans.layers import CheckedLayer, recheck_layer, write_layer
 from lakelayers.plans.run_log import RunLog
 from lakelayers.plans.spec import TableSpec
+from lakelayers.sources.event_log import Outbox
 from lakelayers.sources.landing import open_landing
 from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.ingest import CHANGE_DIGEST, CHANGE_PERIOD, ingest
@@ -26,6 +30,7 @@ from lakelayers.tables.append import AppendTable
 from lakelayers.tables.files import Location
 from lakelayers.tables.keyed import KeyedTable
 from lakelayers.tables.partitioned import PartitionedKeyedTable
+from lakelayers.tables.schemas import check_comparable
 
 logger = logging.getLogger(__name__)
 
@@ -38,11 +43,15 @@ class TableLoad:
 
     All progress is stored with the table, so any process can carry on from where another stopped,
     and every step is safe to repeat. Only one process may load a given table at a time.
+
+    With ``defer_logs`` its events wait in their outboxes, for a caller that writes many tables' at once.
     """
 
-    def __init__(self, lake: Lake, spec: TableSpec):
+    def __init__(self, lake: Lake, spec: TableSpec, *, defer_logs: bool = False):
+        lake.create_schema()
         self.lake = lake
         self.spec = spec
+        self._defer_logs = defer_logs
         self._progress = lake.progress(spec.name)
         self._open(self._progress.load().get("generation", 0))
 
@@ -63,19 +72,25 @@ class TableLoad:
         check_layers(layers, full=full)
         if full:
             self._start_over()
-        if "raw" in layers and "bronze" not in layers:
-            self.ingest()
         wanted = [layer for layer in CHECKED_LAYERS if layer in layers]
-        return self._refresh_checked(wanted, run_time) if wanted else {}
+        with self._logging():
+            if "raw" in layers and "bronze" not in layers:
+                self._ingest()
+            return self._refresh_checked(wanted, run_time) if wanted else {}
 
     def ingest(self) -> None:
         """Append the rows of new landing files to the raw table."""
-        spark, spec = self.lake.spark, self.spec
-        if spec.raw.source:
-            source = spec.raw.source(spark)
-        else:
-            source = open_landing(spark, self.lake.landing_folder(spec.name), spec.landing, self._state_path("schema"))
-        ingest(source, self.raw, self._raw_rows)
+        with self._logging():
+            self._ingest()
+
+    def compact(self, cutoff: object) -> None:
+        """Free the raw table of the changes up to ``cutoff``, a sequence value, that others up to it overwrite.
+
+        Later changes all stay. The state at the cut-off and after it can still be rebuilt, and loading
+        goes on where it was.
+        """
+        if self.raw.exists():
+            self.raw.thin(lambda changes: compacted(changes, self._versioning(changes), cutoff))
 
     def upsert(self) -> None:
         """Merge all raw batches that the current state has not seen, in one pass over it."""
@@ -121,7 +136,8 @@ class TableLoad:
         if spec.partition_by:
             self.current = PartitionedKeyedTable(spark, self._state_path("scd1"), spec.keys, spec.partition_by)
         else:
-            self.current = KeyedTable(spark, self._state_path("scd1"), spec.keys, buckets=spec.buckets)
+            path = self._state_path("scd1")
+            self.current = KeyedTable(spark, path, spec.keys, buckets=spec.buckets, database=self.lake.schema)
 
     def _state_path(self, name: str) -> str:
         return self.lake.folder(self.spec.name, f"state/generation-{self._generation}/{name}")
@@ -132,26 +148,68 @@ class TableLoad:
         self._progress.save(generation=self._generation + 1, **former)
         self._open(self._generation + 1)
 
+    @contextmanager
+    def _logging(self) -> Iterator[None]:
+        try:
+            yield
+        finally:
+            if not self._defer_logs:
+                Outbox.deliver(self.lake.outbox(layer, self.spec.name) for layer in REFRESHABLE_LAYERS)
+
+    def _ingest(self) -> None:
+        spark, spec = self.lake.spark, self.spec
+        if spec.raw.source:
+            source = spec.raw.source(spark)
+        else:
+            folder = self.lake.landing_folder(spec.name)
+            source = open_landing(spark, folder, spec.landing, self._state_path("schema"), spec.versioning)
+        ingest(source, self.raw, self._raw_rows, lambda lines: self._run().skipped_lines(lines, self.raw.last_batch()))
+
     def _raw_rows(self, decoded: DataFrame) -> DataFrame:
         settings = self.spec.raw
         rows = self.spec.landing.raw_rows(decoded)
         if settings.transform:
             rows = settings.transform(rows)
+        check_comparable(self.raw.columns(), rows.schema, self.spec.versioning.compared)
         if settings.redeliveries:
             rows = settings.redeliveries.unseen(rows, self.raw, self.spec.sequence)
         return rows
 
+    def _versioning(self, changes: DataFrame) -> Versioning:
+        """An inferred column of a text source that has had no value yet is null everywhere, and breaks no tie."""
+        spec = self.spec
+        if spec.landing.schema or not spec.landing.is_text:
+            return spec.versioning
+        return replace(spec.versioning, tie_break=tuple(name for name in spec.tie_break if name in changes.columns))
+
     def _merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        # A hinted column that no file has had yet is null everywhere, and so breaks no tie.
-        awaited = self.spec.landing.hinted_types().keys() - set(changes.columns)
-        tie_break = tuple(name for name in self.spec.tie_break if name not in awaited)
-        upsert(self.current, changes, replace(self.spec.versioning, tie_break=tie_break), batch_id=batch_id)
+        upsert(self.current, changes, self._versioning(changes), batch_id=batch_id)
 
-    def _refresh_checked(self, layers: Sequence[str], run_time: dt.datetime | None) -> dict[str, CheckedLayer]:
+    def _run(self, run_time: dt.datetime | None = None) -> RunLog:
         # The count advances only at the end, so a restart continues the run that it interrupts.
         progress = self._progress.load()
-        finished, attempt = progress.get("refreshes", 0), progress.get("failures", 0) + 1
-        run = RunLog(self.lake, self.spec, finished + 1, attempt, run_time)
+        return RunLog(self.lake, self.spec, progress.get("refreshes", 0) + 1, progress.get("failures", 0) + 1, run_time)
+
+    def _refresh_checked(self, layers: Sequence[str], run_time: dt.datetime | None) -> dict[str, CheckedLayer]:
+        """A run that has logged counts is finished from what it stored. Whatever is newer makes the next run."""
+        run = self._run(run_time)
+        logged = [layer for layer in CHECKED_LAYERS if run.has_logged(layer)]
+        if not logged:
+            return self._complete(run, layers)
+        try:
+            checked = self._complete(run, [] if "silver" in logged else [name for name in layers if name != "bronze"])
+        except Exception:
+            # Only another bronze table can cure a silver layer that fails on the stored one.
+            if "bronze" not in layers or not (self.spec.bronze.changes_rows or self._is_bronze_behind()):
+                raise
+            logger.exception("%s: run %d ends without its silver layer", self.spec.name, run.refresh)
+            self._complete(run, [])
+        else:
+            if "bronze" not in layers or not self._is_bronze_behind():
+                return {layer: checked.get(layer) or recheck_layer(self.lake, self.spec, layer) for layer in layers}
+        return self._complete(self._run(run_time), layers)
+
+    def _complete(self, run: RunLog, layers: Sequence[str]) -> dict[str, CheckedLayer]:
         builders = {"bronze": self._build_bronze, "silver": self._build_silver}
         checked = {}
         try:
@@ -161,20 +219,25 @@ class TableLoad:
                     return checked
                 checked[layer] = result
         except Exception:
-            self._progress.save(failures=attempt)
+            self._progress.save(failures=run.attempt)
             raise
-        self._progress.save(refreshes=finished + 1, failures=0)
+        self._progress.save(refreshes=run.refresh, failures=0)
         return checked
 
+    def _is_bronze_behind(self) -> bool:
+        self._ingest()
+        self.upsert()
+        return self._progress.load().get("bronze", {}).get("built_from") != _origin(self.current)
+
     def _build_bronze(self) -> CheckedLayer | None:
-        self.ingest()
+        self._ingest()
         self.upsert()
         current = self.current if self.current.exists() else self._emptied()
         if current is None:
             return None
         rows = current.read()
         self.lake.publish(dataset_name("scd1", self.spec.name), current.snapshot_path(), rows.schema, "bronze")
-        return self._build("bronze", rows, {"state": current.path, "version": current.version()})
+        return self._build("bronze", rows, _origin(current))
 
     def _build_silver(self) -> CheckedLayer | None:
         built = self._progress.load().get("bronze", {})
@@ -189,24 +252,22 @@ class TableLoad:
         ``origin`` names the version of the current state that the rows ``below`` are a copy of. A
         transform may depend on anything, so a layer with one has no origin and is always written.
         """
-        origin = None if self.spec.layer(layer).changes_rows else origin
-        built = self._progress.load().get(layer, {})
-        stale = self._stale_partitions(layer, built, origin)
-        if stale == []:
+        keys, built = self.spec.checked_keys(layer), self._progress.load().get(layer, {})
+        copy_of = None if self.spec.layer(layer).changes_rows else origin
+        reusable = copy_of and built.get("origin") and tuple(built["keys"]) == keys and self._is_stored(layer)
+        if reusable and built["origin"] == copy_of:
             return recheck_layer(self.lake, self.spec, layer)
+        stale = self._stale_partitions(keys, built["origin"], copy_of) if reusable else None
         # Replacing some partitions leaves the others valid, so a restart need not redo those.
-        self._progress.save(**{layer: (built if stale else {}) | {"writing": True}})
+        self._progress.save(**{layer: ({} if stale is None else built) | {"writing": True}})
         checked = write_layer(self.lake, self.spec, layer, below, counted_by=counted_by, partitions=stale)
-        self._progress.save(**{layer: {"origin": origin, "keys": self.spec.checked_keys(layer)}})
+        columns = self.table(layer).schema.jsonValue() if self.spec.partition_by else None
+        built = {"origin": copy_of, "built_from": origin, "keys": keys}
+        self._progress.save(**{layer: built, f"{layer}_columns": columns})
         return checked
 
-    def _stale_partitions(self, layer: str, built: dict, origin: dict | None) -> list[int] | None:
-        """The partitions that changed since the layer was ``built``; ``None`` if all of it must be written."""
-        keys, earlier = self.spec.checked_keys(layer), built.get("origin")
-        if not (origin and earlier and tuple(built["keys"]) == keys and self._is_stored(layer)):
-            return None
-        if earlier == origin:
-            return []
+    def _stale_partitions(self, keys: Sequence[str], earlier: dict, origin: dict) -> DataFrame | None:
+        """The partitions that changed since an ``earlier`` origin; ``None`` if the whole layer must be written."""
         # Duplicates of any other key than the table's own may lie in different partitions.
         same_state = earlier["state"] == origin["state"] == self.current.path
         if self.spec.partition_by and same_state and keys == self.spec.keys:
@@ -233,3 +294,7 @@ def check_layers(layers: Sequence[str], *, full: bool) -> None:
         raise ValueError(f"layers must be among {REFRESHABLE_LAYERS}, not {layers!r}")
     if full and "bronze" not in layers:
         raise ValueError("a full refresh must include the bronze layer")
+
+
+def _origin(current: KeyedTable) -> dict:
+    return {"state": current.path, "version": current.version()}

@@ -1,5 +1,6 @@
 """The monitoring jobs: from the event logs to the daily quality report, alerts and status tables."""
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,9 +11,10 @@ from lakelayers.functions.rule_names import CHECKED_LAYERS
 from lakelayers.operators.events import FLOW_PROGRESS, rule_results
 from lakelayers.operators.reports import RULE, daily_report
 from lakelayers.plans.lake import Lake
-from lakelayers.sources.event_log import read_event_logs
+from lakelayers.sources.event_log import read_event_logs, utc_now
 from lakelayers.streaming import monitors
 from lakelayers.tables.catalog import check_name
+from lakelayers.tables.files import SavedState
 from lakelayers.tables.keyed import KeyedTable
 
 REPORT_TABLE = "data_quality_log"
@@ -67,7 +69,7 @@ def refresh_report(lake: Lake, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
     events = work_table(lake.spark, spec.log_paths(lake), spec.event_type, report=spec.name, log_format=spec.log_format)
     report = daily_report(rule_results(events, spec.event_type))
     path = lake.report_folder(spec.name)
-    in_report_order(report).write.parquet(path, mode="overwrite")
+    lake.replace(path, in_report_order(report))
     lake.publish(spec.name, path, report.schema, "bronze")
     return lake.table(spec.name)
 
@@ -76,12 +78,15 @@ def follow_logs(lake: Lake) -> None:
     """Update and publish the four ``live_`` monitoring tables from the lake's new events alone.
 
     ``refresh_report`` parses every event ever logged. This parses only those logged since the last
-    call, so it can run every few minutes. It does nothing until both jobs have logged something.
+    call, and lists no day folder from before it, so it can run every few minutes. It does nothing until
+    both jobs have logged something.
     """
     logs = [lake.log(job_id) for job_id in CHECKED_LAYERS]
     if not all(log.exists() for log in logs):
         return
-    bronze, silver = (log.stream() for log in logs)
+    # One day's margin covers writers whose clock is behind, or that name a file just before midnight.
+    progress, yesterday = SavedState(lake.spark, lake.report_folder("_live")), utc_now().date() - dt.timedelta(days=1)
+    bronze, silver = (log.stream(progress.load().get("since", "")) for log in logs)
     events = bronze.union(silver)
     daily_tables = {
         "live_quality_log": partial(monitors.update_daily_report, events),
@@ -93,9 +98,10 @@ def follow_logs(lake: Lake) -> None:
         with_day_last = lake.spark.read.schema(update(path).schema).parquet(path)
         lake.publish(name, path, with_day_last.schema, "bronze")
 
-    board = KeyedTable(lake.spark, lake.report_folder("live_rule_status"), RULE)
-    monitors.update_status_board(events, board.path)
+    board = KeyedTable(lake.spark, lake.report_folder("live_rule_status"), RULE, database=lake.schema)
+    monitors.update_status_board(events, board.path, lake.schema)
     lake.publish("live_rule_status", board.snapshot_path(), board.columns(), "bronze")
+    progress.save(since=yesterday.isoformat())
 
 
 def in_report_order(report: DataFrame) -> DataFrame:

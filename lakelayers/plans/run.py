@@ -4,19 +4,28 @@ import datetime as dt
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from graphlib import TopologicalSorter
+from itertools import batched
 
 from pyspark import inheritable_thread_target
 
 from lakelayers.functions.rule_names import CHECKED_LAYERS, table_of
 from lakelayers.plans.lake import Lake
-from lakelayers.plans.load import TableLoad, check_layers
+from lakelayers.plans.load import REFRESHABLE_LAYERS, TableLoad, check_layers
 from lakelayers.plans.monitor import MonitorSpec, follow_logs, refresh_report
 from lakelayers.plans.spec import TableSpec
+from lakelayers.sources.event_log import Outbox
 
 logger = logging.getLogger(__name__)
 
+# The events of this many tables go into one file of each log.
+_TABLES_PER_LOG_FILE = 200
+
+
+class RefreshSkipped(RuntimeError):
+    """A table was left as it is, because one that it reads, directly or not, has failed."""
+
 
 class RefreshFailed(RuntimeError):
     """Some tables could not be refreshed. ``errors`` holds the cause for each; the others are done."""
@@ -58,13 +67,17 @@ def refresh_tables(
     """Refresh the tables, several at a time so that small ones do not leave the cluster idle.
 
     A table whose layers read other tables' datasets waits for those tables. A failure stops only
-    its own table and those that read it, and is raised at the end.
+    its own table and those that read it, and is raised at the end. A cycle, or an input that neither
+    these tables nor the lake provide, is refused before anything is written.
     """
     check_layers(layers, full=full)
     repeated = [name for name, times in Counter(spec.name.lower() for spec in tables).items() if times > 1]
     if repeated:
         raise ValueError(f"tables are registered more than once: {repeated}")
     specs = {spec.name: spec for spec in tables}
+    made = {dataset for spec in tables for dataset in spec.datasets}
+    if unknown := sorted({name for spec in tables for name in spec.inputs if name not in made and not lake.has(name)}):
+        raise ValueError(f"these inputs are unknown: {unknown}")
     sources = {spec.name: _tables_read(spec) & specs.keys() for spec in tables}
     order = list(TopologicalSorter(sources).static_order())
     refreshes: dict[str, Future] = {}
@@ -72,9 +85,9 @@ def refresh_tables(
     def refresh(name: str) -> None:
         # Sources are submitted first, so waiting for them here cannot block the pool.
         if failed := sorted(source for source in sources[name] if refreshes[source].exception()):
-            raise RuntimeError(f"skipped, because it reads {failed}")
+            raise RefreshSkipped(f"skipped, because it reads {failed}")
         try:
-            TableLoad(lake, specs[name]).refresh(layers, full=full, run_time=run_time)
+            TableLoad(lake, specs[name], defer_logs=True).refresh(layers, full=full, run_time=run_time)
         except Exception:
             logger.exception("%s: the refresh failed", name)
             raise
@@ -82,6 +95,9 @@ def refresh_tables(
     with ThreadPoolExecutor(concurrency) as pool:
         for name in order:
             refreshes[name] = pool.submit(inheritable_thread_target(lake.spark)(refresh), name)
+        for names in batched(order, _TABLES_PER_LOG_FILE):
+            wait([refreshes[name] for name in names])
+            Outbox.deliver(lake.outbox(layer, name) for name in names for layer in REFRESHABLE_LAYERS)
     errors = {name: error for name, done in refreshes.items() if (error := done.exception())}
     if errors:
         raise RefreshFailed(errors) from next(iter(errors.values()))

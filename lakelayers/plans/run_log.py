@@ -25,10 +25,21 @@ class RunLog:
     attempt: int
     run_time: dt.datetime | None = None
 
+    def has_logged(self, layer: str) -> bool:
+        """Whether an attempt at this refresh has logged the layer's rule counts."""
+        return self.lake.outbox(layer, self.spec.name).last_step() >= self.refresh
+
+    def skipped_lines(self, lines: int, batch_id: int) -> None:
+        """Report, in the ``raw`` job's log, that a batch left out broken lines."""
+        logger.warning("%s: %d broken lines were skipped", self.spec.name, lines)
+        content = {"status": "RUNNING", "batch": batch_id, "metrics": {"num_skipped_lines": lines}}
+        skipped = Event(self._now(), "Broken lines were skipped.", content)
+        self.lake.outbox("raw", self.spec.name).put(stable_id(self.spec.name, self.refresh), [skipped])
+
     def logged(self, layer: str, build: Callable[[], CheckedLayer | None]) -> CheckedLayer | None:
-        """Build a layer, then log its inputs, start, rule counts and end in a single write."""
+        """Build a layer, then give its inputs, start, rule counts and end to its outbox in one step."""
         dataset = dataset_name(layer, self.spec.name)
-        log, run_id = self.lake.log(layer), stable_id(self.spec.name, self.refresh)
+        outbox, run_id = self.lake.outbox(layer, self.spec.name), stable_id(self.spec.name, self.refresh)
         definitions = self._definitions(layer)
         started = Event(self._now(), "Flow is starting.", {"status": "STARTING"})
         try:
@@ -36,13 +47,13 @@ class RunLog:
         except Exception as error:
             cause = f"{type(error).__name__}: {error}"
             failed = Event(self._now(), cause, {"status": "FAILED", "attempt": self.attempt})
-            log.append(dataset, run_id, [started, failed])
+            outbox.put(run_id, [started, failed])
             raise
         if checked:
             progress = {"status": "RUNNING", "metrics": {"num_output_rows": checked.rows}}
             counted = Event(self._now(), "Flow has been checked.", progress | quality_content(dataset, checked.counts))
             completed = Event(self._now(), "Flow has completed.", {"status": "COMPLETED"})
-            log.append(dataset, run_id, [*definitions, started, counted, completed])
+            outbox.put(run_id, [*definitions, started, counted, completed], step=self.refresh)
             logger.info("%s holds %d rows", dataset, checked.rows)
         return checked
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.functions.keys import as_key
-from lakelayers.functions.rule_names import CHECKED_LAYERS, key_rule_names
+from lakelayers.functions.rule_names import CHECKED_LAYERS, dataset_name, key_rule_names, quarantine_name
 from lakelayers.operators.latest import DEFAULT_SEQUENCE, Versioning
 from lakelayers.operators.rules import Rules, key_rules
 from lakelayers.sources.landing import Landing, Source
@@ -74,10 +74,10 @@ class TableSpec:
         raw: What its raw layer adds to the standard steps; ``bronze`` and ``silver`` likewise.
         buckets: A fixed number of buckets for the current-state table. By default it follows the
             size of the cluster and of the table.
-        partition_by: An integer SQL expression over the key, such as ``id DIV 100000000``. The
-            current state, bronze and silver get it as their column ``key_partition``, and a refresh
-            rewrites only the partitions that have changes. It replaces bucketing, and pays off
-            where changes cluster in a small part of the keys.
+        partition_by: A column, such as ``site``, or an integer SQL expression over the key, such as
+            ``id DIV 100000000``, which becomes the column ``key_partition``. The current state, bronze
+            and silver are partitioned by it, and a refresh rewrites only the partitions that change.
+            It replaces bucketing, and pays off where changes cluster in a small part of the table.
     """
 
     name: str
@@ -111,6 +111,12 @@ class TableSpec:
         """The further datasets that its layers read."""
         return (*self.bronze.inputs, *self.silver.inputs)
 
+    @property
+    def datasets(self) -> list[str]:
+        """The datasets that a refresh publishes."""
+        quarantines = [quarantine_name(layer, self.name) for layer in CHECKED_LAYERS if self.layer(layer).quarantine]
+        return [*(dataset_name(layer, self.name) for layer in ("scd1", *CHECKED_LAYERS)), *quarantines]
+
     def layer(self, name: str) -> Layer:
         """The settings of ``bronze`` or ``silver``."""
         return {"bronze": self.bronze, "silver": self.silver}[name]

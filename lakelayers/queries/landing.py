@@ -9,7 +9,7 @@ from lakelayers.operators import landing_audit
 from lakelayers.operators.unions import labelled_union
 from lakelayers.plans.ledger import ACCOUNTS, ENTRIES, TABLES
 from lakelayers.queries.inputs import ACCOUNT_COLUMNS, ENTRY_COLUMNS, feed
-from lakelayers.sources.inference import KnownFields, infer_json_fields
+from lakelayers.sources.inference import FieldCatalog
 from lakelayers.sources.stored import read_table
 from lakelayers.tables.scratch import scratch_folder
 
@@ -20,10 +20,10 @@ _RECORD_COLUMNS = {ENTRIES.name: ENTRY_COLUMNS, ACCOUNTS.name: ACCOUNT_COLUMNS}
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored schema of the JSON feed, extended by each delivery's own lines in turn."""
     lines = read_table(spark, data_dir, "landing_json")
-    known = KnownFields(spark, f"{scratch_folder(spark)}/schema")
-    for arrival in sorted(lines.select(F.collect_set("arrival")).first()[0]):
-        known.extend(infer_json_fields(lines.where(F.col("arrival") == arrival), F.col("body")), arrival)
-    return known.describe().withColumnRenamed("first_delivery", "first_arrival")
+    known = FieldCatalog(spark, scratch_folder(spark))
+    for arrival in sorted(lines.select(F.collect_set("arrival")).first()[0]) or [0]:
+        known.extend(lines.where(F.col("arrival") == arrival), F.col("body"), arrival)
+    return known.read().withColumnRenamed("first_delivery", "first_arrival")
 
 
 INFER_LANDING_SCHEMA_SQL = """

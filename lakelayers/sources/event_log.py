@@ -3,8 +3,10 @@
 import datetime as dt
 import hashlib
 import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from lakelayers.operators.events import FLOW_PROGRESS, of_type
 from lakelayers.operators.rules import RuleCount
 from lakelayers.operators.unions import union_all
 from lakelayers.sources.literals import literal_rows
-from lakelayers.tables.files import Location
+from lakelayers.tables.files import Location, SavedState, literal_pattern
 
 EVENT_COLUMNS = (
     "event_id bigint, timestamp timestamp_ntz, event_type string, run_id bigint, "
@@ -34,6 +36,10 @@ class Event:
         """The content as compact JSON text."""
         return json.dumps({self.event_type: self.content}, separators=(",", ":"), ensure_ascii=False)
 
+    def row(self, event_id: int, run_id: int, flow_name: str) -> tuple:
+        """The event as values of ``EVENT_COLUMNS`` that suit JSON."""
+        return event_id, _in_utc(self.timestamp), self.event_type, run_id, flow_name, self.message, self.details()
+
 
 def quality_content(dataset: str, counts: Iterable[RuleCount]) -> dict[str, Any]:
     """Rule counts in the shape that ``rule_results`` reads back."""
@@ -56,32 +62,29 @@ def stable_id(*parts: object) -> int:
 
 @dataclass(frozen=True)
 class EventLog:
-    """The log of one job. Many tables may append to it at once, since each entry has its own folder."""
+    """The log of one job: a folder for each day on which it wrote, with a file for each write.
+
+    A late event lies in the folder of the day it was written, so a reader never has to look back.
+    """
 
     spark: SparkSession
     path: str
 
+    def days(self) -> list[str]:
+        """The names of the day folders."""
+        return sorted(name for name in Location(self.spark, self.path).names() if not name.startswith("_"))
+
     def exists(self) -> bool:
         """Whether the job has ever logged anything."""
-        return Location(self.spark, self.path).exists()
+        return bool(self.days())
 
-    def append(self, flow_name: str, run_id: int, events: Sequence[Event], entry: object = None) -> None:
-        """Store events of one flow and run, unless a try of the same run has stored them already.
-
-        An entry is recognised by its flow, its run (or ``entry``, if given) and its content, but
-        not by its times. So a retry that finds the same counts adds nothing to the daily sums.
-        """
-        identity = stable_id(flow_name, run_id if entry is None else entry, [event.details() for event in events])
-        folder = f"{self.path}/{flow_name}/{identity:016x}"
-        if Location(self.spark, f"{folder}/_SUCCESS").exists():
-            return
-        # The last byte of an event's id is its place in the entry.
-        first_id = identity >> 8 << 8
-        rows = [
-            (event_id, _in_utc(event.timestamp), event.event_type, run_id, flow_name, event.message, event.details())
-            for event_id, event in enumerate(events, first_id)
-        ]
-        literal_rows(self.spark, rows, EVENT_COLUMNS).write.parquet(folder, mode="overwrite")
+    def write(self, name: str, rows: Iterable[Sequence]) -> None:
+        """Store rows of ``EVENT_COLUMNS`` as the file of that name, which appears whole or not at all."""
+        staging = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        with Location(self.spark, staging).working_folder():
+            literal_rows(self.spark, rows, EVENT_COLUMNS).write.parquet(staging, mode="append")
+            (part,) = (file for file in Location(self.spark, staging).names() if file.startswith("part-"))
+            Location(self.spark, f"{staging}/{part}").move_to(Location(self.spark, f"{self.path}/{name}"))
 
     def read(self) -> DataFrame:
         """All events; none if the job has never run."""
@@ -89,9 +92,64 @@ class EventLog:
             return literal_rows(self.spark, [], EVENT_COLUMNS)
         return self.spark.read.schema(EVENT_COLUMNS).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """The events as a stream that delivers each entry once."""
-        return self.spark.readStream.schema(EVENT_COLUMNS).parquet(self.path, recursiveFileLookup=True)
+    def stream(self, since: str = "") -> DataFrame:
+        """The events as a stream that delivers each file once. Day folders before ``since`` are not listed."""
+        days = ",".join(day for day in self.days() if day >= since) or since
+        folders = f"{literal_pattern(self.path)}/{{{days}}}" if since else self.path
+        reader = self.spark.readStream.schema(EVENT_COLUMNS)
+        return reader.parquet(folders, recursiveFileLookup=True)
+
+
+class Outbox:
+    """The events that one flow has given to a log, kept beside the flow's own state until they are in it.
+
+    Accepting a step's events and remembering that step is one save, so a retry can add nothing.
+    """
+
+    def __init__(self, log: EventLog, flow_name: str, path: str):
+        self.log = log
+        self._flow_name = flow_name
+        self._state = SavedState(log.spark, path)
+
+    def last_step(self) -> int:
+        """The greatest step whose events were accepted; -1 before the first."""
+        return self._state.load().get("step", -1)
+
+    def put(self, run_id: int, events: Sequence[Event], step: int | None = None) -> None:
+        """Accept events, unless they belong to a numbered step that has given its events before."""
+        last_step = self.last_step()
+        if step is not None and step <= last_step:
+            return
+        # The last byte of an event's id is its place among these events.
+        first_id = stable_id(self._flow_name, run_id, step, [event.details() for event in events]) >> 8 << 8
+        rows = [event.row(event_id, run_id, self._flow_name) for event_id, event in enumerate(events, first_id)]
+        self._state.save(rows=self.waiting() + rows, file=None, step=last_step if step is None else step)
+
+    def waiting(self) -> list[Sequence]:
+        """The accepted events that are not in the log yet."""
+        state = self._state.load()
+        if state.get("file") and Location(self.log.spark, f"{self.log.path}/{state['file']}").exists():
+            return []
+        return state.get("rows", [])
+
+    @staticmethod
+    def deliver(outboxes: Iterable["Outbox"]) -> None:
+        """Write all waiting events, as one file for each log.
+
+        Each outbox notes the file's name first. After a failure, whether that file exists tells whether
+        its events must be written again.
+        """
+        by_log: dict[str, dict[Outbox, list[Sequence]]] = {}
+        for outbox in outboxes:
+            if rows := outbox.waiting():
+                by_log.setdefault(outbox.log.path, {})[outbox] = rows
+        for waiting in by_log.values():
+            name = f"{utc_now().date()}/{uuid.uuid4().hex}.parquet"
+            for outbox in waiting:
+                outbox._state.save(file=name)
+            next(iter(waiting)).log.write(name, chain.from_iterable(waiting.values()))
+            for outbox in waiting:
+                outbox._state.save(rows=[], file=None)
 
 
 def read_event_logs(

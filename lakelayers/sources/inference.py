@@ -1,79 +1,80 @@
 """Inferring the fields of JSON lines, and remembering a source's fields between runs."""
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.functions.json_text import json_fields
-from lakelayers.sources.literals import literal_rows
-from lakelayers.tables.files import SavedState
+from lakelayers.tables.keyed import KeyedTable
+from lakelayers.tables.scratch import staged
 
-MAX_FIELDS = 20_000
+# Objects with more names than this, or whose distinct shapes take more characters to describe, use their
+# names as data. They are loaded whole as JSON text, and not as a struct with a field for each name.
+MAX_NESTED_FIELDS = 1000
+MAX_SHAPE_CHARS = 250_000
 
+# The kinds of value, as ``schema_of_variant`` names them, that each type holds.
+_OUTER_TYPES = {
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+    "struct": ["OBJECT"],
+    "array": ["ARRAY"],
+}
 
-@dataclass(frozen=True)
-class SourceField:
-    """A top-level field of a text source. Its type is ``NullType`` until a value is seen."""
 
-    name: str
-    data_type: T.DataType
-    first_delivery: int
+class FieldCatalog:
+    """A table of the top-level fields that a JSON source has delivered, however many there are.
 
-
-class KnownFields:
-    """The fields that a text source has delivered so far. Names compare exactly; none is dropped."""
+    Names compare exactly and none is dropped. Only a value's outer kind is looked at.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._state = SavedState(spark, path)
-
-    def load(self) -> list[SourceField]:
-        """The stored fields, in the order in which they appeared."""
-        schema = T.StructType.fromJson({"fields": self._state.load().get("fields", [])})
-        return [SourceField(field.name, field.dataType, field.metadata["first_delivery"]) for field in schema]
-
-    def extend(self, arriving: dict[str, T.DataType], delivery: int) -> list[SourceField]:
-        """Add the fields of one delivery, widening known ones, and store the result."""
-        stored = self.load()
-        fields = {field.name: field for field in stored}
-        for name, data_type in arriving.items():
-            known = fields.get(name, SourceField(name, data_type, delivery))
-            fields[name] = replace(known, data_type=_common_type(known.data_type, data_type))
-        extended = list(fields.values())
-        if extended != stored:
-            self._state.save(fields=[_as_json(field) for field in extended])
-        return extended
-
-    def describe(self) -> DataFrame:
-        """One row per stored field: ``field_name``, ``data_type`` and ``first_delivery``."""
-        rows = [(field.name, _outer_type_name(field.data_type), field.first_delivery) for field in self.load()]
-        return literal_rows(self.spark, rows, "field_name string, data_type string, first_delivery int")
+        self._table = KeyedTable(spark, path, ["field_name"])
+
+    def extend(self, lines: DataFrame, text: Column, delivery: int) -> None:
+        """Merge in the fields of one delivery's lines that are one whole JSON object."""
+        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+        seen = _values(lines, text).select(F.col("name").alias("field_name"), kind.alias("kind")).distinct()
+        arriving = seen.select("field_name", F.array("kind").alias("kinds"), F.lit(delivery).alias("first_delivery"))
+        kinds = F.array_distinct(F.flatten(F.collect_list("kinds"))).alias("kinds")
+        first = F.min("first_delivery").alias("first_delivery")
+        self._table.merge(arriving, lambda fields: fields.groupBy("field_name").agg(kinds, first))
+
+    def read(self) -> DataFrame:
+        """``field_name``, ``data_type`` and ``first_delivery``. Mixed kinds and only nulls make a ``string``."""
+        kinds = F.array_remove("kinds", "VOID")
+        data_type = F.when(F.size(kinds) == 0, "string")
+        for name, allowed in _OUTER_TYPES.items():
+            data_type = data_type.when(F.size(F.array_except(kinds, F.lit(allowed))) == 0, name)
+        fields = self._table.read().withColumn("data_type", data_type.otherwise("string"))
+        return fields.select("field_name", "data_type", "first_delivery")
 
 
 def infer_json_fields(lines: DataFrame, text: Column) -> dict[str, T.DataType]:
-    """The type of every top-level field, from all lines that are one whole JSON object.
+    """The column type for every top-level field, from all lines that are one whole JSON object.
 
-    Integers within 64 bits are ``bigint`` and other numbers ``double``; values of different kinds
-    make a ``string``. Nothing is sampled, so a field on a single line is found.
+    Integers are ``bigint`` and other numbers ``double``; values of different kinds make a ``string``.
+    Nothing is sampled, so a field on a single line is found. Shapes are gathered by many tasks, and
+    only those of a field within ``MAX_SHAPE_CHARS`` are merged and fetched.
     """
-    kinds = (
-        lines.select(F.explode(json_fields(text)).alias("name", "value"))
-        .groupBy("name")
-        .agg(F.schema_of_variant_agg("value").alias("kind"))
-    )
-    return {row.name: _parsed_kind(row.kind) for row in sorted(field_rows(kinds))}
+    values = _values(lines, text).withColumn("shape", F.schema_of_variant("value"))
+    with staged(values.groupBy("name", "shape").agg(F.first("value").alias("example"))) as shapes:
+        sizes = shapes.groupBy("name").agg((F.sum(F.length("shape")) <= MAX_SHAPE_CHARS).alias("bounded"))
+        example = F.when(F.col("bounded"), F.col("example")).otherwise(F.lit("").cast("variant"))
+        kinds = shapes.join(sizes, "name").groupBy("name").agg(F.schema_of_variant_agg(example))
+        return {name: _bounded(_parsed_kind(kind)) for name, kind in sorted(kinds.collect())}
 
 
-def field_rows(fields: DataFrame) -> list[Row]:
-    """Fetch one row per field, refusing a source that has more fields than a table can hold."""
-    rows = fields.take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the source has more than {MAX_FIELDS} fields; declare its schema instead")
-    return rows
+def extended_fields(known: T.StructType, arriving: Mapping[str, T.DataType]) -> T.StructType:
+    """The known fields of a text source, widened where needed, and then the new ones. Names compare exactly."""
+    types = {field.name: field.dataType for field in known}
+    for name, data_type in arriving.items():
+        types[name] = _bounded(_common_type(types.get(name, T.NullType()), data_type))
+    return T.StructType([T.StructField(*field) for field in types.items()])
 
 
 def storable_type(data_type: T.DataType) -> T.DataType:
@@ -105,8 +106,21 @@ def column_names(fields: Iterable[str], *, preferred: Iterable[str], reserved: I
     return names
 
 
-def _outer_type_name(data_type: T.DataType) -> str:
-    return "string" if data_type == T.NullType() else data_type.simpleString().partition("<")[0]
+def _values(lines: DataFrame, text: Column) -> DataFrame:
+    return lines.select(F.explode(json_fields(text, kinds_only=True)).alias("name", "value"))
+
+
+def _bounded(data_type: T.DataType) -> T.DataType:
+    return data_type if _nested_fields(data_type) <= MAX_NESTED_FIELDS else T.StringType()
+
+
+def _nested_fields(data_type: T.DataType) -> int:
+    match data_type:
+        case T.ArrayType():
+            return _nested_fields(data_type.elementType)
+        case T.StructType():
+            return sum(1 + _nested_fields(field.dataType) for field in data_type)
+    return 0
 
 
 def _parsed_kind(kind: str) -> T.DataType:
@@ -124,14 +138,7 @@ def _common_type(known: T.DataType, arriving: T.DataType) -> T.DataType:
         case T.ArrayType(), T.ArrayType():
             return T.ArrayType(_common_type(known.elementType, arriving.elementType))
         case T.StructType(), T.StructType():
-            types = {field.name: field.dataType for field in known}
-            for field in arriving:
-                types[field.name] = _common_type(types.get(field.name, T.NullType()), field.dataType)
-            return T.StructType([T.StructField(*field) for field in types.items()])
+            return extended_fields(known, {field.name: field.dataType for field in arriving})
         case (T.LongType(), T.DoubleType()) | (T.DoubleType(), T.LongType()):
             return T.DoubleType()
     return known if known == arriving else T.StringType()
-
-
-def _as_json(field: SourceField) -> dict:
-    return T.StructField(field.name, field.data_type, metadata={"first_delivery": field.first_delivery}).jsonValue()

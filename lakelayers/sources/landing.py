@@ -2,24 +2,21 @@
 
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.functions.json_text import MICROSECOND_TIMES
 from lakelayers.functions.names import column
 from lakelayers.functions.paths import FILE_NAME, PATH_ANCHOR, file_name, folder_value
-from lakelayers.sources.inference import (
-    KnownFields,
-    column_names,
-    field_rows,
-    infer_json_fields,
-    storable_type,
-)
+from lakelayers.operators.latest import Versioning
+from lakelayers.sources.inference import column_names, extended_fields, infer_json_fields, storable_type
 from lakelayers.sources.lines import (
     FILE_URI,
     LINE,
@@ -32,8 +29,9 @@ from lakelayers.sources.lines import (
     decode_csv,
     decode_json,
 )
-from lakelayers.tables.files import Location, SavedState
-from lakelayers.tables.schemas import conform, merged_schema
+from lakelayers.sources.ordering import with_ordered_types
+from lakelayers.tables.files import Location, SavedState, literal_pattern
+from lakelayers.tables.schemas import check_comparable, conform, merged_schema
 from lakelayers.tables.scratch import materialize
 
 # Columns that describe a delivery and not the record; the raw layer drops them.
@@ -54,6 +52,7 @@ EXACT_READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "\
 
 # Unless told otherwise, Spark's CSV reader ignores a differing header and fills columns by position.
 _READER_DEFAULTS = {"recursiveFileLookup": "true", "enforceSchema": "false"}
+_FOOTER_READERS = 8
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -66,10 +65,11 @@ class Landing:
             line, which survives broken lines and differing headers, unless ``options`` are given.
         schema: Declared columns as DDL. Without it the schema is inferred from each batch of new
             files, stored, and extended as columns appear.
-        type_hints: Types, as DDL, for inferred JSON or CSV columns once they appear.
+        type_hints: Types, as DDL, for inferred JSON or CSV columns once they appear. Without
+            one, a sequence or tie-break column gets the number or time type of most of its values.
         options: Options for Spark's own reader of the format, such as ``sep`` or ``multiLine``.
         flag_malformed: Keep broken lines as rows of nulls with ``malformed`` true, and do not
-            skip them.
+            skip and count them.
         rescue: Keep JSON values that fit no declared column in ``_rescued_data``.
         folder_columns: Columns, as DDL, to fill from ``name=value`` folders on each file's path.
             Where Spark's own reader infers the schema, other such folders become text columns.
@@ -102,6 +102,11 @@ class Landing:
         """Whether lines are decoded one by one, and not by Spark's reader of the format."""
         return self.file_format in ("json", "csv") and not self.options
 
+    @property
+    def is_text(self) -> bool:
+        """Whether the files spell their values out, and so carry no column types."""
+        return self.file_format in ("json", "csv", "xml")
+
     def hinted_types(self) -> dict[str, T.DataType]:
         """The ``type_hints`` by column name."""
         return {hint.name: hint.dataType for hint in _columns(self.type_hints)}
@@ -121,21 +126,30 @@ class Source(Protocol):
     def stream(self) -> DataFrame | None:
         """The streaming input; ``None`` while there is no place to read from."""
 
-    def decode(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    def decode(self, batch: DataFrame) -> DataFrame | None:
         """One batch of the stream as typed rows with ``FILE_URI``; ``None`` if it has no columns."""
 
+    def skipped_lines(self) -> int:
+        """How many broken lines the last batch left out. It is known once that batch's rows are stored."""
+        return 0
 
-def open_landing(spark: SparkSession, folder: str, landing: Landing, schema_path: str) -> Source:
-    """The source that reads ``folder`` as ``landing`` says, keeping an inferred schema at ``schema_path``."""
+
+def open_landing(
+    spark: SparkSession, folder: str, landing: Landing, schema_path: str, versioning: Versioning
+) -> Source:
+    """The source that reads ``folder`` as ``landing`` says, keeping an inferred schema at ``schema_path``.
+
+    The columns of the ``versioning`` never get a type in which they would match or sort wrongly.
+    """
     if landing.by_line:
         reader = _JsonLines if landing.file_format == "json" else _CsvLines
     else:
         reader = _DeclaredFiles if landing.schema else _InferredFiles
-    return reader(spark, folder, landing, schema_path)
+    return reader(spark, folder, landing, schema_path, versioning)
 
 
 @dataclass(frozen=True)
-class RowStream:
+class RowStream(Source):
     """A source for any stream of typed rows. Their ``file_name`` is made from ``uri_column``, or is null."""
 
     rows: DataFrame
@@ -146,17 +160,24 @@ class RowStream:
         uri = column(self.uri_column) if self.uri_column else F.lit(None)
         return self.rows.withColumn(FILE_URI, uri.cast("string"))
 
-    def decode(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def decode(self, batch: DataFrame) -> DataFrame:
         """The batch as it is."""
         return batch
 
 
 @dataclass(frozen=True)
-class _Folder:
+class _Folder(Source):
     spark: SparkSession
     folder: str
     landing: Landing
     schema_path: str
+    versioning: Versioning
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        """Rows of a text format with proper types for the ordering columns that have no hint."""
+        names = [name for name in self.versioning.order if name not in self.landing.hinted_types()]
+        chosen = SavedState(self.spark, f"{self.schema_path}-order")
+        return with_ordered_types(rows, names, self.versioning.sequence, chosen)
 
     def _watch(self, file_format: str, schema: str, options: Mapping[str, str], *selected) -> DataFrame | None:
         if not Location(self.spark, self.folder).exists():
@@ -175,7 +196,7 @@ class _DeclaredFiles(_Folder):
     def stream(self) -> DataFrame | None:
         return self._watch(self.landing.file_format, self.landing.schema, self.landing.options, "*")
 
-    def decode(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def decode(self, batch: DataFrame) -> DataFrame:
         return batch
 
 
@@ -191,21 +212,23 @@ class _InferredFiles(_Folder):
         filters = {name: value for name, value in self.landing.options.items() if name.lower() == "pathglobfilter"}
         return self._watch("binaryFile", _FILE_LISTING, filters, "modificationTime", "path")
 
-    def decode(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    def decode(self, batch: DataFrame) -> DataFrame | None:
         paths = [file.path for file in sorted(batch.select("modificationTime", "path").collect())]
         if not paths:
             return None
         rows = self._with_folder_values(self._read(paths), paths)
+        if self.landing.is_text:
+            rows = self._in_order(rows)
         stored = SavedState(self.spark, self.schema_path)
         known = T.StructType.fromJson({"fields": stored.load().get("columns", [])})
-        schema = merged_schema(known, rows.drop(FILE_URI).schema)
+        schema = self._merged(known, rows.drop(FILE_URI).schema)
         if schema != known:
             stored.save(columns=schema.jsonValue()["fields"])
         return conform(rows, merged_schema(schema, rows.schema))
 
     def _read(self, paths: list[str]) -> DataFrame:
-        """Spark merges added columns but not widened types, so files are halved by age until they agree."""
-        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        """Spark merges added columns but not widened types, so files that disagree are read apart."""
+        patterns = list(map(literal_pattern, paths))
         reader = self.spark.read.options(**_READER_DEFAULTS, mergeSchema=True)
         try:
             rows = reader.load(patterns, self.landing.file_format, **self.landing.options)
@@ -214,10 +237,23 @@ class _InferredFiles(_Folder):
                 raise
         else:
             return rows.withColumn(FILE_URI, rows.metadataColumn("_metadata")["file_path"])
-        middle = len(paths) // 2
-        older, newer = self._read(paths[:middle]), self._read(paths[middle:])
-        schema = merged_schema(older.schema, newer.schema)
-        return conform(older, schema).union(conform(newer, schema))
+        parts = list(map(self._read, self._split(paths)))
+        schema = reduce(self._merged, (part.schema for part in parts))
+        return reduce(DataFrame.union, (conform(part, schema) for part in parts))
+
+    def _split(self, paths: list[str]) -> list[list[str]]:
+        """Parquet files by the schema in their footers. Other files are halved by age, until they agree."""
+        groups: dict[str, list[str]] = {}
+        if self.landing.file_format == "parquet":
+            with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+                schemas = pool.map(lambda path: Location(self.spark, path).parquet_schema(), paths)
+                for path, schema in zip(paths, schemas):
+                    groups.setdefault(schema, []).append(path)
+        return list(groups.values()) if len(groups) > 1 else [paths[: len(paths) // 2], paths[len(paths) // 2 :]]
+
+    def _merged(self, known: T.StructType, arriving: T.StructType) -> T.StructType:
+        check_comparable(known, arriving, self.versioning.compared)
+        return merged_schema(known, arriving)
 
     def _with_folder_values(self, rows: DataFrame, paths: list[str]) -> DataFrame:
         """A text column for each ``name=value`` folder that is neither dropped nor a column of the files."""
@@ -228,51 +264,75 @@ class _InferredFiles(_Folder):
         return rows.withColumns({name: folder_value(F.col(FILE_URI), name) for name in added})
 
 
+@dataclass(frozen=True)
 class _Lines(_Folder):
     """A stream of text lines, which splits large files over many tasks."""
 
+    _broken_lines: list[tuple[Observation, DataFrame]] = field(default_factory=list)
+
     def stream(self) -> DataFrame | None:
         line = F.rtrim("value", F.lit("\r")).alias(LINE)
         split_start = F.col("_metadata.file_block_start").alias("_split_start")
         return self._watch("text", "value string", {"lineSep": "\n"}, line, split_start)
 
-    def _inferred_columns(self, arriving: dict[str, T.DataType], batch_id: int) -> list[LineColumn]:
+    def skipped_lines(self) -> int:
+        if not self._broken_lines:
+            return 0
+        observation, decoded = self._broken_lines.pop()
+        try:
+            return observation.get["lines"]
+        except Py4JJavaError:
+            # Spark forgets an observation along with a stage that gave no rows.
+            return decoded.where(F.col(MALFORMED)).count()
+
+    def _inferred_columns(self, arriving: dict[str, T.DataType]) -> list[LineColumn]:
         """A field becomes a column once it has a hint or a value, so that nulls do not fix its type."""
-        fields = KnownFields(self.spark, self.schema_path).extend(arriving, batch_id)
-        hints = self.landing.hinted_types()
-        reserved = (FILE_NAME, FILE_URI, MALFORMED, "_fields")
-        names = column_names((f.name for f in fields), preferred=hints, reserved=reserved)
+        stored, hints = SavedState(self.spark, self.schema_path), self.landing.hinted_types()
+        known = T.StructType.fromJson({"fields": stored.load().get("fields", [])})
+        as_text = {name: T.StringType() for name in self.versioning.order if name in arriving}
+        fields = extended_fields(known, arriving | as_text)
+        valued = T.StructType([f for f in known if f.dataType != T.NullType() and f.name in self.versioning.keys])
+        check_comparable(valued, T.StructType([fields[name] for name in valued.names]), valued.names - hints.keys())
+        stored.save(fields=fields.jsonValue()["fields"])
+        names = column_names(fields.names, preferred=hints, reserved=(FILE_NAME, FILE_URI, MALFORMED, "_fields"))
         return [
-            LineColumn(f.name, names[f.name], hints.get(f.name, storable_type(f.data_type)), f.name not in hints)
+            LineColumn(f.name, names[f.name], hints.get(f.name, storable_type(f.dataType)), f.name not in hints)
             for f in fields
-            if f.name in hints or f.data_type != T.NullType()
+            if f.name in hints or f.dataType != T.NullType()
         ]
 
     def _kept(self, decoded: DataFrame) -> DataFrame:
-        return decoded if self.landing.flag_malformed else decoded.where(~F.col(MALFORMED)).drop(MALFORMED)
+        rows = decoded if self.landing.schema else self._in_order(decoded)
+        if self.landing.flag_malformed:
+            return rows
+        observation = Observation()
+        self._broken_lines[:] = [(observation, decoded)]
+        counted = rows.observe(observation, F.count_if(MALFORMED).alias("lines"))
+        return counted.where(~F.col(MALFORMED)).drop(MALFORMED)
 
 
 class _JsonLines(_Lines):
-    def decode(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    def decode(self, batch: DataFrame) -> DataFrame | None:
         if self.landing.schema:
             wanted = declared_columns(_columns(self.landing.schema))
         else:
-            wanted = self._inferred_columns(infer_json_fields(batch, F.col(LINE)), batch_id)
+            wanted = self._inferred_columns(infer_json_fields(batch, F.col(LINE)))
         return self._kept(decode_json(batch, wanted, rescue=self.landing.rescue)) if wanted else None
 
 
 class _CsvLines(_Lines):
-    def decode(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        # Straight after a file scan these ids follow line order and are the same in every attempt.
-        lines = batch.withColumn(POSITION, F.monotonically_increasing_id())
+    def decode(self, batch: DataFrame) -> DataFrame | None:
+        # Straight after a file scan these ids follow line order. The files are read only here, and the
+        # search for headers skips the stored lines that came from beyond a file's first split.
+        lines = materialize(batch.withColumn(POSITION, F.monotonically_increasing_id()))
         headers = csv_headers(lines.where(F.col("_split_start") == 0))
         if self.landing.schema:
             wanted = declared_columns(_columns(self.landing.schema))
         else:
             headers = materialize(headers)
             names = headers.select(F.posexplode("names")).groupBy("col").agg(F.min("pos").alias("pos"))
-            arriving = {name: T.StringType() for _, name in sorted(field_rows(names.select("pos", "col")))}
-            wanted = self._inferred_columns(arriving, batch_id)
+            in_order = sorted(names.select("pos", "col").collect())
+            wanted = self._inferred_columns({name: T.StringType() for _, name in in_order})
         return self._kept(decode_csv(lines, headers, wanted)) if wanted else None
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lakelayers.functions.rule_names import dataset_name, rule_name
 from lakelayers.operators.rules import RuleCount, Rules, count_rules, passes
-from lakelayers.sources.event_log import Event, EventLog, quality_content, utc_now
+from lakelayers.sources.event_log import Event, EventLog, Outbox, quality_content, utc_now
 from lakelayers.streaming.trigger import process_available
 
 
@@ -23,6 +23,7 @@ def check_stream(
 ) -> None:
     """Count the rules over the stream's new rows and log one event per batch, also if it is retried."""
     dataset = dataset_name(layer, table)
+    outbox = Outbox(log, dataset, f"{checkpoint}/outbox")
     verdict_columns = {rule_name(layer, table, name): f"rule_{index}" for index, name in enumerate(rules)}
     # Judging rows on the stream lets Spark read only the columns that the rules use.
     verdicts = stream.select(*map(passes, rules.values())).toDF(*verdict_columns.values())
@@ -30,6 +31,7 @@ def check_stream(
     def check(batch: DataFrame, batch_id: int) -> None:
         counts = [RuleCount(*result) for result in count_rules(batch, verdict_columns).collect()]
         event = Event(run_time or utc_now(), "Batch has been checked.", quality_content(dataset, counts))
-        log.append(dataset, run_id, [event], entry=("batch", batch_id))
+        outbox.put(run_id, [event], step=batch_id)
+        Outbox.deliver([outbox])
 
     process_available(verdicts, checkpoint, check)

@@ -24,12 +24,16 @@ _STRAGGLER_SHARE = 0.05
 _MAX_STRAGGLERS = 1_000_000
 
 
-def ingest(source: Source, raw: AppendTable, prepare: Callable[[DataFrame], DataFrame]) -> None:
-    """Append ``prepare`` of the source's new rows to the raw table."""
+def ingest(
+    source: Source, raw: AppendTable, prepare: Callable[[DataFrame], DataFrame], report_skipped: Callable[[int], None]
+) -> None:
+    """Append ``prepare`` of the source's new rows to the raw table, and report each batch that skips lines."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id != raw.last_batch() and (rows := source.decode(batch, batch_id)) is not None:
+        if batch_id != raw.last_batch() and (rows := source.decode(batch)) is not None:
             raw.append(prepare(rows), batch_id)
+            if skipped := source.skipped_lines():
+                report_skipped(skipped)
 
     if (stream := source.stream()) is not None:
         process_available(stream, raw.checkpoint, append)
@@ -53,7 +57,7 @@ class Redeliveries:
 
     def unseen(self, rows: DataFrame, raw: AppendTable, sequence: str) -> DataFrame:
         """One copy of each change in ``rows`` that ``raw`` does not hold yet."""
-        change = rows.drop(FILE_NAME, *self.ignoring).columns
+        change = rows.drop(FILE_NAME, *self.ignoring).schema
         marked = rows.withColumns({CHANGE_DIGEST: content_digest(change), CHANGE_PERIOD: self._period(rows, sequence)})
         new = top_per_group(marked, [CHANGE_DIGEST], [F.col(FILE_NAME)], 1, "_copy")
         if raw.exists():

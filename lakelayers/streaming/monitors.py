@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakelayers.functions.rule_names import rule_status
 from lakelayers.operators.events import COUNTERS, complete_results, completions, rule_results
 from lakelayers.operators.reports import CHECK, RULE, daily_report, daily_totals
+from lakelayers.operators.skew import SHARD, hub_shards
 from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.trigger import process_available
 from lakelayers.tables.daily import DailyTable
@@ -91,9 +92,9 @@ def update_failure_alerts(
     return update_by_day(slotted, path, "day", slot_totals, alerts).drop("day")
 
 
-def update_status_board(events: DataFrame, path: str) -> DataFrame:
+def update_status_board(events: DataFrame, path: str, database: str | None = None) -> DataFrame:
     """Keep every rule's newest result and the time it last failed. Order and repeats do not matter."""
-    board = KeyedTable(events.sparkSession, path, RULE)
+    board = KeyedTable(events.sparkSession, path, RULE, database=database)
     failures = F.col("failed_records")
     statuses = complete_results(events).select(
         *RULE,
@@ -126,7 +127,8 @@ def update_layer_handoffs(
 
     One without any is ``overdue``, until a late silver event corrects that. Time is cut into slots
     of the allowed delay, and a silver completion is offered to its own slot and the one before.
-    So completions meet in an equi-join on run and slot, and each day can be rebuilt alone.
+    So completions meet in an equi-join on run and slot, and each day can be rebuilt alone. A run with
+    very many completions in one slot is split over many tasks.
     """
     seconds = int(within.total_seconds())
 
@@ -144,11 +146,14 @@ def update_layer_handoffs(
         return stored.where(F.col("layer") == layer).select(*carried, *event).distinct()
 
     def matches(stored: DataFrame) -> DataFrame:
-        bronze = side(stored, "bronze", "day", "slot", "run_id", "flow_name")
-        silver = side(stored, "silver", F.col("slot").alias("silver_slot"), F.col("run_id").alias("silver_run"))
-        same_slot = (F.col("run_id") == F.col("silver_run")) & (F.col("slot") == F.col("silver_slot"))
+        meeting = F.struct("run_id", "slot").alias("meeting")
+        sides = side(stored, "bronze", "day", meeting, "run_id", "flow_name"), side(stored, "silver", meeting)
+        bronze, silver = hub_shards(*sides, "meeting", split_left=True)
+        silver = silver.withColumnsRenamed({"meeting": "silver_meeting", SHARD: "silver_shard"})
+        together = (F.col("meeting") == F.col("silver_meeting")) & (F.col(SHARD) == F.col("silver_shard"))
         in_time = F.col("silver_at").between(F.col("bronze_at"), F.col("bronze_at") + F.lit(within))
-        matched = bronze.join(silver, same_slot & in_time, "left").drop("slot", "silver_slot", "silver_run")
+        matched = bronze.join(silver, together & in_time, "left")
+        matched = matched.drop("meeting", SHARD, "silver_meeting", "silver_shard")
         return matched.withColumn("overdue", F.col("silver_at").isNull())
 
     both = slotted(bronze_events, "bronze", 1).union(slotted(silver_events, "silver", 2))

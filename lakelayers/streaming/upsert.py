@@ -4,20 +4,74 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lakelayers.operators.latest import Versioning, latest_per_key
+from lakelayers.operators.latest import REPLACED, Versioning, latest_per_key, winning_changes
 from lakelayers.streaming.trigger import process_available
-from lakelayers.tables.keyed import KeyedTable
+from lakelayers.tables.keyed import KeyedTable, Reducer
+from lakelayers.tables.partitioned import PartitionedKeyedTable
+from lakelayers.tables.schemas import check_comparable, conform, merged_schema
+from lakelayers.tables.scratch import staged
+
+# Nearly every delivery has news among any so many of its rows, and their keys can be broadcast.
+_PROBE_ROWS = 1000
 
 
 def upsert(table: KeyedTable, changes: DataFrame, versioning: Versioning, *, batch_id: int | None = None) -> None:
     """Insert new keys, replace rows by newer versions, and add any new columns.
 
-    The stored row competes with the changes on equal terms, so a late, older change loses and
-    applying the same changes again alters nothing.
+    The stored row competes with the changes on equal terms, so a late, older change loses. If no change
+    wins, nothing is written. A partitioned table rewrites only the partitions that gain or lose a row.
     """
-    table.merge(changes, partial(latest_per_key, versioning=versioning, settle_ties=True), batch_id=batch_id)
+    newest = partial(latest_per_key, versioning=versioning, settle_ties=True)
+    table.finish_merge()
+    changes = table.placed(changes)
+    if not (table.exists() and _fits(table, changes, versioning)):
+        table.merge(changes, newest, batch_id=batch_id)
+    elif isinstance(table, PartitionedKeyedTable):
+        _upsert_partitions(table, conform(changes, table.columns()), versioning, newest, batch_id)
+    elif _any_wins(table.read(), conform(changes, table.columns()), versioning, newest):
+        table.merge(changes, newest, batch_id=batch_id)
+    else:
+        table.skip(batch_id)
 
 
 def upsert_stream(table: KeyedTable, changes: DataFrame, versioning: Versioning) -> None:
     """Upsert whatever the stream has delivered since the last call."""
     process_available(changes, table.checkpoint, lambda batch, _: upsert(table, batch, versioning))
+
+
+def _fits(table: KeyedTable, changes: DataFrame, versioning: Versioning) -> bool:
+    """Whether the table's columns hold the changes as they are. If not, all its files must be written anew."""
+    known = table.columns()
+    check_comparable(known, changes.schema, versioning.compared)
+    return merged_schema(known, changes.schema, rounding=True).simpleString() == known.simpleString()
+
+
+def _any_wins(stored: DataFrame, changes: DataFrame, versioning: Versioning, newest: Reducer) -> bool:
+    """An exact answer from the cheapest test that gives one. Only a replay needs the stored values read."""
+    if not winning_changes(stored, changes.limit(_PROBE_ROWS), versioning, "lose").isEmpty():
+        return True
+    if winning_changes(stored, latest_per_key(changes, versioning), versioning, "win").isEmpty():
+        return False
+    return not winning_changes(stored, newest(changes), versioning, "by_content").isEmpty()
+
+
+def _upsert_partitions(
+    table: PartitionedKeyedTable, changes: DataFrame, versioning: Versioning, newest: Reducer, batch_id: int | None
+) -> None:
+    """Narrow the partitions down by key and ordering columns, and only then compare whole rows in them."""
+    name = table.partitions.name
+
+    def affected(winners: DataFrame) -> DataFrame:
+        left = winners.where(f"{REPLACED} IS NOT NULL").select(f"{REPLACED}.*")
+        return table.partitions.holding(winners.select(name).union(left))
+
+    with (
+        staged(newest(changes)) as latest,
+        staged(winning_changes(table.around(latest), latest, versioning, "win", [name])) as contenders,
+    ):
+        stored = table.partitions.only(table.read(), affected(contenders))
+        with staged(winning_changes(stored, contenders.drop(REPLACED), versioning, "by_content", [name])) as winners:
+            if winners.isEmpty():
+                table.skip(batch_id)
+            else:
+                table.merge(winners.drop(REPLACED), newest, batch_id=batch_id, touched=affected(winners))

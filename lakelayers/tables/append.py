@@ -1,13 +1,17 @@
 """An append-only table that takes each batch of a stream exactly once."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelayers.tables.files import SavedState, checkpoint_of
-from lakelayers.tables.schemas import conform, merged_schema
+from lakelayers.tables.files import Location, SavedState, checkpoint_of
+from lakelayers.tables.schemas import conform, grown_schema
+
+_BATCH = "raw_batch_number"
 
 
 class AppendTable:
@@ -15,8 +19,8 @@ class AppendTable:
 
     A batch counts only once its number is saved, which happens after its files are complete. A
     batch that failed before that is written again, and one that is offered again after that is
-    skipped. Old files are never rewritten: they are read under the schema of their time and
-    widened on the way.
+    skipped. Only ``thin`` rewrites old files. Otherwise they are read under the schema of
+    their time and widened on the way.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, tags: Mapping[str, str] | None = None):
@@ -42,6 +46,11 @@ class AppendTable:
         """The tags stored with the table."""
         return self._state.load().get("tags", {})
 
+    def columns(self) -> T.StructType:
+        """The schema of the rows; empty before the first batch."""
+        spans = self._state.load().get("spans")
+        return _schema(spans[-1]) if spans else T.StructType()
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as that batch, unless it is stored already."""
         state = self._state.load()
@@ -52,11 +61,11 @@ class AppendTable:
             raise ValueError(f"{self.path} holds batch {last_batch} and cannot take the earlier batch {batch_id}")
         spans = state.get("spans", [])
         known = _schema(spans[-1]) if spans else T.StructType()
-        schema = merged_schema(known, rows.schema)
+        schema = grown_schema(known, self.read, rows)
         conform(rows, schema).write.parquet(self._folder(batch_id), mode="overwrite")
 
         # A span is a series of consecutive batches that share a schema.
-        if spans and schema == known and batch_id == last_batch + 1:
+        if spans and schema == known and batch_id == last_batch + 1 and "folder" not in spans[-1]:
             spans[-1]["last"] = batch_id
         else:
             spans.append({"first": batch_id, "last": batch_id, "schema": schema.jsonValue()})
@@ -74,11 +83,30 @@ class AppendTable:
                 parts.append(conform(self.spark.read.schema(_schema(span)).parquet(*folders), schema))
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
 
+    def thin(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table's contents by ``keep`` of its rows, which then count as its newest batch.
+
+        The table reads from a copy of those rows while its own folder is overwritten with them, so it is
+        whole wherever this stops. The feeding stream's progress is not touched.
+        """
+        last, schema, copy = self.last_batch(), self.columns(), f"{self.path}/thinned-{uuid.uuid4().hex}"
+        span = {"first": last, "last": last, "schema": schema.jsonValue()}
+        with Location(self.spark, copy).working_folder(keep_on_error=True):
+            keep(self.read()).write.parquet(copy, mode="append")
+            self._state.save(spans=[span | {"folder": copy}])
+            kept = self.read()
+            writer = kept.withColumn(_BATCH, F.lit(last)).write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/batches", mode="overwrite", partitionBy=_BATCH)
+            # Without any rows, the batch has no folder yet.
+            kept.write.parquet(self._folder(last), mode="ignore")
+            self._state.save(spans=[span])
+
     def _folders(self, span: dict, after: int) -> list[str]:
-        return [self._folder(batch_id) for batch_id in range(max(span["first"], after + 1), span["last"] + 1)]
+        batch_ids = range(max(span["first"], after + 1), span["last"] + 1)
+        return [span.get("folder") or self._folder(batch_id) for batch_id in batch_ids]
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id}"
+        return f"{self.path}/batches/{_BATCH}={batch_id}"
 
 
 def _schema(span: dict) -> T.StructType:

@@ -5,10 +5,13 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.functions.names import quoted, sql_text
+from lakelayers.sources.literals import no_rows
+from lakelayers.tables.files import Location
 
 
 def check_name(name: str, kind: str) -> None:
@@ -48,18 +51,41 @@ def table_tag(spark: SparkSession, name: str, tag: str) -> str | None:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(tag)
 
 
-def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+def replace_folder(rows: DataFrame, path: str, database: str) -> None:
+    """Replace the folder's rows, but only once all new ones are written.
+
+    A plain overwrite empties the folder first. A partition is instead written to a staging folder and
+    exchanged at the end, so for this one write the folder is declared to be the only partition of a table.
+    """
+    spark, written, slot = rows.sparkSession, Observation(), f"staging_{uuid.uuid4().hex}"
+    if not Location(spark, path).exists():
+        rows.write.parquet(path)
+        return
+    staging = f"{path.rpartition('/')[0]}/_{slot}"
+    with Location(spark, staging).working_folder(), _passing_entry(spark, database) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({_column_list(rows.schema)}) USING parquet PARTITIONED BY ({slot} int) "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {sql_text(staging)}"
+        )
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION ({slot} = 0) LOCATION {sql_text(path)}")
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.withColumn(slot, F.lit(0)).write.insertInto(name, overwrite=True)
+    if not written.get["rows"]:
+        no_rows(spark, rows.schema).write.parquet(path, mode="overwrite")
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int, database: str | None) -> None:
     """Replace the folder's rows, bucketed and sorted by the key."""
-    with _passing_entry(rows.sparkSession) as name:
+    with _passing_entry(rows.sparkSession, database) as name:
         writer = rows.write.bucketBy(buckets, *keys).sortBy(*keys)
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
 
 
 def read_bucketed(
-    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int
+    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int, database: str | None
 ) -> DataFrame:
     """Read a folder from ``write_bucketed`` so that grouping by its key needs no shuffle."""
-    with _passing_entry(spark) as name:
+    with _passing_entry(spark, database) as name:
         spark.sql(
             f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet "
             f"CLUSTERED BY ({', '.join(map(quoted, keys))}) INTO {buckets} BUCKETS "
@@ -69,9 +95,9 @@ def read_bucketed(
 
 
 @contextmanager
-def _passing_entry(spark: SparkSession) -> Iterator[str]:
-    """A table name for the length of one statement: Spark buckets only through its catalog."""
-    name = f"lakelayers_{uuid.uuid4().hex}"
+def _passing_entry(spark: SparkSession, database: str | None) -> Iterator[str]:
+    """A table name in that schema, or the current one, for what Spark does only through its catalog."""
+    name = f"{quoted(database or spark.catalog.currentDatabase())}.lakelayers_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

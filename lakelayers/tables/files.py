@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,7 +13,8 @@ class Location:
     """A file or folder, addressed by the same path or URI that Spark would be given."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self) -> str:
@@ -29,6 +33,16 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """The names of what lies directly in the folder; none if it does not exist."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)] if self.exists() else []
+
+    def move_to(self, target: "Location") -> None:
+        """Give the file another path, which must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self._path.toString()} to {target._path.toString()}")
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -37,6 +51,11 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_schema(self) -> str:
+        """The schema in a Parquet file's footer, as text."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._system.getConf(), self._path).getFileMetaData().getSchema().toString()
+
     def write_text(self, text: str) -> None:
         """Create or replace a small UTF-8 file."""
         self.write_bytes(text.encode())
@@ -51,10 +70,25 @@ class Location:
 
     def make_temporary_folder(self) -> None:
         """Create a folder that must not exist yet, and have it removed when Spark exits."""
+        self._make_new_folder()
+        self._system.deleteOnExit(self._path)
+
+    @contextmanager
+    def working_folder(self, *, keep_on_error: bool = False) -> Iterator[None]:
+        """Create a folder that must not exist yet, and remove it when the block ends."""
+        self._make_new_folder()
+        finished = False
+        try:
+            yield
+            finished = True
+        finally:
+            if finished or not keep_on_error:
+                self._system.delete(self._path, True)
+
+    def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
 
 
 class SavedState:
@@ -88,6 +122,11 @@ class SavedState:
         return max(documents, key=lambda document: document["number"])
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def checkpoint_of(spark: SparkSession, table_path: str, *, has_rows: bool) -> str:
     """The checkpoint folder of a table that a stream adds to.
 

@@ -11,7 +11,7 @@ from lakelayers.functions.keys import as_key
 from lakelayers.functions.names import columns
 from lakelayers.tables.catalog import read_bucketed, write_bucketed
 from lakelayers.tables.files import Location, SavedState
-from lakelayers.tables.schemas import conform, merged_schema
+from lakelayers.tables.schemas import conform, grown_schema
 
 Reducer = Callable[[DataFrame], DataFrame]
 
@@ -34,16 +34,26 @@ class KeyedTable:
     While the table is small, or smaller than its changes, both go through one shuffle together.
     Beyond that it is bucketed by key: only the changes are shuffled, and each task merges one
     bucket with its share of them. The number of buckets doubles as the table grows, at the cost
-    of one full shuffle. Giving ``buckets`` fixes their number from the first merge on.
+    of one full shuffle. Giving ``buckets`` fixes their number from the first merge on. Spark buckets
+    only through its catalog, so each such read or write has a passing entry in the schema ``database``.
     """
 
     partition_by: str | None = None
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], *, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        *,
+        buckets: int | None = None,
+        database: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = as_key(keys)
         self._fixed_buckets = buckets
+        self._database = database
         self._state = SavedState(spark, f"{path}/_table")
 
     @property
@@ -78,6 +88,15 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been merged into {self.path}")
         return self._rows(state)
 
+    def placed(self, changes: DataFrame) -> DataFrame:
+        """The changes with the columns that the table's layout adds, which are none here."""
+        return changes
+
+    def skip(self, batch_id: int | None) -> None:
+        """Record a batch that alters nothing. The version and all files stay."""
+        if batch_id is not None:
+            self._state.save(last_batch=batch_id)
+
     def merge(self, changes: DataFrame, one_per_key: Reducer, *, batch_id: int | None = None) -> None:
         """Replace the table with ``one_per_key`` of its rows and the changes together.
 
@@ -89,7 +108,7 @@ class KeyedTable:
         buckets = self._fixed_buckets or self._next_buckets(state, changes)
         merged = self.merged(changes, one_per_key, buckets)
         if buckets:
-            write_bucketed(merged, folder, self.keys, buckets)
+            write_bucketed(merged, folder, self.keys, buckets, self._database)
         else:
             merged.write.parquet(folder, mode="overwrite")
         self._save_merge(state, merged.schema, batch_id, buckets=buckets)
@@ -103,7 +122,7 @@ class KeyedTable:
         if not state:
             return one_per_key(changes).repartition(buckets, *keys) if buckets else one_per_key(changes)
         stored = self._rows(state)
-        schema = merged_schema(stored.schema, changes.schema)
+        schema = grown_schema(stored.schema, self.read, changes)
         kept, changes = conform(stored, schema), conform(changes, schema)
         if not buckets:
             return one_per_key(kept.union(changes))
@@ -129,7 +148,7 @@ class KeyedTable:
                 raise ValueError(f"{self.path} has {setting}={state[setting]!r}; it must be rebuilt to get {wanted!r}")
         folder, schema = self._folder(state["version"]), T.StructType.fromJson(state["schema"])
         if state.get("buckets"):
-            return read_bucketed(self.spark, folder, schema, self.keys, state["buckets"])
+            return read_bucketed(self.spark, folder, schema, self.keys, state["buckets"], self._database)
         return self.spark.read.schema(schema).parquet(folder)
 
     def _next_buckets(self, state: dict[str, Any], changes: DataFrame) -> int | None:

@@ -1,23 +1,77 @@
-"""A table with one row per key, of which a merge rewrites only the key ranges that it changes."""
+"""Partitioned folders, and a table with one row per key of which a merge rewrites only some partitions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.functions.names import columns
+from lakelayers.functions.names import column, columns
+from lakelayers.sources.literals import no_rows
+from lakelayers.tables.files import Location
 from lakelayers.tables.keyed import KeyedTable, Reducer
-from lakelayers.tables.schemas import conform, merged_schema
+from lakelayers.tables.schemas import conform, grown_schema
 
 KEY_PARTITION = "key_partition"
-MAX_PARTITIONS = 20_000
+
+_LABEL = "_partition"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """The folders of a table by the column ``name``. A set of them is a table of their values as text."""
+
+    name: str
+
+    @classmethod
+    def of(cls, partition_by: str) -> "Partitions":
+        """Partitions by a column, or by the ``key_partition`` that any other SQL expression gives."""
+        return cls(partition_by if partition_by.isidentifier() else KEY_PARTITION)
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """The partitions in which the rows lie."""
+        return rows.select(self._label().alias(_LABEL)).distinct()
+
+    def only(self, rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The rows of the chosen partitions. There are no more of those than folders, so they can be broadcast."""
+        # Spark skips the other folders only if the broadcast side has a filter, though this one passes all.
+        chosen = F.broadcast(chosen.where(F.col(_LABEL) >= ""))
+        return rows.join(chosen, self._label() == F.col(_LABEL), "left_semi")
+
+    def last(self, rows: DataFrame) -> DataFrame:
+        """The rows with their columns in the order in which a partitioned folder returns them."""
+        return rows.select(*columns(rows.drop(self.name).columns), column(self.name))
+
+    def replace(self, rows: DataFrame, path: str, chosen: DataFrame | None = None) -> None:
+        """Make the rows the whole content of the chosen partitions, or of all.
+
+        Spark writes to a staging folder first, so a failure while computing the rows changes nothing.
+        """
+        spark, written = rows.sparkSession, Observation()
+        folders = [name for name in Location(spark, path).names() if "=" in name or not name.startswith(("_", "."))]
+        same_layout = all(folder.startswith(f"{self.name}=") for folder in folders)
+        observed = rows.observe(written, F.collect_set(self._label()).alias("labels"))
+        writer = observed.write.option("partitionOverwriteMode", "dynamic" if same_layout else "static")
+        writer.parquet(path, mode="overwrite", partitionBy=self.name)
+        if not (same_layout and folders):
+            return
+        before = {unquote(folder.partition("=")[2].replace(_NULL_FOLDER, "")): folder for folder in folders}
+        replaced = before.keys() if chosen is None else before.keys() & {row[_LABEL] for row in chosen.collect()}
+        for label in replaced - set(written.get["labels"]):
+            no_rows(spark, rows.drop(self.name).schema).write.parquet(f"{path}/{before[label]}", mode="overwrite")
+
+    def _label(self) -> Column:
+        return F.coalesce(column(self.name).cast("string"), F.lit(""))
 
 
 class PartitionedKeyedTable(KeyedTable):
-    """One Parquet folder per value of ``partition_by``, an integer SQL expression over the key.
+    """One Parquet folder per value of ``partition_by``: a column, or an integer SQL expression over the key.
 
-    Sources mostly change their recent records. With an expression such as ``id DIV 100000000``, a
-    merge reads and writes the few folders that hold those, however large the rest has grown.
+    Sources mostly change their recent records, or those of a few sites. A merge then reads and writes
+    the few folders that hold them, however large the rest has grown. A row whose column changes moves to
+    another partition. An empty text is stored as null, since a folder's name cannot tell them apart.
 
     Overwriting a partition is not atomic, so its new rows are first stored in a folder of their
     own. If the overwrite fails, ``finish_merge`` repeats it from there.
@@ -26,78 +80,65 @@ class PartitionedKeyedTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str):
         super().__init__(spark, path, keys)
         self.partition_by = partition_by
+        self.partitions = Partitions.of(partition_by)
         self._pending_path = f"{path}/pending"
 
     def read(self) -> DataFrame:
-        """The present rows, with their ``key_partition``."""
+        """The present rows, with their partition's column last."""
         if self._state.load().get("pending"):
             raise RuntimeError(f"a merge into {self.path} is under way or was cut off")
         return super().read()
 
-    def changed_since(self, version: int) -> list[int]:
-        """The partitions that merges after that version have rewritten."""
-        rewritten_in = self._state.load()["rewritten_in"]
-        return [int(partition) for partition, latest in rewritten_in.items() if latest > version]
+    def placed(self, changes: DataFrame) -> DataFrame:
+        """The changes with the value of their partition."""
+        if self.partitions.name != KEY_PARTITION:
+            value = column(self.partition_by)
+            return changes.withColumn(self.partition_by, F.when(value.cast("string") != "", value))
+        partition = F.coalesce(F.expr(self.partition_by).cast("bigint"), F.lit(-1))
+        # This fails if the expression uses another column than the key's.
+        changes.select(*columns(self.keys)).select(partition)
+        return changes.withColumn(KEY_PARTITION, partition)
+
+    def around(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of all partitions that could hold the keys of these placed changes."""
+        if self.partitions.name in (KEY_PARTITION, *self.keys):
+            return self.partitions.only(self.read(), self.partitions.holding(changes))
+        return self.read()
 
-    def merge(self, changes: DataFrame, one_per_key: Reducer, *, batch_id: int | None = None) -> None:
-        """Replace the partitions that have changes. A new or widened column rewrites them all."""
+    def changed_since(self, version: int) -> DataFrame:
+        """The partitions that merges after that earlier version have rewritten."""
+        return self._touched(*range(version + 1, self.version() + 1)).distinct()
+
+    def merge(
+        self, changes: DataFrame, one_per_key: Reducer, *, batch_id: int | None = None, touched: DataFrame | None = None
+    ) -> None:
+        """Merge placed changes into all partitions, or into the ``touched`` ones that hold them and their keys."""
         self.finish_merge()
-        state = self._state.load()
-        rewritten_in = state.get("rewritten_in", {})
-        rows = self._placed(changes)
-        touched = _partitions(rows)
+        state, rows = self._state.load(), changes
         if state:
-            stored = self.read()
-            schema = merged_schema(stored.schema, rows.schema)
-            if schema.simpleString() != stored.schema.simpleString():
-                touched.update(map(int, rewritten_in))
-            rows = conform(in_partitions(stored, touched), schema).union(conform(rows, schema))
-        merged = partition_last(one_per_key(rows))
+            stored = self.read() if touched is None else self.partitions.only(self.read(), touched)
+            schema = grown_schema(stored.schema, self.read, changes)
+            rows = conform(stored, schema).union(conform(changes, schema))
+        touched = self.partitions.holding(rows) if touched is None else touched
+        touched.write.parquet(self._touched_folder(self.version() + 1), mode="overwrite")
+        merged = self.partitions.last(one_per_key(rows))
         merged.write.parquet(self._pending_path, mode="overwrite")
-        self._save_merge(
-            state,
-            merged.schema,
-            batch_id,
-            rewritten_in=rewritten_in | {str(partition): state.get("version", 0) + 1 for partition in touched},
-            pending=True,
-        )
+        self._save_merge(state, merged.schema, batch_id, pending=True)
         self.finish_merge()
 
     def finish_merge(self) -> None:
         """Move the rows of the last merge into their partitions, unless that has been done."""
         if self._state.load().get("pending"):
             pending = self.spark.read.schema(self.columns()).parquet(self._pending_path)
-            write_partitions(pending.hint("rebalance", KEY_PARTITION), self.snapshot_path(), keep_others=True)
+            rows = pending.hint("rebalance", self.partitions.name)
+            self.partitions.replace(rows, self.snapshot_path(), self._touched(self.version()))
             self._state.save(pending=False)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/partitions"
 
-    def _placed(self, changes: DataFrame) -> DataFrame:
-        partition = F.coalesce(F.expr(self.partition_by).cast("bigint"), F.lit(-1))
-        # This fails if the expression uses another column, which could move a key between partitions.
-        changes.select(*columns(self.keys)).select(partition)
-        return changes.withColumn(KEY_PARTITION, partition)
-
-
-def in_partitions(rows: DataFrame, partitions: Collection[int]) -> DataFrame:
-    """The rows of those partitions; the folders of the others are not read."""
-    return rows.where(F.col(KEY_PARTITION).isin(list(partitions)))
-
-
-def partition_last(rows: DataFrame) -> DataFrame:
-    """The rows with their columns in the order in which a partitioned folder returns them."""
-    return rows.select(*columns(rows.drop(KEY_PARTITION).columns), KEY_PARTITION)
-
-
-def write_partitions(rows: DataFrame, path: str, *, keep_others: bool) -> None:
-    """Replace the partitions that have rows here, and keep or discard all others."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, mode="overwrite", partitionBy=KEY_PARTITION)
-
+    def _touched(self, *versions: int) -> DataFrame:
+        return self.spark.read.schema(f"{_LABEL} string").parquet(*map(self._touched_folder, versions))
 
-def _partitions(rows: DataFrame) -> set[int]:
-    found = rows.select(KEY_PARTITION).distinct().take(MAX_PARTITIONS + 1)
-    if len(found) > MAX_PARTITIONS:
-        raise ValueError(f"the keys fall into more than {MAX_PARTITIONS} partitions; choose wider ones")
-    return {row[KEY_PARTITION] for row in found}
+    def _touched_folder(self, version: int) -> str:
+        return f"{self.path}/touched/{version}"

@@ -1,5 +1,7 @@
 """Schemas that only grow: columns are added and types widened, and nothing is dropped."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,43 +11,74 @@ from lakelayers.functions.names import column
 
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 _MAX_DECIMAL_DIGITS = 38
+_DOUBLE_DIGITS = 15
 
 
 class SchemaConflict(ValueError):
     """A column changed to a type that cannot hold its earlier values."""
 
 
-def merged_schema(known: T.StructType, arriving: T.StructType) -> T.StructType:
+class _MayRound(SchemaConflict):
+    """A number type with more digits than a double has would have to become one."""
+
+
+def merged_schema(known: T.StructType, arriving: T.StructType, *, rounding: bool = False) -> T.StructType:
     """The known columns in their order, widened where needed, followed by the new ones.
 
-    Names match regardless of case, as they do in Spark's Parquet tables.
+    Names match regardless of case, as they do in Spark's Parquet tables. A bigint or a wide decimal
+    becomes a double only with ``rounding``, because different values could become equal.
     """
     fields = {field.name.lower(): field for field in known}
     for field in arriving:
         earlier = fields.get(field.name.lower(), field)
         try:
-            data_type = wider_type(earlier.dataType, field.dataType)
+            data_type = wider_type(earlier.dataType, field.dataType, rounding=rounding)
         except SchemaConflict as conflict:
-            raise SchemaConflict(f"{field.name}: {conflict}") from None
+            raise type(conflict)(f"{field.name}: {conflict}") from None
         fields[field.name.lower()] = T.StructField(earlier.name, data_type)
     return T.StructType(list(fields.values()))
 
 
-def wider_type(known: T.DataType, arriving: T.DataType) -> T.DataType:
+def grown_schema(known: T.StructType, stored: Callable[[], DataFrame], arriving: DataFrame) -> T.StructType:
+    """``merged_schema`` for a table. A column may become a double if reading it shows that no value changes."""
+    try:
+        return merged_schema(known, arriving.schema)
+    except _MayRound:
+        schema = merged_schema(known, arriving.schema, rounding=True)
+        if all(rows.where(_any_rounded(column, rows.schema, schema)).isEmpty() for rows in (arriving, stored())):
+            return schema
+        raise
+
+
+def check_comparable(known: T.StructType, arriving: T.StructType, names: Iterable[str]) -> None:
+    """Refuse a change of the named columns after which their values would match or sort differently."""
+    before, after = ({field.name.lower(): field.dataType for field in schema} for schema in (known, arriving))
+    for name in names:
+        old, new = before.get(name.lower()), after.get(name.lower())
+        if old is None or new is None:
+            continue
+        try:
+            if old != new and wider_type(old, new) == T.StringType():
+                raise SchemaConflict(f"{old.simpleString()} and {new.simpleString()} could only be kept as text")
+        except SchemaConflict as conflict:
+            raise SchemaConflict(f"{name}: {conflict}, but it identifies or orders rows; declare its type") from None
+
+
+def wider_type(known: T.DataType, arriving: T.DataType, *, rounding: bool = False) -> T.DataType:
     """The narrowest nullable type that holds values of both types."""
     match known, arriving:
         case T.StructType(), T.StructType():
-            return merged_schema(known, arriving)
+            return merged_schema(known, arriving, rounding=rounding)
         case T.ArrayType(), T.ArrayType():
-            return T.ArrayType(wider_type(known.elementType, arriving.elementType))
+            return T.ArrayType(wider_type(known.elementType, arriving.elementType, rounding=rounding))
         case T.MapType(), T.MapType() if known.keyType == arriving.keyType:
-            return T.MapType(known.keyType, wider_type(known.valueType, arriving.valueType))
+            return T.MapType(known.keyType, wider_type(known.valueType, arriving.valueType, rounding=rounding))
         case _ if known == arriving:
             return known
         case (T.StringType(), _) | (_, T.StringType()):
             return T.StringType()
         case T.NumericType(), T.NumericType():
-            return _wider_number(known, arriving)
+            return _wider_number(known, arriving, rounding)
     raise SchemaConflict(f"{known.simpleString()} cannot become {arriving.simpleString()}")
 
 
@@ -56,11 +89,14 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*_conformed_fields(column, rows.schema, schema))
 
 
-def _wider_number(known: T.NumericType, arriving: T.NumericType) -> T.DataType:
+def _wider_number(known: T.NumericType, arriving: T.NumericType, rounding: bool) -> T.DataType:
     both = (known, arriving)
     if all(number in _INTEGER_DIGITS for number in both):
         return max(both, key=_INTEGER_DIGITS.get)
     if any(isinstance(number, T.FloatType | T.DoubleType) for number in both):
+        digits = max(_INTEGER_DIGITS.get(number) or getattr(number, "precision", 0) for number in both)
+        if digits > _DOUBLE_DIGITS and not rounding:
+            raise _MayRound(f"no type holds both {known.simpleString()} and {arriving.simpleString()} exactly")
         return T.DoubleType()
     scale = max(getattr(number, "scale", 0) for number in both)
     whole = max(_INTEGER_DIGITS.get(number) or number.precision - number.scale for number in both)
@@ -69,6 +105,25 @@ def _wider_number(known: T.NumericType, arriving: T.NumericType) -> T.DataType:
     return T.DecimalType(whole + scale, scale)
 
 
+def _any_rounded(get, have: T.StructType, want: T.StructType) -> Column:
+    wanted = {field.name.lower(): field.dataType for field in want}
+    changed = (_rounded(get(field.name), field.dataType, wanted[field.name.lower()]) for field in have)
+    return F.array_contains(F.array(*changed), True)
+
+
+def _rounded(value: Column, have: T.DataType, want: T.DataType) -> Column:
+    match have, want:
+        case T.StructType(), T.StructType():
+            return _any_rounded(value.getField, have, want)
+        case T.ArrayType(), T.ArrayType():
+            return F.exists(value, lambda item: _rounded(item, have.elementType, want.elementType))
+        case T.MapType(), T.MapType():
+            return F.exists(F.map_values(value), lambda item: _rounded(item, have.valueType, want.valueType))
+        case (T.LongType() | T.DecimalType(), T.DoubleType()):
+            return ~value.eqNullSafe(value.cast(want).try_cast(T.DecimalType(38, getattr(have, "scale", 0))))
+    return F.lit(False)
+
+
 def _conformed_fields(get, have: T.StructType, want: T.StructType) -> list[Column]:
     present = {field.name.lower(): field for field in have}
     values = []

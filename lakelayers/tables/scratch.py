@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,16 +13,22 @@ from lakelayers.tables.files import Location
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until Spark exits."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/lakelayers-{uuid.uuid4().hex}"
+    folder = _new_path(spark)
     Location(spark, folder).make_temporary_folder()
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, for reuse or to cut a growing plan."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are not needed after the block."""
+    folder = _new_path(rows.sparkSession)
+    with Location(rows.sparkSession, folder).working_folder():
+        yield _stored(rows, folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -30,6 +38,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/lakelayers-{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

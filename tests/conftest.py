@@ -8,6 +8,9 @@ from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.sql_comparison")
 
+# Tiny jobs never repay the optimizing compiler or a concurrent garbage collector.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,8 @@ def spark(tmp_path_factory):
         # A task may fail once, so that tests can show that retries change nothing.
         SparkSession.builder.master("local[4,2]")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")

@@ -15,10 +15,12 @@ import pyarrow.parquet as pq
 ARRIVALS = (1, 3, 4)
 
 _TYPES = {
-    pa.int32(): "quantity arrival year month day line_no l_linenumber",
-    pa.int64(): "first_id rev account_id id parent_id size_bytes event_id run_id l_orderkey o_orderkey",
+    pa.int32(): "quantity arrival year month day line_no l_linenumber schema_version",
+    pa.int64(): "first_id rev account_id id parent_id size_bytes event_id run_id l_orderkey o_orderkey pulses",
     pa.timestamp("us"): "modifiedon landed_at timestamp",
     pa.decimal128(12, 2): "amount credit_limit",
+    pa.decimal128(20, 4): "charge",
+    pa.float64(): "factor",
     pa.list_(pa.string()): "tags primary_key",
     pa.struct({"street": pa.string(), "city": pa.string(), "postcode": pa.string()}): "address",
 }
@@ -56,6 +58,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "silver_event_log": _log(pick),
         "lineitem": [{"l_orderkey": pick(range(9)), "l_linenumber": pick((None, 1, 2))} for _ in range(25)],
         "orders": [{"o_orderkey": key} for key in range(5)],
+        "landing_meters": _feed(pick, "meters", _meter, 40),
     }
     types = {name: data_type for data_type, names in _TYPES.items() for name in names.split()}
     for name, rows in tables.items():
@@ -92,6 +95,19 @@ def _account(pick) -> dict:
     }
 
 
+def _meter(pick) -> dict:
+    return {
+        "id": pick((None, 2**32 + 1, 2**53, 2**53 + 1, *range(8))),
+        "modifiedon": pick(_TIMES),
+        "rev": pick(range(60)),
+        "pulses": pick((None, 0, 2**31 - 1, -(2**31), 2**31)),
+        "charge": pick((None, *map(Decimal, ("0", "1.5", "9999999.99", "0.0001")))),
+        "factor": pick((None, 0.5, 1.0, 1.25, 0.1)),
+        "site": pick((None, "", "007", "7", "null", "North end ", "a/b=c+%20", "é📦")),
+        "schema_version": pick((1, 1, 2, 3, 9)),
+    }
+
+
 def _feed(pick, name: str, record, size: int) -> list[dict]:
     """Rows with the same ``rev`` and ``source_uri`` are exact copies; a change may come again in another file."""
     rows, copies = [], {}

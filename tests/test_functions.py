@@ -79,10 +79,22 @@ def test_content_digest_sees_microseconds_but_not_order_zone_or_new_null_columns
     moment = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
     values = [(moment, "", None), (moment, None, None), (moment.replace(microsecond=1), "", None)]
     rows = table(spark, "at timestamp, text string, extra int", *values)
-    digests = rows.select(F.hex(content_digest(["at", "text"]))).collect()
+    digests = rows.select(F.hex(content_digest(rows.select("at", "text").schema))).collect()
     assert len(set(digests)) == 3
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert rows.select(F.hex(content_digest(["text", "extra", "at"]))).collect() == digests
+        assert rows.select(F.hex(content_digest(rows.select("text", "extra", "at").schema))).collect() == digests
+
+
+def test_content_digest_ignores_the_width_and_scale_of_numbers(spark):
+    def digests(kind, texts):
+        rows = table(spark, "n string", *zip(texts)).selectExpr(f"array(struct(CAST(n AS {kind}) AS n)) AS a")
+        return rows.select(F.hex(content_digest(rows.schema))).collect()
+
+    whole, fractions = ["0", "1", "10", "-100"], ["1.5", "10.25"]
+    for texts, kinds in ((whole, ["int", "bigint"]), (whole + fractions, ["decimal(14,4)", "decimal(30,9)", "float"])):
+        assert len(set(wanted := digests("decimal(12,2)", texts))) == len(texts)
+        assert all(digests(kind, texts) == wanted for kind in kinds)
+    assert len(set(digests("bigint", [str(2**53), str(2**53 + 1)]))) == 2
 
 
 def test_seconds_between_ignores_clock_changes_in_the_session_zone(spark):
@@ -121,6 +133,21 @@ def test_json_validity_agrees_with_python_for_every_small_corruption(spark):
     assert evaluate(spark, lambda text: json_field(text, "a", typed).isNotNull(), texts) == expected
 
 
+def test_a_value_that_no_variant_holds_costs_only_itself(spark):
+    repeated = '{"a":"\\"s","a":2}'
+    texts = [f'{{"id":1,"s":"7","x":{value}}}' for value in (repeated, f"[{repeated}]", "9" * 1200)]
+
+    def values(text):
+        fields = json_fields(text)
+        return F.struct(*(json_value(fields[name], T.LongType()) for name in ("id", "s", "x")))
+
+    assert evaluate(spark, values, texts) == [(1, None, None)] * 3
+    assert evaluate(spark, lambda text: json_fields(text)["x"].cast("string"), texts[:1]) == [repeated]
+    nested = f'{{"a":[{{"n":1.5,"s":"x","extra":{repeated}}},{{"n":2}}]}}'
+    [found] = evaluate(spark, lambda text: json_field(text, "a", "array<struct<n:bigint,s:string>>")["value"], [nested])
+    assert found == [(None, "x"), (2, None)]
+
+
 def test_a_misfit_does_not_cost_its_neighbours(spark):
     text = '{"a":[{"n":"1","s":2},5,{"n":{"n":1},"s":"x"},{"n":3000000000}]}'
     [found] = evaluate(spark, lambda t: json_field(t, "a", "array<struct<n:bigint,s:string>>")["value"], [text])
@@ -153,6 +180,7 @@ def test_csv_fields(spark):
         "a,,c,": ["a", "", "c", ""],
         '"a,b","say ""hi""",""': ["a,b", 'say "hi"', ""],
         ' a ,"b\\",5" disk': [" a ", "b\\", '5" disk'],
+        '1,"a" ,"b""c"d"': ["1", "a ", 'b"cd"'],
         'a,"open': None,
         'a,"open""': None,
         f'"{long}"': [long],

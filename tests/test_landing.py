@@ -183,10 +183,28 @@ def test_an_inferred_json_schema_grows_without_losing_values(lake):
     ]
 
 
-def test_a_source_with_endless_fields_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_FIELDS", 2)
-    with pytest.raises(ValueError, match="declare its schema"):
-        inference.infer_json_fields(table(spark, "line string", ('{"a":1,"b":2,"c":3}',)), F.col("line"))
+def test_any_number_of_fields_is_catalogued_and_endless_nested_names_stay_text(lake):
+    lines = lake.spark.range(25_000).selectExpr("""printf('{"f%d":1,"m":{"k%d":1}}', id, id) AS line""")
+    known = inference.FieldCatalog(lake.spark, lake.report_folder("fields"))
+    known.extend(lines, F.col("line"), 0)
+    known.extend(table(lake.spark, "line string", ('{"f1":1.5,"F1":null,"m":{"a":1,"a":2}}',)), F.col("line"), 1)
+    kinds = {("bigint", 0): 24_999, ("double", 0): 1, ("struct", 0): 1, ("string", 1): 1}
+    assert bag(known.read(), "data_type", "first_delivery") == kinds
+
+    for size in (1500, 24_000):
+        nested = lake.spark.range(size).selectExpr("""printf('{"m":{"k%d":1},"o":{"a":1}}', id) AS line""")
+        types = inference.infer_json_fields(nested, F.col("line"))
+        assert {name: kind.simpleString() for name, kind in types.items()} == {"m": "string", "o": "struct<a:bigint>"}
+
+
+@pytest.mark.parametrize("raw", [RawLayer(), RawLayer(redeliveries=Redeliveries())])
+def test_skipped_lines_are_counted_in_the_raw_log(lake, raw):
+    landing = Landing("json", "id bigint, modifiedon bigint")
+    for name, lines in {"a": ['{"id":1}', "{", "text"], "b": ["["], "c": ['{"id":2}']}.items():
+        land_text(lake, "t", name, *lines)
+        ingested(lake, landing, raw=raw)
+    skipped = F.get_json_object("details", "$.flow_progress.metrics.num_skipped_lines")
+    assert bag(lake.log("raw").read(), "flow_name", skipped) == bag([("raw_t", "2"), ("raw_t", "1")])
 
 
 def test_csv_files_are_read_under_their_own_headers(lake):
@@ -206,7 +224,12 @@ def test_csv_files_are_read_under_their_own_headers(lake):
 
 def test_a_large_csv_file_is_decoded_by_many_tasks(lake):
     land_text(lake, "t", "a.csv", "label,id", *(f"x,{number}" for number in range(1000)))
-    small_tasks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
     with settings(lake.spark, small_tasks):
         raw = ingested(lake, Landing("csv", type_hints="id int"))
     assert bag(raw, "id", "label") == bag((number, "x") for number in range(1000))

@@ -4,16 +4,18 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers import Lake, Landing, Layer, RawLayer, RefreshFailed, TableLoad, TableSpec, cli, refresh_report, run
-from lakelayers.operators.events import dataset_links, run_summary
-from lakelayers.sources.event_log import EventLog
+from lakelayers.operators.events import dataset_links, rule_results, run_summary
+from lakelayers.sources.event_log import EventLog, Outbox
 from lakelayers.sources.landing import RowStream
 from lakelayers.streaming.monitors import update_daily_report, update_layer_handoffs
 from lakelayers.tables import keyed
 from lakelayers.tables.append import AppendTable
 from lakelayers.tables.files import Location, SavedState
+from lakelayers.tables.schemas import SchemaConflict
 from tests.helpers import bag, land_rows, land_text, stopping, table
 
 ORDERS = TableSpec("orders", ["id"])
@@ -114,7 +116,7 @@ STOPS = {
     "snapshot written": dict(owner=SavedState, name="save", after=False, when=lambda _, **saved: "version" in saved),
     "buckets written": dict(owner=keyed, name="write_bucketed", after=True),
     "bronze written": dict(owner=Lake, name="publish", after=False, when=lambda *given: "bronze_orders" in given),
-    "bronze logged": dict(owner=EventLog, name="append", after=True),
+    "bronze logged": dict(owner=Outbox, name="put", after=True),
     "silver written": dict(owner=Lake, name="publish", after=False, when=lambda *given: "silver_orders" in given),
     "all logged": dict(owner=SavedState, name="save", after=False, when=lambda _, **saved: "refreshes" in saved),
 }
@@ -134,6 +136,150 @@ def test_a_restart_gives_the_result_of_an_undisturbed_load(lake, monkeypatch, st
     assert reported(lake) == key_counts((2, 1), (3, 0))
 
 
+@pytest.mark.parametrize("stop", [name for name in STOPS if name != "buckets written"])
+def test_a_file_that_lands_before_the_restart_doubles_no_count(lake, monkeypatch, stop):
+    land_rows(lake, "orders", CHANGES, (1, 1, "a"))
+    with stopping(monkeypatch, **STOPS[stop]):
+        refresh(lake)
+    land_rows(lake, "orders", CHANGES, (2, 1, "b"))
+    assert refresh(lake)["silver"].rows == 2
+    results = rule_results(lake.events())
+    assert set(bag(results, "run_id", "expectation").values()) == {1}
+    assert set(bag(results, "run_id", "passed_records").values()) == {4}
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_events_reach_the_log_once_wherever_their_delivery_stops(lake, monkeypatch, after):
+    for name in ("orders", "shops"):
+        land_rows(lake, name, CHANGES, (1, 1, "a"))
+    with stopping(monkeypatch, EventLog, "write", after=after):
+        run(lake, "default", REGISTERED)
+    run(lake, "default", REGISTERED, layers=["raw"])
+    assert list(bag(rule_results(lake.events()), "expectation").values()) == [1] * 8
+    assert len(lake.events().inputFiles()) == 2
+
+
+DIVIDING = {"ratio": "10 / modifiedon > 0"}
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"bronze": Layer(rules=DIVIDING)},
+        {"silver": Layer(rules=DIVIDING), "partition_by": "v"},
+        {"silver": Layer(rules=DIVIDING, quarantine=True)},
+        {"silver": Layer(lambda rows: rows.withColumn("ratio", 10 / F.col("modifiedon")))},
+    ],
+    ids=["bronze rule", "partitioned silver rule", "quarantine", "transform"],
+)
+def test_a_failing_rule_or_transform_leaves_the_last_good_rows_until_the_source_mends_it(lake, settings):
+    spec, layer = replace(ORDERS, **settings), next(iter(settings))
+    land_rows(lake, "orders", CHANGES, (1, 1, "a"), (2, -1, "a"))
+    refresh(lake, spec)
+    before = {name: bag(lake.table(name)) for name in spec.datasets if layer in name}
+    land_rows(lake, "orders", CHANGES, (3, 0, "a"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        refresh(lake, spec)
+    assert all(before.values()) and {name: bag(lake.table(name)) for name in before} == before
+    land_rows(lake, "orders", CHANGES, (3, 5, "mended"))
+    refresh(lake, spec)
+    assert (3, "mended") in silver(lake)
+
+
+def test_a_replayed_or_late_delivery_rewrites_no_file(lake):
+    land_rows(lake, "orders", CHANGES, (1, 5, "a"), (None, 5, "n"))
+    refresh(lake)
+    files = [lake.table(name).inputFiles() for name in ORDERS.datasets]
+    for rows in ([(1, 5, "a"), (None, 5, "n")], [(1, 4, "late"), (None, None, "undated")]):
+        land_rows(lake, "orders", CHANGES, *rows, folder="sorts later")
+        refresh(lake)
+        assert [lake.table(name).inputFiles() for name in ORDERS.datasets] == files
+    land_rows(lake, "orders", CHANGES, *[(1, 4, "late")] * 3000, (1, 5, "wins the tie"))
+    refresh(lake)
+    assert silver(lake) == bag([(1, "wins the tie"), (None, "n")])
+
+
+def test_a_transform_is_computed_once(lake):
+    calls = lake.spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: calls.add(1) or key // 2, "int")
+    land_rows(lake, "orders", CHANGES, (2, 1, "a"), (3, 1, "b"), (4, 1, None))
+    layer = Layer(lambda rows: rows.withColumn("id", counted("id")), rules={"v": "v > ''"}, quarantine=True)
+    refresh(lake, replace(ORDERS, silver=layer))
+    assert calls.value == 3
+    assert bag(lake.table("silver_orders"), "id", "row_count") == {(1, 2): 2}
+
+
+@pytest.mark.parametrize(
+    ("landing", "first", "second"),
+    [
+        (
+            Landing("json"),
+            ['{"id":1,"modifiedon":10,"v":"new"}'],
+            ['{"id":1,"modifiedon":9,"v":"old"}', '{"id":1,"modifiedon":"n/a"}', '{"id":1,"modifiedon":9.5}'],
+        ),
+        (
+            Landing("json"),
+            ['{"id":1,"modifiedon":"2024-01-05T08:30:00","v":"new"}', '{"id":1,"modifiedon":"n/a"}'],
+            ['{"id":1,"modifiedon":5,"rev":null}'],
+        ),
+        (Landing("csv"), ["id,modifiedon,rev,v", "1,2024-01-05,10,new"], ["id,rev,modifiedon,v", "1,9,2024-01-05,old"]),
+        (Landing("csv", options={"header": "true"}), ["id,modifiedon,v", "1,10,new"], ["id,modifiedon,v", "1,9,old"]),
+    ],
+    ids=["numbers", "times", "csv", "csv by Spark's reader"],
+)
+def test_versions_from_text_files_are_ordered_by_value(lake, landing, first, second):
+    for name, lines in (("a", first), ("b", second)):
+        land_text(lake, "orders", name, *lines)
+        refresh(lake, replace(ORDERS, landing=landing, tie_break=["rev"]))
+    assert bag(lake.table("silver_orders"), "v") == {("new",): 1}
+
+
+@pytest.mark.parametrize(
+    ("schema", "row"), [("id double, modifiedon int", (1.0, 1)), ("id bigint, modifiedon string", (1, "9"))]
+)
+def test_a_type_that_would_merge_keys_or_reorder_versions_is_refused_before_it_is_stored(lake, schema, row):
+    land_rows(lake, "orders", "id bigint, modifiedon int", (2**53, 1), (2**53 + 1, 1))
+    refresh(lake)
+    land_rows(lake, "orders", schema, row)
+    for attempt in (lambda: refresh(lake), lambda: TableLoad(lake, ORDERS).backfill(table(lake.spark, schema, row))):
+        with pytest.raises(SchemaConflict, match="identifies or orders"):
+            attempt()
+    assert TableLoad(lake, ORDERS).table("raw").count() == lake.table("silver_orders").count() == 2
+
+
+def test_a_stray_json_key_stops_the_load_until_its_type_is_declared(lake):
+    land_text(lake, "orders", "a", f'{{"id":{2**53},"modifiedon":1}}', f'{{"id":{2**53 + 1},"modifiedon":1}}')
+    refresh(lake, replace(ORDERS, landing=Landing("json")))
+    land_text(lake, "orders", "b", '{"id":1.5,"modifiedon":1}')
+    with pytest.raises(SchemaConflict, match="id: "):
+        refresh(lake, replace(ORDERS, landing=Landing("json")))
+    refresh(lake, replace(ORDERS, landing=Landing("json", type_hints="id bigint")))
+    assert bag(lake.table("silver_orders"), "id") == bag(zip([2**53, 2**53 + 1, None]))
+
+
+def test_a_bucketed_load_touches_only_its_own_schema(lake, monkeypatch):
+    statements, execute = [], SparkSession.sql
+    monkeypatch.setattr(SparkSession, "sql", lambda spark, text: statements.append(text) or execute(spark, text))
+    for key in (1, 2):
+        land_rows(lake, "orders", CHANGES, (key, 1, "a"))
+        refresh(lake, replace(ORDERS, buckets=2))
+    assert any("BUCKETS" in text for text in statements)
+    assert all(f"`{lake.schema}`" in text for text in statements)
+
+
+def test_compaction_keeps_recent_history_and_each_keys_state_at_the_cutoff(lake):
+    place = ["--root", lake.root, "--schema", lake.schema, "--tables", f"{__name__}:REGISTERED"]
+    kept = [(1, 5, "at the cutoff"), (1, 6, "recent"), (1, 6, "recent"), (None, None, "undated")]
+    land_rows(lake, "orders", CHANGES, *kept, (1, 4, "old"), (1, None, "undated"), kept[0])
+    refresh(lake)
+    cli.main(["compact", *place, "--up-to", "5"])
+    land_rows(lake, "orders", CHANGES, (1, 1, "late"))
+    refresh(lake)
+    raw = TableLoad(lake, ORDERS).table("raw")
+    assert bag(raw.dropna(subset="file_name").drop("file_name")) == bag([*kept, (1, 1, "late")])
+    assert silver(lake) == bag([(1, "recent"), (None, "undated")])
+
+
 def test_silver_is_not_built_from_a_bronze_table_that_was_left_half_written(lake):
     land_rows(lake, "orders", CHANGES, (1, 1, "a"))
     refresh(lake)
@@ -281,6 +427,7 @@ def test_a_broken_table_stops_only_itself_and_its_readers(lake):
         (lambda lake: run(lake, "default", [TableSpec("orders", [])]), "one or more"),
         (lambda lake: run(lake, "default", [TableSpec("../orders", ["id"])]), "table name"),
         (lambda lake: TableSpec("orders", ["id"], silver=Layer(rules={"unique id": "true"})), "standard rules"),
+        (lambda lake: run(lake, "default", [SHOPS, replace(ORDERS, silver=Layer(max, ["silver_shop"]))]), "unknown"),
         (lambda lake: Layer(quarantine=True), "needs rules"),
         (lambda lake: Lake(lake.spark, lake.root, "my-schema"), "schema name"),
         (lambda lake: refresh(lake, ORDERS, ["silver"], full=True), "bronze"),

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import json
+from itertools import product
 
 import pytest
 
-from lakelayers import MonitorSpec, refresh_report
+from lakelayers import MonitorSpec, follow_logs, refresh_report
+from lakelayers.operators import skew
 from lakelayers.operators.events import failure_causes, rule_results
 from lakelayers.operators.reports import daily_report
-from lakelayers.sources.event_log import EVENT_COLUMNS, EventLog
+from lakelayers.sources.event_log import EVENT_COLUMNS, EventLog, utc_now
 from lakelayers.streaming import monitors
 from lakelayers.streaming.checks import check_stream
 from lakelayers.tables.daily import DailyTable
@@ -97,7 +99,7 @@ def test_a_retried_batch_logs_no_second_event(lake, monkeypatch):
         check_stream(stream, {"positive": "n > 0"}, log, f"{lake.root}/checks", table="t", run_id=run_id)
 
     land_rows(lake, "t", "n int", (1,), (None,))
-    with stopping(monkeypatch, EventLog, "append", after=True):
+    with stopping(monkeypatch, EventLog, "write", after=True):
         check(1)
     check(2)
     land_rows(lake, "t", "n int", (1,), (None,))
@@ -122,6 +124,20 @@ def test_a_late_event_corrects_only_its_own_day_and_counts_once(lake, monkeypatc
     assert set(before) & set(report.inputFiles()) == {file for file in before if str(SECOND) in file}
 
 
+def test_live_tables_list_no_old_day_again_but_late_events_correct_theirs(lake):
+    def log(name, passed):
+        for job in ("bronze", "silver"):
+            number, moment, *rest = result(1, passed, 0)
+            lake.log(job).write(name, [(number, moment.isoformat(), *rest)])
+
+    log("2024-02-01/first.parquet", 1)
+    follow_logs(lake)
+    log("2024-02-01/never listed.parquet", 100)
+    log(f"{utc_now().date()}/late.parquet", 10)
+    follow_logs(lake)
+    assert bag(lake.table("live_quality_log"), "execution_date", "passing_records") == {(FIRST, 22): 1}
+
+
 def test_a_late_event_withdraws_an_alert(lake):
     def alerts(*events):
         stored = monitors.update_failure_alerts(delivered(lake, *events), lake.report_folder("a"))
@@ -164,6 +180,14 @@ def test_completions_match_across_refreshes_and_midnight(lake):
     assert handoffs(late_and_repeated, []) == bag([(1, 11, False), (2, 20, False)])
 
 
+def test_a_run_with_many_completions_is_split_without_losing_or_doubling_a_match(lake, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 10)
+    bronze = delivered(lake, *(completed(n / 10, n, run_id=1) for n in range(10)), log="bronze")
+    silver = delivered(lake, *(completed(0.85, n, run_id=1) for n in range(30)), log="silver")
+    matches = monitors.update_layer_handoffs(bronze, silver, lake.report_folder("h"))
+    assert bag(matches, "bronze_event_id", "silver_event_id") == bag([*product(range(9), range(30)), (9, None)])
+
+
 def test_monitors_are_empty_before_the_first_event(lake):
     land_text(lake, "log", "_nothing_yet")
     stream = lake.spark.readStream.schema(EVENT_COLUMNS).parquet(lake.landing_folder("log"))

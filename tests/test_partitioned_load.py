@@ -6,10 +6,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from lakelayers import Layer, TableLoad, TableSpec
-from lakelayers.plans import layers
-from lakelayers.tables import partitioned
-from tests.helpers import bag, land_rows, stopping
+from lakelayers import Lake, Layer, TableLoad, TableSpec
+from lakelayers.tables.partitioned import Partitions
+from tests.helpers import bag, land_rows, plan, stopping
 
 ORDERS = TableSpec("orders", ["id"], partition_by="id DIV 10")
 CHANGES = "id int, modifiedon int, v string"
@@ -66,13 +65,11 @@ def test_a_changed_schema_reaches_every_partition(lake):
         assert bag(lake.table(name), "id", "v", "extra") == bag([(1, "5", None), (11, "text", True)])
 
 
-@pytest.mark.parametrize(
-    ("writer", "folder"), [(partitioned, "state/generation-0/scd1/partitions"), (layers, "bronze")]
-)
-def test_a_partition_that_a_failure_left_empty_is_restored(lake, monkeypatch, writer, folder):
+@pytest.mark.parametrize("folder", ["state/generation-0/scd1/partitions", "bronze"])
+def test_a_partition_that_a_failure_left_empty_is_restored(lake, monkeypatch, folder):
     load(lake, (1, 1, "a"), (11, 1, "b"), (12, 1, "c"))
     untouched = of_partition(files(lake), 0)
-    with stopping(monkeypatch, writer, "write_partitions", after=False):
+    with stopping(monkeypatch, Partitions, "replace", after=False, when=lambda *a, **named: folder in str((a, named))):
         load(lake, (11, 2, "new"))
     # What an overwrite leaves behind if it is cut off between removing and renaming.
     lake.spark.range(0).write.parquet(f"{lake.folder('orders', folder)}/key_partition=1", mode="overwrite")
@@ -91,9 +88,31 @@ def test_another_partitioning_needs_a_full_refresh(lake):
         assert bag(lake.table("silver_orders"), "key_partition") == partitions
 
 
-def test_partitions_must_be_few_and_follow_from_the_key_alone(lake, monkeypatch):
+def test_an_expression_must_follow_from_the_key_alone(lake):
     with pytest.raises(AnalysisException, match="modifiedon"):
-        load(lake, (1, 1, "a"), (11, 1, "b"), spec=replace(ORDERS, partition_by="modifiedon"))
-    monkeypatch.setattr(partitioned, "MAX_PARTITIONS", 1)
-    with pytest.raises(ValueError, match="choose wider ones"):
-        TableLoad(lake, ORDERS).refresh()
+        load(lake, (1, 1, "a"), (11, 1, "b"), spec=replace(ORDERS, partition_by="modifiedon DIV 10"))
+
+
+def test_rows_move_between_the_partitions_of_a_column_and_losing_changes_touch_none(lake):
+    by_value = replace(ORDERS, partition_by="v")
+    first = [(1, 5, "007"), (2, 5, "7"), (3, 5, ""), (4, 5, "1/2")]
+    load(lake, *first, spec=by_value)
+    before = files(lake)
+    load(lake, (1, 4, "7"), (2, 5, "7"), (3, 6, "8"), (4, 6, "8"), spec=by_value)
+    assert {path.rpartition("v=")[2].partition("/")[0] for path in before & files(lake)} == {"007", "7"}
+
+    before = files(lake)
+    load(lake, *first, spec=by_value)
+    assert files(lake) == before
+    fresh = Lake(lake.spark, lake.root, f"{lake.schema}_again")
+    for rows in (*map(lake.table, DATASETS), fresh.table("silver_orders")):
+        assert bag(rows, "id", "v") == bag([(1, "007"), (2, "7"), (3, "8"), (4, "8")])
+
+
+def test_the_folders_of_other_partitions_are_not_read(lake):
+    load(lake, (1, 1, "a"), (11, 1, "b"))
+    load(lake, (11, 2, "c"))
+    current = TableLoad(lake, ORDERS).current
+    changed = current.partitions.only(current.read(), current.changed_since(1))
+    assert "dynamicpruning" in plan(changed)
+    assert bag(changed, "v") == {("c",): 1}

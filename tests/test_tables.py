@@ -1,7 +1,7 @@
 """Stored tables: growing schemas, repeated batches, failures and the upsert."""
 
 import datetime as dt
-from itertools import permutations
+from itertools import count, permutations
 from types import SimpleNamespace
 
 import pytest
@@ -48,7 +48,7 @@ def path(spark):
     ("known", "arriving", "wider"),
     [
         ("int", "bigint", "bigint"),
-        ("bigint", "float", "double"),
+        ("int", "float", "double"),
         ("int", "decimal(5,2)", "decimal(12,2)"),
         ("boolean", "string", "string"),
         ("array<struct<a:int>>", "array<struct<b:date,A:bigint>>", "array<struct<a:bigint,b:date>>"),
@@ -65,6 +65,42 @@ def test_a_conflict_names_its_column(spark, arriving):
         merged_schema(*(T.StructType.fromDDL(f"outer struct<inner:{inner}>") for inner in ("int", arriving)))
 
 
+@pytest.mark.parametrize("exact", ["bigint", "decimal(20,4)"])
+def test_no_type_holds_both_long_numbers_and_floats(spark, exact):
+    with pytest.raises(SchemaConflict, match="exactly"):
+        wider_type(T.DataType.fromDDL(exact), T.FloatType())
+
+
+def test_a_stored_column_becomes_a_double_only_if_no_value_changes(spark, path):
+    raw = AppendTable(spark, path)
+    raw.append(table(spark, "small bigint, large array<bigint>", (2**53, [2**63 - 1])), 0)
+    raw.append(table(spark, "small double", (0.5,)), 1)
+    for schema, row in (("large array<double>", ([0.5],)), ("small bigint", (2**53 + 1,))):
+        with pytest.raises(SchemaConflict, match=schema.split()[0]):
+            raw.append(table(spark, schema, row), 2)
+    assert bag(raw.read(), "small") == bag([(2**53,), (0.5,)])
+
+
+@pytest.mark.parametrize("stop_after", [None, 1, 2])
+def test_thinning_frees_space_and_leaves_a_whole_table_wherever_it_stops(spark, path, monkeypatch, stop_after):
+    raw, saves = AppendTable(spark, path), count(1)
+    for batch_id in range(2):
+        raw.append(spark.range(20_000), batch_id)
+    size = Location(spark, path).size()
+    if stop_after:
+        stop = {"after": stop_after == 1, "when": lambda *_, **__: next(saves) == stop_after}
+        with stopping(monkeypatch, SavedState, "save", **stop):
+            raw.thin(lambda rows: rows.where("id = 7"))
+    else:
+        raw.thin(lambda rows: rows.where("id = 7"))
+        assert Location(spark, path).size() < size / 10
+    raw.append(spark.range(1), 2)
+    assert bag(raw.read()) == {(7,): 2, (0,): 1}
+    assert raw.read(after=1).count() == 1
+    raw.thin(lambda rows: rows.limit(0))
+    assert raw.read().isEmpty()
+
+
 def test_conforming_matches_nested_fields_by_name(spark):
     narrow = "s array<struct<b:int,a:int>>, m map<string,int>, t array<int>"
     rows = table(spark, narrow, ([(1, 2), None], {"k": 1}, [3]))
@@ -230,6 +266,16 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, path, buckets):
         KeyedTable(spark, path, ["rev"]).read()
 
 
+def test_a_folder_is_replaced_only_by_a_write_that_succeeds(lake, path):
+    spark = lake.spark
+    for size in (3, 0, 2):
+        lake.replace(path, spark.range(size).toDF("a b"))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            lake.replace(path, spark.range(100).selectExpr("1 / (id - 99) AS other"))
+        assert bag(spark.read.parquet(path)) == bag(zip(range(size)))
+    assert Location(spark, path.rpartition("/")[0]).names() == ["it's a table"]
+
+
 def test_only_the_given_days_are_replaced(spark, path):
     first, second, third = (dt.date(2024, 1, day) for day in (1, 2, 3))
     daily = DailyTable(spark, path, "day")
