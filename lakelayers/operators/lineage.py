@@ -1,5 +1,7 @@
 """Dependencies between datasets, at any distance."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -8,6 +10,12 @@ from lakelayers.tables.scratch import materialize, scratch_folder
 
 _PAIR = ("upstream", "downstream")
 
+# While no dataset has more readers than this, no join can flood a task, and one pass follows several links.
+_MANY_READERS, _LINKS_PER_PASS = 100, 8
+
+# From all known paths, the longest of them and their length: longer paths, and how long those can be.
+type _Extension = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, int]]
+
 
 def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Every (``upstream``, ``downstream``) that links connect, with the ``hops`` of the shortest path.
@@ -15,27 +23,26 @@ def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFr
     Cycles are allowed, and no dataset is paired with itself. ``sources``, a table with one column
     of distinct names, limits the result to paths that start there.
 
-    Each pass stores only the pairs that it finds. From sources, a pass takes the last one's pairs one link
-    further, so no pair is ever made that is not part of the answer. Between all datasets the reach doubles
-    instead: a shortest path of up to twice the known length is a known path followed by one of exactly
-    that length. The paths through a much-used dataset are extended by many tasks.
+    From sources, the longest known paths are taken further link by link, so no pair is ever made that is
+    not part of the answer. Between all datasets the reach doubles instead: a shortest path of up to twice
+    the known length is a known path followed by one of exactly that length. The paths through a much-used
+    dataset are extended by many tasks.
     """
     links = links.where(F.col("upstream") != F.col("downstream")).select(*_PAIR).distinct().withColumn("hops", F.lit(1))
-    if sources is not None:
-        links = materialize(links)
-    new = links if sources is None else links.join(sources.toDF("upstream"), "upstream", "left_semi")
-    reader, folder, reach = links.sparkSession.read.schema(links.schema), scratch_folder(links.sparkSession), 1
-    while True:
-        seen, longest = Observation(), F.col("hops") == reach
-        new.observe(seen, F.count_if(longest).alias("longest")).write.parquet(f"{folder}/{reach}")
-        known = reader.parquet(folder, recursiveFileLookup=True)
-        if not seen.get["longest"]:
-            return known
-        frontier = reader.parquet(f"{folder}/{reach}").where(longest)
-        if sources is None:
-            new, reach = _extended(known, frontier, known, reach), 2 * reach
-        else:
-            new, reach = _extended(frontier, links, known, reach), reach + 1
+    if sources is None:
+        return _closure(links, lambda known, longest, reach: (_joined(known, longest), 2 * reach))
+
+    links = materialize(links)
+    has_hubs = not links.groupBy("upstream").count().where(F.col("count") > _MANY_READERS).isEmpty()
+
+    def walk(_: DataFrame, paths: DataFrame, reach: int) -> tuple[DataFrame, int]:
+        if has_hubs:
+            return _joined(paths, links), reach + 1
+        for hops in range(reach, reach + _LINKS_PER_PASS):
+            paths = _with_next_link(paths, links, hops)
+        return paths, reach + _LINKS_PER_PASS
+
+    return _closure(links.join(sources.toDF("upstream"), "upstream", "left_semi"), walk)
 
 
 def failure_impact(links: DataFrame, failing: DataFrame) -> DataFrame:
@@ -48,12 +55,40 @@ def failure_impact(links: DataFrame, failing: DataFrame) -> DataFrame:
     )
 
 
-def _extended(paths: DataFrame, steps: DataFrame, known: DataFrame, reach: int) -> DataFrame:
-    """The pairs that a path and then a step connect, and that no ``known`` path of up to ``reach`` hops does."""
+def _closure(first: DataFrame, extend: _Extension) -> DataFrame:
+    """Extend paths of one hop until no shortest path has the greatest length. A pass stores only its new pairs."""
+    spark, new, reach = first.sparkSession, first, 1
+    folder = scratch_folder(spark)
+    while True:
+        seen, is_longest = Observation(), F.col("hops") == reach
+        new.observe(seen, F.count_if(is_longest).alias("longest")).write.parquet(f"{folder}/{reach}")
+        known = spark.read.schema(first.schema).parquet(folder, recursiveFileLookup=True)
+        if not seen.get["longest"]:
+            return known
+        longest = spark.read.schema(first.schema).parquet(f"{folder}/{reach}").where(is_longest)
+        longer, next_reach = extend(known, longest, reach)
+        new = longer.union(known).groupBy(*_PAIR).agg(F.min("hops").alias("hops")).where(F.col("hops") > reach)
+        reach = next_reach
+
+
+def _joined(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """The pairs that a path and then a step connect."""
     onward = steps.select(F.col("upstream").alias("via"), "downstream", F.col("hops").alias("further"))
-    longer = (
+    return (
         hub_join(paths.withColumnRenamed("downstream", "via"), onward, "via")
         .where(F.col("upstream") != F.col("downstream"))
         .select(*_PAIR, (F.col("hops") + F.col("further")).alias("hops"))
     )
-    return longer.union(known).groupBy(*_PAIR).agg(F.min("hops").alias("hops")).where(F.col("hops") > reach)
+
+
+def _with_next_link(paths: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+    """The paths, and those of that length taken one link further. They are read once, so the plan stays a chain."""
+    onward = links.select(F.col("upstream").alias("via"), F.col("downstream").alias("next"))
+    longer = F.struct(F.col("next").alias("downstream"), F.lit(hops + 1).alias("hops"))
+    return (
+        paths.join(onward, (F.col("downstream") == F.col("via")) & (F.col("hops") == hops), "left")
+        .select("upstream", F.inline(F.array(F.struct("downstream", "hops"), longer)))
+        .where(F.col("upstream") != F.col("downstream"))
+        .groupBy(*_PAIR)
+        .agg(F.min("hops").alias("hops"))
+    )
