@@ -52,8 +52,10 @@ def local_components(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
 def _pointers(edges: DataFrame) -> tuple[DataFrame, dict]:
     """Each node's parents. Tasks contract their own edges first, so a node gets one parent from each at most."""
     parents = F.collect_set("parent")
+    # Sorted edges are contracted alike by every attempt of a task, so lost shuffle output can be made again.
     pointers = (
-        edges.mapInArrow(_contract, "node bigint, parent bigint")
+        edges.sortWithinPartitions("parent", "node")
+        .mapInArrow(_contract, "node bigint, parent bigint")
         .groupBy("node")
         .agg(F.min("parent").alias("parent"), F.array_remove(parents, F.min("parent")).alias("other_parents"))
     )
