@@ -74,7 +74,7 @@ def build_lexicon(
     return Lexicon(tokenizer, file_name)
 
 
-def encode_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, lexicon: Lexicon, *, decode: bool = False, text: str = "text") -> DataFrame:
     """Add the token ``ids`` of each text, in one pass without a shuffle.
 
     They equal those of the ``tokenizers`` library without added special tokens, truncation or padding; a
@@ -82,7 +82,10 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataF
     transducer, and the others are merged exactly.
 
     A null or empty text has no ids, and texts and words of any length are encoded whole. Repeated rows
-    stay, and no rows give no rows. Other columns are kept, unless one is named ``ids``.
+    stay, and no rows give no rows. Other columns are kept, unless they have the name of an added one.
+
+    Args:
+        decode: Also add what ``decode_ids`` would, without a second Python worker for each task.
     """
 
     def encode(texts: pa.Array) -> Columns:
@@ -94,9 +97,11 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataF
         unseen_ids = bpe.merge(words.dictionary.filter(~known))
         word_ids = arrays.interleaved([(np.flatnonzero(known), known_ids), (np.flatnonzero(~known), unseen_ids)])
         chunk_ids = arrays.joined_lists(word_ids, words.indices, lists.offsets.to_numpy())
-        return {"ids": arrays.joined_lists(chunk_ids, chunks.indices, chunk_offsets)}
+        ids = arrays.joined_lists(chunk_ids, chunks.indices, chunk_offsets)
+        return {"ids": ids, "decoded": bpe.decode(ids)} if decode else {"ids": ids}
 
-    return with_computed(docs, encode, "ids array<int>", text_of(text), piece_bytes=ENCODING_PIECE_BYTES)
+    schema = "ids array<int>, decoded string" if decode else "ids array<int>"
+    return with_computed(docs, encode, schema, text_of(text), piece_bytes=ENCODING_PIECE_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer: Broadcast[ByteBpe], ids: str = "ids") -> DataFrame:

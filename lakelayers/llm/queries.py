@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm.bpe_coding import build_lexicon, decode_ids, encode_texts, load_tokenizer, tokenizer_file
+from lakelayers.llm.bpe_coding import build_lexicon, encode_texts, load_tokenizer, tokenizer_file
 from lakelayers.llm.embedding_dedup import near_vectors
 from lakelayers.llm.html_text import extract_main_text
 from lakelayers.llm.mixing import schedule_sources, tempered_weights
@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     docs, tokenizer = _texts(spark, data_dir), load_tokenizer(spark, tokenizer_file())
-    return decode_ids(encode_texts(docs, build_lexicon(docs, tokenizer)), tokenizer).select(
+    return encode_texts(docs, build_lexicon(docs, tokenizer), decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

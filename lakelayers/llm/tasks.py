@@ -102,13 +102,14 @@ def with_computed(
     ship_library(rows.sparkSession)
     output = arrow_schema(schema)
 
-    def run(*arrays: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(arrays), names=[str(place) for place in range(len(arrays))])
-        results = [to_batch(function(*piece.columns), output) for piece in pieces(batch, piece_bytes)]
-        return pa.concat_batches(results).to_struct_array()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for piece in pieces(pa.RecordBatch.from_struct_array(batch), piece_bytes):
+                yield to_batch(function(*piece.columns), output).to_struct_array()
 
+    arguments = F.struct(*(value.alias(f"_{place}") for place, value in enumerate(inputs)))
     # Catalyst would copy a deterministic call into each filter on its result, and so run it twice.
-    computed, name = F.arrow_udf(run, schema).asNondeterministic()(*inputs), unused_name()
+    computed, name = F.arrow_udf(run, schema).asNondeterministic()(arguments), unused_name()
     return rows.withColumn(name, computed).withColumns({field: F.col(name)[field] for field in output.names}).drop(name)
 
 
