@@ -16,10 +16,13 @@ from lakelayers.llm.byte_bpe import SHORT_WORD_BYTES, ByteBpe, chunks_of
 from lakelayers.llm.tasks import PIECE_BYTES, Columns, map_pieces, share_file, text_of, with_computed
 from lakelayers.llm.transducer import Transducer, compile_transducer
 from lakelayers.tables.files import Location
+from lakelayers.tables.scratch import materialize_measured
 
 # Most work is done once per distinct word of a piece, so larger pieces pay off.
 ENCODING_PIECE_BYTES = 4 * PIECE_BYTES
 
+_RIVALS_PER_PLACE = 50
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -66,7 +69,10 @@ def build_lexicon(
         max_words: The size of the lexicon. It bounds what is collected and sent to the executors.
     """
     spark, counts = docs.sparkSession, count_words(docs, tokenizer, text)
-    frequent = counts.where((F.col("count") >= min_count) & (F.octet_length("word") <= SHORT_WORD_BYTES))
+    eligible = counts.where((F.col("count") >= min_count) & (F.octet_length("word") <= SHORT_WORD_BYTES))
+    eligible, measured = materialize_measured(eligible, uses=F.sum("count"))
+    # Only so many words can reach this share, so the task that merges the top lists never sees more.
+    frequent = eligible.where(F.col("count") >= (measured["uses"] or 0) / (_RIVALS_PER_PLACE * max_words + 1))
     words = frequent.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
     entries = zip(words.cast(pa.binary()).to_pylist(), tokenizer.value.merge(words).to_pylist())
     file_name = f"lexicon-{uuid.uuid4().hex}.arrow"

@@ -23,7 +23,7 @@ from lakelayers.llm.transducer import Transducer, compile_transducer
 from tests.helpers import table
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, sample_rows, strings
 
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZéß漢😀7²,.!?<|", "'s", "'ll", "'", "the", "  ", "<|endoftext|>", "ab" * 40]
+PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZéß漢😀7²,.!?<|'", "'s", "'ll", "the", "  ", "<|endoftext|>", "ab" * 40]
 TRICKY = st.lists(st.lists(st.sampled_from(PARTS), max_size=14).map("".join), min_size=1, max_size=4)
 
 
