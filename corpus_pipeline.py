@@ -8,7 +8,7 @@ have the results that the stage's operator documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm.bpe_coding import build_lexicon, decode_ids, encode_texts, load_tokenizer, tokenizer_file
+from lakelayers.llm.bpe_coding import build_lexicon, encode_texts, load_tokenizer, tokenizer_file
 from lakelayers.llm.mixing import mix_sources, tempered_weights
 from lakelayers.llm.near_dedup import Similarity, drop_near_duplicates
 from lakelayers.llm.quality import drop_low_quality, train_line_model
@@ -53,7 +53,7 @@ def encode_to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text is encoded as an empty one. Columns that have those names already are replaced.
     """
     tokenizer = load_tokenizer(spark, tokenizer_file())
-    coded = decode_ids(encode_texts(docs, build_lexicon(docs, tokenizer)), tokenizer)
+    coded = encode_texts(docs, build_lexicon(docs, tokenizer), decode=True)
     checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trip": F.col("decoded") == F.coalesce("text", F.lit(""))}
     return coded.withColumns(checks).drop("text", "decoded")
 
