@@ -97,7 +97,10 @@ class TableLoad:
         self.current.finish_merge()
         merged, newest = self.current.last_batch(), self.raw.last_batch()
         if newest > merged:
-            self._merge(self.raw.read(after=merged).drop(CHANGE_DIGEST, CHANGE_PERIOD), batch_id=newest)
+            changes = self.raw.read(after=merged).drop(CHANGE_DIGEST, CHANGE_PERIOD)
+            # A CSV file with only a header shows no type for the sequence, which is then no column yet.
+            if self.spec.sequence in changes.columns or not changes.isEmpty():
+                self._merge(changes, batch_id=newest)
 
     def backfill(self, history: DataFrame) -> None:
         """Merge changes that did not come as landing files. A full refresh forgets them."""

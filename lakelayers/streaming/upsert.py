@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from lakelayers.functions.keys import key_hash
 from lakelayers.operators.latest import REPLACED, Versioning, latest_per_key, winning_changes
 from lakelayers.streaming.trigger import process_available
 from lakelayers.tables.keyed import KeyedTable, Reducer
@@ -48,6 +49,8 @@ def _fits(table: KeyedTable, changes: DataFrame, versioning: Versioning) -> bool
 
 def _any_wins(stored: DataFrame, changes: DataFrame, versioning: Versioning, newest: Reducer) -> bool:
     """An exact answer from the cheapest test that gives one. Only a replay needs the stored values read."""
+    if _probe_has_new_key(stored, changes, versioning):
+        return True
     if not winning_changes(stored, changes.limit(_PROBE_ROWS), versioning, "lose").isEmpty():
         return True
     if winning_changes(stored, latest_per_key(changes, versioning), versioning, "win").isEmpty():
@@ -55,6 +58,14 @@ def _any_wins(stored: DataFrame, changes: DataFrame, versioning: Versioning, new
     return not winning_changes(stored, newest(changes), versioning, "by_content").isEmpty()
 
 
+def _probe_has_new_key(stored: DataFrame, changes: DataFrame, versioning: Versioning) -> bool:
+    """One scan of the stored key columns, without any shuffle."""
+    key = key_hash(versioning.keys).alias("key")
+    probed = {row.key for row in changes.select(key).take(_PROBE_ROWS)}
+    known = stored.select(key).where(f"key IN ({', '.join(map(str, probed)) or 'NULL'})")
+    return len(known.collect()) < len(probed)
+
+
 def _upsert_partitions(
     table: PartitionedKeyedTable, changes: DataFrame, versioning: Versioning, newest: Reducer, batch_id: int | None
 ) -> None:

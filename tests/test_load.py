@@ -247,6 +247,14 @@ def test_a_type_that_would_merge_keys_or_reorder_versions_is_refused_before_it_i
     assert TableLoad(lake, ORDERS).table("raw").count() == lake.table("silver_orders").count() == 2
 
 
+def test_a_csv_source_may_begin_with_only_a_header(lake):
+    land_text(lake, "orders", "a", "id,modifiedon")
+    assert refresh(lake, replace(ORDERS, landing=Landing("csv"))) == {}
+    land_text(lake, "orders", "b", "id,modifiedon", "1,9", "1,10")
+    refresh(lake, replace(ORDERS, landing=Landing("csv")))
+    assert bag(lake.table("silver_orders"), "modifiedon") == {(10,): 1}
+
+
 def test_a_stray_json_key_stops_the_load_until_its_type_is_declared(lake):
     land_text(lake, "orders", "a", f'{{"id":{2**53},"modifiedon":1}}', f'{{"id":{2**53 + 1},"modifiedon":1}}')
     refresh(lake, replace(ORDERS, landing=Landing("json")))
