@@ -11,6 +11,7 @@ worked out slot by slot. A document finds its own slot from its rank in its sour
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from lakelayers.sources.literals import literal_rows
 # The longest frame, which bounds the broadcast tables. Finer weights are rounded to fit it.
 FRAME_SLOTS = 10_000
 
-_SLICES_PER_TASK = 8
 _SCHEDULE = ("target_share", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 type Weights = Mapping[str | None, float]
@@ -84,8 +84,9 @@ def schedule_sources(
     sizes = dict(rows.groupBy("pool").count().collect())
     pools = sorted(sizes, key=lambda pool: (pool is None, pool))
     quotas = _whole_weights([weights.get(pool, 0) for pool in pools])
-    described = [(pool, stream, sizes[pool], quotas[stream] or None) for stream, pool in enumerate(pools)]
-    streams = literal_rows(spark, described, "name string, stream int, size bigint, quota bigint")
+    starts = list(accumulate(map(sizes.get, pools), initial=0))
+    described = [(pool, n, starts[n], sizes[pool], quotas[n] or None) for n, pool in enumerate(pools)]
+    streams = literal_rows(spark, described, "name string, stream int, start bigint, size bigint, quota bigint")
     frame, length = F.broadcast(_frame(spark, quotas)), sum(quotas)
 
     def with_slot(blocks: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def schedule_sources(
     end = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
 
     rows = rows.join(F.broadcast(streams), F.col("pool").eqNullSafe(F.col("name")))
-    uses = _ranked(rows, sum(sizes.values())).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    uses = _ranked(rows, starts[-1]).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     uses = uses.withColumn("use", F.expr("epoch * size + rank")).withColumn("block", F.expr(f"use DIV {block_size}"))
     scheduled = with_slot(uses).withColumns(
         {
@@ -157,15 +158,16 @@ def _frame(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
 def _ranked(rows: DataFrame, total: int) -> DataFrame:
     """Number each stream's rows from 0 in the order of their ``draw``.
 
-    Draws are uniform, so equal ranges of them cut a stream into slices of about equal size, and a large
-    stream spans many tasks. The broadcast slice offsets grow with the tasks and streams, not the rows.
+    The streams are laid end to end and cut into one slice per task. Draws are uniform, so a row's place
+    can be estimated from its draw, and the slices are equally large however unequal the streams are.
+    The broadcast offsets have one row for each stream and each cut.
     """
-    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    own_slices = F.ceil(F.col("size") / max(total, 1) * slices)
-    rows = rows.withColumn("slice", F.floor(F.col("draw") / 2.0**63 * own_slices))
+    tasks = shuffle_partitions(rows.sparkSession)
+    place = (F.col("start") + F.col("draw") / 2.0**63 * F.col("size")) / (total + 1)
+    rows = rows.withColumn("slice", F.floor(place * tasks).cast("int"))
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
     offsets = rows.groupBy("stream", "slice").count().select("stream", "slice", before.alias("before"))
     # The row's content orders rows that share an id, so that a repeated task gives the same ranks.
     order = Window.partitionBy("stream", "slice").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    numbered = rows.withColumn("number", F.row_number().over(order)).join(F.broadcast(offsets), ["stream", "slice"])
-    return numbered.withColumn("rank", F.expr("before + number - 1"))
+    numbered = rows.repartitionById(tasks, "slice").withColumn("number", F.row_number().over(order))
+    return numbered.join(F.broadcast(offsets), ["stream", "slice"]).withColumn("rank", F.expr("before + number - 1"))

@@ -49,7 +49,7 @@ def test_a_large_source_spans_tasks_and_the_order_does_not_depend_on_them(spark)
     order = [row.doc_id for row in mix_sources(docs, weights).collect()]
     many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, many_tasks):
-        assert largest_task_share(schedule_sources(docs, weights)) < 0.2
+        assert largest_task_share(schedule_sources(docs, weights)) < 1.3 / 16
         assert [row.doc_id for row in mix_sources(docs.repartition(5), weights).collect()] == order
     assert sum(doc_id >= 3000 for doc_id in order) == 100 and len(order) == pytest.approx(100 / 0.3, abs=4)
 
