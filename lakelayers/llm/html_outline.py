@@ -31,10 +31,10 @@ _ENDS = {
 
 # Words in a class, id or role that mark page furniture, and words that turn such a name into a mere remark.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog foot footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 _REMARK_WORDS = frozenset("category has no tag with without".split())
 
@@ -54,6 +54,8 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 # Text counts in full for the container that holds it, and this much less at each step outwards.
 _DECAY = 0.6
 _SEMANTIC_BONUS = 3.0
+# So much text below a headline is an article, whatever the element around it is called.
+_ARTICLE_CHARS = 300
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -67,6 +69,8 @@ class Element:
     first: int
     end: int = 0
     furniture: bool = False
+    has_headline: bool = False
+    unnamed_children: int = 0
     links: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -77,7 +81,8 @@ class Outline:
     """The elements and text of a page. Any string is accepted, and is read in time linear in its length.
 
     A path is the hash of the tags and classes from the root to an element. It leaves out inline
-    elements and the digits in classes, so that it is the same on all pages of one template.
+    elements and long numbers, so that it is the same on all pages of one template. Boxes and table cells
+    without a name are told apart by their place.
     """
 
     def __init__(self, html: str):
@@ -129,9 +134,8 @@ class Outline:
             around = around.parent
         if around:
             return around.path
-        headlines = [element for element in self._elements if element.tag == "h1" and not element.furniture]
         for candidate in (chosen, chosen.parent):
-            if candidate and candidate.parent and any(candidate.first <= h.first < candidate.end for h in headlines):
+            if candidate and candidate.parent and candidate.has_headline:
                 return candidate.path if candidate.path in scores else best
         return best
 
@@ -174,8 +178,12 @@ class Outline:
         step, furniture = _describe(tag, attributes)
         if (tag == "main" or (tag == "h1" and self._open_tags["article"])) and tag not in self._landmarks:
             parent = self._main_text_begins(tag)
+        if step in ("div", "td", "tr"):
+            parent.unnamed_children += 1
+            step += str(parent.unnamed_children)
         path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1 if tag in _BLOCKS else parent.path
         element = Element(tag, path, parent, len(self._pieces), furniture=furniture, links=tag == "a")
+        element.has_headline = tag == "h1"
         self._open.append(element)
         self._elements.append(element)
         self._open_tags[tag] += 1
@@ -208,7 +216,10 @@ class Outline:
             self._pieces.append((None, element))
         if element.links >= _MENU_LINKS and element.tag in ("div", "ol", "ul"):
             element.furniture |= element.link_chars > _MENU_LINK_SHARE * element.chars
+        if element.has_headline and element.tag in _CONTAINERS and element.chars - element.link_chars >= _ARTICLE_CHARS:
+            element.furniture = False
         if (parent := element.parent) and not element.furniture:
+            parent.has_headline |= element.has_headline
             parent.links += element.links
             parent.chars += element.chars
             parent.link_chars += element.link_chars
@@ -221,15 +232,15 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's step in a path, and whether it is furniture."""
     values = {name: "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes.lower()))}
 
-    def names(*keys: str) -> list[list[str]]:
-        split = (re.findall("[a-z]+", name) for key in keys for name in values.get(key, "").split())
-        return [words for words in split if _REMARK_WORDS.isdisjoint(words)]
+    def names(*keys: str) -> dict[str, list[str]]:
+        split = {name: re.findall("[a-z]+", name) for key in keys for name in values.get(key, "").split()}
+        return {name: words for name, words in split.items() if _REMARK_WORDS.isdisjoint(words)}
 
     # The id of a heading is usually made from its words, and says nothing about its purpose.
     hints = names("class", "role") if tag in _HEADINGS else names("class", "role", "id")
-    hinted = tag != "main" and any(not _FURNITURE_WORDS.isdisjoint(words) for words in hints)
+    hinted = tag != "main" and any(not _FURNITURE_WORDS.isdisjoint(words) for words in hints.values())
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    step = ".".join([tag, *sorted({"-".join(words) for words in names("class") or names("id")})])
+    step = ".".join([tag, *sorted({re.sub("[0-9]{3,}", "", name) for name in names("class", "id")})])
     return step, tag in _FURNITURE or hinted or hidden
 
 

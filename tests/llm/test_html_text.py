@@ -36,12 +36,15 @@ def alone(page: str) -> str:
         (f"<form><div class='sidebar-layout'><main><p>{STORY}</p></main></div></form>", [STORY]),
         (f"<table><tr><td><a>A</a> <a>B</a><td class=story><P>{STORY}</P></table>", [STORY]),
         (f"<div><ul><li><a>A</a><li><a>B</a><li><a>C</a></ul><p>{STORY}</p></div>", [STORY]),
+        (f"<div class=col-8><p>{STORY}</div><div class=col-4>Weather</div>", [STORY]),
+        (f"<div>Home</div><div><p>{STORY}</div><div>Legal</div>", [STORY]),
+        (f"<div class=content-sidebar><h1>Title</h1>{f'<p>{STORY}' * 8}<p id=side>More", ["Title", *[STORY] * 8]),
         (f"<article><p>{STORY}</p><p>Cut <a href='/off", [STORY, "Cut"]),
         ("<nav>Menu</nav><div class='ad'>Buy!</div><script>open", []),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("<div>" * 20_000 + "deep" + "<b" * 50_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_a_page_alone_gives_its_article(page, blocks):
     assert alone(page) == "\n\n".join(blocks)
@@ -59,7 +62,7 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
 
 def test_a_host_outvotes_a_page_whose_side_box_is_longer_than_its_article(spark):
     def page(number: int, article: str) -> str:
-        return f"<div class='story story-{number}'><p>{article}</div><div class='box'><p>Also on this site</div>"
+        return f"<div class='story story-{1000 + number}'><p>{article}</div><div class='box'><p>Also on this site</div>"
 
     articles = [STORY, STORY, STORY, "Brief.", ""]
     rows = [(number, f"http://News.example.org/{number}", page(number, text)) for number, text in enumerate(articles)]
