@@ -3,23 +3,31 @@
 Equal vectors are indexed once. Each inverted list is searched by one task, and a long one is cut into
 blocks, each pair of which is a task's unit of work. A task counts the links it verifies and passes on one
 edge per vector, so the pairs within a group of near copies never become rows.
+
+A crowd of near copies is not even compared. All vectors within half the threshold's angle of one centre are
+linked with each other by the triangle inequality, so they are counted, and meet only the rest of their lists.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.functions.names import column
 from lakelayers.llm import arrays
 from lakelayers.llm.components import connected_components, local_components
-from lakelayers.llm.pivot_index import PivotIndex, nearest_pivots, unit_rows
+from lakelayers.llm.pivot_index import PivotIndex, unit_rows
 from lakelayers.llm.tasks import Columns, freeing_shuffles, with_computed
-from lakelayers.operators.skew import lookup_join
+from lakelayers.operators.skew import lookup_join, top_per_group
 from lakelayers.tables.scratch import materialize
 
-type _Indexes = Broadcast[dict[int, PivotIndex]]
+# Crowds are looked for in so many of the longest lists, in a sample of so many vectors of each.
+_CROWDED_LISTS, _CROWD_SAMPLE = 256, 50
+_LIST = ["dimension", "pivot"]
+
+type _Indexes = dict[int, PivotIndex]
 
 
 def near_vectors(
@@ -27,7 +35,7 @@ def near_vectors(
     threshold: float = 0.9,
     *,
     recall: float = 0.98,
-    block_rows: int = 1024,
+    block_rows: int = 512,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -54,8 +62,9 @@ def near_vectors(
         distinct = materialize(equal.withColumn("dimension", F.size("vector")))
         sizes = distinct.groupBy("dimension").count().collect()
         indexes = {size: PivotIndex.calibrated(size, count, threshold, recall) for size, count in sizes}
-        indexes = spark.sparkContext.broadcast(indexes)
-        found = materialize(_search(_block_pairs(_postings(distinct, indexes), block_rows), indexes, threshold))
+        described = _with_crowds(materialize(_described(distinct, indexes)), threshold, block_rows)
+        searched = _search(_block_pairs(described, block_rows), indexes, threshold)
+        found = materialize(searched.union(_links_in_crowds(described)))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         components = connected_components(found.select("node", "root"))
@@ -75,33 +84,83 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
 
 
-def _postings(distinct: DataFrame, indexes: _Indexes) -> DataFrame:
-    """Each vector with its ``nearest`` pivots, once for each ``pivot`` that lists it."""
+def _described(distinct: DataFrame, indexes: _Indexes) -> DataFrame:
+    """Each vector with its ``nearest`` pivots, and the number of them under which it is ``listed``."""
 
     def describe(vectors: pa.Array) -> Columns:
         dimensions, parts = vectors.value_lengths().to_numpy(), []
         listed = np.zeros(len(vectors), np.int32)
         for dimension in np.unique(dimensions).tolist():
-            index, places = indexes.value[dimension], np.flatnonzero(dimensions == dimension)
-            nearest = nearest_pivots(unit_rows(_matrix(vectors.take(places))), index.pivots)
+            index, places = indexes[dimension], np.flatnonzero(dimensions == dimension)
+            nearest = index.describe(unit_rows(_matrix(vectors.take(places))))
             parts.append((places, arrays.pack_lists(nearest.ravel(), nearest.shape[1] * np.arange(len(places) + 1))))
             listed[places] = index.listed
         return {"nearest": arrays.interleaved(parts), "listed": listed}
 
-    described = materialize(with_computed(distinct, describe, "nearest array<int>, listed int", F.col("vector")))
+    return with_computed(distinct, describe, "nearest array<int>, listed int", F.col("vector"))
+
+
+def _postings(described: DataFrame) -> DataFrame:
     return described.withColumn("pivot", F.explode(F.slice("nearest", 1, F.col("listed")))).drop("listed")
 
 
-def _block_pairs(postings: DataFrame, block_rows: int) -> DataFrame:
-    """Each posting with its ``block``, once for each pair of blocks, ``low`` and ``high``, that it is part of."""
-    lists = postings.groupBy("dimension", "pivot").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
+def _with_crowds(described: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Add the number of each vector's ``crowd``, or -1. A crowd that is overlooked only costs time."""
+    postings = _postings(described)
+    lengths = postings.groupBy(_LIST).count().where(F.col("count") > block_rows)
+    longest = postings.join(F.broadcast(lengths.orderBy(F.desc("count"), *_LIST).limit(_CROWDED_LISTS)), _LIST)
+    sample = top_per_group(longest, _LIST, [F.xxhash64("node")], _CROWD_SAMPLE)
+    samples = sample.groupBy("count", *_LIST).agg(F.sort_array(F.collect_list("vector"))).collect()
+    centres = [_densest_point(np.array(vectors), threshold) for *_, vectors in sorted(samples, reverse=True)]
+    if not centres:
+        return described.withColumn("crowd", F.lit(-1))
+    # The cosine of half the angle, and a margin far above any rounding error.
+    radius = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def assign(vectors: pa.Array) -> Columns:
+        dimensions, crowds = vectors.value_lengths().to_numpy(), np.full(len(vectors), -1)
+        for dimension in set(map(len, centres)).intersection(dimensions.tolist()):
+            places = np.flatnonzero(dimensions == dimension)
+            numbers = np.flatnonzero([len(centre) == dimension for centre in centres])
+            inside = unit_rows(_matrix(vectors.take(places))) @ np.column_stack([centres[n] for n in numbers]) >= radius
+            crowds[places] = np.where(inside.any(axis=1), numbers[inside.argmax(axis=1)], -1)
+        return {"crowd": crowds}
+
+    return materialize(with_computed(described, assign, "crowd int", F.col("vector")))
+
+
+def _densest_point(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean direction of the vector with the most links and of its partners."""
+    units = unit_rows(vectors)
+    linked = (units @ units.T >= threshold) | np.eye(len(units), dtype=bool)
+    return unit_rows(units[linked[linked.sum(axis=1).argmax()]].sum(axis=0, keepdims=True))[0]
+
+
+def _links_in_crowds(described: DataFrame) -> DataFrame:
+    members = described.where("crowd >= 0")
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return members.join(F.broadcast(crowds), "crowd").select("node", F.expr("size - copies").alias("links"), "root")
+
+
+def _block_pairs(described: DataFrame, block_rows: int) -> DataFrame:
+    """Each posting with its ``block``, once for each pair of blocks, ``low`` and ``high``, that it is part of.
+
+    The largest crowd of a long list gets the last blocks, which are not paired with each other.
+    """
+    postings, size = _postings(described), F.col("count")
+    largest = F.max(F.struct(F.when(F.col("crowd") >= 0, size).otherwise(0).alias("size"), "crowd")).alias("largest")
+    lists = postings.groupBy(*_LIST, "crowd").count().groupBy(_LIST).agg(F.sum(size).alias("length"), largest)
     # There are no more lists than pivots, whose number is bounded.
-    cut = postings.join(F.broadcast(lists.where("blocks > 1")), ["dimension", "pivot"], "left")
-    cut = cut.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    paired = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cut = postings.join(F.broadcast(lists.where(F.col("length") > block_rows)), _LIST, "left")
+
+    plain_blocks = F.greatest(F.ceil(F.expr("length - largest.size") / block_rows), F.lit(1))
+    crowd_blocks = F.zeroifnull(F.ceil(F.col("largest.size") / block_rows))
+    in_crowd, draw = F.expr("crowd >= 0 AND crowd = largest.crowd"), F.xxhash64("node")
+    block = F.when(in_crowd, plain_blocks + F.pmod(draw, crowd_blocks)).otherwise(F.pmod(draw, plain_blocks))
+    partners = F.when(in_crowd, plain_blocks).otherwise(plain_blocks + crowd_blocks)
+    paired = cut.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return paired.withColumns(ends).drop("blocks", "other")
+    return paired.withColumns(ends).drop("length", "largest", "other")
 
 
 def _search(block_pairs: DataFrame, indexes: _Indexes, threshold: float) -> DataFrame:
@@ -110,10 +169,11 @@ def _search(block_pairs: DataFrame, indexes: _Indexes, threshold: float) -> Data
     def search(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         dimension, pivot, low, high = (part.as_py() for part in key)
         members = members.sort_by("node")
-        nodes, copies, blocks = (members[name].to_numpy() for name in ("node", "copies", "block"))
+        nodes, copies, blocks, crowds = (members[name].to_numpy() for name in ("node", "copies", "block", "crowd"))
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
         nearest = _matrix(members["nearest"].combine_chunks())
-        pairs = indexes.value[dimension].candidates(pivot, nearest[left], nearest[right])
+        pairs = indexes[dimension].candidates(pivot, nearest[left], nearest[right])
+        pairs &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
         pairs = np.triu(pairs, 1) if low == high else pairs
 
         in_left, in_right = pairs.any(axis=1), pairs.any(axis=0)
@@ -125,9 +185,7 @@ def _search(block_pairs: DataFrame, indexes: _Indexes, threshold: float) -> Data
         roots = nodes[local_components(left, right, len(nodes))]
         return pa.table({"node": nodes, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
-    return block_pairs.groupBy("dimension", "pivot", "low", "high").applyInArrow(
-        search, "node bigint, links bigint, root bigint"
-    )
+    return block_pairs.groupBy(*_LIST, "low", "high").applyInArrow(search, "node bigint, links bigint, root bigint")
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

@@ -7,6 +7,7 @@ crowd into any large group of near copies, and scatter its members.
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -14,7 +15,7 @@ import numpy as np
 _DESCRIBED, _MOST_LISTED = 32, 12
 _PIVOTS_PER_ROOT = 8
 _TRIAL_PAIRS = 2000
-# The most numbers in the table of pivots, which is broadcast, and in a task's table of distances.
+# The most numbers in a task's table of pivots, and in its table of distances.
 _PIVOT_CELLS, _DISTANCE_CELLS = 1 << 24, 1 << 21
 
 
@@ -24,16 +25,6 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each unit vector, the numbers of its nearest pivots in order."""
-    count, step, parts = min(_DESCRIBED, len(pivots)), max(_DISTANCE_CELLS // len(pivots), 1), []
-    for first in range(0, len(units), step):
-        distances = -units[first : first + step].astype(np.float32) @ pivots.T
-        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        parts.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1))
-    return np.concatenate(parts).astype(np.int32)
-
-
 def shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each row of ``left`` shares with each of ``right``. Negative entries match nothing."""
     pivots, places = np.unique(np.concatenate([left, right]), return_inverse=True)
@@ -44,39 +35,51 @@ def shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots for vectors of one dimension, and how they are searched.
+    """The pivots for vectors of one dimension, and how they are searched. Every task draws the same pivots.
 
     Attributes:
         listed: A vector stands in the inverted lists of its first so many pivots.
         min_shared: Two vectors of one list are verified if they share at least so many of all their pivots.
     """
 
-    pivots: np.ndarray
-    listed: int
-    min_shared: int
+    dimension: int
+    pivots: int = 1
+    listed: int = 1
+    min_shared: int = 1
 
     @classmethod
-    def calibrated(cls, dimension: int, vectors: int, threshold: float, recall: float, seed: int = 0) -> "PivotIndex":
+    def calibrated(cls, dimension: int, vectors: int, threshold: float, recall: float) -> "PivotIndex":
         """An index for so many vectors that finds the share ``recall`` of simulated pairs right at the threshold.
 
         Pivots grow with the root of the vectors, which balances describing them against searching the lists.
-        Half of the allowed misses go to the choice of lists and half to the count of shared pivots.
+        Half of the allowed misses go to the choice of lists and half to the count of shared pivots. Where
+        no number of pivots reaches the recall, a single one makes the search exhaustive.
         """
-        random = np.random.default_rng(seed)
-        count = max(min(_PIVOTS_PER_ROOT * math.isqrt(vectors), _PIVOT_CELLS // dimension), 1) if dimension > 1 else 1
-        pivots = unit_rows(random.standard_normal((count, dimension))).astype(np.float32)
-        if count <= _MOST_LISTED or recall >= 1:
-            return cls(pivots[:1], 1, 1)
-        left, aside = unit_rows(random.standard_normal((2 * _TRIAL_PAIRS, dimension))).reshape(2, _TRIAL_PAIRS, -1)
+        pivots = min(_PIVOTS_PER_ROOT * math.isqrt(vectors), _PIVOT_CELLS // dimension)
+        if dimension == 1 or recall >= 1 or pivots <= _MOST_LISTED:
+            return cls(dimension)
+        trials = np.random.default_rng(1).standard_normal((2 * _TRIAL_PAIRS, dimension))
+        left, aside = unit_rows(trials).reshape(2, _TRIAL_PAIRS, -1)
         aside = unit_rows(aside - left * (left * aside).sum(axis=1, keepdims=True))
         right, misses = threshold * left + math.sqrt(1 - threshold**2) * aside, (1 - recall) / 2
-        while len(pivots) > _MOST_LISTED:
-            equal = nearest_pivots(left, pivots)[:, :, None] == nearest_pivots(right, pivots)[:, None, :]
+        while pivots > _MOST_LISTED:
+            trial = cls(dimension, pivots)
+            equal = trial.describe(left)[:, :, None] == trial.describe(right)[:, None, :]
+            min_shared = max(int(np.quantile(equal.sum(axis=(1, 2)), misses)) - 1, 1)
             for listed in range(2, _MOST_LISTED + 1):
                 if 1 - equal[:, :listed, :listed].any(axis=(1, 2)).mean() <= misses:
-                    return cls(pivots, listed, max(int(np.quantile(equal.sum(axis=(1, 2)), misses)) - 1, 1))
-            pivots = pivots[: len(pivots) // 2]
-        return cls(pivots[:1], 1, 1)
+                    return cls(dimension, pivots, listed, min_shared)
+            pivots //= 2
+        return cls(dimension)
+
+    def describe(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector, the numbers of its nearest pivots in order."""
+        count, step, parts = min(_DESCRIBED, self.pivots), max(_DISTANCE_CELLS // self.pivots, 1), []
+        for first in range(0, len(units), step):
+            distances = -units[first : first + step].astype(np.float32) @ _directions(self.pivots, self.dimension).T
+            nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
+            parts.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1))
+        return np.concatenate(parts).astype(np.int32)
 
     def candidates(self, pivot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs of descriptions are to be verified in that pivot's list.
@@ -85,3 +88,10 @@ class PivotIndex:
         """
         earlier = (np.where(side[:, : self.listed] < pivot, side[:, : self.listed], -1) for side in (left, right))
         return (shared_counts(left, right) >= self.min_shared) & (shared_counts(*earlier) == 0)
+
+
+@lru_cache(maxsize=2)
+def _directions(count: int, dimension: int) -> np.ndarray:
+    directions = np.random.default_rng(0).standard_normal((count, dimension), np.float32)
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    return directions

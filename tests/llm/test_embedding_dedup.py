@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
+from lakelayers.llm import embedding_dedup
 from lakelayers.llm.embedding_dedup import near_vectors
-from lakelayers.llm.pivot_index import PivotIndex, nearest_pivots, shared_counts, unit_rows
+from lakelayers.llm.pivot_index import PivotIndex, shared_counts, unit_rows
 from lakelayers.llm.queries import embedding_groups
 from tests.helpers import bag, settings, table
 from tests.llm.texts import by_id, components_of, sample_rows
@@ -39,7 +40,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, dimension
 
 def test_the_index_verifies_few_unrelated_pairs():
     index = PivotIndex.calibrated(64, 100_000, 0.9, 0.98)
-    left, right = nearest_pivots(random_units(1000), index.pivots).reshape(2, 500, -1)
+    left, right = index.describe(random_units(1000)).reshape(2, 500, -1)
     in_one_list = shared_counts(left[:, : index.listed], right[:, : index.listed]) > 0
     assert in_one_list.mean() < 0.04
     assert (in_one_list & (shared_counts(left, right) >= index.min_shared)).mean() < 1e-4
@@ -54,6 +55,21 @@ def test_large_groups_cut_into_blocks_count_each_link_once(spark):
     assert found == from_all_pairs(vectors)
 
 
+@pytest.mark.parametrize("closeness", [0.96, 0.976])
+def test_an_exhaustive_search_of_a_loose_group_is_exact(spark, closeness):
+    vectors = np.concatenate([random_units(50), at_cosine(np.repeat(random_units(2), 60, axis=0), closeness)])
+    found = near_vectors(vector_table(spark, vectors), recall=1, block_rows=40)
+    assert by_id(found, "n_links", "component_id", "kept") == from_all_pairs(vectors)
+
+
+def test_the_work_for_a_crowd_grows_with_its_size_and_not_its_square(spark, monkeypatch):
+    shuffled, search = [], embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "_search", lambda rows, *rest: shuffled.append(rows) or search(rows, *rest))
+    crowd = vector_table(spark, at_cosine(np.repeat(random_units(1), 2000, axis=0), 0.995))
+    assert bag(near_vectors(crowd, block_rows=50), "n_links", "component_id") == {(1999, 0): 2000}
+    assert shuffled[0].count() <= 12 * 2000
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), *[(23, [2.0])] * 2, (24, [-1.0])]
