@@ -252,6 +252,13 @@ def test_a_change_is_appended_once_however_late_it_comes_again(lake, monkeypatch
     assert bag(raw, "id", "batch", "note") == bag([(1, 0, None), (None, 0, None), (1, 1, ""), (1, 1, None)])
 
 
+def test_a_change_that_comes_again_in_wider_types_is_dropped(lake):
+    once = RawLayer(redeliveries=Redeliveries())
+    for types in ("id int, amount decimal(12,2)", "id bigint, amount decimal(14,4)"):
+        land_rows(lake, "t", f"modifiedon int, {types}", (1, 1, Decimal("12.50")))
+        assert ingested(lake, raw=once).count() == 1
+
+
 def test_stragglers_from_quiet_periods_are_told_from_their_originals_too(lake):
     once, schema = RawLayer(redeliveries=Redeliveries()), "id int, modifiedon date"
     old = [(number, dt.date(2010 + number, 1, 1)) for number in range(3)]

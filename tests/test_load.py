@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakelayers import Lake, Landing, Layer, RawLayer, RefreshFailed, TableLoad, TableSpec, cli, refresh_report, run
 from lakelayers.operators.events import dataset_links, rule_results, run_summary
+from lakelayers.plans.run import RefreshSkipped
 from lakelayers.sources.event_log import EventLog, Outbox
 from lakelayers.sources.landing import RowStream
 from lakelayers.streaming.monitors import update_daily_report, update_layer_handoffs
@@ -424,6 +425,7 @@ def test_a_broken_table_stops_only_itself_and_its_readers(lake):
     with pytest.raises(RefreshFailed) as failure:
         run(lake, "default", [reader, SHOPS, ORDERS])
     assert failure.value.errors.keys() == {"shops", "reader"}
+    assert isinstance(failure.value.errors["reader"], RefreshSkipped)
     assert silver(lake) == bag([(1, "a")])
 
 

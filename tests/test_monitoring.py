@@ -76,6 +76,16 @@ def test_the_report_takes_any_jobs_event_type_and_format_and_replaces_itself(lak
     assert refresh_report(lake, MonitorSpec("preview", job_ids=[])).isEmpty()
 
 
+def test_a_report_that_fails_leaves_the_last_one(lake):
+    spec = MonitorSpec(job_ids=["log"], log_path=lake.landing_folder("{job_id}"))
+    delivered(lake, result(1, 5, 0))
+    refresh_report(lake, spec)
+    delivered(lake, result(1, 2**63 - 1, 0))
+    with pytest.raises(Exception, match="OVERFLOW"):
+        refresh_report(lake, spec)
+    assert bag(lake.table("data_quality_log"), "passing_records") == {(5,): 1}
+
+
 def test_a_run_has_recovered_only_if_it_completed_after_the_failure(spark):
     def failed(hours, event_id, run_id, message):
         return (event_id, at(hours), "flow_progress", run_id, "flow", message, '{"flow_progress":{"status":"FAILED"}}')
