@@ -42,7 +42,10 @@ def pairs_across_components(elements: DataFrame, percent: int) -> DataFrame | No
         return None
 
     # An element's largest component is never paired with itself, so a group of near copies costs nothing here.
-    others = live.select("element", F.struct("doc_id", "component", "size", "reach").alias("other"))
-    pairs = hub_join(live.where(in_minority).select(*postings.columns), others, "element")
+    minority = live.where(in_minority).select(*postings.columns)
+    farthest = materialize(minority.groupBy("element").agg(F.max("reach").alias("farthest")))
+    reached = live.join(farthest, "element").where("size <= farthest")
+    others = materialize(reached.select("element", F.struct("doc_id", "component", "size", "reach").alias("other")))
+    pairs = hub_join(minority, others, "element")
     possible = pairs.where("component != other.component AND size <= other.reach AND other.size <= reach")
     return possible.select(F.least("doc_id", "other.doc_id"), F.greatest("doc_id", "other.doc_id")).distinct()
