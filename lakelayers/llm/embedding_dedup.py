@@ -9,6 +9,7 @@ linked with each other by the triangle inequality, so they are counted, and meet
 """
 
 import math
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from lakelayers.llm import arrays
 from lakelayers.llm.components import connected_components, local_components
 from lakelayers.llm.pivot_index import PivotIndex, unit_rows
 from lakelayers.llm.tasks import Columns, freeing_shuffles, with_computed
-from lakelayers.operators.skew import lookup_join, top_per_group
+from lakelayers.operators.skew import lookup_join
 from lakelayers.tables.scratch import materialize
 
-# Crowds are looked for in so many of the longest lists, in a sample of so many vectors of each.
+# Crowds are looked for in so many of the longest lists, in a sample of about so many vectors of each.
 _CROWDED_LISTS, _CROWD_SAMPLE = 256, 50
 _LIST = ["dimension", "pivot"]
 
@@ -109,9 +110,10 @@ def _with_crowds(described: DataFrame, threshold: float, block_rows: int) -> Dat
     postings = _postings(described)
     lengths = postings.groupBy(_LIST).count().where(F.col("count") > block_rows)
     longest = postings.join(F.broadcast(lengths.orderBy(F.desc("count"), *_LIST).limit(_CROWDED_LISTS)), _LIST)
-    sample = top_per_group(longest, _LIST, [F.xxhash64("node")], _CROWD_SAMPLE)
-    samples = sample.groupBy("count", *_LIST).agg(F.sort_array(F.collect_list("vector"))).collect()
-    centres = [_densest_point(np.array(vectors), threshold) for *_, vectors in sorted(samples, reverse=True)]
+    sample = longest.where(F.pmod(F.xxhash64("node"), F.col("count")) < _CROWD_SAMPLE)
+    rows = sample.select(-F.col("count"), *_LIST, "vector").take(2 * _CROWDED_LISTS * _CROWD_SAMPLE)
+    by_list = groupby(sorted(rows), lambda row: row[:-1])
+    centres = [_densest_point(np.array([row.vector for row in members]), threshold) for _, members in by_list]
     if not centres:
         return described.withColumn("crowd", F.lit(-1))
     # The cosine of half the angle, and a margin far above any rounding error.
