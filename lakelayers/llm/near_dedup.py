@@ -26,11 +26,12 @@ from lakelayers.llm.prefix_filter import pairs_across_components
 from lakelayers.llm.shingles import shingle_sets
 from lakelayers.llm.tasks import Columns, freeing_shuffles, map_pieces, text_of
 from lakelayers.llm.words import Words
-from lakelayers.operators.skew import lookup_join
+from lakelayers.operators.skew import lookup_join, top_per_group
 from lakelayers.tables.scratch import materialize, materialize_measured
 
 # A pair goes on to confirmation unless its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5
+_LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -64,16 +65,16 @@ def near_duplicates(
     A document is kept if it is the smallest of its component. A text with fewer words than a shingle has
     its whole sequence as one, and texts of any length are used whole. A null or wordless text has no
     shingles and links with nothing. So does a row without an id, which is kept with a null component.
-    Rows that share an id are one document: each gets a row, and all have the same component. Other
-    columns are ignored, and no rows give no rows.
+    Rows that share an id are one document: each gets a row, and all with words have the same component.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(column(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
     with freeing_shuffles(docs.sparkSession):
         sketches = materialize(_sketches(texts, similarity))
-        sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
+        sets = sketches.where(_LINKABLE).groupBy("digest")
         sketch = F.first(F.struct("n_shingles", "registers")).alias("sketch")
         sets = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), sketch))
-        components = _link(sets, texts, similarity).toDF("doc_id", "component")
+        components = _link(sets, _sets_of_one_id(sketches, sets), texts, similarity).toDF("doc_id", "component")
         classes = sets.join(components, "doc_id", "left").where("copies > 1 OR component IS NOT NULL")
         classes = classes.select("digest", "copies", F.coalesce("component", "doc_id").alias("component"))
         classified = lookup_join(sketches.drop("registers"), classes, ["digest"], frequency="copies")
@@ -86,12 +87,16 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, unchanged. Of rows that share an id, one stays."""
+    """The documents that ``near_duplicates`` keeps, unchanged.
+
+    Of rows that share an id one stays, and each task drops its surplus before the shuffle. Rows without
+    an id all stay and are not shuffled at all, so neither kind can pile up in one task.
+    """
     dropped = near_duplicates(docs, similarity, doc_id=doc_id, text=text).where(~F.col("kept")).select("doc_id")
     rows = docs.select(F.struct("*").alias("doc"), column(doc_id).cast("bigint").alias("doc_id"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("doc")[text])))
-    numbered = rows.join(dropped, "doc_id", "left_anti").withColumn("place", place)
-    return numbered.where("place = 1 OR doc_id IS NULL").select("doc.*")
+    single = top_per_group(rows.where("doc_id IS NOT NULL"), ["doc_id"], [F.xxhash64(F.col("doc")[text])], 1)
+    kept = single.join(dropped, "doc_id", "left_anti")
+    return kept.select("doc.*").union(rows.where("doc_id IS NULL").select("doc.*"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,7 +112,16 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_pieces(texts, sketch, "doc_id bigint, n_shingles bigint, digest binary, registers binary")
 
 
-def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sets_of_one_id(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from each id that has several different sets to their representatives."""
+    rows = sketches.where(_LINKABLE).select("doc_id", "digest").toDF("owner", "digest")
+    number = F.xxhash64("digest")
+    several = rows.groupBy("owner").agg((F.min(number) < F.max(number)).alias("several")).where("several")
+    owned = rows.join(several, "owner", "left_semi").distinct()
+    return owned.join(sets.where("copies > 1"), "digest").select("owner", "doc_id")
+
+
+def _link(sets: DataFrame, known_links: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of the distinct sets."""
     members = _bucket_members(sets, similarity)
     sketches = sets.select("doc_id", "sketch").join(members.select("doc_id").distinct(), "doc_id")
@@ -115,7 +129,7 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     candidates = materialize(candidates.withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "version"]))
     followers = members.where("doc_id != leader")
     with_leaders = followers.select("doc_id", "leader").distinct()
-    components = connected_components(_confirmed(with_leaders, candidates, similarity))
+    components = connected_components(_confirmed(with_leaders, candidates, similarity).union(known_links))
 
     unsettled = candidates.join(_unsettled(followers, components), "doc_id")
     pairs = pairs_across_components(materialize(_shingle_rows(unsettled, similarity)), similarity.percent)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakelayers.llm import hyperminhash
 from lakelayers.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -80,5 +81,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(drop_near_duplicates(docs)) == bag(rows[2:])
 
 
+def test_different_texts_under_one_id_have_one_component(spark):
+    first, second, third = (" ".join(prose(seed, 40)) for seed in range(3))
+    rows = [(1, first), (5, first), (5, second), (7, second), (8, third)]
+    found = near_duplicates(table(spark, "doc_id bigint, text string", *rows))
+    assert bag(found, "doc_id", "component_id") == {(1, 1): 1, (5, 1): 2, (7, 1): 1, (8, 8): 1}
+
+
+def test_rows_without_an_id_are_not_gathered_in_one_task(spark):
+    docs = spark.range(900, numPartitions=6).selectExpr("IF(id % 100 = 0, id, NULL) AS doc_id", "string(id) AS text")
+    sizes = bag(drop_near_duplicates(docs).select(F.spark_partition_id())).values()
+    assert sum(sizes) == 900 and max(sizes) <= 150
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
