@@ -27,7 +27,7 @@ from lakelayers.sources.literals import no_rows
 from lakelayers.streaming.ingest import CHANGE_DIGEST, CHANGE_PERIOD, ingest
 from lakelayers.streaming.upsert import upsert
 from lakelayers.tables.append import AppendTable
-from lakelayers.tables.files import Location
+from lakelayers.tables.files import Location, listing_in_bulk
 from lakelayers.tables.keyed import KeyedTable
 from lakelayers.tables.partitioned import PartitionedKeyedTable
 from lakelayers.tables.schemas import check_comparable
@@ -73,14 +73,14 @@ class TableLoad:
         if full:
             self._start_over()
         wanted = [layer for layer in CHECKED_LAYERS if layer in layers]
-        with self._logging():
+        with self._logging(), listing_in_bulk(self.lake.spark):
             if "raw" in layers and "bronze" not in layers:
                 self._ingest()
             return self._refresh_checked(wanted, run_time) if wanted else {}
 
     def ingest(self) -> None:
         """Append the rows of new landing files to the raw table."""
-        with self._logging():
+        with self._logging(), listing_in_bulk(self.lake.spark):
             self._ingest()
 
     def compact(self, cutoff: object) -> None:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from lakelayers.tables.files import listing_in_bulk
+
 
 def process_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Give ``handle`` each batch that has arrived since the checkpoint, and its number, then stop.
@@ -21,7 +23,9 @@ def process_available(stream: DataFrame, checkpoint: str, handle: Callable[[Data
             errors.append(error)
             raise
 
-    query = stream.writeStream.foreachBatch(guarded).trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    # A stream keeps the settings that it starts with.
+    with listing_in_bulk(stream.sparkSession):
+        query = stream.writeStream.foreachBatch(guarded).trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     except StreamingQueryException:

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Location:
     """A file or folder, addressed by the same path or URI that Spark would be given."""
@@ -122,6 +124,22 @@ class SavedState:
         return max(documents, key=lambda document: document["number"])
 
 
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list many paths in as many tasks as a shuffle has, unless the session names its own number.
+
+    By default each of up to 10,000 paths gets a task, which takes far longer to start than the path to list.
+    """
+    unset = spark.conf.get(_LISTING_TASKS, None) is None
+    if unset:
+        spark.conf.set(_LISTING_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def literal_pattern(path: str) -> str:
     """The glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

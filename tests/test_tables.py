@@ -16,11 +16,11 @@ from lakelayers.streaming.upsert import upsert, upsert_stream
 from lakelayers.tables import keyed
 from lakelayers.tables.append import AppendTable
 from lakelayers.tables.daily import DailyTable
-from lakelayers.tables.files import Location, SavedState
+from lakelayers.tables.files import Location, SavedState, listing_in_bulk
 from lakelayers.tables.keyed import KeyedTable
 from lakelayers.tables.schemas import SchemaConflict, conform, merged_schema, wider_type
 from lakelayers.tables.scratch import scratch_folder
-from tests.helpers import bag, plan, shuffles, stopping, table
+from tests.helpers import bag, plan, settings, shuffles, stopping, table
 
 BY_ID = Versioning(["id"], tie_break=["rev"])
 CHANGES = "id bigint, modifiedon int, rev int, v string"
@@ -297,3 +297,20 @@ def test_a_repeated_batch_replaces_itself_and_only_the_days_asked_for_are_listed
     assert bag(daily.read([second]), "n") == bag([(2,), (20,)])
     assert len(daily.read([second]).inputFiles()) == 2
     assert daily.read([]).isEmpty()
+
+
+def test_many_folders_are_listed_in_few_tasks_unless_the_session_says_otherwise(spark, tmp_path):
+    setting, tracker = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.statusTracker()
+    for number in range(50):
+        (tmp_path / str(number)).mkdir()
+
+    def listing_tasks() -> int:
+        with listing_in_bulk(spark), listing_in_bulk(spark):
+            spark.read.text(str(tmp_path), recursiveFileLookup=True)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+        return tracker.getStageInfo(stage).numTasks
+
+    assert listing_tasks() == 4 and spark.conf.get(setting, None) is None
+    with settings(spark, {setting: "7"}):
+        assert listing_tasks() == 7 and spark.conf.get(setting) == "7"
