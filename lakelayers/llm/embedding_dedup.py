@@ -1,15 +1,16 @@
 """Group near-identical embeddings through a pivot-permutation index.
 
 Equal vectors are indexed once. Each inverted list is searched by one task, and a long one is cut into
-blocks, each pair of which is a task's unit of work. A task counts the links it verifies and passes on one
-edge per vector, so the pairs within a group of near copies never become rows.
+blocks, each pair of which is a task's unit of work. A task works through it in tiles, counts the links it
+verifies and passes on one edge per vector, so the pairs within a group of near copies never become rows.
 
 A crowd of near copies is not even compared. All vectors within half the threshold's angle of one centre are
 linked with each other by the triangle inequality, so they are counted, and meet only the rest of their lists.
 """
 
 import math
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from lakelayers.tables.scratch import materialize
 
 # Crowds are looked for in so many of the longest lists, in a sample of about so many vectors of each.
 _CROWDED_LISTS, _CROWD_SAMPLE = 256, 50
+# A task holds the square of this in pair counts. Any longer list may hold a crowd.
+_TILE_ROWS = 512
 _LIST = ["dimension", "pivot"]
 
 type _Indexes = dict[int, PivotIndex]
@@ -36,7 +39,7 @@ def near_vectors(
     threshold: float = 0.9,
     *,
     recall: float = 0.98,
-    block_rows: int = 512,
+    block_rows: int = 8192,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -51,7 +54,7 @@ def near_vectors(
     Args:
         recall: The share of the pairs right at the threshold that the index is set to find. Closer pairs
             are found more surely, and 1 makes the search exhaustive.
-        block_rows: The vectors in a block. A task holds the square of this in pair counts.
+        block_rows: The vectors in a block. A task holds two blocks, and a list of k blocks is shuffled k times.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -63,7 +66,7 @@ def near_vectors(
         distinct = materialize(equal.withColumn("dimension", F.size("vector")))
         sizes = distinct.groupBy("dimension").count().collect()
         indexes = {size: PivotIndex.calibrated(size, count, threshold, recall) for size, count in sizes}
-        described = _with_crowds(materialize(_described(distinct, indexes)), threshold, block_rows)
+        described = _with_crowds(materialize(_described(distinct, indexes)), threshold, min(block_rows, _TILE_ROWS))
         searched = _search(_block_pairs(described, block_rows), indexes, threshold)
         found = materialize(searched.union(_links_in_crowds(described)))
 
@@ -105,10 +108,10 @@ def _postings(described: DataFrame) -> DataFrame:
     return described.withColumn("pivot", F.explode(F.slice("nearest", 1, F.col("listed")))).drop("listed")
 
 
-def _with_crowds(described: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _with_crowds(described: DataFrame, threshold: float, long_list: int) -> DataFrame:
     """Add the number of each vector's ``crowd``, or -1. A crowd that is overlooked only costs time."""
     postings = _postings(described)
-    lengths = postings.groupBy(_LIST).count().where(F.col("count") > block_rows)
+    lengths = postings.groupBy(_LIST).count().where(F.col("count") > long_list)
     longest = postings.join(F.broadcast(lengths.orderBy(F.desc("count"), *_LIST).limit(_CROWDED_LISTS)), _LIST)
     sample = longest.where(F.pmod(F.xxhash64("node"), F.col("count")) < _CROWD_SAMPLE)
     rows = sample.select(-F.col("count"), *_LIST, "vector").take(2 * _CROWDED_LISTS * _CROWD_SAMPLE)
@@ -147,16 +150,19 @@ def _links_in_crowds(described: DataFrame) -> DataFrame:
 def _block_pairs(described: DataFrame, block_rows: int) -> DataFrame:
     """Each posting with its ``block``, once for each pair of blocks, ``low`` and ``high``, that it is part of.
 
-    The largest crowd of a long list gets the last blocks, which are not paired with each other.
+    The largest crowd of a list gets the last blocks, which are not paired with each other. They need be no
+    larger than the rest of the list that is copied to each, so a crowd is spread over many tasks.
     """
     postings, size = _postings(described), F.col("count")
     largest = F.max(F.struct(F.when(F.col("crowd") >= 0, size).otherwise(0).alias("size"), "crowd")).alias("largest")
     lists = postings.groupBy(*_LIST, "crowd").count().groupBy(_LIST).agg(F.sum(size).alias("length"), largest)
-    # There are no more lists than pivots, whose number is bounded.
-    cut = postings.join(F.broadcast(lists.where(F.col("length") > block_rows)), _LIST, "left")
+    long_lists = lists.where((F.col("length") > block_rows) | (F.col("largest.size") > _TILE_ROWS))
+    cut = lookup_join(postings, long_lists, _LIST, frequency="length")
 
-    plain_blocks = F.greatest(F.ceil(F.expr("length - largest.size") / block_rows), F.lit(1))
-    crowd_blocks = F.zeroifnull(F.ceil(F.col("largest.size") / block_rows))
+    rest = F.expr("length - largest.size")
+    plain_blocks = F.greatest(F.ceil(rest / block_rows), F.lit(1))
+    crowd_rows = F.least(F.greatest(rest, F.lit(_TILE_ROWS)), F.lit(block_rows))
+    crowd_blocks = F.zeroifnull(F.ceil(F.col("largest.size") / crowd_rows))
     in_crowd, draw = F.expr("crowd >= 0 AND crowd = largest.crowd"), F.xxhash64("node")
     block = F.when(in_crowd, plain_blocks + F.pmod(draw, crowd_blocks)).otherwise(F.pmod(draw, plain_blocks))
     partners = F.when(in_crowd, plain_blocks).otherwise(plain_blocks + crowd_blocks)
@@ -170,25 +176,42 @@ def _search(block_pairs: DataFrame, indexes: _Indexes, threshold: float) -> Data
 
     def search(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         dimension, pivot, low, high = (part.as_py() for part in key)
-        members = members.sort_by("node")
+        members = members.sort_by([("crowd", "ascending"), ("node", "ascending")])
         nodes, copies, blocks, crowds = (members[name].to_numpy() for name in ("node", "copies", "block", "crowd"))
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        nearest = _matrix(members["nearest"].combine_chunks())
-        pairs = indexes[dimension].candidates(pivot, nearest[left], nearest[right])
-        pairs &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
-        pairs = np.triu(pairs, 1) if low == high else pairs
-
-        in_left, in_right = pairs.any(axis=1), pairs.any(axis=0)
-        left, right, pairs = left[in_left], right[in_right], pairs[in_left][:, in_right]
-        vectors = _matrix(members["vector"].combine_chunks())
-        from_left, to_right = np.nonzero(pairs & (unit_rows(vectors[left]) @ unit_rows(vectors[right]).T >= threshold))
-        left, right = left[from_left], right[to_right]
-        links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-        roots = nodes[local_components(left, right, len(nodes))]
-        return pa.table({"node": nodes, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
+        nearest, vectors = (_matrix(members[name].combine_chunks()) for name in ("nearest", "vector"))
+        links, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+        for left, right in _tile_pairs(blocks, low, high):
+            pairs = (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
+            pairs = np.triu(pairs, 1) if left is right else pairs
+            if pairs.any():
+                pairs &= indexes[dimension].candidates(pivot, nearest[left], nearest[right])
+                left, right = _verified(vectors, left, right, pairs, threshold)
+                links += np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+                roots = local_components(roots[left], roots[right], len(nodes))[roots]
+        return pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[roots]}).filter(links > 0)
 
     return block_pairs.groupBy(*_LIST, "low", "high").applyInArrow(search, "node bigint, links bigint, root bigint")
 
 
+def _tile_pairs(blocks: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of tiles of row numbers that together hold each pair between the two blocks once."""
+
+    def tiles(block: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(blocks == block)
+        return np.array_split(rows, math.ceil(len(rows) / _TILE_ROWS) or 1)
+
+    return combinations_with_replacement(tiles(low), 2) if low == high else product(tiles(low), tiles(high))
+
+
+def _verified(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Both row numbers of the marked ``pairs`` whose cosine reaches the threshold."""
+    in_left, in_right = pairs.any(axis=1), pairs.any(axis=0)
+    left, right, pairs = left[in_left], right[in_right], pairs[in_left][:, in_right]
+    from_left, to_right = np.nonzero(pairs & (unit_rows(vectors[left]) @ unit_rows(vectors[right]).T >= threshold))
+    return left[from_left], right[to_right]
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -3,19 +3,25 @@
 Close vectors have most of these pivots in common. The pivots are random directions, so the chance of
 finding a pair depends on its angle alone and holds for any data. Pivots drawn from the data would instead
 crowd into any large group of near copies, and scatter its members.
+
+Lists stay short only if the pivots grow in step with the vectors, and there are soon too many to try each.
+A pivot is then the sum of one direction from each of several small tables, as in the inverted multi-index
+(Babenko and Lempitsky, 2012). The sums with the greatest inner products follow from each table's best.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
 
-# How many pivots describe a vector, and under how many of them it may be listed.
+# How many pivots describe a vector for each table, and under how many it may be listed if there is one table.
 _DESCRIBED, _MOST_LISTED = 32, 12
-_PIVOTS_PER_ROOT = 8
+_PIVOTS_PER_ROOT, _VECTORS_PER_PIVOT = 8, 64
+# The most directions in a table, and the most pivots, whose numbers have to fit 32 bits.
+_TABLE_SIZE, _MOST_PIVOTS = 1 << 14, 1 << 28
 _TRIAL_PAIRS = 2000
-# The most numbers in a task's table of pivots, and in its table of distances.
+# The most numbers in a table of directions, and in a task's table of distances.
 _PIVOT_CELLS, _DISTANCE_CELLS = 1 << 24, 1 << 21
 
 
@@ -28,9 +34,15 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 def shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each row of ``left`` shares with each of ``right``. Negative entries match nothing."""
     pivots, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    holders = np.zeros((len(pivots), len(right)), np.uint8)
-    holders[places[len(left) :], np.arange(len(right))[:, None]] = right >= 0
-    return sum(holders[column] for column in places[: len(left)].T)
+    on_left, on_right = places[: len(left)], places[len(left) :]
+    common = pivots >= 0
+    for side in (on_left, on_right):
+        common &= np.bincount(side.ravel(), minlength=len(pivots)) > 0
+    # Only the pivots of both sides get a row. The others share row 0, which stays empty.
+    rows = np.cumsum(common) * common
+    holders = np.zeros((common.sum() + 1, len(right)), np.uint8)
+    holders[rows[on_right], np.arange(len(right))[:, None]] = common[on_right]
+    return sum(holders[column] for column in rows[on_left].T)
 
 
 @dataclass(frozen=True)
@@ -38,24 +50,34 @@ class PivotIndex:
     """The pivots for vectors of one dimension, and how they are searched. Every task draws the same pivots.
 
     Attributes:
+        table_size: The directions in each of the ``tables``.
         listed: A vector stands in the inverted lists of its first so many pivots.
         min_shared: Two vectors of one list are verified if they share at least so many of all their pivots.
     """
 
     dimension: int
-    pivots: int = 1
+    table_size: int = 1
+    tables: int = 1
     listed: int = 1
     min_shared: int = 1
 
+    @property
+    def pivots(self) -> int:
+        """The number of pivots, and so of inverted lists."""
+        return self.table_size**self.tables
+
     @classmethod
     def calibrated(cls, dimension: int, vectors: int, threshold: float, recall: float) -> "PivotIndex":
         """An index for so many vectors that finds the share ``recall`` of simulated pairs right at the threshold.
 
         Pivots grow with the root of the vectors, which balances describing them against searching the lists.
+        Once they outgrow one table, at some four million vectors, they grow in step with them instead.
         Half of the allowed misses go to the choice of lists and half to the count of shared pivots. Where
         no number of pivots reaches the recall, a single one makes the search exhaustive.
         """
-        pivots = min(_PIVOTS_PER_ROOT * math.isqrt(vectors), _PIVOT_CELLS // dimension)
+        pivots, table_size = _PIVOTS_PER_ROOT * math.isqrt(vectors), min(_TABLE_SIZE, _PIVOT_CELLS // dimension + 2)
+        if pivots > table_size:
+            pivots = min(max(vectors // _VECTORS_PER_PIVOT, table_size), _MOST_PIVOTS)
         if dimension == 1 or recall >= 1 or pivots <= _MOST_LISTED:
             return cls(dimension)
         trials = np.random.default_rng(1).standard_normal((2 * _TRIAL_PAIRS, dimension))
@@ -63,23 +85,20 @@ class PivotIndex:
         aside = unit_rows(aside - left * (left * aside).sum(axis=1, keepdims=True))
         right, misses = threshold * left + math.sqrt(1 - threshold**2) * aside, (1 - recall) / 2
         while pivots > _MOST_LISTED:
-            trial = cls(dimension, pivots)
+            tables = math.ceil(math.log(pivots, table_size))
+            trial = cls(dimension, round(pivots ** (1 / tables)), tables)
             equal = trial.describe(left)[:, :, None] == trial.describe(right)[:, None, :]
             min_shared = max(int(np.quantile(equal.sum(axis=(1, 2)), misses)) - 1, 1)
-            for listed in range(2, _MOST_LISTED + 1):
+            for listed in range(2, (_MOST_LISTED if tables == 1 else _DESCRIBED * tables) + 1):
                 if 1 - equal[:, :listed, :listed].any(axis=(1, 2)).mean() <= misses:
-                    return cls(dimension, pivots, listed, min_shared)
+                    return replace(trial, listed=listed, min_shared=min_shared)
             pivots //= 2
         return cls(dimension)
 
     def describe(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector, the numbers of its nearest pivots in order."""
-        count, step, parts = min(_DESCRIBED, self.pivots), max(_DISTANCE_CELLS // self.pivots, 1), []
-        for first in range(0, len(units), step):
-            distances = -units[first : first + step].astype(np.float32) @ _directions(self.pivots, self.dimension).T
-            nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            parts.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1))
-        return np.concatenate(parts).astype(np.int32)
+        step = max(_DISTANCE_CELLS // self.table_size, 1)
+        return np.concatenate([self._nearest(units[first : first + step]) for first in range(0, len(units), step)])
 
     def candidates(self, pivot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs of descriptions are to be verified in that pivot's list.
@@ -89,6 +108,25 @@ class PivotIndex:
         earlier = (np.where(side[:, : self.listed] < pivot, side[:, : self.listed], -1) for side in (left, right))
         return (shared_counts(left, right) >= self.min_shared) & (shared_counts(*earlier) == 0)
 
+    def _nearest(self, units: np.ndarray) -> np.ndarray:
+        count, away = _DESCRIBED * self.tables, -units.astype(np.float32)
+        first, *others = np.split(_directions(self.table_size * self.tables, self.dimension), self.tables)
+        numbers, sums = _smallest(away @ first.T, count)
+        for table in others:
+            own_numbers, own = _smallest(away @ table.T, count)
+            # The sum of the i-th and the j-th best is behind i * j - 1 others.
+            i, j = np.nonzero(np.outer(np.arange(sums.shape[1]) + 1, np.arange(own.shape[1]) + 1) <= count)
+            best, sums = _smallest(sums[:, i] + own[:, j], count)
+            numbers = np.take_along_axis(numbers[:, i] * self.table_size + own_numbers[:, j], best, 1)
+        return numbers.astype(np.int32)
+
+
+def _smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's smallest entries, in order."""
+    places = np.argpartition(values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
+    places = np.take_along_axis(places, np.take_along_axis(values, places, 1).argsort(axis=1), 1)
+    return places, np.take_along_axis(values, places, 1)
+
 
 @lru_cache(maxsize=2)
 def _directions(count: int, dimension: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lakelayers.llm import embedding_dedup
+from lakelayers.llm import embedding_dedup, pivot_index
 from lakelayers.llm.embedding_dedup import near_vectors
 from lakelayers.llm.pivot_index import PivotIndex, shared_counts, unit_rows
 from lakelayers.llm.queries import embedding_groups
@@ -46,6 +46,41 @@ def test_the_index_verifies_few_unrelated_pairs():
     assert (in_one_list & (shared_counts(left, right) >= index.min_shared)).mean() < 1e-4
 
 
+@pytest.mark.parametrize("table_size, tables", [(100, 1), (5, 2), (90, 2), (20, 3)])
+def test_pivots_made_of_several_tables_are_ranked_as_if_each_were_tried(table_size, tables):
+    units, products = random_units(200), np.zeros((200, 1))
+    for directions in np.split(pivot_index._directions(table_size * tables, 64), tables):
+        products = (products[:, :, None] + (units @ directions.T)[:, None, :]).reshape(200, -1)
+    nearest = PivotIndex(64, table_size, tables).describe(units)
+    wanted = -np.sort(-products)[:, : nearest.shape[1]]
+    assert np.take_along_axis(products, nearest, 1) == pytest.approx(wanted, abs=1e-5)
+
+
+@pytest.mark.parametrize("dimension, vectors", [(64, 10**6), (64, 10**7), (64, 10**9), (768, 10**10)])
+def test_lists_stay_within_a_block_for_billions_of_vectors_and_recall_holds(dimension, vectors):
+    index, units = PivotIndex.calibrated(dimension, vectors, 0.9, 0.98), random_units(1000, dimension)
+    assert vectors * index.listed / index.pivots < 8192
+    left, right = index.describe(units), index.describe(at_cosine(units, 0.9, seed=7))
+    in_one_list = shared_counts(left[:, : index.listed], right[:, : index.listed]) > 0
+    assert (in_one_list & (shared_counts(left, right) >= index.min_shared)).diagonal().mean() >= 0.96
+
+
+def test_an_index_of_several_tables_finds_the_links_and_counts_them_once(spark, monkeypatch):
+    monkeypatch.setattr(pivot_index, "_TABLE_SIZE", 50)
+    monkeypatch.setattr(pivot_index, "_VECTORS_PER_PIVOT", 1)
+    vectors = np.concatenate([random_units(500), at_cosine(random_units(500), 0.900001)])
+    assert PivotIndex.calibrated(64, len(vectors), 0.9, 0.98).tables == 2
+    found = by_id(near_vectors(vector_table(spark, vectors)), "n_links").values()
+    assert max(found) == 1 and sum(found) >= 0.96 * len(vectors)
+
+
+@pytest.mark.parametrize("block_rows", [700, 8192])
+def test_a_list_of_several_tiles_counts_each_link_once(spark, block_rows):
+    vectors = at_cosine(np.repeat(random_units(130), 10, axis=0), 0.95)
+    found = near_vectors(vector_table(spark, vectors), recall=1, block_rows=block_rows)
+    assert by_id(found, "n_links", "component_id", "kept") == from_all_pairs(vectors)
+
+
 def test_large_groups_cut_into_blocks_count_each_link_once(spark):
     centres = random_units(30)
     crowd = at_cosine(np.repeat(centres[:1], 150, axis=0), 0.99)
