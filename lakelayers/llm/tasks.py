@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -85,9 +86,7 @@ def map_pieces(
     output = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, piece_bytes):
-                yield to_batch(function(piece), output)
+        return _piecewise(lambda piece: to_batch(function(piece), output), batches, piece_bytes)
 
     return rows.mapInArrow(run, schema)
 
@@ -103,9 +102,9 @@ def with_computed(
     output = arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for piece in pieces(pa.RecordBatch.from_struct_array(batch), piece_bytes):
-                yield to_batch(function(*piece.columns), output).to_struct_array()
+        unpacked = map(pa.RecordBatch.from_struct_array, batches)
+        results = _piecewise(lambda piece: to_batch(function(*piece.columns), output), unpacked, piece_bytes)
+        return map(pa.RecordBatch.to_struct_array, results)
 
     arguments = F.struct(*(value.alias(f"_{place}") for place, value in enumerate(inputs)))
     # Catalyst would copy a deterministic call into each filter on its result, and so run it twice.
@@ -113,6 +112,14 @@ def with_computed(
     return rows.withColumn(name, computed).withColumns({field: F.col(name)[field] for field in output.names}).drop(name)
 
 
+def _piecewise(
+    function: Callable[[pa.RecordBatch], pa.RecordBatch], batches: Iterator[pa.RecordBatch], piece_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    yield from map(function, chain.from_iterable(pieces(batch, piece_bytes) for batch in batches))
+    # Workers outlive their tasks, and Arrow's allocator would keep its freed pages while they idle.
+    pa.default_memory_pool().release_unused()
+
+
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Put a file into a new folder that all executors reach, and return its URI."""
     file = Location(spark, f"{scratch_folder(spark)}/{name}")
