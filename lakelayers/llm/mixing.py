@@ -11,6 +11,7 @@ worked out slot by slot. A document finds its own slot from its rank in its sour
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,11 +62,12 @@ def schedule_sources(
     Adds ``target_share``, ``epoch``, the document's ``block`` in its source, that block's ``release``,
     ``deadline`` and ``slot``, the document's ``position``, and ``selected``. The mixture ends at the first
     slot whose source has no whole block left. Selected documents lie before it, at positions 0, 1, 2 and so
-    on. A source's documents are drawn in an order that depends only on their ids and the seed.
+    on. A source's documents are drawn in an order that depends only on the seed and their ids, or their
+    content if they have none.
 
     Equal deadlines go to the source whose name sorts first. A source without a positive weight is not
     selected and has a null schedule. One without documents leaves its share to the others. Repeated rows and
-    rows without an id are documents like any other, and texts are never looked at. Other columns are kept,
+    rows without an id are documents like any other, whatever their texts are. Other columns are kept,
     unless they have the name of an added one, and no rows give no rows.
 
     Args:
@@ -79,9 +81,14 @@ def schedule_sources(
     rows = docs.select(
         F.struct("*").alias("row"),
         F.when(name.isin([key for key in weights if key is not None]), name).alias("pool"),
-        F.shiftrightunsigned(F.xxhash64(column(doc_id), F.lit(seed)), 1).alias("draw"),
+        column(doc_id).alias("id"),
     )
-    sizes = dict(rows.groupBy("pool").count().collect())
+    counts = rows.groupBy("pool").agg(F.count("*").alias("size"), F.count("id").alias("ids")).collect()
+    sizes, draw = {count.pool: count.size for count in counts}, F.xxhash64("id", F.lit(seed))
+    # Drawing by content makes the counting pass read every column, so it is planned only if a row needs it.
+    if any(count.ids < count.size for count in counts):
+        draw = F.when(F.col("id").isNull(), F.xxhash64(_content(), F.lit(seed))).otherwise(draw)
+    rows = rows.select("row", "pool", F.shiftrightunsigned(draw, 1).alias("draw"))
     pools = sorted(sizes, key=lambda pool: (pool is None, pool))
     quotas = _whole_weights([weights.get(pool, 0) for pool in pools])
     starts = list(accumulate(map(sizes.get, pools), initial=0))
@@ -122,11 +129,15 @@ def mix_sources(
 
 def _whole_weights(weights: Sequence[float]) -> list[int]:
     """The smallest whole numbers in those proportions, rounded if a frame would be too long."""
-    total = math.fsum(weights)
-    if total > FRAME_SLOTS or any(weight != int(weight) for weight in weights):
-        weights = [max(round(weight / total * FRAME_SLOTS), 1) if weight else 0 for weight in weights]
-    divisor = math.gcd(*map(int, weights)) or 1
-    return [int(weight) // divisor for weight in weights]
+    total = math.fsum(weights) or 1
+    shares = [weight / total for weight in weights]
+    fractions = [Fraction(share).limit_denominator(FRAME_SLOTS) for share in shares]
+    length = min(math.lcm(*(fraction.denominator for fraction in fractions)), FRAME_SLOTS)
+    if not all(map(math.isclose, shares, fractions)):
+        length = FRAME_SLOTS
+    quotas = [max(round(share * length), 1) if share else 0 for share in shares]
+    divisor = math.gcd(*quotas) or 1
+    return [quota // divisor for quota in quotas]
 
 
 def _frame(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
@@ -155,6 +166,10 @@ def _frame(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
     return frame.select("offset", "winner.stream", "winner.turn")
 
 
+def _content() -> Column:
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def _ranked(rows: DataFrame, total: int) -> DataFrame:
     """Number each stream's rows from 0 in the order of their ``draw``.
 
@@ -168,6 +183,6 @@ def _ranked(rows: DataFrame, total: int) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
     offsets = rows.groupBy("stream", "slice").count().select("stream", "slice", before.alias("before"))
     # The row's content orders rows that share an id, so that a repeated task gives the same ranks.
-    order = Window.partitionBy("stream", "slice").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    order = Window.partitionBy("stream", "slice").orderBy("draw", _content())
     numbered = rows.repartitionById(tasks, "slice").withColumn("number", F.row_number().over(order))
     return numbered.join(F.broadcast(offsets), ["stream", "slice"]).withColumn("rank", F.expr("before + number - 1"))

@@ -54,6 +54,21 @@ def test_a_large_source_spans_tasks_and_the_order_does_not_depend_on_them(spark)
     assert sum(doc_id >= 3000 for doc_id in order) == 100 and len(order) == pytest.approx(100 / 0.3, abs=4)
 
 
+@pytest.mark.parametrize("unit", [1 / 7, 0.1, 1_000_000_000])
+def test_weights_in_a_simple_ratio_are_met_exactly_at_any_scale(spark, unit):
+    scheduled = schedule_sources(corpus(spark, dict.fromkeys("abc", 4)), {"a": unit, "b": 2 * unit, "c": 4 * unit})
+    assert bag(scheduled, "source", "target_share") == {("a", 1 / 7): 4, ("b", 2 / 7): 4, ("c", 4 / 7): 4}
+
+
+def test_rows_without_an_id_span_tasks(spark):
+    docs = spark.range(3000).selectExpr("IF(id < 2000, NULL, id) AS doc_id", "'a' AS source", "string(id) AS text")
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        scheduled = schedule_sources(docs, {"a": 1})
+        assert largest_task_share(scheduled) < 1.3 / 16
+        assert bag(scheduled, "position") == bag(zip(range(3000)))
+
+
 def test_null_unnamed_weightless_and_absent_sources(spark):
     rows = [*[(1, "a", None, 1)] * 2, (None, None, "", 2), (2, "other", "x" * 200_000, 3), (3, "off", "", 4)]
     docs = table(spark, "doc_id bigint, source string, position string, row int", *rows)
