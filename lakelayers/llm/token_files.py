@@ -22,6 +22,7 @@ from lakelayers.tables.files import Location
 
 _MANIFEST = "shard int, file string, n_docs bigint, n_tokens bigint, n_sequences bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_SORTED_CHARS = 16
 
 
 def write_token_files(
@@ -42,8 +43,8 @@ def write_token_files(
     leave at most unused files. A folder that already has a manifest is refused. Returns ``read_manifest``.
 
     A null or empty text is written as the end id alone, and a long one spans as many sequences as it needs.
-    Rows that share an id are all written, in the order of their texts, and rows without an id come last.
-    Other columns are ignored. No rows give an empty manifest and no files.
+    Rows that share an id are all written, in an order that depends only on their texts, and rows without an
+    id come last. Both kinds may span files. Other columns are ignored. No rows give an empty manifest and no files.
     """
     if sequence_length < 1 or not 0 <= end_id < 2**31:
         raise ValueError("sequence_length must be positive, and end_id an unsigned 31-bit number")
@@ -67,8 +68,11 @@ def write_token_files(
         yield to_batch({"shard": [shard], "file": [file], **sizes}, schema)
 
     rows = docs.select(column(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
-    order = F.asc_nulls_last("doc_id")
-    ordered = rows.repartitionByRange(order).sortWithinPartitions(order, "text")
+    # Ranges are cut from a sample of the keys, so a text takes part by its beginning and its hash. Copies of
+    # one row are told apart by the task that reads them, which a retry does not change.
+    order = F.asc_nulls_last("doc_id"), F.substring("text", 1, _SORTED_CHARS), F.xxhash64("text")
+    ranged = rows.withColumn("task", F.spark_partition_id()).repartitionByRange(*order, "task")
+    ordered = ranged.drop("task").sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 

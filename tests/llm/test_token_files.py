@@ -53,6 +53,14 @@ def test_odd_documents_come_back_in_order_from_several_files(spark, tmp_path, na
     assert [row.start + row.n_tokens for row in read] == list(accumulate(map(len, ids)))
 
 
+@pytest.mark.parametrize("doc_id, text", [("NULL", "string(id)"), ("7", "repeat('x', 40) || id"), ("7", "'copy'")])
+def test_rows_with_one_id_or_none_are_spread_over_the_files(spark, tmp_path, doc_id, text):
+    docs = spark.range(0, 2000, numPartitions=4).selectExpr(f"bigint({doc_id}) AS doc_id", f"{text} AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = by_id(write_token_files(docs, str(tmp_path), tokenizer_file(), end_id=2), "n_docs").values()
+    assert sum(sizes) == 2000 and max(sizes) < 700
+
+
 def test_no_documents_give_no_files_and_a_written_folder_is_refused(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(), end_id=2).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
