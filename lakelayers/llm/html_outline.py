@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Where the words of a name like "cookieBanner" meet. Generated names change case too often to match.
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
@@ -230,7 +232,8 @@ class Outline:
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's step in a path, and whether it is furniture."""
-    values = {name: "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes.lower()))}
+    found = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower())
+    values = {name: "".join(value) for name, *value in reversed(found)}
 
     def names(*keys: str) -> dict[str, list[str]]:
         split = {name: re.findall("[a-z]+", name) for key in keys for name in values.get(key, "").split()}

@@ -40,11 +40,13 @@ def alone(page: str) -> str:
         (f"<div>Home</div><div><p>{STORY}</div><div>Legal</div>", [STORY]),
         (f"<div class=content-sidebar><h1>Title</h1>{f'<p>{STORY}' * 8}<p id=side>More", ["Title", *[STORY] * 8]),
         (f"<article><p>{STORY}</p><p>Cut <a href='/off", [STORY, "Cut"]),
+        (f"<main><div class=cookieBanner>OK?</div><p class=xAdQz>{STORY}<div id=UserComments>Hi</div>", [STORY]),
+        (f"<div class=hasSidebar><p>{STORY}</div>", [STORY]),
         ("<nav>Menu</nav><div class='ad'>Buy!</div><script>open", []),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("<div>" * 20_000 + "deep" + "<b" * 50_000, ["deep"]),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_a_page_alone_gives_its_article(page, blocks):
     assert alone(page) == "\n\n".join(blocks)
