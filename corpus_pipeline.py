@@ -12,6 +12,7 @@ from lakelayers.llm.bpe_coding import build_lexicon, encode_texts, load_tokenize
 from lakelayers.llm.mixing import mix_sources, tempered_weights
 from lakelayers.llm.near_dedup import Similarity, drop_near_duplicates
 from lakelayers.llm.quality import drop_low_quality, train_line_model
+from lakelayers.llm.row_order import with_position
 from lakelayers.llm.substring_dedup import drop_repeats
 from lakelayers.llm.tasks import freeing_shuffles
 from lakelayers.sources.stored import read_table
@@ -50,10 +51,11 @@ def mix_to_target_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids`` and ``n_tokens``, with ``round_trip`` true if they decode to the text.
 
+    ``position`` is the document's place in the mixture, which the order of a table's files does not convey.
     A null text is encoded as an empty one. Columns that have those names already are replaced.
     """
     tokenizer = load_tokenizer(spark, tokenizer_file())
-    coded = encode_texts(docs, build_lexicon(docs, tokenizer), decode=True)
+    coded = encode_texts(with_position(docs), build_lexicon(docs, tokenizer), decode=True)
     checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trip": F.col("decoded") == F.coalesce("text", F.lit(""))}
     return coded.withColumns(checks).drop("text", "decoded")
 

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from lakelayers.llm.mixing import schedule_sources, tempered_weights
 from lakelayers.tables.scratch import materialize
 from tests.helpers import bag, table
 from tests.llm.texts import ODD_TEXTS, by_id, kept_words_by_hand, paragraphs, prose, words_of
@@ -35,6 +36,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_to
     assert bag(mixed, "source")["cold",] == bag(cut, "source")["cold",]
     wanted = {n: (library_tokenizer.encode(text).ids, True, "mine") for n, text in by_id(mixed, "text").items()}
     assert by_id(encoded, "ids", "round_trip", "kept") == wanted
+    schedule = schedule_sources(cut, tempered_weights(cut)).where("selected")
+    assert by_id(encoded, "position") == by_id(schedule, "position")
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
