@@ -17,6 +17,7 @@ COUNTERS = ("passed_records", "failed_records")
 _RESULT = "struct<dataset:string,name:string,passed_records:bigint,failed_records:bigint>"
 _QUALITY = f"struct<data_quality:struct<expectations:array<{_RESULT}>>>"
 _STATUS = "struct<status:string>"
+_SKIPPED = "struct<metrics:struct<num_skipped_lines:bigint>>"
 _DEFINITION = "struct<output_dataset:string,input_datasets:array<string>>"
 
 
@@ -144,6 +145,20 @@ def failure_causes(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def skipped_lines(events: DataFrame) -> DataFrame:
+    """Per ``flow_name`` and ``run_id`` of the raw job: the broken lines that it left out. Repeats count once."""
+    lines = json_field(F.col("details"), FLOW_PROGRESS, _SKIPPED)["value"]["metrics"]["num_skipped_lines"]
+    return (
+        of_type(events)
+        .where(_may_mention("num_skipped_lines"))
+        .select("flow_name", "run_id", "event_id", lines.alias("lines"))
+        .distinct()
+        .groupBy("flow_name", "run_id")
+        .agg(F.count("lines").alias("batches"), F.sum("lines").alias("skipped_lines"))
+        .where(F.col("batches") > 0)
+    )
+
+
 def _may_mention(word: str) -> Column:
     """A cheap test that spares most events the JSON parser. Escapes could spell the word too."""
     return F.col("details").contains(word) | F.col("details").contains("\\u")

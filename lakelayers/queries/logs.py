@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.functions.rule_names import CHECKED_LAYERS
-from lakelayers.operators import events, lineage
+from lakelayers.operators import events, lineage, timeliness
 from lakelayers.operators.reports import failing_datasets
 from lakelayers.plans.monitor import work_table
 from lakelayers.queries.inputs import (
@@ -98,6 +98,27 @@ WHERE status = 'FAILED' GROUP BY 1, 2
 """
 
 
+def overdue_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each dataset has gone without a completed refresh, and whether that is longer than ever before."""
+    return timeliness.overdue_datasets(logged_events(spark, data_dir), by=["log_name"])
+
+
+OVERDUE_DATASETS_SQL = f"""
+WITH days AS (
+    SELECT log_name, flow_name, timestamp::DATE AS day, max(timestamp) AS completed_at
+    FROM {RUN_EVENTS_SQL} WHERE status = 'COMPLETED' AND flow_name IS NOT NULL GROUP BY ALL
+)
+SELECT *, idle_days > coalesce(longest_pause_days, 0) AS overdue
+FROM (
+    SELECT log_name, flow_name, max(completed_at) AS last_completed_at, count(*) AS refresh_days,
+           max(pause) AS longest_pause_days,
+           greatest((SELECT max(timestamp)::DATE FROM {LOGGED_EVENTS_SQL}) - max(day) - 1, 0) AS idle_days
+    FROM (SELECT *, day - lag(day) OVER (PARTITION BY log_name, flow_name ORDER BY day) - 1 AS pause FROM days)
+    GROUP BY log_name, flow_name
+)
+"""
+
+
 def dataset_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each dataset depends on, directly or through others, from the logged definitions."""
     return lineage.shortest_paths(events.dataset_links(logged_events(spark, data_dir)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakelayers import Lake, Landing, RawLayer, Redeliveries, TableLoad, TableSpec
 from lakelayers.operators.landing_audit import repeated_files, rescued_values
+from lakelayers.operators.events import skipped_lines
 from lakelayers.sources import inference
 from lakelayers.sources.landing import EXACT_READ_OPTIONS, EXACT_WRITE_OPTIONS
 from lakelayers.tables.append import AppendTable
@@ -205,6 +206,8 @@ def test_skipped_lines_are_counted_in_the_raw_log(lake, raw):
         ingested(lake, landing, raw=raw)
     skipped = F.get_json_object("details", "$.flow_progress.metrics.num_skipped_lines")
     assert bag(lake.log("raw").read(), "flow_name", skipped) == bag([("raw_t", "2"), ("raw_t", "1")])
+    twice = lake.log("raw").read().union(lake.log("raw").read())
+    assert bag(skipped_lines(twice), "flow_name", "batches", "skipped_lines") == bag([("raw_t", 2, 3)])
 
 
 def test_csv_files_are_read_under_their_own_headers(lake):

@@ -10,6 +10,7 @@ from lakelayers import MonitorSpec, follow_logs, refresh_report
 from lakelayers.operators import skew
 from lakelayers.operators.events import failure_causes, rule_results
 from lakelayers.operators.reports import daily_report
+from lakelayers.operators.timeliness import overdue_datasets
 from lakelayers.sources.event_log import EVENT_COLUMNS, EventLog, utc_now
 from lakelayers.streaming import monitors
 from lakelayers.streaming.checks import check_stream
@@ -211,3 +212,18 @@ def test_a_batch_without_results_leaves_the_report_as_it_is(lake):
     report = bag(monitors.update_daily_report(delivered(lake, result(1, 5, 0)), path))
     assert len(report) == 1
     assert bag(monitors.update_daily_report(delivered(lake, completed(2, 1, run_id=1)), path)) == report
+
+
+def test_a_dataset_is_overdue_once_it_has_been_idle_for_longer_than_ever(spark):
+    days = {"daily": [7, 8, 9, 9], "stopped": [5, 6, 7], "weekly": [0, 7], "once": [2], None: [1]}
+    logged = [(name, day, "COMPLETED") for name in days for day in days[name]] + [("stopped", 10, "FAILED")]
+    rows = [
+        (at(24 * day), "flow_progress", day, name, json.dumps({"flow_progress": {"status": status}}))
+        for name, day, status in logged
+    ]
+    columns = "timestamp timestamp_ntz, event_type string, run_id bigint, flow_name string, details string"
+    events = table(spark, columns, *rows)
+    assert bag(overdue_datasets(events), "flow_name", "longest_pause_days", "idle_days", "overdue") == bag(
+        [("daily", 0, 0, False), ("stopped", 0, 2, True), ("weekly", 6, 2, False), ("once", None, 7, True)]
+    )
+    assert overdue_datasets(events.limit(0)).count() == 0
