@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources in shares that follow the square root of their sizes, and drop the surplus.
 
-    Documents without a source are pooled with those of the rarest sources.
+    Every source has its own share, however small it is. Documents without a source count as one source.
     """
     return mix_sources(docs, tempered_weights(docs))
 

@@ -5,46 +5,48 @@ block of documents. Block ``i`` of a source with share ``w`` is released at slot
 before slot ``ceil((i + 1) / w)``. Each slot goes to the released block with the earliest deadline, which
 keeps every source less than one block from its share at all times.
 
-With whole weights the schedule repeats after as many slots as the weights sum to. Only that one frame is
-worked out slot by slot. A document finds its own slot from its rank in its source, by arithmetic.
+Every source has its own weight, however many there are and however small they are. A document finds its block
+from its rank in its source, and ``deadline_slots`` finds the slots of the blocks.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakelayers.functions.names import column
-from lakelayers.operators.skew import shuffle_partitions
+from lakelayers.llm.deadline_slots import with_slots
+from lakelayers.operators.skew import lookup_join, ordered_scan, shuffle_partitions
 from lakelayers.sources.literals import literal_rows
+from lakelayers.tables.scratch import materialize, materialize_measured
 
 # The longest frame, which bounds the broadcast tables. Finer weights are rounded to fit it.
 FRAME_SLOTS = 10_000
 
+# Slots and positions are 64-bit numbers.
+_MAX_SLOTS = 2**62
+_NO_SOURCE = "1"
 _SCHEDULE = ("target_share", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
-type Weights = Mapping[str | None, float]
+type Weights = Mapping[str | None, float] | DataFrame
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, *, source: str = "source", resolution: int = 2000
-) -> dict[str | None, int]:
-    """Weights that follow each source's number of documents to a power, so that large sources yield.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, *, source: str = "source") -> DataFrame:
+    """Per ``source``, a ``weight`` that follows its number of documents to a power, so that large sources yield.
 
-    No source is asked for more than it has, so a small one does not end the mixture early. Sources with
-    less than one in ``resolution`` documents are pooled under None, with the documents that have no source.
-    That bounds the result, whose weights sum to at most ``resolution``. No documents give no weights.
+    A weight is the number of documents wanted of the source. No source is asked for more than it has, so a
+    small one does not end the mixture early. Documents without a source count as one source, which is null.
+    No documents give no weights.
     """
-    counts = docs.groupBy(column(source).cast("string").alias("source")).count()
-    named = F.when(F.col("count") * resolution >= docs.count(), F.col("source"))
-    sizes = dict(counts.groupBy(named).agg(F.sum("count")).collect())
-    scale = sum(sizes.values()) / (math.fsum(size**exponent for size in sizes.values()) or 1)
-    wanted = {name: min(size, round(scale * size**exponent)) for name, size in sizes.items()}
-    total = max(sum(wanted.values()), resolution)
-    return {name: size * resolution // total for name, size in wanted.items()}
+    sizes = materialize(docs.groupBy(column(source).cast("string").alias("source")).agg(F.count("*").alias("size")))
+    # Among n documents, sources have fewer than sqrt(2 n) different sizes.
+    alike = sizes.groupBy("size").count().collect()
+    scale = sum(size * n for size, n in alike) / (math.fsum(size**exponent * n for size, n in alike) or 1)
+    wanted = F.least("size", F.rint(scale * F.pow("size", float(exponent))).cast("bigint"))
+    return sizes.select("source", wanted.alias("weight"))
 
 
 def schedule_sources(
@@ -71,46 +73,36 @@ def schedule_sources(
     unless they have the name of an added one, and no rows give no rows.
 
     Args:
-        weights: By source. The weight under None is shared by all sources that are null or not named.
+        weights: By source, as a mapping or as a table of ``source`` and a whole ``weight``. The weight under
+            None is shared by all sources that are null or not named.
         block_size: The documents in a block.
         epochs: How often a document may be used.
     """
-    if block_size < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size and epochs must be positive, and weights finite and not negative")
-    spark, name = docs.sparkSession, column(source).cast("string")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.when(name.isin([key for key in weights if key is not None]), name).alias("pool"),
-        column(doc_id).alias("id"),
-    )
-    counts = rows.groupBy("pool").agg(F.count("*").alias("size"), F.count("id").alias("ids")).collect()
-    sizes, draw = {count.pool: count.size for count in counts}, F.xxhash64("id", F.lit(seed))
-    # Drawing by content makes the counting pass read every column, so it is planned only if a row needs it.
-    if any(count.ids < count.size for count in counts):
+    if block_size < 1 or epochs < 1:
+        raise ValueError("block_size and epochs must be positive")
+    quotas = _quotas(docs.sparkSession, weights)
+    rows = docs.select(F.struct("*").alias("row"), _name(source).alias("name"), column(doc_id).alias("id"))
+    counts = rows.groupBy("name").agg(F.count("*").alias("count"), F.count("id").alias("ids"))
+    counts, measured = materialize_measured(counts, without_id=F.sum(F.col("count") - F.col("ids")))
+    draw = F.xxhash64("id", F.lit(seed))
+    # Drawing by content makes the counting passes read every column, so it is planned only if a row needs it.
+    if measured["without_id"]:
         draw = F.when(F.col("id").isNull(), F.xxhash64(_content(), F.lit(seed))).otherwise(draw)
-    rows = rows.select("row", "pool", F.shiftrightunsigned(draw, 1).alias("draw"))
-    pools = sorted(sizes, key=lambda pool: (pool is None, pool))
-    quotas = _whole_weights([weights.get(pool, 0) for pool in pools])
-    starts = list(accumulate(map(sizes.get, pools), initial=0))
-    described = [(pool, n, starts[n], sizes[pool], quotas[n] or None) for n, pool in enumerate(pools)]
-    streams = literal_rows(spark, described, "name string, stream int, start bigint, size bigint, quota bigint")
-    frame, length = F.broadcast(_frame(spark, quotas)), sum(quotas)
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", F.col("block") % F.col("quota")).join(frame, ["stream", "turn"], "left")
-        return turns.withColumn("slot", F.expr(f"block DIV quota * {length} + offset"))
-
-    first_missing = streams.withColumn("block", F.expr(f"size * {epochs} DIV {block_size}"))
-    end = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
-
-    rows = rows.join(F.broadcast(streams), F.col("pool").eqNullSafe(F.col("name")))
-    uses = _ranked(rows, starts[-1]).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    rows = rows.select("row", "name", F.shiftrightunsigned(draw, 1).alias("draw"))
+
+    pool = F.when(F.col("quota").isNull(), _NO_SOURCE).otherwise(F.col("name"))
+    members = counts.join(quotas, "name", "left").select("name", "count", pool.alias("pool"))
+    streams, totals = materialize_measured(_streams(members, quotas), size=F.sum("size"), length=F.sum("quota"))
+    length = totals["length"] or 1
+    blocks, end = _scheduled_blocks(streams, length, block_size, epochs)
+
+    rows = lookup_join(rows, members.join(streams, "pool").drop("pool"), ["name"], frequency="count")
+    ranked = _ranked(rows.drop("name", "count"), totals["size"] or 0)
+    uses = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     uses = uses.withColumn("use", F.expr("epoch * size + rank")).withColumn("block", F.expr(f"use DIV {block_size}"))
-    scheduled = with_slot(uses).withColumns(
+    scheduled = uses.join(blocks, ["stream", "block"], "left").withColumns(
         {
-            "target_share": F.coalesce(F.try_divide("quota", F.lit(length)), F.lit(0.0)),
-            "release": F.expr(f"block * {length} DIV quota"),
-            "deadline": F.expr(f"((block + 1) * {length} + quota - 1) DIV quota"),
+            "target_share": F.coalesce(F.col("quota") / length, F.lit(0.0)),
             "position": F.expr(f"slot * {block_size} + use % {block_size}"),
             "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
         }
@@ -127,6 +119,23 @@ def mix_sources(
     return schedule_sources(rows, weights, **options).where("selected").orderBy("position").select("doc.*")
 
 
+def _name(source: str) -> Column:
+    """A source as a key that is never null. Keys sort as the sources do, and that of no source comes last."""
+    return F.coalesce(F.concat(F.lit("0"), column(source).cast("string")), F.lit(_NO_SOURCE))
+
+
+def _quotas(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The weights as a whole ``quota`` per ``name``."""
+    if not isinstance(weights, DataFrame):
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise ValueError("weights must be finite and not negative")
+        whole = _whole_weights(list(weights.values()))
+        weights = literal_rows(spark, zip(weights, whole), "source string, weight bigint")
+    elif not isinstance(weights.schema["weight"].dataType, T.IntegralType) or weights.where("weight < 0").head():
+        raise ValueError("the weights in a table must be whole and not negative")
+    return weights.groupBy(_name("source").alias("name")).agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("quota"))
+
+
 def _whole_weights(weights: Sequence[float]) -> list[int]:
     """The smallest whole numbers in those proportions, rounded if a frame would be too long."""
     total = math.fsum(weights) or 1
@@ -140,30 +149,44 @@ def _whole_weights(weights: Sequence[float]) -> list[int]:
     return [quota // divisor for quota in quotas]
 
 
-def _frame(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """One frame by earliest deadline first: the ``offset`` at which each ``stream`` has each ``turn``."""
-    length, quota = sum(quotas), F.lit(list(quotas)).cast("array<bigint>")
+def _streams(members: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per ``pool``: its ``size``, its ``quota`` if positive, and as its ``stream`` the size of all pools before it."""
+    sizes = members.groupBy("pool").agg(F.sum("count").alias("size")).withColumn("mixture", F.lit(0))
+    laid_out = ordered_scan(sizes, ["mixture"], "pool", "size").withColumn("stream", F.expr("running_total - size"))
+    positive = quotas.where("quota > 0").withColumnRenamed("name", "pool")
+    return laid_out.join(positive, "pool", "left").select("pool", "stream", "size", "quota")
 
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def bid(served: Column, stream: Column) -> Column:
-            released = served * length < (slot + 1) * quota[stream]
-            deadline = F.ceil((served + 1) * length / quota[stream])
-            return F.when(released, F.struct(deadline.alias("deadline"), stream.alias("stream"), served.alias("turn")))
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, own: count + (own == winner["stream"]).cast("int"))
-            return F.struct(served.alias("served"), F.concat(state["slots"], F.array(winner)).alias("slots"))
+def _scheduled_blocks(streams: DataFrame, length: int, block_size: int, epochs: int) -> tuple[DataFrame, int]:
+    """The ``release``, ``deadline`` and ``slot`` of each ``block`` of each ``stream``, and the mixture's end.
 
-        # The array of one element names the winner, which would otherwise be searched for at each use.
-        return F.transform(F.array(F.array_min(F.transform(state["served"], bid))), serve)[0]
+    A stream's blocks run up to the first that it cannot fill. The earliest of those ends the mixture.
+    """
 
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("bigint"), len(quotas)).alias("served"),
-        F.array().cast("array<struct<deadline bigint, stream int, turn bigint>>").alias("slots"),
+    def deadline(block: str) -> Column:
+        return F.expr(f"((CAST({block} AS decimal(19)) + 1) * {length} + quota - 1) DIV quota")
+
+    streams = streams.where("quota > 0").withColumn("missing", F.expr(f"size * {epochs} DIV {block_size}"))
+    reachable = (F.col("missing") + 1) / F.col("quota") * length * block_size < _MAX_SLOTS
+    horizon, too_light = streams.agg(F.max(F.when(reachable, deadline("missing"))), F.count_if(~reachable)).first()
+    if too_light:
+        raise ValueError("a weight is so small that the positions of its documents exceed 64 bits")
+
+    # A stream's blocks are listed in runs, so that a long stream is spread over the tasks.
+    run, tasks = 1024, shuffle_partitions(streams.sparkSession)
+    runs = streams.selectExpr("stream", "quota", "missing", f"explode(sequence(0L, missing, {run}L)) AS first")
+    numbers = F.expr(f"explode(sequence(first, least(first + {run - 1}, missing)))")
+    blocks = runs.repartition(tasks, "stream", "first").withColumn("block", numbers)
+    blocks = blocks.select(
+        "stream",
+        "block",
+        F.expr("block = missing").alias("unfilled"),
+        F.expr(f"CAST(block AS decimal(19)) * {length} DIV quota").alias("release"),
+        deadline("block").alias("deadline"),
     )
-    slots = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(length)), 1, length), start, fill_slot)["slots"]
-    frame = spark.range(1, numPartitions=1).select(F.posexplode(slots).alias("offset", "winner"))
-    return frame.select("offset", "winner.stream", "winner.turn")
+    end = F.min(F.when(F.col("unfilled"), F.col("slot")))
+    blocks, measured = materialize_measured(with_slots(blocks, horizon or 0), end=end)
+    return blocks.drop("unfilled"), measured["end"] or 0
 
 
 def _content() -> Column:
@@ -175,14 +198,15 @@ def _ranked(rows: DataFrame, total: int) -> DataFrame:
 
     The streams are laid end to end and cut into one slice per task. Draws are uniform, so a row's place
     can be estimated from its draw, and the slices are equally large however unequal the streams are.
-    The broadcast offsets have one row for each stream and each cut.
+    The broadcast offsets have at most one row for each cut.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    place = (F.col("start") + F.col("draw") / 2.0**63 * F.col("size")) / (total + 1)
+    place = (F.col("stream") + F.col("draw") / 2.0**63 * F.col("size")) / (total + 1)
     rows = rows.withColumn("slice", F.floor(place * tasks).cast("int"))
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
     offsets = rows.groupBy("stream", "slice").count().select("stream", "slice", before.alias("before"))
     # The row's content orders rows that share an id, so that a repeated task gives the same ranks.
     order = Window.partitionBy("stream", "slice").orderBy("draw", _content())
     numbered = rows.repartitionById(tasks, "slice").withColumn("number", F.row_number().over(order))
-    return numbered.join(F.broadcast(offsets), ["stream", "slice"]).withColumn("rank", F.expr("before + number - 1"))
+    continued = numbered.join(F.broadcast(offsets.where("before > 0")), ["stream", "slice"], "left")
+    return continued.withColumn("rank", F.expr("coalesce(before, 0) + number - 1"))

@@ -27,6 +27,11 @@ def schedule_by_hand(weights: dict, blocks: dict) -> list[str]:
         served[name] += 1
 
 
+def square_root_targets(sizes: dict) -> Counter:
+    scale = sum(sizes.values()) / math.fsum(map(math.sqrt, sizes.values()))
+    return Counter({name: min(size, round(scale * math.sqrt(size))) for name, size in sizes.items()})
+
+
 @pytest.mark.parametrize("block_size, epochs", [(1, 1), (4, 3)])
 def test_the_order_is_earliest_deadline_first_and_no_source_is_a_block_off(spark, block_size, epochs):
     weights, sizes = {"a": 47, "b": 2, "c": 2, "d": 3, "e": 13}, {"a": 900, "b": 50, "c": 31, "d": 200, "e": 400}
@@ -80,9 +85,33 @@ def test_null_unnamed_weightless_and_absent_sources(spark):
         schedule_sources(docs, {"a": float("nan")})
 
 
-def test_tempered_weights_shrink_large_sources_and_pool_tiny_ones(spark):
+def test_tempered_weights_shrink_large_sources_and_keep_tiny_ones_apart(spark):
     docs = corpus(spark, {"hot": 900, "cold": 81, "tiny": 5, "tinier": 4, None: 7})
-    assert tempered_weights(docs, resolution=100) == {"hot": 87, "cold": 10, None: 2}
+    assert dict(tempered_weights(docs).collect()) == {"hot": 652, "cold": 81, "tiny": 5, "tinier": 4, None: 7}
+
+
+def test_each_of_thousands_of_small_sources_has_its_own_share(spark):
+    source = "IF(id < 3000, 'hot', concat('small', id % 2500)) AS source"
+    docs = spark.range(9000).selectExpr("id AS doc_id", source)
+    scheduled = schedule_sources(docs, tempered_weights(docs)).collect()
+    wanted = square_root_targets(Counter(row.source for row in scheduled))
+    mixture, total = sorted((row for row in scheduled if row.selected), key=lambda row: row.position), wanted.total()
+
+    assert Counter(row.source for row in mixture[:total]) == wanted and wanted["hot"] == 126
+    assert [row.position for row in mixture] == list(range(len(mixture)))
+    served = Counter()
+    for row in mixture:
+        share = Fraction(wanted[row.source], total)
+        assert row.target_share == float(share)
+        assert row.position * share - 1 < served[row.source] < (row.position + 1) * share
+        served[row.source] += 1
+
+
+def test_the_order_is_earliest_deadline_first_for_many_unlike_sources(spark):
+    sizes = {f"s{rank}": 2500 // rank**2 + rank % 7 for rank in range(1, 41)}
+    weights = table(spark, "source string, weight bigint", *sizes.items())
+    mixed = mix_sources(corpus(spark, sizes), weights).collect()
+    assert [row.source for row in mixed] == schedule_by_hand(sizes, sizes)
 
 
 def test_all_sample_documents_are_scheduled_without_python(spark, sample_data):
