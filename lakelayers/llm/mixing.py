@@ -23,9 +23,6 @@ from lakelayers.operators.skew import lookup_join, ordered_scan, shuffle_partiti
 from lakelayers.sources.literals import literal_rows
 from lakelayers.tables.scratch import materialize, materialize_measured
 
-# The longest frame, which bounds the broadcast tables. Finer weights are rounded to fit it.
-FRAME_SLOTS = 10_000
-
 # Slots and positions are 64-bit numbers.
 _MAX_SLOTS = 2**62
 _NO_SOURCE = "1"
@@ -137,16 +134,17 @@ def _quotas(spark: SparkSession, weights: Weights) -> DataFrame:
 
 
 def _whole_weights(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in those proportions, rounded if a frame would be too long."""
-    total = math.fsum(weights) or 1
-    shares = [weight / total for weight in weights]
-    fractions = [Fraction(share).limit_denominator(FRAME_SLOTS) for share in shares]
-    length = min(math.lcm(*(fraction.denominator for fraction in fractions)), FRAME_SLOTS)
-    if not all(map(math.isclose, shares, fractions)):
-        length = FRAME_SLOTS
-    quotas = [max(round(share * length), 1) if share else 0 for share in shares]
-    divisor = math.gcd(*quotas) or 1
-    return [quota // divisor for quota in quotas]
+    """Whole numbers in those proportions, exactly if their sum fits into 62 bits, and else to that precision."""
+    exact = [Fraction(int(weight) if weight == int(weight) else float(weight)) for weight in weights]
+    total = sum(exact) or 1
+    shares = [weight / total for weight in exact]
+    if any(weight.denominator > 1 for weight in exact):
+        # Floats such as 0.7 and 0.3 stand for the simple ratio that they miss only in their last digits.
+        simple = [share.limit_denominator() for share in shares]
+        if all(math.isclose(share, meant, rel_tol=1e-15) for share, meant in zip(shares, simple)):
+            shares = simple
+    length = min(math.lcm(*(share.denominator for share in shares)), _MAX_SLOTS)
+    return [max(round(share * length), 1) if share else 0 for share in shares]
 
 
 def _streams(members: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -170,7 +168,7 @@ def _scheduled_blocks(streams: DataFrame, length: int, block_size: int, epochs:
     reachable = (F.col("missing") + 1) / F.col("quota") * length * block_size < _MAX_SLOTS
     horizon, too_light = streams.agg(F.max(F.when(reachable, deadline("missing"))), F.count_if(~reachable)).first()
     if too_light:
-        raise ValueError("a weight is so small that the positions of its documents exceed 64 bits")
+        raise ValueError("a weight is so small that the positions of its documents would overflow")
 
     # A stream's blocks are listed in runs, so that a long stream is spread over the tasks.
     run, tasks = 1024, shuffle_partitions(streams.sparkSession)

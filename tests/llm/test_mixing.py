@@ -107,6 +107,21 @@ def test_each_of_thousands_of_small_sources_has_its_own_share(spark):
         served[row.source] += 1
 
 
+def test_a_rare_source_and_a_few_rows_without_one_get_their_full_target(spark):
+    sizes = {"hot": 7993, "warm": 2000, "rare": 4, None: 3}
+    docs, wanted = corpus(spark, sizes), square_root_targets(sizes)
+    mixed = [row.source for row in mix_sources(docs, tempered_weights(docs)).collect()]
+    assert Counter(mixed[: wanted.total()]) == wanted and (wanted["rare"], wanted[None]) == (4, 3)
+
+
+@pytest.mark.parametrize("weights", [{"a": 99_999, "b": 2}, {"a": math.pi, "b": 1e-4}])
+def test_fine_weights_are_not_rounded(spark, weights):
+    scheduled = schedule_sources(corpus(spark, {"a": 3, "b": 1}), weights).collect()
+    share = weights["b"] / sum(weights.values())
+    (light,) = (row for row in scheduled if row.source == "b")
+    assert light.target_share == pytest.approx(share, rel=1e-12) and light.deadline == math.ceil(1 / share)
+
+
 def test_the_order_is_earliest_deadline_first_for_many_unlike_sources(spark):
     sizes = {f"s{rank}": 2500 // rank**2 + rank % 7 for rank in range(1, 41)}
     weights = table(spark, "source string, weight bigint", *sizes.items())
