@@ -1,38 +1,29 @@
 """The main text of web pages, found by a vote of each host's pages on where their template keeps it."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.functions.names import column
 from lakelayers.llm.html_outline import Outline
 from lakelayers.llm.tasks import Columns, map_pieces, text_of
 from lakelayers.llm.url_filter import url_host
-from lakelayers.operators.skew import lookup_join, top_per_group
+from lakelayers.operators.skew import lookup_join
+from lakelayers.tables.scratch import materialize
 
+MIN_VOTES = 2
 
-def host_paths(
-    pages: DataFrame, *, templates: int = 8, min_votes: int = 2, url: str = "url", html: str = "html"
-) -> DataFrame:
-    """Per ``host``, the winning container ``paths``, the one with the most votes first.
+
+def host_paths(pages: DataFrame, *, min_votes: int = MIN_VOTES, url: str = "url", html: str = "html") -> DataFrame:
+    """Every winning container ``path`` of every ``host``, with its ``votes``.
 
     Every page with a host and some text votes for its best scoring container. Votes are summed before
     the shuffle, so a large host costs no more than a small one.
 
     Args:
-        templates: How many paths of a host can win. Pages that have none of them decide alone.
         min_votes: The fewest votes that make a consensus.
     """
-
-    def vote(piece: pa.RecordBatch) -> Columns:
-        return {"host": piece["host"], "path": [Outline(page or "").best_path() for page in piece["html"].to_pylist()]}
-
-    voters = pages.select(url_host(url).alias("host"), text_of(html).alias("html")).where(F.col("host") != "")
-    # Every page has the root, whose path is 0, so it says nothing about a template.
-    ballots = map_pieces(voters, vote, "host string, path bigint").where(F.col("path") != 0)
-    votes = ballots.groupBy("host", "path").agg(F.count("*").alias("votes")).where(F.col("votes") >= min_votes)
-    winners = top_per_group(votes, ["host"], [F.desc("votes"), F.asc("path")], templates)
-    return winners.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+    return _winners(_ballots(pages, url, html), min_votes)
 
 
 def extract_main_text(
@@ -40,7 +31,7 @@ def extract_main_text(
 ) -> DataFrame:
     """Per page: ``page_id``, ``url``, its article's ``text``, ``n_chars`` and ``by_consensus``.
 
-    The text is what lies at the first of the host's winning paths that the page has, so a short
+    The text is what lies at the best-voted of the host's winning paths that the page has, so a short
     article is not outweighed by a long box beside it. A page that has none of them takes its own best
     container, and ``by_consensus`` is false. Menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and reader comments are left out. Character references are decoded, white space in a block
@@ -51,25 +42,55 @@ def extract_main_text(
     and no rows give no rows.
 
     Args:
-        paths: The ``host_paths`` of an earlier crawl, which saves the pass that votes.
+        paths: The ``host_paths`` of an earlier crawl, to use in place of these pages' votes.
     """
 
     def extract(piece: pa.RecordBatch) -> Columns:
         texts, agreed = [], []
-        for page, winners in zip(piece["html"].to_pylist(), piece["paths"].to_pylist()):
+        for page, path in zip(piece["html"].to_pylist(), piece["path"].to_pylist()):
             outline = Outline(page or "")
-            present = outline.containers()
-            path = next((path for path in winners or () if path in present), None)
             agreed.append(path is not None)
             texts.append(outline.text_at(outline.best_path() if path is None else path))
         found = {"text": texts, "n_chars": list(map(len, texts)), "by_consensus": agreed}
         return {"page_id": piece["page_id"], "url": piece["url"], **found}
 
+    ballots = materialize(_ballots(pages, url, html))
+    candidates = ballots.select("host", "page", F.explode("candidates").alias("path"))
+    voted = lookup_join(candidates, _winners(ballots, MIN_VOTES) if paths is None else paths, ["host", "path"])
+    best = F.min_by("path", F.struct(-F.col("votes"), "path")).alias("path")
+    chosen = voted.where(F.col("votes").isNotNull()).groupBy("page").agg(best)
     rows = pages.select(
         column(page_id).cast("bigint").alias("page_id"),
         text_of(url).alias("url"),
         text_of(html).alias("html"),
-        url_host(url).alias("host"),
+        _page_key(url, html).alias("page"),
     )
-    known = lookup_join(rows, host_paths(pages, url=url, html=html) if paths is None else paths, ["host"])
+    known = lookup_join(rows, chosen, ["page"])
     return map_pieces(known, extract, "page_id bigint, url string, text string, n_chars bigint, by_consensus boolean")
+
+
+def _ballots(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """Per ``page`` with a ``host``: the ``path`` that it votes for, and all its container paths as ``candidates``."""
+
+    def vote(piece: pa.RecordBatch) -> Columns:
+        best, candidates = [], []
+        for page in piece["html"].to_pylist():
+            outline = Outline(page or "")
+            best.append(outline.best_path())
+            candidates.append(list(outline.containers()))
+        return {"host": piece["host"], "page": piece["page"], "path": best, "candidates": candidates}
+
+    voters = pages.select(url_host(url).alias("host"), _page_key(url, html).alias("page"), text_of(html).alias("html"))
+    schema = "host string, page binary, path bigint, candidates array<bigint>"
+    return map_pieces(voters.where(F.col("host") != ""), vote, schema)
+
+
+def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
+    # Every page has the root, whose path is 0, so it says nothing about a template.
+    votes = ballots.where(F.col("path") != 0).groupBy("host", "path").agg(F.count("*").alias("votes"))
+    return votes.where(F.col("votes") >= min_votes)
+
+
+def _page_key(url: str, html: str) -> Column:
+    """A digest of the host and the markup, which decide a page's path. Ids and URLs may be null or repeated."""
+    return F.unhex(F.sha2(F.concat_ws("/", url_host(url), text_of(html)), 256))

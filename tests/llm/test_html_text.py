@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakelayers.llm.html_outline import Outline
-from lakelayers.llm.html_text import extract_main_text
+from lakelayers.llm.html_text import extract_main_text, host_paths
 from lakelayers.llm.queries import main_texts
 from tests.helpers import bag, table
 from tests.llm.texts import by_id, sample_rows
@@ -75,6 +75,20 @@ def test_a_host_outvotes_a_page_whose_side_box_is_longer_than_its_article(spark)
     assert found == wanted | {5: ("Other template", False), 6: ("Also on this site", False)}
 
 
+def test_every_template_of_a_host_wins_and_a_page_takes_its_best_voted_one(spark):
+    def page(**articles: str) -> str:
+        stories = "".join(f"<div class='story-{name}'><p>{text}</div>" for name, text in articles.items())
+        return f"{stories}<div class='box'><p>Also on this site</div>"
+
+    voters = [page(**{name: STORY}) for name in "abcdefghij" * 5 + "k" * 4 + "l" * 3]
+    texts = [page(l="Brief."), page(l="Fewer.", k="More."), *voters]
+    pages = table(spark, "page_id bigint, url string, html string", *((None, "http://a.org/", text) for text in texts))
+    wanted = {("Brief.", True): 1, ("More.", True): 1, (STORY, True): len(voters)}
+    assert bag(extract_main_text(pages), "text", "by_consensus") == wanted
+    later = table(spark, "page_id bigint, url string, html string", (1, "http://a.org/", page(l="New.")))
+    assert by_id(extract_main_text(later, host_paths(pages)), "text") == {1: "New."}
+
+
 def test_nulls_long_pages_repeated_rows_clashing_columns_and_no_rows(spark):
     long_page = (3, "http://a.org/", "<article>" + "<p>😀 é</p>" * 50_000, "old")
     rows = [(1, "http://a.org/", None, "old"), (None, None, "<p>x", None), (2, "", "", "old"), long_page, long_page]
