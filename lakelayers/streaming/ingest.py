@@ -15,6 +15,7 @@ from lakelayers.operators.skew import top_per_group
 from lakelayers.sources.landing import Source
 from lakelayers.streaming.trigger import process_available
 from lakelayers.tables.append import AppendTable
+from lakelayers.tables.files import reading_in_bulk
 
 CHANGE_DIGEST = "_change_digest"
 CHANGE_PERIOD = "_change_period"
@@ -36,7 +37,8 @@ def ingest(
                 report_skipped(skipped)
 
     if (stream := source.stream()) is not None:
-        process_available(stream, raw.checkpoint, append)
+        with reading_in_bulk(stream.sparkSession):
+            process_available(stream, raw.checkpoint, append)
 
 
 @dataclass(frozen=True)

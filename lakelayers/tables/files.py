@@ -3,12 +3,14 @@
 import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_SMALL_FILE_COST = "16k"
 
 
 class Location:
@@ -124,20 +126,33 @@ class SavedState:
         return max(documents, key=lambda document: document["number"])
 
 
-@contextmanager
-def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark list many paths in as many tasks as a shuffle has, unless the session names its own number.
 
     By default each of up to 10,000 paths gets a task, which takes far longer to start than the path to list.
     """
-    unset = spark.conf.get(_LISTING_TASKS, None) is None
+    return _by_default(spark, _LISTING_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def reading_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have many small files share a task, unless the session names its own cost of opening a file.
+
+    By default each file counts as 4 MB more than it holds. A task then reads at most 32 of them, and
+    writes another tiny file for the next step to open.
+    """
+    return _by_default(spark, _OPEN_COST, _SMALL_FILE_COST)
+
+
+@contextmanager
+def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    unset = spark.conf.get(setting, None) is None
     if unset:
-        spark.conf.set(_LISTING_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
         if unset:
-            spark.conf.unset(_LISTING_TASKS)
+            spark.conf.unset(setting)
 
 
 def literal_pattern(path: str) -> str:

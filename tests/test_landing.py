@@ -239,6 +239,23 @@ def test_a_large_csv_file_is_decoded_by_many_tasks(lake):
     assert len(raw.inputFiles()) > 4
 
 
+def test_small_files_share_tasks_unless_the_session_names_their_cost(local_lake):
+    lake, folder = local_lake
+    landing, cost = Landing("csv", "id int"), "spark.sql.files.openCostInBytes"
+
+    def stored_files(numbers: range) -> int:
+        for number in numbers:
+            (folder / f"{number}.csv").write_text(f"id\n{number}\n")
+        raw = ingested(lake, landing)
+        assert bag(raw) == bag((number, f"Data/team north/t/raw/{number}.csv") for number in range(numbers.stop))
+        return len(raw.inputFiles())
+
+    with settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert stored_files(range(40)) <= 5 and lake.spark.conf.get(cost, None) is None
+        with settings(lake.spark, {cost: "4m"}):
+            assert stored_files(range(40, 60)) > 20 and lake.spark.conf.get(cost) == "4m"
+
+
 @pytest.mark.parametrize("sequence_type", ["timestamp", "timestamp_ntz", "bigint"])
 def test_a_change_is_appended_once_however_late_it_comes_again(lake, monkeypatch, sequence_type):
     once = RawLayer(redeliveries=Redeliveries(ignoring=["batch"], period_days=1))
