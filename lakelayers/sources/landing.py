@@ -1,7 +1,7 @@
 """Landing folders as streams: each new file once, in any format, under a declared or growing schema."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakelayers.functions.footers import schema_digest
 from lakelayers.functions.json_text import MICROSECOND_TIMES
 from lakelayers.functions.names import column
 from lakelayers.functions.paths import FILE_NAME, PATH_ANCHOR, file_name, folder_value
@@ -55,6 +56,11 @@ _READER_DEFAULTS = {"recursiveFileLookup": "true", "enforceSchema": "false"}
 _FOOTER_READERS = 8
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Up to this size, fetching a whole file costs about as much as fetching its footer.
+_SMALL_FILE_BYTES = 1024**2
+# Each schema that is read apart adds a scan to the plan, so more than these are first offered to Spark's merge.
+_FEW_SCHEMAS = 16
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -205,18 +211,21 @@ class _InferredFiles(_Folder):
 
     A row stream fixes its schema when it starts, and would silently drop a column that first
     appears in a file landing just then. Here the files that are inspected are the files that are
-    read. Only their names, at most ``files_per_batch``, leave the cluster.
+    read. Only their names, at most ``files_per_batch``, and a digest of each small Parquet file's
+    schema leave the cluster.
     """
 
     def stream(self) -> DataFrame | None:
         filters = {name: value for name, value in self.landing.options.items() if name.lower() == "pathglobfilter"}
-        return self._watch("binaryFile", _FILE_LISTING, filters, "modificationTime", "path")
+        return self._watch("binaryFile", _FILE_LISTING, filters, "modificationTime", "path", "length")
 
     def decode(self, batch: DataFrame) -> DataFrame | None:
-        paths = [file.path for file in sorted(batch.select("modificationTime", "path").collect())]
+        files = sorted(batch.select("modificationTime", "path", "length").collect())
+        paths = [file.path for file in files]
         if not paths:
             return None
-        rows = self._with_folder_values(self._read(paths), paths)
+        digests = self._digests([file.path for file in files if file.length <= _SMALL_FILE_BYTES])
+        rows = self._with_folder_values(self._read(paths, digests), paths)
         if self.landing.is_text:
             rows = self._in_order(rows)
         stored = SavedState(self.spark, self.schema_path)
@@ -226,8 +235,25 @@ class _InferredFiles(_Folder):
             stored.save(columns=schema.jsonValue()["fields"])
         return conform(rows, merged_schema(schema, rows.schema))
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _digests(self, paths: list[str]) -> dict[str, int | None]:
+        """The ``schema_digest`` of each of these Parquet files, which tasks fetch whole."""
+        if self.landing.file_format != "parquet" or len(paths) < 2:
+            return {}
+        files = self.spark.read.options(**_READER_DEFAULTS).load(list(map(literal_pattern, paths)), "binaryFile")
+        return dict(files.select("path", schema_digest(F.col("content"))).collect())
+
+    def _read(self, paths: list[str], digests: Mapping[str, int | None]) -> DataFrame:
         """Spark merges added columns but not widened types, so files that disagree are read apart."""
+        groups = _grouped(paths, map(digests.get, paths))
+        known_apart = 1 < len(groups) <= _FEW_SCHEMAS and None not in groups
+        if not known_apart and (rows := self._read_together(paths)) is not None:
+            return rows
+        parts = [self._read(some, digests) for some in (groups.values() if len(groups) > 1 else self._split(paths))]
+        schema = reduce(self._merged, (part.schema for part in parts))
+        return reduce(DataFrame.union, (conform(part, schema) for part in parts))
+
+    def _read_together(self, paths: list[str]) -> DataFrame | None:
+        """The files under one merged schema; ``None`` if their types disagree."""
         patterns = list(map(literal_pattern, paths))
         reader = self.spark.read.options(**_READER_DEFAULTS, mergeSchema=True)
         try:
@@ -235,20 +261,15 @@ class _InferredFiles(_Folder):
         except Py4JJavaError as error:
             if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-        else:
-            return rows.withColumn(FILE_URI, rows.metadataColumn("_metadata")["file_path"])
-        parts = list(map(self._read, self._split(paths)))
-        schema = reduce(self._merged, (part.schema for part in parts))
-        return reduce(DataFrame.union, (conform(part, schema) for part in parts))
+            return None
+        return rows.withColumn(FILE_URI, rows.metadataColumn("_metadata")["file_path"])
 
     def _split(self, paths: list[str]) -> list[list[str]]:
-        """Parquet files by the schema in their footers. Other files are halved by age, until they agree."""
-        groups: dict[str, list[str]] = {}
+        """Parquet files that no digest tells apart, by their footers. Others are halved by age, until they agree."""
+        groups = {}
         if self.landing.file_format == "parquet":
             with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-                schemas = pool.map(lambda path: Location(self.spark, path).parquet_schema(), paths)
-                for path, schema in zip(paths, schemas):
-                    groups.setdefault(schema, []).append(path)
+                groups = _grouped(paths, pool.map(lambda path: Location(self.spark, path).parquet_schema(), paths))
         return list(groups.values()) if len(groups) > 1 else [paths[: len(paths) // 2], paths[len(paths) // 2 :]]
 
     def _merged(self, known: T.StructType, arriving: T.StructType) -> T.StructType:
@@ -336,5 +357,12 @@ class _CsvLines(_Lines):
         return self._kept(decode_csv(lines, headers, wanted)) if wanted else None
 
 
+def _grouped(paths: list[str], kinds: Iterable[Hashable]) -> dict[Hashable, list[str]]:
+    groups = {}
+    for path, kind in zip(paths, kinds):
+        groups.setdefault(kind, []).append(path)
+    return groups
+
+
 def _columns(ddl: str | None) -> T.StructType:
     return T.StructType.fromDDL(ddl) if ddl else T.StructType()

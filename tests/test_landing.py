@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelayers import Lake, Landing, RawLayer, Redeliveries, TableLoad, TableSpec
+from lakelayers.functions.footers import schema_digest
 from lakelayers.operators.landing_audit import repeated_files, rescued_values
 from lakelayers.operators.events import skipped_lines
 from lakelayers.sources import inference
 from lakelayers.sources.landing import EXACT_READ_OPTIONS, EXACT_WRITE_OPTIONS
+from lakelayers.streaming.trigger import process_available
 from lakelayers.tables.append import AppendTable
+from lakelayers.tables.files import Location
 from lakelayers.tables.schemas import SchemaConflict
 from tests.helpers import bag, land_rows, land_text, settings, stopping, table
 
@@ -68,6 +71,58 @@ def test_one_batch_may_hold_files_from_before_and_after_a_type_widened(lake, fil
     assert bag(ingested(lake, Landing(file_format)), "id", "n") == bag([(1, None), (2, None), (2**40, None), (4, 0.5)])
 
 
+def test_tasks_tell_small_files_of_different_types_apart(local_lake, monkeypatch):
+    lake, folder = local_lake
+    opened, parquet_schema = [], Location.parquet_schema
+    monkeypatch.setattr(Location, "parquet_schema", lambda file: opened.append(file) or parquet_schema(file))
+    versions = [
+        (pa.int32(), 1, pa.decimal128(9, 2), Decimal("1.25")),
+        (pa.int32(), 2, pa.decimal128(9, 4), Decimal("1.2345")),
+        (pa.int64(), 2**53 + 1, pa.decimal128(9, 2), Decimal("9999999.99")),
+    ]
+    expected = []
+    for size in range(1, 13):
+        key_type, key, charge_type, charge = versions[size % 3]
+        rows = {"id": pa.array([key] * size, key_type), "charge": pa.array([charge] * size, charge_type)}
+        pq.write_table(pa.table(rows), folder / f"{size}.parquet")
+        expected += [(key, charge)] * size
+    assert bag(ingested(lake), "id", "charge") == bag(expected)
+    assert not opened
+
+
+def test_large_files_of_different_types_may_land_among_small_ones(local_lake):
+    lake, folder = local_lake
+    sizes = {1: 10, 2: 2**21, 2**40: 10, 2**41: 2**21}
+    for key, size in sizes.items():
+        rows = {"id": pa.array([key], pa.int32() if key < 2**31 else pa.int64()), "blob": [bytes(size)]}
+        pq.write_table(pa.table(rows), folder / f"{key}.parquet", compression="none")
+    # Fetching a large file whole would now fail.
+    with settings(lake.spark, {"spark.sql.sources.binaryFile.maxLength": str(2**20)}):
+        assert bag(ingested(lake), "id", F.length("blob")) == bag(sizes.items())
+
+
+def test_a_load_resumes_from_the_checkpoint_of_a_plain_file_stream(lake):
+    land_rows(lake, "t", "id int", (1,))
+    raw = TableLoad(lake, TableSpec("t", ["id"])).raw
+    plain = lake.spark.readStream.schema("id int").parquet(lake.landing_folder("t"))
+    process_available(plain, raw.checkpoint, raw.append)
+    land_rows(lake, "t", "id bigint", (2**40,))
+    land_rows(lake, "t", "id int", (3,))
+    assert bag(ingested(lake), "id") == bag([(1,), (2**40,), (3,)])
+
+
+def test_a_schema_digest_follows_the_columns_and_not_the_rows(spark):
+    def parquet(size: int, name: str = "id", kind: pa.DataType = pa.int32()) -> bytes:
+        pq.write_table(pa.table({name: pa.array(range(size), kind)}), file := pa.BufferOutputStream(), 100)
+        return file.getvalue().to_pybytes()
+
+    alike, others = [parquet(size) for size in (0, 1, 20_000)], [parquet(1, "key"), parquet(1, kind=pa.int64())]
+    broken = [b"", b"PAR1", b"made up, and not Parquet", b"\xff" * 20, bytes(20)]
+    files = table(spark, "content binary", *zip([*alike, *others, *broken]))
+    digests = [digest for (digest,) in files.select(schema_digest(F.col("content"))).collect()]
+    assert len(set(digests[:3])) == 1 and len(set(digests[:5]) - {None}) == 3 and set(digests[5:]) == {None}
+
+
 def test_a_load_carries_on_once_an_unreadable_file_is_withdrawn(local_lake):
     lake, folder = local_lake
     pq.write_table(pa.table({"id": [1]}), folder / "good.parquet")
