@@ -1,5 +1,6 @@
-"""Exact profiles of a table's columns and candidate keys, each from one scan."""
+"""Exact profiles of a table's columns and candidate keys, each from a row count and one scan."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,9 @@ from pyspark.sql import types as T
 from lakelayers.functions.keys import key_not_null
 from lakelayers.functions.names import column, columns
 
+# A task keeps a counter for each value that it meets, so it is given about this many at most.
+VALUES_PER_TASK = 1_000_000
+
 
 def candidate_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
     """For each list of columns, how well it identifies rows: its nulls, keys and duplicates."""
@@ -73,15 +77,30 @@ def value_drift(rows: DataFrame, names: Sequence[str], delivery: str) -> DataFra
 
 
 def _value_counts(rows: DataFrame, column_sets: Sequence[Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
-    """The ``_rows`` per value of each column set, numbered by ``_set``. Values keep their types."""
+    """The ``_rows`` per value of each column set, numbered by ``_set``. Values keep their types.
+
+    Values are counted within slices of the rows, and those counts are then added up by value. Both steps
+    get more tasks as the table grows, however well its files are compressed. A frequent value reaches
+    its task as one count per slice.
+    """
     names = list(dict.fromkeys(name for column_set in column_sets for name in column_set))
-    copies = rows.select(*columns((*by, *names)), F.explode(F.lit(list(range(len(column_sets))))).alias("_set"))
+    values = rows.select(*columns((*by, *names)))
+    needed = math.ceil(rows.count() * len(column_sets) / VALUES_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+    # Copies of one row are told apart by the task that reads them, which a retry does not change.
+    hashable = [name for name, kind in values.dtypes if "map<" not in kind]
+    own_slice = F.pmod(F.hash(F.spark_partition_id(), *columns(hashable)), F.lit(tasks))
+    sliced = values.withColumn("_slice", own_slice).repartitionById(tasks, "_slice")
+    copies = sliced.withColumn("_set", F.explode(F.lit(list(range(len(column_sets))))))
 
     def masked(name: str) -> Column:
         using = [index for index, column_set in enumerate(column_sets) if name in column_set]
         return F.when(F.col("_set").isin(using), column(name)).alias(name)
 
-    return copies.groupBy(*columns(by), "_set", *map(masked, names)).agg(F.count("*").alias("_rows"))
+    in_slices = copies.groupBy("_slice", *columns(by), "_set", *map(masked, names)).agg(F.count("*").alias("_rows"))
+    value = columns((*by, "_set", *names))
+    return in_slices.repartition(tasks, *value).groupBy(*value).agg(F.sum("_rows").alias("_rows"))
 
 
 def _summarize(counts: DataFrame, label: dict[str, list[str]], **measures: Column) -> DataFrame:
